@@ -1,0 +1,137 @@
+"""The steps of a JSON path, each a function from the values reached so far to the next ones."""
+
+import operator
+import re
+import statistics
+from collections.abc import Callable
+from decimal import Decimal
+from typing import Any, NamedTuple
+
+from pollwright.functions.json_values import MISSING, Verbatim, containers_in
+
+Step = Callable[[list], list]
+
+_STEP = re.compile(
+    r"""(?P<descend>\.(?=\.[^.]))
+      | \.(?P<function>\w+)\(\)\Z
+      | \.(?P<children>\*)
+      | \.(?P<name>[\w-]+)
+      | \.?\[(?: '(?P<quoted>[^']*)'
+               | (?P<index>-?[0-9]+)
+               | (?P<elements>\*)
+               | (?P<slice>(?:-?[0-9]+)?:(?:-?[0-9]+)?)
+               | (?P<union>(?:'[^']*'|-?[0-9]+)(?:\s*,\s*(?:'[^']*'|-?[0-9]+))+)
+               | \?\((?P<filter>(?:'[^']*'|[^'])+?)\) )\]""",
+    re.VERBOSE,
+)
+_LITERAL = r"'[^']*'|-?[0-9]+(?:\.[0-9]+)?|true|false|null"
+_CONDITION = re.compile(
+    rf"\s*@(?P<path>(?:'[^']*'|[^'\s=!<>&|])*)\s*"
+    rf"(?:(?P<operator>[=!<>]=|[<>])\s*(?P<literal>{_LITERAL})\s*)?(?P<joint>&&|\|\||\Z)"
+)
+_ORDERINGS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
+_WORDS = {"true": True, "false": False, "null": None}
+_FUNCTIONS = {
+    "length": len,
+    "min": min,
+    "max": max,
+    "sum": sum,
+    "avg": statistics.mean,
+    "stddev": statistics.pstdev,
+}
+
+
+class Path(NamedTuple):
+    """A compiled path. A definite one gives its only match, any other the list of matches."""
+
+    steps: list[Step]
+    definite: bool
+    function: Callable | None
+
+    def read(self, values: list, first_step: int = 0) -> Any:
+        """Follow the steps from ``first_step`` on, starting at ``values``."""
+        for step in self.steps[first_step:]:
+            values = step(values)
+        match = (values[0] if values else MISSING) if self.definite else values
+        return _apply(self.function, match) if self.function else match
+
+
+def compile_path(text: str) -> Path:
+    """Turn a path into its steps, or raise ValueError if it is not understood."""
+    tokens = list(_STEP.finditer(text, 1))
+    if "$" + "".join(token[0] for token in tokens) != text:
+        raise ValueError(f"not a JSON path: {text}")
+    parts = [(token.lastgroup, token[token.lastgroup]) for token in tokens]
+    function = parts.pop()[1] if parts and parts[-1][0] == "function" else None
+    if function and function not in _FUNCTIONS:
+        raise ValueError(f"unknown function: {function}")
+    definite = all(kind in ("name", "quoted", "index") for kind, _ in parts)
+    return Path([_step(*part) for part in parts], definite, _FUNCTIONS.get(function))
+
+
+def _step(kind: str, text: str) -> Step:
+    if kind == "descend":
+        return containers_in
+    if kind in ("name", "quoted"):
+        return lambda values: [v[text] for v in values if type(v) is dict and text in v]
+    if kind == "index":
+        at = int(text)
+        return lambda values: [v[at] for v in values if type(v) is list and -len(v) <= at < len(v)]
+    if kind in ("elements", "slice"):
+        span = slice(*(int(end) if end.strip("*") else None for end in text.split(":")))
+        return lambda values: [e for v in values if type(v) is list for e in v[span]]
+    if kind == "children":
+        return lambda values: [child for v in values for child in _children(v)]
+    if kind == "union":
+        picks = [compile_path(f"$[{pick}]").steps[0] for pick in re.findall(_LITERAL, text)]
+        return lambda values: [found for v in values for pick in picks for found in pick([v])]
+    keep = _filter(text)
+    return lambda values: [e for v in values for e in (v if type(v) is list else [v]) if keep(e)]
+
+
+def _children(value: Any) -> list:
+    if type(value) is dict:
+        return list(value.values())
+    return value if type(value) is list else []
+
+
+def _filter(text: str) -> Callable[[Any], bool]:
+    conditions = list(_CONDITION.finditer(text))
+    if "".join(condition[0] for condition in conditions) != text or conditions[-1]["joint"]:
+        raise ValueError(f"not a filter: {text}")
+    alternatives: list[list[Callable]] = [[]]
+    for condition in conditions:
+        alternatives[-1].append(_comparison(*condition.group("path", "operator", "literal")))
+        if condition["joint"] == "||":
+            alternatives.append([])
+    return lambda value: any(all(test(value) for test in tests) for tests in alternatives)
+
+
+def _comparison(path: str, sign: str | None, literal: str | None) -> Callable[[Any], bool]:
+    read = compile_path("$" + path).read
+    if literal is None:
+        return lambda value: read([value]) is not MISSING
+    if literal in _WORDS:
+        wanted = _WORDS[literal]
+    else:
+        wanted = literal[1:-1] if literal.startswith("'") else float(literal)
+
+    def test(value: Any) -> bool:
+        found = read([value])
+        found = float(found) if type(found) is Verbatim else found
+        alike = type(found) is type(wanted)
+        if sign in _ORDERINGS:
+            return alike and wanted is not None and _ORDERINGS[sign](found, wanted)
+        return (alike and found == wanted) == (sign == "==")
+
+    return test
+
+
+def _apply(function: Callable, match: Any) -> Any:
+    if function is len:
+        return Verbatim(len(match)) if type(match) in (list, dict) else MISSING
+    try:
+        numbers = [Decimal(child) for child in _children(match) if type(child) is Verbatim]
+        return Verbatim(function(numbers)) if numbers else MISSING
+    except ArithmeticError:
+        return MISSING
