@@ -7,6 +7,7 @@ Python. A body is decoded once for all of its paths.
 
 import json
 import sys
+from collections.abc import Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -31,41 +32,48 @@ from pollwright.functions.path_steps import Path, compile_path
 for _module in (json_values, path_steps, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(_module)
 
-_MATCH_FIELDS = {
-    "json_type": (type_of, "string", pa.string()),
-    "value": (text_of, "string", pa.string()),
-    "items": (element_texts, "array<string>", pa.list_(pa.string())),
-}
+_PIECE_FIELDS = {"position": "int", "name": "string", "path": "string", "kind": "string"}
+_MATCH_FIELDS = {"json_type": "string", "value": "string", "items": "array<string>"}
+_RENDERERS = {"json_type": type_of, "value": text_of, "items": element_texts}
+_ARROW_TYPES = {"int": pa.int32(), "string": pa.string(), "array<string>": pa.list_(pa.string())}
 
 
-def read_paths(body: Column, paths: Column, fields: tuple[str, ...]) -> Column:
-    """Evaluate an array of paths on a JSON body, giving one struct of ``fields`` per path.
+def read_paths(body: Column, spec: Column, fields: Sequence[str], extended: bool = False) -> Column:
+    """Evaluate a spec, a JSON array of pieces, on a body: one struct of ``fields`` per piece.
 
-    ``json_type`` is the type of the match (a list of matches is an array), or "broken",
-    "missing" or "unsupported". ``value`` is the text of the match. ``items`` holds the texts of
-    its elements if it is an array. A null path is unsupported.
+    A field is one of the piece's own or describes its match. ``json_type`` is the match's type (a
+    list of matches is an array), or "broken", "missing" or "unsupported". ``value`` is its text.
+    ``items`` holds the texts of its elements if it is an array. Paths beyond the standard kinds
+    are only tried with ``extended``.
     """
-    renderers = [_MATCH_FIELDS[name] for name in fields]
-
-    def read(bodies: pa.Array, path_lists: pa.Array) -> pa.Array:
-        keys = path_lists.to_pylist()
-        compiled = {key: list(map(_try_compile, json.loads(key or "[]"))) for key in set(keys)}
-        matches, offsets = [], [0]
-        for document, key in zip(decode_all(bodies.to_pylist()), keys):
-            matches += _read_document(document, compiled[key])
+    types = {name: (_PIECE_FIELDS | _MATCH_FIELDS)[name] for name in fields}
+
+    def read(bodies: pa.Array, specs: pa.Array) -> pa.Array:
+        coded = specs.fill_null("[]").dictionary_encode()
+        piece_lists = list(map(json.loads, coded.dictionary.to_pylist()))
+        path_lists = [[_compile(piece, extended) for piece in each] for each in piece_lists]
+        pieces, matches, offsets = [], [], [0]
+        for document, code in zip(decode_all(bodies.to_pylist()), coded.indices.to_pylist()):
+            pieces += piece_lists[code]
+            matches += _read_document(document, path_lists[code])
             offsets.append(len(matches))
-        columns = [pa.array(list(map(render, matches)), kind) for render, _, kind in renderers]
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields))
-
-    members = ", ".join(f"{name}: {ddl}" for name, (_, ddl, _) in zip(fields, renderers))
+        columns = []
+        for name, ddl in types.items():
+            render = _RENDERERS.get(name)
+            values = list(map(render, matches)) if render else [p.get(name) for p in pieces]
+            columns.append(pa.array(values, _ARROW_TYPES[ddl]))
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, list(types)))
+
+    members = ", ".join(f"{name}: {ddl}" for name, ddl in types.items())
     # Marked so that the optimizer never copies the call into a filter and decodes twice.
-    udf = F.arrow_udf(read, f"array<struct<{members}>>").asNondeterministic()
-    return udf(body, F.to_json(paths))
+    return F.arrow_udf(read, f"array<struct<{members}>>").asNondeterministic()(body, spec)
 
 
-def _try_compile(text: str | None) -> Path | None:
+def _compile(piece: dict, extended: bool) -> Path | None:
+    if piece["kind"] == "unsupported" and not extended:
+        return None
     try:
-        return compile_path(text) if text else None
+        return compile_path(piece.get("path") or "")
     except ValueError:
         return None
 

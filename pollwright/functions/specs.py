@@ -14,7 +14,8 @@ from pollwright.functions.evaluation import bind
 
 SPEC_PREFIX = "metrics"
 
-_COMMA_OUTSIDE_BRACKETS = r",(?![^\[\]]*+\])"
+# A comma belongs to a piece if the next square bracket is a closing one.
+_PIECE = r"(?:[^,]++|,(?=[^\[\]]*+\]))++"
 _NAME = r"[A-Za-z0-9_]++"
 _QUOTED_NAME = r"\['[^']*+'\]"
 _DEFINITE_STEP = rf"\.{_NAME}|\.?{_QUOTED_NAME}|\.?\[[0-9]++\]"
@@ -26,13 +27,13 @@ _PATH_KINDS = {
 
 
 def spec_pieces(columns: Iterable[str], prefix: str = SPEC_PREFIX) -> Column:
-    """Split a row's spec into an array of (position, name, path, kind).
+    """Split a row's spec into an array of (name, position, path, kind).
 
     The spec is made of those ``columns`` whose name starts with ``prefix``. ``kind`` is a
     standard kind of path, "unsupported", or "no_colon" for a piece that has no path at all.
     """
     splits = ", ".join(
-        f"split(coalesce(`{name}`, ''), r'{_COMMA_OUTSIDE_BRACKETS}')"
+        f"regexp_extract_all(coalesce(`{name}`, ''), r'{_PIECE}', 0)"
         for name in columns
         if name.startswith(prefix)
     )
@@ -43,9 +44,9 @@ def spec_pieces(columns: Iterable[str], prefix: str = SPEC_PREFIX) -> Column:
         for kind, pattern in _PATH_KINDS.items()
     )
     return F.expr(f"""
-        transform(array_remove(concat({splits}), ''), (piece, i) -> struct(
-            i + 1 AS position,
+        transform(concat({splits}), (piece, i) -> struct(
             substring_index(piece, ':', 1) AS name,
+            i + 1 AS position,
             if(contains(piece, ':'), substr(piece, instr(piece, ':') + 1), NULL) AS path,
             CASE WHEN NOT contains(piece, ':') THEN 'no_colon' {standard_kinds}
                  ELSE 'unsupported' END AS kind))""")
@@ -58,17 +59,9 @@ def entries(pieces: Column, kind: str | None = None) -> Column:
 
 def last_per_name(pieces: Column) -> Column:
     """Sort pieces by name and keep the last one of each name."""
-    ordered = F.sort_array(
-        F.transform(
-            pieces,
-            lambda piece: F.struct(
-                *(piece[field].alias(field) for field in ("name", "position", "path", "kind"))
-            ),
-        )
-    )
     return bind(
-        ordered,
-        lambda all_: F.filter(
-            all_, lambda piece, i: ~piece["name"].eqNullSafe(F.get(all_, i + 1)["name"])
+        F.sort_array(pieces),
+        lambda ordered: F.filter(
+            ordered, lambda piece, i: ~piece["name"].eqNullSafe(F.get(ordered, i + 1)["name"])
         ),
     )

@@ -1,10 +1,13 @@
 """Reading metrics out of answers by each endpoint's own spec.
 
-The operators take rows with a JSON ``body`` and a ``spec``, an array of parsed pieces. With
-``extended`` they also evaluate paths beyond the standard kinds: filters, slices, unions, negative
-indexes, ``.*``, scans inside a path and closing functions.
+The operators take rows with a JSON ``body`` and a ``spec``, the pieces to evaluate as one JSON
+text. With ``extended`` they also evaluate paths beyond the standard kinds: filters, slices, unions,
+negative indexes, ``.*``, scans inside a path and closing functions.
 """
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,46 +16,36 @@ from pollwright.functions.specs import entries, last_per_name, spec_pieces
 from pollwright.operators.keyed import latest, skew_join
 from pollwright.operators.requests import SUCCEEDED
 
+HAS_PIECES = "spec <> '[]'"
 NAMES_AND_VALUES = "transform(metrics, m -> struct(m.name AS name, m.value AS value))"
 
 
-def wide_spec(endpoints: DataFrame) -> Column:
-    """Return the spec for ``wide_metrics``: the last entry of each name, sorted by name."""
-    return last_per_name(entries(spec_pieces(endpoints.columns)))
+def with_spec(endpoints: DataFrame, pieces: Column | None = None) -> DataFrame:
+    """Add ``pieces`` as the spec; by default the last entry of each name, sorted by name."""
+    if pieces is None:
+        pieces = last_per_name(entries(spec_pieces(endpoints.columns)))
+    return endpoints.withColumn("spec", F.to_json(pieces))
 
 
-def flat_metrics(rows: DataFrame, fields: tuple[str, ...], extended: bool = False) -> DataFrame:
-    """Give one row per piece, with its position, name, path, kind and ``fields`` of its match."""
-    others = [name for name in rows.columns if name not in ("spec", "body")]
-    return (
-        rows.withColumn("found", _matches(fields, extended))
-        .select(*others, F.expr("inline(arrays_zip(spec, found))"))
-        .select(*others, "spec.*", "found.*")
-    )
+def flat_metrics(rows: DataFrame, fields: Sequence[str], extended: bool = False) -> DataFrame:
+    """Replace body and spec by one row per piece with the ``fields`` that ``read_paths`` offers."""
+    found = read_paths(F.col("body"), F.col("spec"), fields, extended)
+    with_found = rows.withColumn("_found", found)
+    return with_found.selectExpr("*", "inline(_found)").drop("spec", "body", "_found")
 
 
 def wide_metrics(
-    rows: DataFrame, fields: tuple[str, ...] = ("value",), extended: bool = False
+    rows: DataFrame, fields: Sequence[str] = ("value",), extended: bool = False
 ) -> DataFrame:
     """Replace body and spec by ``metrics``: per piece its name and ``fields`` of its match."""
-    members = ", ".join(f"match.{name} AS {name}" for name in fields)
-    metrics = f"zip_with(spec, found, (piece, match) -> struct(piece.name AS name, {members}))"
-    return (
-        rows.withColumn("found", _matches(fields, extended))
-        .withColumn("metrics", F.expr(metrics))
-        .drop("spec", "body", "found")
-    )
+    found = read_paths(F.col("body"), F.col("spec"), ["name", *fields], extended)
+    return rows.withColumn("metrics", found).drop("spec", "body")
 
 
-def _matches(fields: tuple[str, ...], extended: bool) -> Column:
-    standard_paths = "transform(spec, piece -> if(piece.kind = 'unsupported', NULL, piece.path))"
-    return read_paths(F.col("body"), F.expr("spec.path" if extended else standard_paths), fields)
-
-
-def current_specs(endpoints: DataFrame, spec: Column, *columns: str) -> DataFrame:
-    """Give the ``spec`` and other ``columns`` of each id's current row, by ``endpoint_id``."""
-    current = latest(endpoints, ["id"], ["doc_id"])
-    return current.select(F.col("id").alias("endpoint_id"), spec.alias("spec"), *columns)
+def current_specs(endpoints: DataFrame, pieces: Column | None = None, *columns: str) -> DataFrame:
+    """Give the spec and other ``columns`` of each id's current row, by ``endpoint_id``."""
+    specified = with_spec(endpoints, pieces).selectExpr("id AS endpoint_id", "doc_id", "spec", *columns)
+    return latest(specified, ["endpoint_id"], ["doc_id"]).drop("doc_id")
 
 
 def archived_answers(polls: DataFrame, specs: DataFrame, *columns: str) -> DataFrame:
@@ -77,7 +70,7 @@ def path_verdicts(answered: DataFrame, extended: bool = False) -> DataFrame:
              WHEN json_type = 'null' THEN 'null_value'
              ELSE 'ok' END"""
     return (
-        flat_metrics(usable, ("json_type", "value"), extended)
+        flat_metrics(usable, ("position", "name", "path", "kind", "json_type", "value"), extended)
         .withColumn("verdict", F.expr(verdict))
         .withColumn("value", F.expr("if(verdict = 'ok', value, NULL)"))
     )
@@ -90,21 +83,19 @@ def typed_scalars(rows: DataFrame, paths: list[str]) -> DataFrame:
     """
     if any("'" in path for path in paths):
         raise ValueError("member names with a single quote cannot be looked up")
-    steps = ("".join(f"['{name}']" for name in path.split("\\")) for path in paths)
-    found = read_paths(F.col("body"), F.lit([f"${each}" for each in steps]), ("json_type", "value"))
-    others = [name for name in rows.columns if name != "body"]
-    return (
-        rows.withColumns({"path": F.lit(paths), "found": found})
-        .selectExpr(*others, "inline(arrays_zip(path, found))")
-        .selectExpr(
-            *others,
-            "path",
-            """CASE WHEN found.json_type <> 'number' THEN found.json_type
-                    WHEN found.value RLIKE '[.eE]' THEN 'double'
-                    ELSE 'integer' END AS kind""",
-            """CASE WHEN found.json_type = 'null' THEN 'null'
-                    WHEN found.json_type NOT IN ('array', 'object') THEN found.value END AS value""",
-        )
+    pieces = [
+        {"name": path, "path": "$['" + path.replace("\\", "']['") + "']", "kind": "definite"}
+        for path in paths
+    ]
+    specified = rows.withColumn("spec", F.lit(json.dumps(pieces)))
+    return flat_metrics(specified, ("name", "json_type", "value")).selectExpr(
+        *(name for name in rows.columns if name != "body"),
+        "name AS path",
+        """CASE WHEN json_type <> 'number' THEN json_type
+                WHEN value RLIKE '[.eE]' THEN 'double'
+                ELSE 'integer' END AS kind""",
+        """CASE WHEN json_type = 'null' THEN 'null'
+                WHEN json_type NOT IN ('array', 'object') THEN value END AS value""",
     )
 
 

@@ -13,7 +13,8 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     """
     values = [name for name in rows.columns if name not in keys]
     last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
-    return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
+    # Spark sorts for this aggregate, and a leading hash compares faster than keys like urls.
+    return rows.groupBy(F.xxhash64(*keys), *keys).agg(last).select(*keys, "_last.*")
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -26,4 +27,4 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     """
     route = F.xxhash64(*keys)
     left, right = (side.withColumn("_route", route) for side in (left, right))
-    return left.join(right, [*keys, "_route"], how).drop("_route")
+    return left.join(right, ["_route", *keys], how).drop("_route")

@@ -7,23 +7,24 @@ paired with it once and carry their number as a weight, so repeats never multipl
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollwright.functions.endpoint_fields import IS_CHILD, IS_ROOT
-from pollwright.operators.extraction import NAMES_AND_VALUES, wide_metrics, wide_spec
+from pollwright.functions.json_paths import read_paths
+from pollwright.operators.extraction import NAMES_AND_VALUES, wide_metrics, with_spec
 from pollwright.operators.keyed import skew_join
 from pollwright.operators.numbering import count_up
 from pollwright.operators.placeholders import OFFERS, fill_placeholders
 from pollwright.operators.requests import FAILED, FAILURE_REASON, SUCCEEDED, with_method
 from pollwright.sources.transports import Transport
-from pollwright.workspace import materialize_measured
+from pollwright.workspace import PassTables
 
 DEFAULT_LEVELS = 3
 
-_METRIC_FIELDS = ("json_type", "value", "items")
+_METRIC_FIELDS = ("name", "json_type", "value", "items")
 _WITH_BINDINGS = """
     sort_array(concat(metrics, transform(
         filter(bindings, bound -> NOT array_contains(metrics.name, bound.name)),
@@ -91,65 +92,64 @@ def fetch_nested(
     columns to carry into the results.
     """
     labels = ["doc_id", "id", *keep]
+    carried = sorted({*labels, "metaref", *transport.columns, "spec"} - {"url"})
     transport = transport.reusable()
-    rows = with_method(endpoints).select(
-        *dict.fromkeys([*labels, "metaref", *transport.columns]), wide_spec(endpoints).alias("spec")
-    )
-    pending = rows.where(IS_ROOT).selectExpr(
-        "*",
-        "0L AS parents",
-        "1L AS copies",
+    # Children travel along without a url and without copies for as long as they wait.
+    pending = with_spec(with_method(endpoints)).selectExpr(
+        *carried,
+        "url AS unfilled_url",
+        f"if({IS_ROOT}, url, NULL) AS url",
         "CAST(array() AS ARRAY<STRUCT<name: STRING, value: STRING>>) AS bindings",
+        "0L AS parents",
+        f"if({IS_ROOT}, 1L, NULL) AS copies",
     )
-    waiting = rows.where(IS_CHILD)
-    done: list[DataFrame] = []
-    while True:
-        answered = _request(pending, transport, extended).selectExpr(
-            *labels, "url", "parents", "copies", "status", "reason", "metrics"
-        )
-        stored, count = materialize_measured(
-            answered.unionByName(waiting, allowMissingColumns=True),
+    stored = PassTables(endpoints.sparkSession, "level")
+    for level in count():
+        rows, found = stored.add(
+            _request(pending, transport, extended),
             records=f"count_if({SUCCEEDED})",
             waiting="count_if(copies IS NULL)",
         )
-        answered = stored.where("copies IS NOT NULL").select(answered.columns)
-        waiting = stored.where("copies IS NULL").select(waiting.columns)
-        done.append(answered.withColumn("level", F.lit(len(done))))
-        if len(done) - 1 == levels or not count["records"] or not count["waiting"]:
-            return NestedFetch(reduce(DataFrame.union, done), waiting, labels)
-        records = answered.where(SUCCEEDED)
-        pending = _child_requests(waiting, records)
-        served = records.selectExpr("id AS metaref").distinct()
-        waiting = skew_join(waiting, served, ["metaref"], "left_anti")
+        waiting = rows.where("copies IS NULL").selectExpr(
+            *carried, "unfilled_url", "unfilled_url AS url"
+        )
+        if level == levels or not found["records"] or not found["waiting"]:
+            return NestedFetch(stored.read_all().where("copies IS NOT NULL"), waiting, labels)
+        pending = _child_requests(waiting, rows.where(SUCCEEDED))
 
 
 def _request(pending: DataFrame, transport: Transport, extended: bool) -> DataFrame:
-    answered = transport.answer(pending).withColumns(
-        {"reason": F.expr(FAILURE_REASON), "spec": F.expr(f"if({SUCCEEDED}, spec, NULL)")}
+    answered = transport.answer(pending).withColumn(
+        "metrics",
+        read_paths(F.col("body"), F.expr(f"if({SUCCEEDED}, spec, NULL)"), _METRIC_FIELDS, extended),
+    )
+    return answered.selectExpr(
+        "* EXCEPT (body, metrics, bindings)",
+        f"{FAILURE_REASON} AS reason",
+        f"{_WITH_BINDINGS} AS metrics",
     )
-    extracted = wide_metrics(answered, _METRIC_FIELDS, extended)
-    return extracted.withColumn("metrics", F.expr(_WITH_BINDINGS))
 
 
 def _child_requests(waiting: DataFrame, records: DataFrame) -> DataFrame:
-    parents = (
-        records.selectExpr("id AS metaref", f"{OFFERS} AS offers", "copies")
-        .groupBy("metaref", "offers")
-        .agg(F.expr("sum(copies) AS weight"))
+    parents = records.groupBy(F.expr("id AS metaref"), F.expr(f"{OFFERS} AS offers")).agg(
+        F.expr("sum(copies) AS weight")
     )
-    return fill_placeholders(skew_join(waiting, parents, ["metaref"], "inner")).selectExpr(
-        "*", "if(combination = 1, weight, 0) AS parents", "if(combinations > 0, weight, 0) AS copies"
+    return fill_placeholders(skew_join(waiting, parents, ["metaref"], "left")).selectExpr(
+        "* EXCEPT (weight, combination, combinations)",
+        "if(combination = 1, weight, 0) AS parents",
+        "if(combinations = 0, 0, weight) AS copies",
     )
 
 
 def first_level_requests(endpoints: DataFrame, transport: Transport) -> DataFrame:
     """Fetch only the roots, and list the requests that their children would make."""
-    roots = with_method(endpoints.where(IS_ROOT)).withColumn("spec", wide_spec(endpoints))
+    roots = with_method(endpoints.where(IS_ROOT))
     children = endpoints.where(f"{IS_CHILD} AND url IS NOT NULL").selectExpr(
         "doc_id AS child_doc_id", "metaref AS id", "url"
     )
     with_children = skew_join(roots, children.select("id").distinct(), ["id"], "left_semi")
-    records = wide_metrics(transport.answer(with_children).where(SUCCEEDED), ("value", "items"))
+    answers = with_spec(transport.answer(with_children).where(SUCCEEDED))
+    records = wide_metrics(answers, ("value", "items"))
     parents = records.selectExpr("doc_id AS parent_doc_id", "id", f"{OFFERS} AS offers")
     return (
         fill_placeholders(skew_join(children, parents, ["id"], "inner"))

@@ -7,8 +7,9 @@ from pollwright.operators.numbering import count_up
 
 PLACEHOLDER_PREFIX = "key_"
 
-_PLACEHOLDER = f"(?<=/):({PLACEHOLDER_PREFIX}[A-Za-z0-9_]*)"
-_NAMES = f"regexp_extract_all(url, '{_PLACEHOLDER}', 1)"
+# A url cut into its placeholders, each with the slash before it, and the text between them.
+_MARK = f"/:{PLACEHOLDER_PREFIX}"
+_PARTS = f"regexp_extract_all(url, '{_MARK}[A-Za-z0-9_]*+|(?:[^/]++|(?!{_MARK})/)++', 0)"
 
 # What a record's ``metrics`` offer to its children: per name, the values it can stand for.
 OFFERS = f"""
@@ -23,19 +24,16 @@ def _product(offers: str) -> str:
 
 # A combination's number is read as one digit per placeholder, in the base of its choices.
 _BINDINGS = f"""
-    if(combinations = 0, NULL, transform(_used, (offer, i) -> struct(
+    if(combinations > 0, transform(_used, (offer, i) -> struct(
         offer.name AS name,
         offer.choices[int(
             (combination - 1) div {_product("slice(_used, 1, i)")} % size(offer.choices)
-        )] AS value)))"""
+        )] AS value)), NULL)"""
 
-# The url is cut at its placeholders and joined again, so inserted text is never searched.
-_FILLED_URL = f"""
-    if(combinations = 0, NULL, array_join(zip_with(
-        split(url, '{_PLACEHOLDER}'),
-        {_NAMES},
-        (text, name) -> text || coalesce(
-            get(filter(bindings, bound -> bound.name = name), 0).value, ':' || name, '')), ''))"""
+# The url is put together from its parts, so that inserted text is never searched again.
+_FILLED_URL = """
+    if(combinations > 0, array_join(transform(_parts, part -> coalesce(
+        '/' || get(filter(bindings, bound -> '/:' || bound.name = part), 0).value, part)), ''), NULL)"""
 
 
 def fill_placeholders(pairs: DataFrame) -> DataFrame:
@@ -43,17 +41,14 @@ def fill_placeholders(pairs: DataFrame) -> DataFrame:
 
     Gives a row per combination of values, numbered by ``combination`` from 1 to ``combinations``,
     with the filled ``url`` and the ``bindings`` used. A placeholder that nothing is offered for
-    stays as written. A pair with no combination keeps one row, with a null url and bindings.
+    stays as written. A pair with null offers or no combination keeps one row, with a null url.
     """
-    used = f"filter(offers, offer -> array_contains({_NAMES}, offer.name))"
-    counted = (
-        pairs.withColumn("_used", F.expr(used))
-        .withColumn("combinations", F.expr(_product("_used")))
-        .drop("offers")
+    counted = pairs.selectExpr(
+        "* EXCEPT (offers)",
+        f"if(offers IS NULL, NULL, {_PARTS}) AS _parts",
+        "filter(offers, offer -> array_contains(_parts, '/:' || offer.name)) AS _used",
+        f"{_product('_used')} AS combinations",
     )
-    return (
-        count_up(counted, "greatest(combinations, 1)", "combination")
-        .withColumn("bindings", F.expr(_BINDINGS))
-        .withColumn("url", F.expr(_FILLED_URL))
-        .drop("_used")
+    return count_up(counted, "greatest(combinations, 1)", "combination").selectExpr(
+        "* EXCEPT (url, _parts, _used)", f"{_BINDINGS} AS bindings", f"{_FILLED_URL} AS url"
     )

@@ -1,6 +1,6 @@
 """One tick of the scheduled poller: select, advance the state, fetch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollwright.concurrency import side_by_side
 from pollwright.functions.clock import in_utc
 from pollwright.functions.endpoint_fields import ENABLED
 from pollwright.operators.keyed import skew_join
@@ -78,7 +79,7 @@ class Poller:
 
     def preview(self, endpoints: DataFrame, state: DataFrame, now: datetime) -> PollTick:
         """Run a tick from the given ``state`` without storing a new one."""
-        return self._fetch(materialize(select_due(endpoints, state, now)), now)
+        return self._tick(endpoints, state, now, before_fetching=lambda selected: None)
 
     def run(
         self,
@@ -94,16 +95,28 @@ class Poller:
         saved afterwards, and only ids that gave a record move on.
         """
         before = state.before(endpoints.sparkSession, now)
-        selected = materialize(select_due(endpoints, before, now))
         if not retry_failed:
-            state.save(advance_state(before, selected, now), now)
-        tick = self._fetch(selected, now)
-        if retry_failed:
-            attempts = tick.summary().withColumn("succeeded", F.col("records") > 0)
-            state.save(advance_on_success(before, attempts, now), now)
+            return self._tick(
+                endpoints, before, now, lambda due: state.save(advance_state(before, due, now), now)
+            )
+        tick = self.preview(endpoints, before, now)
+        attempts = tick.summary().withColumn("succeeded", F.col("records") > 0)
+        state.save(advance_on_success(before, attempts, now), now)
         return tick
 
-    def _fetch(self, selected: DataFrame, now: datetime) -> PollTick:
+    def _tick(
+        self,
+        endpoints: DataFrame,
+        state: DataFrame,
+        now: datetime,
+        before_fetching: Callable[[DataFrame], None],
+    ) -> PollTick:
+        def select() -> DataFrame:
+            due = materialize(select_due(endpoints, state, now))
+            before_fetching(due)
+            return due
+
+        selected, transport = side_by_side(endpoints.sparkSession, select, self.transport.reusable)
         sound = selected.where("next_cursor IS NOT NULL")
-        fetch = fetch_nested(sound, self.transport, self.levels, self.keep, self.extended)
+        fetch = fetch_nested(sound, transport, self.levels, self.keep, self.extended)
         return PollTick(now, selected, fetch)

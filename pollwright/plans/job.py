@@ -10,10 +10,10 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pollwright.functions.clock import TICK_INTERVAL, from_millis, millis
+from pollwright.functions.clock import TICK_INTERVAL, millis
 from pollwright.plans.steps import ReadStream, Sink, Step, Tick
 from pollwright.sources.stores import Store
-from pollwright.streaming.runner import start_batches, ticks
+from pollwright.streaming.runner import start_batches, start_ticks
 from pollwright.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -97,19 +97,18 @@ class Job:
         report: Callable[[TickReport], None],
         keep_running: bool = False,
     ) -> StreamingQuery:
-        # Each stream has a session of its own, so jobs never see each other's views.
-        def on_clock(clock: DataFrame, _number: int) -> None:
-            at = clock.first()["tick_millis"]
-            self._through_steps(Tick(clock.sparkSession, from_millis(at), at, self.settings), report)
+        def on_tick(now: datetime) -> None:
+            self._through_steps(Tick(spark, now, millis(now), self.settings), report)
 
         def on_arrival(rows: DataFrame, number: int) -> None:
             tick = Tick(rows.sparkSession, datetime.now(UTC), number, self.settings, rows)
             self._through_steps(tick, report)
 
-        source, every = self.stages[0].step, interval if keep_running else None
+        source = self.stages[0].step
         if isinstance(source, ReadStream):
+            every = interval if keep_running else None
             return start_batches(source.stream(spark), checkpoint, on_arrival, every)
-        return start_batches(ticks(spark, interval, first_tick), checkpoint, on_clock, every)
+        return start_ticks(spark, checkpoint, on_tick, interval, first_tick, keep_running)
 
     def _through_steps(
         self, tick: Tick, report: Callable[[TickReport], None] | None = None
@@ -122,7 +121,7 @@ class Job:
             if report and position == 0:
                 report(TickReport(self.name, tick.now, rows.count()))
             if view:
-                rows.createOrReplaceTempView(view)
+                tick.views[view] = rows
         return rows
 
 

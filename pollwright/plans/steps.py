@@ -7,19 +7,21 @@ Parameters that name a further store, such as ``failures``, are objects with add
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollwright.concurrency import side_by_side
 from pollwright.errors import ConfigurationError, MissingParameter
 from pollwright.functions.clock import in_utc
 from pollwright.functions.evaluation import once
 from pollwright.functions.json_text import parse_json
 from pollwright.functions.specs import SPEC_PREFIX, entries, last_per_name, spec_pieces
-from pollwright.operators.extraction import flat_metrics, wide_metrics
+from pollwright.operators.extraction import flat_metrics, wide_metrics, with_spec
 from pollwright.operators.nesting import DEFAULT_LEVELS
 from pollwright.operators.records import data_records, record_candidates, rejected_records
 from pollwright.operators.rendering import json_message, log_lines
@@ -35,6 +37,8 @@ from pollwright.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_views_lock = Lock()
+
 
 @dataclass(frozen=True)
 class Tick:
@@ -45,6 +49,7 @@ class Tick:
     batch: int
     settings: Mapping[str, Any]
     arrived: DataFrame | None = None
+    views: dict[str, DataFrame] = field(default_factory=dict)
 
 
 class Step:
@@ -190,9 +195,10 @@ class Poll(_Requesting):
     def __call__(self, tick: Tick, rows: DataFrame) -> DataFrame:
         poller = Poller(self.transport(tick.spark), self.levels, self.keep, self.extended)
         polled = poller.run(rows, self.state, tick.now, self.retry_failed)
-        self.report(polled.failures(), tick)
+        writes = [lambda: self.report(polled.failures(), tick)]
         if self.summary:
-            self.summary.append(polled.summary(), tick.batch)
+            writes.append(lambda: self.summary.append(polled.summary(), tick.batch))
+        side_by_side(tick.spark, *writes)
         return polled.fetch.results()
 
 
@@ -203,10 +209,11 @@ class ExtractMetrics(Step):
         self.flat, self.spec_prefix, self.extended = flat, spec_prefix, extended
 
     def __call__(self, tick: Tick, rows: DataFrame) -> DataFrame:
-        spec = entries(spec_pieces(rows.columns, self.spec_prefix))
+        pieces = entries(spec_pieces(rows.columns, self.spec_prefix))
         if self.flat:
-            return flat_metrics(rows.withColumn("spec", spec), ("value",), self.extended)
-        return wide_metrics(rows.withColumn("spec", last_per_name(spec)), extended=self.extended)
+            fields = ("position", "name", "value")
+            return flat_metrics(with_spec(rows, pieces), fields, self.extended)
+        return wide_metrics(with_spec(rows, last_per_name(pieces)), extended=self.extended)
 
 
 class UnnestRecords(Step):
@@ -257,7 +264,13 @@ class Sql(Step):
         now = in_utc(tick.now)
         values = {"now": now, "today": now.date(), **tick.settings, **self.args}
         used = {name: value for name, value in values.items() if f":{name}" in self.text}
-        return tick.spark.sql(self.text, args=used)
+        # Jobs share the session's view names. A statement is resolved at once, so holding the lock
+        # until then keeps jobs that run side by side from reading each other's views.
+        with _views_lock:
+            for name, view in tick.views.items():
+                if name.lower() in self.text.lower():
+                    view.createOrReplaceTempView(name)
+            return tick.spark.sql(self.text, args=used)
 
 
 class WriteTable(Sink):

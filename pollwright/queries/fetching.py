@@ -9,7 +9,7 @@ from pollwright.functions.clock import millis
 from pollwright.functions.endpoint_fields import ENABLED, IS_ROOT
 from pollwright.functions.specs import entries, spec_pieces
 from pollwright.operators.cursors import with_next_cursor
-from pollwright.operators.extraction import flat_metrics, path_verdicts
+from pollwright.operators.extraction import flat_metrics, path_verdicts, with_spec
 from pollwright.operators.nesting import fetch_nested, first_level_requests
 from pollwright.operators.requests import SUCCEEDED, with_method, with_request_parts
 from pollwright.operators.scheduling import with_state
@@ -45,8 +45,8 @@ def fetch_extract_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the enabled roots and give one row per metric."""
     roots = with_method(load(spark, data_dir, "endpoints").where(f"{ENABLED} AND {IS_ROOT}"))
     answers = recorded(spark, data_dir).answer(roots).where(SUCCEEDED)
-    specified = answers.withColumn("spec", entries(spec_pieces(roots.columns)))
-    return flat_metrics(specified, ("json_type", "value")).selectExpr(
+    specified = with_spec(answers, entries(spec_pieces(roots.columns)))
+    return flat_metrics(specified, ("position", "name", "json_type", "value")).selectExpr(
         "doc_id", "id", "position", "name", "value", "json_type = 'array' AS is_list"
     )
 
@@ -55,7 +55,7 @@ def validate_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every configured path against its endpoint's answer and say why it gives no value."""
     endpoints = load(spark, data_dir, "endpoints")
     answered = recorded(spark, data_dir).answer(with_method(endpoints, "GET"))
-    return path_verdicts(answered.withColumn("spec", spec_pieces(endpoints.columns))).select(
+    return path_verdicts(with_spec(answered, spec_pieces(endpoints.columns))).select(
         "doc_id", "position", "name", "path", "verdict", "value"
     )
 

@@ -38,24 +38,26 @@ class Transport(Protocol):
         """Return an equal transport that is cheap to ask many times."""
 
 
+@dataclass(frozen=True)
 class RecordedTransport:
     """Answers each request with the latest response recorded for its method and url."""
 
-    columns = ("method", "url")
+    columns: ClassVar[tuple[str, ...]] = ("method", "url")
 
-    def __init__(self, answers: DataFrame):
-        self._answers = answers.select(*self.columns, "status", "body")
+    answers: DataFrame
+    is_stored: bool = False
 
     @classmethod
     def of(cls, responses: DataFrame) -> "RecordedTransport":
         """Replay a log of exchanges that may hold several tries of one request."""
-        return cls(latest(responses, cls.columns, ["recorded_at", "response_id"]))
+        last_tries = latest(responses, cls.columns, ["recorded_at", "response_id"])
+        return cls(last_tries.select(*cls.columns, "status", "body"))
 
     def answer(self, rows: DataFrame) -> DataFrame:
-        return skew_join(rows, self._answers, self.columns, "left")
+        return skew_join(rows, self.answers, self.columns, "left")
 
     def reusable(self) -> "RecordedTransport":
-        return RecordedTransport(materialize(self._answers))
+        return self if self.is_stored else RecordedTransport(materialize(self.answers), True)
 
 
 @dataclass(frozen=True)

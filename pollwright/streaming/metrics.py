@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pollwright.functions.clock import utc_day
 from pollwright.functions.json_text import is_json, number
 from pollwright.monitoring.readings import NODE_KINDS, POLL_ORDER, of_kind, with_readings
-from pollwright.operators.extraction import archived_answers, current_specs, wide_metrics, wide_spec
+from pollwright.operators.extraction import archived_answers, current_specs, wide_metrics
 from pollwright.operators.keyed import latest
 from pollwright.operators.requests import SUCCEEDED
 from pollwright.sources.stores import FolderStore
@@ -68,8 +68,7 @@ class LatestMetrics(StreamJob):
         return stream.where(SUCCEEDED).select(*POLL_ORDER, "endpoint_id", "status", "body")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        endpoints = self.read_endpoints()
-        answers = archived_answers(rows, current_specs(endpoints, wide_spec(endpoints)), "polled_at")
+        answers = archived_answers(rows, current_specs(self.read_endpoints()), "polled_at")
         values = (
             wide_metrics(answers)
             .selectExpr(*POLL_ORDER, "endpoint_id", "inline(metrics)")

@@ -6,9 +6,9 @@ from datetime import datetime, timedelta
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pollwright.functions.clock import millis
+from pollwright.functions.clock import from_millis, millis
 from pollwright.workspace import temporary_tables
 
 # No row is dropped for being late, so state is never evicted and must not live on the heap.
@@ -21,19 +21,34 @@ _STATE_SETTINGS = {
 _settings_lock = Lock()
 
 
-def ticks(spark: SparkSession, interval: timedelta, start: datetime | None = None) -> DataFrame:
-    """Give a stream with one row per batch, whose ``tick_millis`` is the same on a replay.
+def start_ticks(
+    spark: SparkSession,
+    checkpoint: str,
+    handle: Callable[[datetime], None],
+    interval: timedelta,
+    first_tick: datetime | None = None,
+    keep_running: bool = True,
+) -> StreamingQuery:
+    """Call ``handle`` with the time of each tick, or of just the next one.
 
-    Ticks follow the wall clock, or lie exactly ``interval`` apart from a given ``start``.
+    Ticks follow the wall clock, or lie exactly ``interval`` apart from a given ``first_tick``.
+    Their times are kept in the checkpoint, so a tick that failed is repeated with the same time.
     """
+
+    def on_batch(batch: DataFrame, _number: int) -> None:
+        [(at,)] = batch.collect()
+        with temporary_tables(spark):
+            handle(from_millis(at))
+
     clock = spark.readStream.format("rate-micro-batch").options(
         rowsPerBatch=1,
         numPartitions=1,
-        startTimestamp=millis(start) if start else 0,
+        startTimestamp=millis(first_tick) if first_tick else 0,
         advanceMillisPerBatch=millis(interval),
     )
-    time = "timestamp" if start else "current_timestamp()"
-    return clock.load().selectExpr(f"unix_millis({time}) AS tick_millis")
+    time = "timestamp" if first_tick else "current_timestamp()"
+    writer = clock.load().selectExpr(f"unix_millis({time})").writeStream.foreachBatch(on_batch)
+    return _triggered(writer, interval if keep_running else None).start(checkpointLocation=checkpoint)
 
 
 def start_batches(
@@ -65,12 +80,14 @@ def start_batches(
             batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
-    if interval:
-        writer = writer.trigger(processingTime=f"{millis(interval)} milliseconds")
-    else:
-        writer = writer.trigger(availableNow=True)
     with _state_on_disk(stream.sparkSession):
-        return writer.start(checkpointLocation=checkpoint)
+        return _triggered(writer, interval).start(checkpointLocation=checkpoint)
+
+
+def _triggered(writer: DataStreamWriter, interval: timedelta | None) -> DataStreamWriter:
+    if interval is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=f"{millis(interval)} milliseconds")
 
 
 @contextmanager

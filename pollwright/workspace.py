@@ -41,18 +41,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table can be read by column and tells the planner its true size, so
     that estimates do not compound over the passes of a loop.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
-    _tables_in_scope.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, _new_table(rows.sparkSession), {})[0]
 
 
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate the SQL aggregates in ``measures`` in the same pass."""
+    return _store(rows, _new_table(rows.sparkSession), measures)
+
+
+class PassTables:
+    """The results of a loop's passes, readable one by one and, in one scan, all together."""
+
+    def __init__(self, spark: SparkSession, numbered_as: str):
+        self._spark, self._folder, self._column = spark, _new_table(spark), numbered_as
+        self._passes: list[DataFrame] = []
+
+    def add(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Store the next pass, like ``materialize_measured``."""
+        stored, found = _store(rows, f"{self._folder}/{self._column}={len(self._passes)}", measures)
+        self._passes.append(stored)
+        return stored, found
+
+    def read_all(self) -> DataFrame:
+        """Read the rows of all passes, each with its pass's number from 0."""
+        return self._spark.read.schema(self._passes[0].schema).parquet(self._folder)
+
+
+def _new_table(spark: SparkSession) -> str:
+    folder = new_folder(spark, "table")
+    _tables_in_scope.get([]).append(folder)
+    return folder
+
+
+def _store(rows: DataFrame, folder: str, measures: dict[str, str]) -> tuple[DataFrame, dict]:
     observation = Observation()
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-    return materialize(rows.observe(observation, *aggregates)), observation.get
+    (rows.observe(observation, *aggregates) if measures else rows).write.parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored, observation.get if measures else {}
 
 
 @contextmanager
