@@ -1,7 +1,7 @@
 """Strict reading of JSON of a known shape, with built-in expressions only.
 
-Spark's JSON functions accept text after the first value and respell some numbers (``5.0``
-becomes ``5``). Both would change what counts as a usable answer, so ``parse_json`` guards
+Spark's JSON functions accept text after the first value and respell some numbers (``1.50``
+becomes ``1.5``). Both would change what counts as a usable answer, so ``parse_json`` guards
 against them.
 """
 
@@ -17,55 +17,73 @@ NUMBER = r"^-?[0-9]{1,15}(\.[0-9]+)?\z"
 
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-# Numbers that Spark respells: trailing zeros, exponents, minus zero, more than 38 digits.
-_RESPELLED = r"-?\d++(?:\.\d++(?<=0)|(?:\.\d++)?[eE])|-0(?!\.)|-?[\d.]{39}"
-_HOLDS_RESPELLED = rf"[:,\[]\s*+(?=[\d-])(?:{_RESPELLED})"
-_UP_TO_RESPELLED = (
-    rf'\G((?:{_STRING_TOKEN}|[^"\d-]++|(?!{_RESPELLED})[\d-][\d.]*+)*+)({_NUMBER_TOKEN})(?!\s*:)'
-)
+# Numbers that Spark may respell: all but modest whole numbers and short, ordinary fractions.
+_KEPT = r"(?:0|-?[1-9]\d{0,17}+|-?(?!0\.000)\d{1,7}+\.\d{1,6}+(?<!0))(?![\d.eE])"
+_HOLDS_RESPELLED = rf"[:,\[]\s*+(?=[\d-])(?!{_KEPT})"
+_UP_TO_RESPELLED = rf'\G((?:{_STRING_TOKEN}|[^"\d-]++|{_KEPT})*+)({_NUMBER_TOKEN})(?!\s*:)'
 _END_MARK = "end of the polled text"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 
-def _parse_whole(text: Column, schema: str) -> Column:
-    # The mark is the array's second element only if the text is exactly one value.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return bind(
-        marked,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(pair, "$[0]", schema),
-        ),
-    )
+def _wrapped(text: Column) -> Column:
+    """Embed a text so that it is one whole JSON value if it is the only item before the mark."""
+    return F.concat(F.lit('{"items":['), text, F.lit(f'],"mark":"{_END_MARK}"}}'))
+
+
+def _by_variant(wrapped: Column, schema: str) -> Column:
+    def only_item(document: Column) -> Column:
+        is_marked = F.try_variant_get(document, "$.mark", "string") == _END_MARK
+        is_single = F.try_variant_get(document, "$.items[1]", "variant").isNull()
+        return F.when(is_marked & is_single, F.try_variant_get(document, "$.items[0]", schema))
+
+    return bind(F.try_parse_json(wrapped), only_item)
 
 
 def parse_json(text: Column, schema: str) -> Column:
-    """Read one complete JSON value as the DDL type ``schema``.
+    """Read one complete JSON array or object as the DDL type ``schema``.
 
     Broken text gives null, and so does each part that has another shape than the schema asks
     for. A ``string`` receives the text of any value: numbers as written, containers as JSON.
     """
-    quoted = F.regexp_replace(text, _UP_TO_RESPELLED, '$1"$2"')
-    return _parse_whole(F.when(text.rlike(_HOLDS_RESPELLED), quoted).otherwise(text), schema)
+    wrapped = _wrapped(text)
+    quoted = F.regexp_replace(wrapped, _UP_TO_RESPELLED, '$1"$2"')
+    exact = F.when(text.rlike(_HOLDS_RESPELLED), quoted).otherwise(wrapped)
+
+    # from_json is several times faster than a variant, but gives up at the first odd part.
+    def only_item(read: Column) -> Column:
+        is_whole = (read["mark"] == _END_MARK) & (F.size(read["items"]) == 1)
+        return F.when(read["misfit"].isNotNull(), _by_variant(read["misfit"], schema)).when(
+            is_whole, read["items"][0]
+        )
+
+    layout = f"items array<{schema}>, mark string, misfit string"
+    return bind(F.from_json(exact, layout, _STRICT), only_item)
 
 
 def is_json(text: Column) -> Column:
     """Tell whether ``text`` is one complete, valid JSON value."""
-    return _parse_whole(text, "variant").isNotNull()
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.try_variant_get(pair, "$[1]", "string").eqNullSafe(_END_MARK)
 
 
 def object_maps(array_text: Column) -> Column:
     """Read a JSON array as one map of member texts per element, null for other than objects."""
     schema = "array<map<string, string>>"
-    plain = _parse_whole(array_text, schema)
 
     def member_text(_name: Column, exact: Column, respelled: Column) -> Column:
         # Inside a nested container the protected numbers must not turn into strings.
         return F.when(exact.rlike(r"^[\[{]"), respelled).otherwise(exact)
 
-    merged = F.zip_with(
-        parse_json(array_text, schema), plain, lambda a, b: F.map_zip_with(a, b, member_text)
-    )
-    return F.when(array_text.rlike(_HOLDS_RESPELLED), merged).otherwise(plain)
+    def mended(maps: Column) -> Column:
+        plain = _by_variant(_wrapped(array_text), schema)
+        merged = F.zip_with(maps, plain, lambda a, b: F.map_zip_with(a, b, member_text))
+        return F.when(array_text.rlike(_HOLDS_RESPELLED), merged).otherwise(maps)
+
+    return bind(parse_json(array_text, schema), mended)
 
 
 def text_struct(members: Iterable[str]) -> str:

@@ -29,6 +29,8 @@ _TYPE_NAMES = {
     list: "array",
     dict: "object",
 }
+_TEXTS = frozenset({str, Verbatim})
+_CONTAINERS = frozenset({list, dict})
 _CONSTANTS = {True: "true", False: "false", None: "null"}
 _COMMA, _END_ARRAY, _END_OBJECT = map(Verbatim, ",]}")
 # Half of a surrogate pair is valid JSON but not valid UTF-8. Group 1 matches what is kept.
@@ -60,10 +62,15 @@ def type_of(value: Any) -> str:
 
 def text_of(value: Any) -> str | None:
     """Return a string unquoted, null as None and anything else as compact JSON."""
-    if value is None or type(value) is NoValue:
-        return None
-    if isinstance(value, str):
+    kind = type(value)
+    if kind in _TEXTS:
         return value
+    if kind is list and _TEXTS.issuperset(map(type, value)):
+        return f"[{','.join([encode_basestring(v) if type(v) is str else v for v in value])}]"
+    return None if value is None or kind is NoValue else _compact(value)
+
+
+def _compact(value: Any) -> str:
     parts, pending = [], [value]
     while pending:
         value = pending.pop()
@@ -90,7 +97,9 @@ def text_of(value: Any) -> str | None:
 
 def element_texts(value: Any) -> list[str | None] | None:
     """Return the text of each element of an array, or None for any other value."""
-    return list(map(text_of, value)) if type(value) is list else None
+    if type(value) is not list:
+        return None
+    return value if _TEXTS.issuperset(map(type, value)) else list(map(text_of, value))
 
 
 def containers_in(values: list) -> list:
@@ -98,10 +107,9 @@ def containers_in(values: list) -> list:
     found, pending = [], values[::-1]
     while pending:
         value = pending.pop()
-        if type(value) is dict:
-            found.append(value)
-            pending += reversed(value.values())
-        elif type(value) is list:
+        if type(value) in _CONTAINERS:
             found.append(value)
-            pending += reversed(value)
+            contents = value.values() if type(value) is dict else value
+            if not _CONTAINERS.isdisjoint(map(type, contents)):
+                pending += reversed(contents)
     return found

@@ -2,10 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollwright.functions.clock import micros, period_number, period_start
+from pollwright.functions.evaluation import once
 from pollwright.functions.json_text import number, whole_number
 from pollwright.monitoring.readings import (
     NODE,
@@ -16,9 +17,8 @@ from pollwright.monitoring.readings import (
     node_values,
     of_kind,
     with_objects,
-    with_readings,
 )
-from pollwright.operators.keyed import latest
+from pollwright.operators.keyed import latest, reduce_by
 from pollwright.operators.series import Series
 
 NODE_METRICS = ("heap.pct", "ram.pct", "load", "writes.open", "queries.open")
@@ -45,16 +45,14 @@ def metric_rollup(polls: DataFrame, period: timedelta = timedelta(hours=6)) -> D
                    {_last_value(f"`{name}`")} AS closing_value)"""
         for name in NODE_METRICS
     )
+    samples = node_series(polls, "nodes", {name: name for name in NODE_METRICS})
+    timed = samples.withColumn("period_start", period_start("polled_at", period))
+    figures = ("samples", "min_value", "max_value", "mean_value", "closing_value")
     return (
-        node_series(polls, "nodes", {name: name for name in NODE_METRICS})
-        .groupBy(*NODE, period_start("polled_at", period).alias("period_start"))
-        .agg(F.expr(f"array({summaries}) AS summaries"))
+        reduce_by(timed, [*NODE, "period_start"], F.expr(f"array({summaries}) AS summaries"))
         .selectExpr(*NODE, "period_start", "inline(summaries)")
         .where("samples > 0")
-        .select(
-            *NODE, "metric", "period_start", "samples", "min_value", "max_value", "mean_value",
-            "closing_value",
-        )
+        .select(*NODE, "metric", "period_start", *figures)
     )
 
 
@@ -69,12 +67,9 @@ def status_board(
         F.expr(_last_value(name, f"kind = '{kind}'")).alias(name)
         for name, (kind, _) in _BOARD_FIGURES.items()
     ]
-    return (
-        node_values(relevant, {name: member for name, (_, member) in _BOARD_FIGURES.items()})
-        .groupBy("appname", "ip")
-        .agg(*figures, F.expr("max(polled_at) AS last_seen"))
-        .selectExpr("*", f"unix_micros(last_seen) < {micros(now - stale_after)} AS stale")
-    )
+    values = node_values(relevant, {name: member for name, (_, member) in _BOARD_FIGURES.items()})
+    board = reduce_by(values, ["appname", "ip"], *figures, F.expr("max(polled_at) AS last_seen"))
+    return board.selectExpr("*", f"unix_micros(last_seen) < {micros(now - stale_after)} AS stale")
 
 
 def heap_alerts(polls: DataFrame, raise_at: float = 85, clear_below: float = 75) -> DataFrame:
@@ -104,13 +99,18 @@ def heap_alerts(polls: DataFrame, raise_at: float = 85, clear_below: float = 75)
 def shard_balance(polls: DataFrame) -> DataFrame:
     """Show how shards and disk use are spread at each endpoint's last poll that counts shards."""
     disks = polls.where(of_kind("disks")).select(*POLL_ORDER, "endpoint_id", "body")
-    counted = F.filter("readings", lambda node: whole_number(node.shards).isNotNull())
+
+    def is_counted(node: Column, at: Column) -> Column:
+        is_reading = F.array_position("ips", node.ip) == at + 1
+        return is_reading & whole_number(node.shards).isNotNull()
+
     usable = (
-        with_readings(disks, ["shards", "disk.pct"])
+        with_objects(disks, ["ip", "shards", "disk.pct"])
+        .withColumn("ips", F.col("objects.ip"))
         .select(
             *POLL_ORDER,
             "endpoint_id",
-            counted.alias("counted"),
+            once(F.filter("objects", is_counted)).alias("counted"),
             F.expr("filter(objects, object -> object.ip IS NULL).shards AS homeless"),
         )
         .where("size(counted) > 0")

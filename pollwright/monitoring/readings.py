@@ -17,12 +17,6 @@ POLL_ORDER = ("polled_at", "poll_id")
 NODE = ("endpoint_id", "ip")
 NODE_KINDS = ("nodes", "disks", "pools")
 
-# The search for an ip's first object is only needed in the rare body that repeats an ip.
-READINGS = """
-    if(size(array_distinct(ips)) = size(ips),
-       filter(objects, object -> object.ip IS NOT NULL),
-       filter(objects, (object, i) -> array_position(ips, object.ip) = i + 1))"""
-
 
 def of_kind(*kinds: str) -> str:
     """Return the SQL condition for good polls of the given kinds."""
@@ -45,13 +39,16 @@ def with_objects(polls: DataFrame, members: Iterable[str] | None) -> DataFrame:
     return polls.withColumn("objects", objects).drop("body")
 
 
-def with_readings(polls: DataFrame, members: Iterable[str] | None) -> DataFrame:
-    """Like ``with_objects``, and add ``readings``, those objects that are a node's reading."""
+def readings(polls: DataFrame, members: Iterable[str] | None) -> DataFrame:
+    """Replace the body by one row per ``reading``, an object as ``with_objects`` gives it."""
+    # The search for an ip's first object is only needed in the rare body that repeats an ip.
     return (
         with_objects(polls, None if members is None else ["ip", *members])
-        .withColumn("ips", F.expr("transform(objects, object -> object.ip)"))
-        .withColumn("readings", once(F.expr(READINGS)))
-        .drop("ips")
+        .withColumn("_ips", F.expr("objects.ip" if members else "transform(objects, o -> o.ip)"))
+        .selectExpr("*", "size(array_distinct(_ips)) = size(_ips) AS _unique")
+        .selectExpr("*", "posexplode(objects) AS (_at, reading)")
+        .where("reading.ip IS NOT NULL AND (_unique OR array_position(_ips, reading.ip) = _at + 1)")
+        .drop("objects", "_ips", "_unique", "_at")
     )
 
 
@@ -59,13 +56,8 @@ def node_values(
     polls: DataFrame, columns: Mapping[str, str], convert: Callable[[Column], Column] = number
 ) -> DataFrame:
     """Give one row per reading with its ``ip`` and, as ``columns``, the members they name."""
-    others = [name for name in polls.columns if name != "body"]
-    values = [convert(F.col(f"`{member}`")).alias(name) for name, member in columns.items()]
-    return (
-        with_readings(polls, columns.values())
-        .selectExpr(*others, "inline(readings)")
-        .select(*others, "ip", *values)
-    )
+    values = [convert(F.col(f"reading.`{member}`")).alias(name) for name, member in columns.items()]
+    return readings(polls, columns.values()).select("*", "reading.ip", *values).drop("reading")
 
 
 def node_series(

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollwright.functions.evaluation import once
 from pollwright.functions.json_paths import read_paths
 from pollwright.functions.specs import entries, last_per_name, spec_pieces
 from pollwright.operators.keyed import latest, skew_join
@@ -24,7 +25,8 @@ def with_spec(endpoints: DataFrame, pieces: Column | None = None) -> DataFrame:
     """Add ``pieces`` as the spec; by default the last entry of each name, sorted by name."""
     if pieces is None:
         pieces = last_per_name(entries(spec_pieces(endpoints.columns)))
-    return endpoints.withColumn("spec", F.to_json(pieces))
+    # Spark fails on a UDF whose argument holds lambdas, so the spec must not be inlined into it.
+    return endpoints.withColumn("spec", once(F.to_json(pieces)))
 
 
 def flat_metrics(rows: DataFrame, fields: Sequence[str], extended: bool = False) -> DataFrame:

@@ -2,19 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def reduce_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by ``keys`` with aggregates that Spark sorts for, such as ``max_by`` a struct.
+
+    Sorting by the keys' hash first is much faster than by texts that start alike, as urls do.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row of each key that comes last in ``order``.
 
     As an aggregate it reduces every input partition to one row per key before the shuffle.
     """
-    values = [name for name in rows.columns if name not in keys]
-    last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
-    # Spark sorts for this aggregate, and a leading hash compares faster than keys like urls.
-    return rows.groupBy(F.xxhash64(*keys), *keys).agg(last).select(*keys, "_last.*")
+    values = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
+    last = F.expr(f"max_by(struct({values}), struct({', '.join(order)})) AS _last")
+    return reduce_by(rows, keys, last).select(*keys, "_last.*")
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

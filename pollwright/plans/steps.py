@@ -237,13 +237,13 @@ class LogLines(Step):
 
 
 class ParseJson(Step):
-    """Parses the JSON objects in ``column`` into a struct; without ``schema`` one is inferred."""
+    """Parses the JSON objects in ``column`` into a struct of the declared or inferred fields."""
 
     def __init__(self, column: str, schema: str | None = None, into: str = "record"):
         self.column, self.schema, self.into = column, schema, into
 
     def __call__(self, tick: Tick, rows: DataFrame) -> DataFrame:
-        schema = self.schema or infer_schema(rows, self.column)
+        schema = f"struct<{self.schema}>" if self.schema else infer_schema(rows, self.column)
         return rows.withColumn(self.into, once(parse_json(F.col(self.column), schema)))
 
 

@@ -1,6 +1,7 @@
 """Requests, flat and nested, answered from the recorded responses."""
 
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pollwright.queries.common import AS_OF, recorded
 from pollwright.registry.dry_run import dry_run
 from pollwright.sources.stores import FolderStore
 from pollwright.sources.tables import load
+from pollwright.sources.transports import HttpTransport
 from pollwright.workspace import materialize, new_folder
 
 
@@ -41,6 +43,13 @@ def fetch_distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answered.selectExpr(*urls.columns, "status", f"if({SUCCEEDED}, body, NULL) AS result")
 
 
+def live_http_fetch(spark: SparkSession, data_dir: str, **http: Any) -> DataFrame:
+    """Send the requests of the enabled roots over the network, with ``HttpTransport`` settings."""
+    roots = with_method(load(spark, data_dir, "endpoints").where(f"{ENABLED} AND {IS_ROOT}"))
+    answered = HttpTransport(**http).answer(roots)
+    return answered.select("doc_id", "id", "method", "url", "status", "body")
+
+
 def fetch_extract_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the enabled roots and give one row per metric."""
     roots = with_method(load(spark, data_dir, "endpoints").where(f"{ENABLED} AND {IS_ROOT}"))

@@ -96,6 +96,7 @@ def sql_chained_album_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_video_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sketch of each day's videos and estimate daily and weekly reach from them."""
-    sketches = FolderStore(output or new_folder(spark, "reach"), "sketches", partition_by=["pday"])
+    output = output or new_folder(spark, "reach")
+    sketches = FolderStore(output, "sketches", partition_by=["pday"], rebalance=False)
     sketches.replace_partitions(daily_sketches(_report(spark, data_dir, "play_records")))
     return weekly_reach(sketches.read(spark, DAILY_SKETCHES))

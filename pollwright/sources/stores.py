@@ -52,12 +52,13 @@ class Store:
         if schema is None:
             return rows
         present = {name.lower() for name in rows.columns}
-        return rows.select(
+        columns = [
             (F.col(field.name) if field.name.lower() in present else F.lit(None))
             .cast(field.dataType)
             .alias(field.name)
             for field in StructType.fromDDL(schema)
-        )
+        ]
+        return rows.select(columns)
 
     def read_stream(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """Read what arrives in the store as a stream."""
@@ -79,7 +80,11 @@ class Store:
 
 
 class FolderStore(Store):
-    """Files in the subfolder ``table`` of ``address``, laid out by ``partition_by``."""
+    """Files in the subfolder ``table`` of ``address``, laid out by ``partition_by``.
+
+    With ``rebalance`` a partitioned write first shuffles its rows, so that a small partition gets
+    one file and a large one many tasks. Rows that fall into only a few partitions can do without.
+    """
 
     def __init__(
         self,
@@ -87,12 +92,13 @@ class FolderStore(Store):
         table: str,
         format: str = "parquet",
         partition_by: Sequence[str] = (),
+        rebalance: bool = True,
         **options: Any,
     ):
         super().__init__(format, options)
         self.address, self.table = str(address).rstrip("/"), table
         self.path = f"{self.address}/{table}"
-        self.partition_by = list(partition_by)
+        self.partition_by, self.rebalance = list(partition_by), rebalance
 
     def read(self, spark: SparkSession, schema: str | StructType | None = None) -> DataFrame:
         if schema is None:
@@ -132,14 +138,14 @@ class FolderStore(Store):
         texts = {name for name, kind in rows.dtypes if kind == "string"} & set(self.partition_by)
         folders = [f"{name}_dir" if name in texts else name for name in self.partition_by]
         named = rows.withColumns({f"{name}_dir": _folder_name(name) for name in sorted(texts)})
-        # Rebalancing gives few files for small partitions and splits a large one over many tasks.
-        return self._writer(named.hint("rebalance", *folders)).partitionBy(*folders, *innermost)
+        spread = named.hint("rebalance", *folders) if self.rebalance else named
+        return self._writer(spread).partitionBy(*folders, *innermost)
 
 
 def _folder_name(column: str) -> Column:
-    """Make any text fit for a folder name: plain ASCII, and hashed if it would be too long."""
+    """Encode a text as an ASCII folder name; hash it if it is empty, long or may be reserved."""
     encoded = F.url_encode(column)
-    return F.when(F.length(encoded) <= 100, encoded).otherwise(F.sha1(column))
+    return F.when(encoded.rlike("^[^_].{0,99}$"), encoded).otherwise(F.sha1(column))
 
 
 class JdbcStore(Store):

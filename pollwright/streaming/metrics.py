@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollwright.functions.clock import utc_day
+from pollwright.functions.evaluation import once
 from pollwright.functions.json_text import is_json, number
-from pollwright.monitoring.readings import NODE_KINDS, POLL_ORDER, of_kind, with_readings
+from pollwright.monitoring.readings import NODE_KINDS, POLL_ORDER, of_kind, readings
 from pollwright.operators.extraction import archived_answers, current_specs, wide_metrics
 from pollwright.operators.keyed import latest
 from pollwright.operators.requests import SUCCEEDED
@@ -29,25 +30,29 @@ class NodeReadings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = FolderStore(folder, "readings", partition_by=["poll_day"])
+        self.table = FolderStore(folder, "readings", partition_by=["poll_day"], rebalance=False)
         self.quarantine = FolderStore(folder, "quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        good = stream.where(SUCCEEDED).select(*POLL_ORDER, "endpoint_id", "url", "status", "body")
-        return good.dropDuplicates(["poll_id"])
+        return (
+            stream.where(SUCCEEDED)
+            .select(*POLL_ORDER, "endpoint_id", "url", "status", "body")
+            .withColumn("is_whole", once(is_json(F.col("body"))))
+            .where(f"NOT is_whole OR {of_kind(*NODE_KINDS)}")
+            .dropDuplicates(["poll_id"])
+        )
 
     def store(self, rows: DataFrame, batch: int) -> None:
         poll = ["poll_id", "endpoint_id", "polled_at"]
         values = (
-            with_readings(rows.where(of_kind(*NODE_KINDS)), None)
-            .selectExpr(*poll, "explode(readings) AS reading")
+            readings(rows.where("is_whole"), None)
             .selectExpr(*poll, "reading.ip AS ip", "explode(reading) AS (metric, value)")
             .where("metric <> 'ip'")
             .withColumns({"value": number(F.col("value")), "poll_day": utc_day("polled_at")})
             .where("value IS NOT NULL")
         )
         self.table.append(values, batch)
-        self.quarantine.append(rows.where(~is_json(F.col("body"))), batch)
+        self.quarantine.append(rows.where("NOT is_whole").drop("is_whole"), batch)
 
     def result(self) -> DataFrame:
         return self.table.read(self.spark, self.SCHEMA)

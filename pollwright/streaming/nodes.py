@@ -32,7 +32,7 @@ class _HourlyLog:
     """Rows with a ``polled_at``, stored so that single hours can be read back."""
 
     def __init__(self, folder: str, table: str):
-        self._store = FolderStore(folder, table, partition_by=["poll_day"])
+        self._store = FolderStore(folder, table, partition_by=["poll_day"], rebalance=False)
 
     def extend(self, rows: DataFrame, batch: int, margin: int = 0) -> tuple[DataFrame, DataFrame]:
         """Append a batch; return it and all stored rows within ``margin`` hours of its hours."""

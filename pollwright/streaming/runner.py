@@ -17,6 +17,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _settings_lock = Lock()
 
@@ -48,7 +49,9 @@ def start_ticks(
     )
     time = "timestamp" if first_tick else "current_timestamp()"
     writer = clock.load().selectExpr(f"unix_millis({time})").writeStream.foreachBatch(on_batch)
-    return _triggered(writer, interval if keep_running else None).start(checkpointLocation=checkpoint)
+    # Unlike availableNow, "once" does not add a new tick to one that it has to repeat.
+    trigger = _every(interval) if keep_running else {"once": True}
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def start_batches(
@@ -80,14 +83,13 @@ def start_batches(
             batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
+    trigger = {"availableNow": True} if interval is None else _every(interval)
     with _state_on_disk(stream.sparkSession):
-        return _triggered(writer, interval).start(checkpointLocation=checkpoint)
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
-def _triggered(writer: DataStreamWriter, interval: timedelta | None) -> DataStreamWriter:
-    if interval is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=f"{millis(interval)} milliseconds")
+def _every(interval: timedelta) -> dict[str, str]:
+    return {"processingTime": f"{millis(interval)} milliseconds"}
 
 
 @contextmanager
@@ -133,6 +135,11 @@ class StreamJob:
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last stop and return the result."""
-        for query in self.start(stream):
-            query.awaitTermination()
+        queries = self.start(stream)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
         return self.result()

@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 from types import ModuleType
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pollwright.schemas import TABLES
+from pollwright.sources.stores import FolderStore
 
 
 def public_functions(*modules: ModuleType) -> dict[str, Callable]:
@@ -60,8 +62,23 @@ def settings(spark: SparkSession, values: dict[str, object]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def crash_after_writes(count: int):
+    """Fail right after the given number of batch writes has completed, and after any later one."""
+    append, written = FolderStore.append, []
+
+    def append_then_fail(store: FolderStore, rows: DataFrame, batch: int) -> None:
+        append(store, rows, batch)
+        written.append(store)
+        if len(written) >= count:
+            raise OSError("simulated crash")
+
+    with patch.object(FolderStore, "append", append_then_fail):
+        yield
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
-    return [_plain(row) for row in result.toArrow().to_pylist()]
+    return [_plain(row) for row in result.collect()]
 
 
 def assert_same_rows(result: DataFrame, expected: Iterable) -> None:
