@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs at the same time."""
+"""Keeping all cores busy when a tick's inputs are small or its jobs are independent."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,28 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark gives a scan task at least this many bytes of files, whatever the work per row.
+_MIN_SCAN_BYTES = 4 * 2**20
+# Compressed JSON of this size already keeps a task busy for longer than it takes to start.
+_MIN_PARSE_BYTES = 64 * 2**10
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return the planner's size of ``rows``, which for a stored table is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input out to several tasks, by ``keys`` if given, before costly work per row.
+
+    An input whose scan already fills the cluster is returned as it is and never shuffled here.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    tasks = min(cores, size // _MIN_PARSE_BYTES)
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * _MIN_SCAN_BYTES else rows
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:

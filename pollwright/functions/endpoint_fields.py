@@ -5,6 +5,7 @@ PARENT = "nullif(metaref, '-')"
 IS_ROOT = "(metaref IS NULL OR metaref = '-')"
 IS_CHILD = "metaref <> '-'"
 METHOD = "if(method = 'POST', 'POST', 'GET')"
+HOST = "if(contains(url, '://'), lower(regexp_extract(url, '://([^/:?#]*)')), NULL)"
 
 # What an absent field stands for.
 DEFAULTS = {

@@ -5,15 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollwright.concurrency import spread
 from pollwright.functions.clock import TICK_INTERVAL, millis, utc_day
-from pollwright.functions.endpoint_fields import ENABLED
+from pollwright.functions.endpoint_fields import ENABLED, HOST
 from pollwright.functions.json_text import is_json
 from pollwright.monitoring.readings import POLL_ORDER
 from pollwright.operators.keyed import latest, skew_join
 from pollwright.operators.requests import SUCCEEDED
 from pollwright.operators.series import Series
 
-_HOST = "if(contains(url, '://'), lower(regexp_extract(url, '://([^/:?#]*)')), NULL)"
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 1000
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -23,11 +23,12 @@ _SKETCH_BITS = 14
 def host_availability(polls: DataFrame) -> DataFrame:
     """Count per host and UTC day the polls with a usable answer, and the others by cause."""
     return (
-        polls.select(
+        spread(polls, "poll_id")
+        .select(
             "poll_id",
             "endpoint_id",
             "status",
-            F.expr(_HOST).alias("host"),
+            F.expr(HOST).alias("host"),
             utc_day("polled_at").alias("poll_day"),
             F.when(F.expr(SUCCEEDED), is_json(F.col("body"))).alias("whole"),
         )

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollwright.concurrency import spread
 from pollwright.functions.clock import micros, period_number, period_start
 from pollwright.functions.evaluation import once
 from pollwright.functions.json_text import number, whole_number
@@ -60,8 +61,10 @@ def status_board(
     polls: DataFrame, now: datetime, stale_after: timedelta = timedelta(hours=2)
 ) -> DataFrame:
     """Show the latest heap, load, disk use and refusals of each application's nodes."""
-    relevant = polls.where(f"{of_kind(*NODE_KINDS)} AND appname IS NOT NULL").selectExpr(
-        *POLL_ORDER, "appname", "substring_index(url, '/', -1) AS kind", "body"
+    relevant = (
+        spread(polls, "poll_id")
+        .where(f"{of_kind(*NODE_KINDS)} AND appname IS NOT NULL")
+        .selectExpr(*POLL_ORDER, "appname", "substring_index(url, '/', -1) AS kind", "body")
     )
     figures = [
         F.expr(_last_value(name, f"kind = '{kind}'")).alias(name)
@@ -98,7 +101,7 @@ def heap_alerts(polls: DataFrame, raise_at: float = 85, clear_below: float = 75)
 
 def shard_balance(polls: DataFrame) -> DataFrame:
     """Show how shards and disk use are spread at each endpoint's last poll that counts shards."""
-    disks = polls.where(of_kind("disks")).select(*POLL_ORDER, "endpoint_id", "body")
+    disks = spread(polls, "poll_id").where(of_kind("disks"))
 
     def is_counted(node: Column, at: Column) -> Column:
         is_reading = F.array_position("ips", node.ip) == at + 1

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollwright.concurrency import spread
 from pollwright.functions.evaluation import once
 from pollwright.functions.json_text import number, parse_json, text_struct
 from pollwright.operators.requests import SUCCEEDED
@@ -26,7 +27,7 @@ def of_kind(*kinds: str) -> str:
 
 def distinct_polls(polls: DataFrame, condition: str, *columns: str) -> DataFrame:
     """Give id, time, body and ``columns`` of the polls that meet ``condition``, each once."""
-    return polls.where(condition).select(*POLL_ORDER, *columns, "body").distinct()
+    return spread(polls, "poll_id").where(condition).select(*POLL_ORDER, *columns, "body").distinct()
 
 
 def with_objects(polls: DataFrame, members: Iterable[str] | None) -> DataFrame:

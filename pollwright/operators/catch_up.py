@@ -1,5 +1,6 @@
 """Following cursors page after page until each source is caught up or a page fails."""
 
+from contextlib import closing
 from datetime import datetime
 from itertools import count
 
@@ -51,35 +52,27 @@ class CatchUp:
         A row starts from its cursor in ``state``, or from where an earlier run in this folder
         has left it.
         """
-        transport = transport.reusable()
-        active = self._starting_points(endpoints, state, transport)
+        roots = endpoints.where(f"{ENABLED} AND {IS_ROOT} AND {CURSOR_TYPE} IS NOT NULL")
+        paged = with_state(with_method(roots), state).select(
+            "doc_id", "id", *transport.columns, "sync_value"
+        )
+        active = self._resumed(paged)
         last_batch, lookahead = self._progress.last_batch(), self._lookahead
-        for batch in count(0 if last_batch is None else last_batch + 1):
-            advanced = self._follow(with_course(active, now), transport, lookahead, batch)
-            self._progress.upsert(advanced, batch)
-            unfinished = self._progress.read().where("stop_reason IS NULL")
-            active = materialize(self._starting_points(endpoints, state, transport).join(
-                unfinished, "doc_id", "left_semi"
-            ))
-            if active.isEmpty():
-                return self._progress.read()
-            lookahead *= self._growth
+        with closing(transport.reusable()) as reusable:
+            for batch in count(0 if last_batch is None else last_batch + 1):
+                courses = materialize(with_course(active, now))
+                self._progress.upsert(self._follow(courses, reusable, lookahead, batch), batch)
+                active = self._resumed(courses.select(paged.columns)).where("stop_reason IS NULL")
+                if active.isEmpty():
+                    return self._progress.read()
+                lookahead *= self._growth
 
-    def _starting_points(
-        self, endpoints: DataFrame, state: DataFrame, transport: Transport
-    ) -> DataFrame:
-        roots = endpoints.where(f"{ENABLED} AND {IS_ROOT} AND {CURSOR_TYPE} IS NOT NULL")
+    def _resumed(self, paged: DataFrame) -> DataFrame:
+        """Put each row where its written progress has left it."""
         return (
-            with_state(with_method(roots), state)
-            .join(self._progress.read().drop("id"), "doc_id", "left")
-            .selectExpr(
-                "doc_id",
-                "id",
-                *transport.columns,
-                "coalesce(last_cursor, sync_value) AS sync_value",
-                "coalesce(pages, 0) AS pages",
-                "coalesce(body_bytes, 0) AS body_bytes",
-            )
+            paged.join(self._progress.read().drop("id"), "doc_id", "left")
+            .withColumn("sync_value", F.coalesce("last_cursor", "sync_value"))
+            .fillna(0, ["pages", "body_bytes"])
         )
 
     def _follow(
@@ -87,10 +80,9 @@ class CatchUp:
     ) -> DataFrame:
         """Fetch and store the next pages of ``courses`` and return the progress that makes."""
         answered = materialize(
-            transport.answer(upcoming_moves(courses, lookahead)).selectExpr(
-                "doc_id", "id", "pages + step_no AS page_no", "next_cursor AS cursor", "url",
-                "status", "body",
-            )
+            transport.answer(upcoming_moves(courses, lookahead))
+            .withColumns({"page_no": F.expr("pages + step_no"), "cursor": F.col("next_cursor")})
+            .select("doc_id", "id", "page_no", "cursor", "url", "status", "body")
         )
         failures = answered.where(FAILED).groupBy("doc_id").agg(F.expr("min(page_no) AS failed_at"))
         kept = skew_join(answered, failures, ["doc_id"], "left").where(

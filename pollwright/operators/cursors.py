@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pollwright.functions.clock import millis
 from pollwright.functions.json_text import WHOLE_NUMBER
-from pollwright.operators.numbering import count_up
+from pollwright.operators.numbering import CHUNK, count_up
 
 # The date patterns that a template may name, with their finest unit in milliseconds.
 DATE_UNITS = {
@@ -148,5 +148,5 @@ def upcoming_moves(courses: DataFrame, at_most: int | None = None) -> DataFrame:
     """Give one row per move of each course, with ``step_no``, ``next_cursor`` and its ``url``."""
     moves = F.col("course.moves")
     counted = courses.withColumn("_moves", F.least(moves, F.lit(at_most)) if at_most else moves)
-    numbered = count_up(counted, "_moves", "step_no", spread=at_most is None)
+    numbered = count_up(counted, "_moves", "step_no", spread=not at_most or at_most > CHUNK)
     return _after_move(numbered, "step_no").drop("_moves")

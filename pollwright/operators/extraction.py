@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollwright.concurrency import spread
 from pollwright.functions.evaluation import once
 from pollwright.functions.json_paths import read_paths
 from pollwright.functions.specs import entries, last_per_name, spec_pieces
@@ -56,8 +57,9 @@ def archived_answers(polls: DataFrame, specs: DataFrame, *columns: str) -> DataF
     Copies are dropped after the join: that shuffle moves only the polls that have a spec, and
     spreads a busy endpoint's bodies evenly before they are decoded.
     """
-    good = polls.where(SUCCEEDED).select("poll_id", "endpoint_id", "body", *columns)
-    return skew_join(good, specs, ["endpoint_id"], "inner").distinct()
+    good = spread(polls, "poll_id").where(SUCCEEDED)
+    answers = good.select("poll_id", "endpoint_id", "body", *columns)
+    return skew_join(answers, specs, ["endpoint_id"], "inner").distinct()
 
 
 def path_verdicts(answered: DataFrame, extended: bool = False) -> DataFrame:
@@ -78,6 +80,24 @@ def path_verdicts(answered: DataFrame, extended: bool = False) -> DataFrame:
     )
 
 
+def path_yields(answers: DataFrame) -> DataFrame:
+    """Count per endpoint and entry the archived answers in which its path found something.
+
+    Broken bodies are left out, so a low ``hit_rate`` points to the path, not the connection.
+    """
+    is_hit = "value IS NOT NULL AND (kind = 'definite' OR value <> '[]')"
+    return (
+        flat_metrics(answers, ("position", "name", "path", "kind", "json_type", "value"))
+        .where("json_type NOT IN ('broken', 'unsupported')")
+        .groupBy("endpoint_id", "position", "name", "path")
+        .agg(
+            F.expr("count(*) AS answers"),
+            F.expr(f"count_if({is_hit}) / count(*) AS hit_rate"),
+            F.expr(f"max(polled_at) FILTER (WHERE {is_hit}) AS last_hit"),
+        )
+    )
+
+
 def typed_scalars(rows: DataFrame, paths: list[str]) -> DataFrame:
     """Look up backslash-separated member ``paths`` in each body, one row per path.
 

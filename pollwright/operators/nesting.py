@@ -6,13 +6,15 @@ paired with it once and carry their number as a weight, so repeats never multipl
 """
 
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from itertools import count
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollwright.functions.endpoint_fields import IS_CHILD, IS_ROOT
+from pollwright.functions.endpoint_fields import HOST, IS_CHILD, IS_ROOT
 from pollwright.functions.json_paths import read_paths
 from pollwright.operators.extraction import NAMES_AND_VALUES, wide_metrics, with_spec
 from pollwright.operators.keyed import skew_join
@@ -73,6 +75,18 @@ class NestedFetch:
             F.expr(f"sum(if({SUCCEEDED}, copies, 0)) AS records"),
         )
 
+    def host_load(self) -> DataFrame:
+        """Count per host the requests, those that failed, and the distinct calls among them."""
+        return (
+            self.requests.where("copies > 0 AND url IS NOT NULL")
+            .groupBy(F.expr(f"{HOST} AS host"))
+            .agg(
+                F.expr("sum(copies) AS requests"),
+                F.expr(f"sum(if({FAILED}, copies, 0)) AS failed"),
+                F.expr("count(DISTINCT method, url) AS distinct_calls"),
+            )
+        )
+
 
 def with_plain_metrics(results: DataFrame) -> DataFrame:
     """Reduce typed ``metrics`` to their names and values."""
@@ -93,7 +107,6 @@ def fetch_nested(
     """
     labels = ["doc_id", "id", *keep]
     carried = sorted({*labels, "metaref", *transport.columns, "spec"} - {"url"})
-    transport = transport.reusable()
     # Children travel along without a url and without copies for as long as they wait.
     pending = with_spec(with_method(endpoints)).selectExpr(
         *carried,
@@ -104,18 +117,19 @@ def fetch_nested(
         f"if({IS_ROOT}, 1L, NULL) AS copies",
     )
     stored = PassTables(endpoints.sparkSession, "level")
-    for level in count():
-        rows, found = stored.add(
-            _request(pending, transport, extended),
-            records=f"count_if({SUCCEEDED})",
-            waiting="count_if(copies IS NULL)",
-        )
-        waiting = rows.where("copies IS NULL").selectExpr(
-            *carried, "unfilled_url", "unfilled_url AS url"
-        )
-        if level == levels or not found["records"] or not found["waiting"]:
-            return NestedFetch(stored.read_all().where("copies IS NOT NULL"), waiting, labels)
-        pending = _child_requests(waiting, rows.where(SUCCEEDED))
+    with closing(transport.reusable(inf if levels is None else levels + 1)) as reusable:
+        for level in count():
+            rows, found = stored.add(
+                _request(pending, reusable, extended),
+                records=f"count_if({SUCCEEDED})",
+                waiting="count_if(copies IS NULL)",
+            )
+            waiting = rows.where("copies IS NULL").selectExpr(
+                *carried, "unfilled_url", "unfilled_url AS url"
+            )
+            if level == levels or not found["records"] or not found["waiting"]:
+                return NestedFetch(stored.read_all().where("copies IS NOT NULL"), waiting, labels)
+            pending = _child_requests(waiting, rows.where(SUCCEEDED))
 
 
 def _request(pending: DataFrame, transport: Transport, extended: bool) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pollwright.workspace import materialize
 
-_CHUNK = 10_000
+CHUNK = 10_000
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
@@ -20,12 +20,12 @@ def count_up(rows: DataFrame, count: str, into: str, spread: bool = False) -> Da
     the chunks are shuffled first, so that one row's repeats are made by many tasks.
     """
     chunks = rows.withColumn(
-        into, F.expr(f"explode(if({count} > 0, sequence(1L, {count}, {_CHUNK}L), NULL))")
+        into, F.expr(f"explode(if({count} > 0, sequence(1L, {count}, {CHUNK}L), NULL))")
     )
     if spread:
         chunks = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     return chunks.withColumn(
-        into, F.expr(f"explode(sequence({into}, least({into} + {_CHUNK - 1}, {count})))")
+        into, F.expr(f"explode(sequence({into}, least({into} + {CHUNK - 1}, {count})))")
     )
 
 

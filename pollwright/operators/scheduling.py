@@ -32,9 +32,12 @@ def with_decision(endpoints: DataFrame, state: DataFrame, now: datetime) -> Data
     return with_state(endpoints, state).withColumn("decision", F.expr(decision))
 
 
-def select_due(endpoints: DataFrame, state: DataFrame, now: datetime) -> DataFrame:
-    """Keep the enabled, due rows, with their ``next_cursor`` filled into the url."""
-    due = with_decision(endpoints.where(ENABLED), state, now).where("decision = 'due'")
+def select_due(
+    endpoints: DataFrame, state: DataFrame, now: datetime, all_due: bool = False
+) -> DataFrame:
+    """Keep the enabled rows that are due, or all of them, with ``next_cursor`` filled in."""
+    decided = with_decision(endpoints.where(ENABLED), state, now)
+    due = decided if all_due else decided.where("decision = 'due'")
     return with_next_cursor(due.drop("decision"), now)
 
 

@@ -4,9 +4,12 @@ Documents are first counted by their outline, of which there are few, so only di
 are exploded into paths.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollwright.concurrency import spread
 from pollwright.functions.json_paths import outline
 from pollwright.operators.keyed import skew_join
 from pollwright.operators.requests import SUCCEEDED
@@ -66,14 +69,20 @@ def infer_paths(documents: DataFrame, column: str) -> DataFrame:
     return paths.join(skew_join(above, strings, ["up"], "left_semi"), "path", "left_anti")
 
 
-def infer_schema(documents: DataFrame, column: str) -> str:
-    """Infer the DDL struct type of the JSON objects in ``column``."""
+def infer_schema(documents: DataFrame, column: str, expect: Sequence[str] = ()) -> str:
+    """Infer the DDL struct type of the JSON objects in ``column``.
+
+    SQL can always name the members in ``expect``: they are strings if no document has them, and
+    they displace members whose name differs only in case.
+    """
     paths = infer_paths(documents, column).select("steps", "data_type").take(MAX_INFERRED_PATHS + 1)
     if len(paths) > MAX_INFERRED_PATHS:
         raise ValueError(f"more than {MAX_INFERRED_PATHS} paths make no table; declare a schema")
-    below: dict[tuple, dict[str, str]] = {}
+    expected = [f".{name}" for name in expect]
+    below = {(): dict.fromkeys(expected, "string")}
     for steps, data_type in sorted(paths):
-        below.setdefault(tuple(steps[:-1]), {})[steps[-1]] = data_type
+        if steps[0] in expected or steps[0].lower() not in map(str.lower, expected):
+            below.setdefault(tuple(steps[:-1]), {})[steps[-1]] = data_type
 
     def ddl(steps: tuple, data_type: str) -> str:
         inner = {step: ddl((*steps, step), kind) for step, kind in below.get(steps, {}).items()}
@@ -94,7 +103,8 @@ def schema_drift(polls: DataFrame) -> DataFrame:
         place -> struct('$' || array_join({_STEPS}, '') AS path,
                         if(place[0] = 'integer', 'number', place[0]) AS json_type)))"""
     outlines = materialize(
-        polls.where(SUCCEEDED)
+        spread(polls, "poll_id")
+        .where(SUCCEEDED)
         .select("poll_id", "endpoint_id", "polled_at", "body")
         .distinct()
         .withColumn("outline", outline(F.col("body")))

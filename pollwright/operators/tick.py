@@ -70,12 +70,17 @@ class PollTick:
 
 @dataclass(frozen=True)
 class Poller:
-    """Runs ticks over a transport; ``levels``, ``keep`` and ``extended`` are as in a fetch."""
+    """Runs ticks over a transport.
+
+    ``levels``, ``keep`` and ``extended`` are those of ``fetch_nested``. With ``all_due`` every
+    enabled row is selected, whatever its schedule.
+    """
 
     transport: Transport
     levels: int | None = DEFAULT_LEVELS
     keep: Sequence[str] = ()
     extended: bool = False
+    all_due: bool = False
 
     def preview(self, endpoints: DataFrame, state: DataFrame, now: datetime) -> PollTick:
         """Run a tick from the given ``state`` without storing a new one."""
@@ -112,7 +117,7 @@ class Poller:
         before_fetching: Callable[[DataFrame], None],
     ) -> PollTick:
         def select() -> DataFrame:
-            due = materialize(select_due(endpoints, state, now))
+            due = materialize(select_due(endpoints, state, now, self.all_due))
             before_fetching(due)
             return due
 

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollwright.concurrency import side_by_side
+from pollwright.concurrency import side_by_side, spread
 from pollwright.errors import ConfigurationError, MissingParameter
 from pollwright.functions.clock import in_utc
 from pollwright.functions.evaluation import once
@@ -92,11 +92,11 @@ class ReadTable(Source):
 class ReadEndpoints(Source):
     """Reads the endpoint snapshot, or the part of it that satisfies ``where``."""
 
-    def __init__(self, where: str | None = None, **location: Any):
-        self.store, self.where = open_store(**location), where
+    def __init__(self, where: str | None = None, extra_fields: Sequence[str] = (), **location: Any):
+        self.store, self.where, self.extra_fields = open_store(**location), where, extra_fields
 
     def __call__(self, tick: Tick, rows: DataFrame) -> DataFrame:
-        return read_endpoints(tick.spark, self.store, self.where)
+        return read_endpoints(tick.spark, self.store, self.where, self.extra_fields)
 
 
 class ReadStream(Source):
@@ -237,14 +237,25 @@ class LogLines(Step):
 
 
 class ParseJson(Step):
-    """Parses the JSON objects in ``column`` into a struct of the declared or inferred fields."""
+    """Parses the JSON objects in ``column`` into a struct with the fields of ``schema``.
 
-    def __init__(self, column: str, schema: str | None = None, into: str = "record"):
-        self.column, self.schema, self.into = column, schema, into
+    Without one they are inferred at each tick, and include those in ``expect`` whatever it holds.
+    """
+
+    def __init__(
+        self,
+        column: str,
+        schema: str | None = None,
+        expect: Sequence[str] = (),
+        into: str = "record",
+    ):
+        self.column, self.expect, self.into = column, expect, into
+        self.declared = f"struct<{schema}>" if schema else None
 
     def __call__(self, tick: Tick, rows: DataFrame) -> DataFrame:
-        schema = f"struct<{self.schema}>" if self.schema else infer_schema(rows, self.column)
-        return rows.withColumn(self.into, once(parse_json(F.col(self.column), schema)))
+        lines = spread(rows)
+        schema = self.declared or infer_schema(lines, self.column, self.expect)
+        return lines.withColumn(self.into, once(parse_json(F.col(self.column), schema)))
 
 
 class Sql(Step):

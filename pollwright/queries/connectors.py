@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollwright.concurrency import side_by_side
 from pollwright.operators.rendering import json_message
 from pollwright.registry.documents import export_endpoints, scan_snapshot
 from pollwright.sources.stores import SAVE_MODES, FolderStore, Store, open_store
@@ -15,8 +16,6 @@ from pollwright.sources.tables import load
 from pollwright.sources.verification import copy_and_verify
 from pollwright.workspace import new_folder
 
-_ALREADY_EXISTS = ("PATH_ALREADY_EXISTS", "TABLE_OR_VIEW_ALREADY_EXISTS")
-
 
 def endpoint_snapshot_scan(
     spark: SparkSession, data_dir: str, where: str = "apptype = 'ES' AND logtype = 'REST'"
@@ -54,7 +53,8 @@ def sink_save_modes(
         try:
             target.write(videos.where(is_newer), mode)
         except AnalysisException as error:
-            if error.getCondition() not in _ALREADY_EXISTS:
+            # The JDBC source gives this error no named condition, so its wording must tell.
+            if "already exists" not in error.getMessage():
                 raise
             refused = True
         return target.read(spark, "video_id string").selectExpr(
@@ -65,7 +65,8 @@ def sink_save_modes(
             f"{refused} AS refused",
         )
 
-    return reduce(DataFrame.union, map(measured_target, SAVE_MODES))
+    targets = side_by_side(spark, *(partial(measured_target, mode) for mode in SAVE_MODES))
+    return reduce(DataFrame.union, targets)
 
 
 def external_store_connectors(
@@ -83,8 +84,10 @@ def external_store_connectors(
     data_sets["messages"] = endpoints.select(json_message(endpoints.columns).alias("value"))
     folders = {name: FolderStore(folder, name, formats.get(name, "text")) for name in data_sets}
     targets = {**folders, **(stores or {})}
-    reports = (
-        copy_and_verify(rows, targets[name]).select(F.lit(name).alias("data_set"), "*")
-        for name, rows in data_sets.items()
-    )
+
+    def report(name: str) -> DataFrame:
+        verified = copy_and_verify(data_sets[name], targets[name])
+        return verified.select(F.lit(name).alias("data_set"), "*")
+
+    reports = side_by_side(spark, *(partial(report, name) for name in data_sets))
     return reduce(DataFrame.union, reports)

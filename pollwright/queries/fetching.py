@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 from pollwright.functions.clock import millis
 from pollwright.functions.endpoint_fields import ENABLED, IS_ROOT
 from pollwright.functions.specs import entries, spec_pieces
-from pollwright.operators.cursors import with_next_cursor
 from pollwright.operators.extraction import flat_metrics, path_verdicts, with_spec
-from pollwright.operators.nesting import fetch_nested, first_level_requests
+from pollwright.operators.nesting import first_level_requests
 from pollwright.operators.requests import SUCCEEDED, with_method, with_request_parts
-from pollwright.operators.scheduling import with_state
 from pollwright.operators.tick import Poller, PollTick
 from pollwright.queries.common import AS_OF, recorded
 from pollwright.registry.dry_run import dry_run
 from pollwright.sources.stores import FolderStore
 from pollwright.sources.tables import load
 from pollwright.sources.transports import HttpTransport
-from pollwright.workspace import materialize, new_folder
+from pollwright.workspace import new_folder
 
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +95,14 @@ def unresolved_children(spark: SparkSession, data_dir: str, now: datetime = AS_O
 
 def nested_fetch_full_depth(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Fetch all enabled endpoints to any depth and show how many requests each fans out to."""
-    enabled = load(spark, data_dir, "endpoints").where(ENABLED)
-    filled = materialize(with_next_cursor(with_state(enabled, load(spark, data_dir, "poll_state")), now))
-    sound = filled.where("next_cursor IS NOT NULL")
-    return fetch_nested(sound, recorded(spark, data_dir), levels=None).fan_out()
+    endpoints, state = load(spark, data_dir, "endpoints"), load(spark, data_dir, "poll_state")
+    poller = Poller(recorded(spark, data_dir), levels=None, all_due=True)
+    return poller.preview(endpoints, state, now).fetch.fan_out()
+
+
+def host_request_load(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Show how many requests a scheduled tick sends to each host, to plan for rate limits."""
+    return _preview_tick(spark, data_dir, now).fetch.host_load()
 
 
 def endpoint_dry_run(spark: SparkSession, data_dir: str, target_id: str | None = None) -> DataFrame:

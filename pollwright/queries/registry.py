@@ -33,6 +33,12 @@ def endpoint_edit_merge(
     return _as_version(merged, output, "endpoints", now)
 
 
+def edit_fallout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the endpoints that pending edits of their ancestors would cut off from polling."""
+    endpoints, posted = load(spark, data_dir, "endpoints"), load(spark, data_dir, "endpoint_edits")
+    return edits.stranded_by_edits(endpoints, posted)
+
+
 def endpoint_validation(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, output: str | None = None
 ) -> DataFrame:

@@ -39,6 +39,11 @@ def sql_user_statement(
     return configuration.job("catalogue", step).evaluate(spark, now)
 
 
+def sql_inferred_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the feed's lines and videos per data set, through a schema inferred from the lines."""
+    return _report(spark, data_dir, "feed_volume")
+
+
 def sql_changed_videos(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
     """Pull the videos changed in a period; the settings are since, until and hidden."""
     return _report(spark, data_dir, "changed_videos", **settings)

@@ -1,6 +1,7 @@
 """Endpoints as documents: exporting the store and reading a snapshot of it."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,15 @@ def export_endpoints(endpoints: DataFrame, store: Store, mode: str = "ErrorIfExi
     store.write(endpoints.drop("doc_id"), mode)
 
 
-def read_endpoints(spark: SparkSession, store: Store, where: str | None = None) -> DataFrame:
+def read_endpoints(
+    spark: SparkSession, store: Store, where: str | None = None, extra_fields: Sequence[str] = ()
+) -> DataFrame:
     """Read the endpoints that satisfy the SQL condition ``where``, by default all of them.
 
+    ``extra_fields`` names further text fields, such as labels or more parts of the spec.
     Documents that carry no ``doc_id``, as in a store keyed by id, get one from their id.
     """
-    documents = store.read(spark, ENDPOINTS)
+    documents = store.read(spark, ENDPOINTS + "".join(f", `{f}` string" for f in extra_fields))
     kept = documents.where(where) if where else documents
     return kept.withColumn("doc_id", F.expr("coalesce(doc_id, xxhash64(id))"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollwright.concurrency import side_by_side
 from pollwright.functions.endpoint_fields import ENABLED
 from pollwright.operators.keyed import skew_join
 from pollwright.operators.nesting import fetch_nested, with_plain_metrics
@@ -25,12 +26,18 @@ def dry_run(
     """
     if target_id == "":
         raise ValueError("the id to test must not be empty")
-    chains = ancestor_chains(endpoints).selectExpr("id AS target_id", "ancestor_id AS id")
     members = unambiguous(endpoints).where(ENABLED)
-    if target_id is not None:
-        chains = chains.where(F.col("target_id") == target_id)
-        members = members.join(chains, "id", "left_semi")
-    results = with_plain_metrics(fetch_nested(members, transport, levels).results())
-    return skew_join(chains, results, ["id"], "inner").select(
+    if target_id is None:
+        chains, fetch = side_by_side(
+            endpoints.sparkSession,
+            lambda: ancestor_chains(endpoints),
+            lambda: fetch_nested(members, transport, levels),
+        )
+    else:
+        chains = ancestor_chains(endpoints).where(F.col("id") == target_id)
+        in_chain = members.join(chains.selectExpr("ancestor_id AS id"), "id", "left_semi")
+        fetch = fetch_nested(in_chain, transport, levels)
+    targets = chains.selectExpr("id AS target_id", "ancestor_id AS id")
+    return skew_join(targets, with_plain_metrics(fetch.results()), ["id"], "inner").select(
         "target_id", "id", "url", "level", "request_done", "metrics"
     )

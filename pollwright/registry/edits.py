@@ -8,7 +8,9 @@ from pollwright.functions.evaluation import once
 from pollwright.functions.json_text import parse_json, text_struct, whole_number
 from pollwright.operators.keyed import latest, skew_join
 from pollwright.operators.series import Series, as_of, most_recent, total
+from pollwright.registry.hierarchy import fetchable_ids
 from pollwright.schemas import ENDPOINT_FIELDS
+from pollwright.workspace import materialize
 
 EDIT_ORDER = ("edited_at", "edit_id")
 
@@ -58,6 +60,19 @@ def apply_edits(endpoints: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def stranded_by_edits(endpoints: DataFrame, edits: DataFrame) -> DataFrame:
+    """List the unedited ids that a tick can reach now, but not once their ancestors are edited."""
+    link = ["id", "metaref", "metastat"]
+    before = materialize(latest(endpoints.select("doc_id", *link), ["id"], ["doc_id"]))
+    after = materialize(apply_edits(endpoints, edits).select(*link, "origin"))
+    return (
+        after.where("origin = 'kept'")
+        .join(fetchable_ids(before), "id")
+        .join(fetchable_ids(after), "id", "left_anti")
+        .select("id", "metaref", "level")
+    )
+
+
 def state_fates(state: DataFrame, endpoints: DataFrame, edits: DataFrame) -> DataFrame:
     """Give each state row its ``fate``: deleted, reset by a save, orphaned or kept."""
     deciding = latest(valid_edits(edits).drop("form"), ["id"], EDIT_ORDER)

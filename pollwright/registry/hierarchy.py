@@ -1,10 +1,11 @@
 """The graph that ``metaref`` spans: ancestors, roots, cycles and descendants.
 
-All three walks use pointer doubling. Every pass joins each endpoint with the one that its
-pointer has reached and so doubles the distance covered; a chain of depth d takes about log2(d)
-passes. None of them has a depth limit, and each has its own exact test for cycles.
+The walks without a depth limit use pointer doubling. Every pass joins each endpoint with the one
+that its pointer has reached and so doubles the distance covered; a chain of depth d takes about
+log2(d) passes. Each walk has its own exact test for cycles.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,16 @@ def unambiguous(endpoints: DataFrame) -> DataFrame:
     return skew_join(endpoints, repeated, ["id"], "left_anti")
 
 
+def fetchable_ids(documents: DataFrame, levels: int = DEFAULT_LEVELS) -> DataFrame:
+    """Give the ids that a tick can reach in a store with one document per id, with their level."""
+    links = documents.where(ENABLED).selectExpr("id", f"{PARENT} AS parent")
+    found = [links.where("parent IS NULL").selectExpr("id", "0 AS level")]
+    for _ in range(levels):
+        parents = found[-1].selectExpr("id AS parent", "level + 1 AS level")
+        found.append(skew_join(links, parents, ["parent"], "inner").select("id", "level"))
+    return reduce(DataFrame.union, found)
+
+
 def ancestor_chains(endpoints: DataFrame) -> DataFrame:
     """List each unambiguous id with itself and each ancestor, and the ``distance`` to it.
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http.client import HTTPException
-from typing import ClassVar, Protocol
+from typing import ClassVar
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollwright.concurrency import estimated_bytes
 from pollwright.operators.keyed import latest, skew_join
 from pollwright.operators.requests import with_request_parts
 from pollwright.workspace import materialize
@@ -22,30 +23,38 @@ from pollwright.workspace import materialize
 # The sender carries its own code, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Keeping recorded answers partitioned pays only if they are large and would be shuffled often.
+PARTITION_FROM_BYTES = 64 * 2**20
+PARTITION_FROM_USES = 8
+
 _URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
 _REQUESTS_PER_BATCH = 256
 
 
-class Transport(Protocol):
+class Transport:
     """Something that answers the requests described by ``columns`` of endpoint rows."""
 
     columns: ClassVar[tuple[str, ...]]
 
     def answer(self, rows: DataFrame) -> DataFrame:
         """Add ``status`` and ``body`` to every row; the status is null if no answer came."""
+        raise NotImplementedError
+
+    def reusable(self, uses: float = 2) -> "Transport":
+        """Return an equal transport that is cheap to ask ``uses`` times, until it is closed."""
+        return self
 
-    def reusable(self) -> "Transport":
-        """Return an equal transport that is cheap to ask many times."""
+    def close(self) -> None:
+        """Free what ``reusable`` has cached."""
 
 
 @dataclass(frozen=True)
-class RecordedTransport:
+class RecordedTransport(Transport):
     """Answers each request with the latest response recorded for its method and url."""
 
     columns: ClassVar[tuple[str, ...]] = ("method", "url")
 
     answers: DataFrame
-    is_stored: bool = False
 
     @classmethod
     def of(cls, responses: DataFrame) -> "RecordedTransport":
@@ -56,12 +65,36 @@ class RecordedTransport:
     def answer(self, rows: DataFrame) -> DataFrame:
         return skew_join(rows, self.answers, self.columns, "left")
 
-    def reusable(self) -> "RecordedTransport":
-        return self if self.is_stored else RecordedTransport(materialize(self.answers), True)
+    def reusable(self, uses: float = 2) -> Transport:
+        return _StoredAnswers(materialize(self.answers)).reusable(uses)
+
+
+class _StoredAnswers(RecordedTransport):
+    """Answers that have been reduced to one per request and written out."""
+
+    def reusable(self, uses: float = 2) -> Transport:
+        if uses < PARTITION_FROM_USES or estimated_bytes(self.answers) < PARTITION_FROM_BYTES:
+            return self
+        partitioned = self.answers.repartition(*self.columns).sortWithinPartitions(*self.columns)
+        # The planner knows how a cache is partitioned only once it has been filled.
+        partitioned.persist().count()
+        return _PartitionedAnswers(partitioned)
+
+
+class _PartitionedAnswers(RecordedTransport):
+    """Answers that stay where they are: only the distinct requests travel to them."""
+
+    def answer(self, rows: DataFrame) -> DataFrame:
+        asked = rows.select(*self.columns).distinct()
+        wanted = self.answers.join(asked, list(self.columns), "left_semi")
+        return skew_join(rows, wanted, self.columns, "left")
+
+    def close(self) -> None:
+        self.answers.unpersist()
 
 
 @dataclass(frozen=True)
-class HttpTransport:
+class HttpTransport(Transport):
     """Sends each distinct request once, from ``tasks`` tasks with ``threads`` connections each.
 
     The answers are stored at once, so no later step or lost executor repeats a call. A task that
@@ -86,9 +119,6 @@ class HttpTransport:
         )
         return skew_join(keyed, materialize(answers), ["request"], "left").drop("request")
 
-    def reusable(self) -> "HttpTransport":
-        return self
-
 
 def _sender(opener: Callable, threads: int, timeout: float) -> Callable:
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

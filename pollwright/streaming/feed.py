@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollwright.concurrency import spread
 from pollwright.functions.evaluation import once
 from pollwright.functions.json_text import (
     compact_date,
@@ -66,9 +67,9 @@ class ScoreTable(StreamJob):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/scores", self.SCHEMA, ["video_id"], self.ORDER)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            _with_record(stream, "video_id", "score", "votes")
+    def store(self, rows: DataFrame, batch: int) -> None:
+        snapshots = (
+            _with_record(spread(rows), "video_id", "score", "votes")
             .where("record.output = 'scores'")
             .select(
                 "record.video_id",
@@ -78,9 +79,7 @@ class ScoreTable(StreamJob):
             )
             .dropna(subset=["video_id", "pday", "score"])
         )
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.upsert(latest(rows, ["video_id"], self.ORDER), batch)
+        self.table.upsert(latest(snapshots, ["video_id"], self.ORDER), batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from pollwright.functions.clock import from_millis, millis
 from pollwright.workspace import temporary_tables
@@ -95,10 +95,14 @@ def _every(interval: timedelta) -> dict[str, str]:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a stream copies them as it starts."""
+    wanted, context = dict(_STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Each shuffle partition gets a database of its own, and one machine has no use for 200.
+        wanted["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     with _settings_lock:
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        unset = [key for key in wanted if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+            spark.conf.set(key, wanted[key])
         try:
             yield
         finally:
@@ -116,8 +120,8 @@ class StreamJob:
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Apply the job's streaming operators."""
-        raise NotImplementedError
+        """Apply the job's streaming operators, if it has any."""
+        return stream
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Write one batch of the prepared stream; doing so again must change nothing."""

@@ -100,6 +100,11 @@ def is_root(row):
     return row.metaref in (None, "-")
 
 
+def host(url):
+    _, found, rest = url.partition("://")
+    return re.split("[/:?#]", rest)[0].lower() if found else None
+
+
 def current(tables):
     return {row.id: row for row in sorted(tables.endpoints, key=lambda row: row.doc_id)}
 

@@ -102,6 +102,13 @@ def sql_changed_videos(tables):
             yield v.video_id, v.album_id, v.title, v.state, v.updated_at
 
 
+def sql_inferred_feed_volume(tables):
+    objects = (row for row in tables.feed_lines if isinstance(parse(row.line), dict))
+    for output, rows in grouped(objects, lambda row: member(parse(row.line), "output")).items():
+        videos = {member(parse(row.line), "video_id") for row in rows} - {None}
+        yield output, len(rows), len(videos), max(row.received_at for row in rows)
+
+
 def sql_user_statement(tables):
     albums = _album_of_video(tables)
     known = (play for play in _plays(tables) if play.video_id in albums)

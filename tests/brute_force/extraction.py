@@ -57,6 +57,19 @@ def extract_metrics_only(tables):
     return [(poll.poll_id, listed(metrics_of(row, poll.body))) for poll, row in _answers(tables)]
 
 
+def metric_path_yield(tables):
+    hits = defaultdict(list)
+    for poll, row in _answers(tables):
+        for entry in entries(row):
+            if entry.kind != "unsupported" and parse(poll.body) is not BROKEN:
+                found = read(poll.body, entry.path)
+                is_hit = text(found) is not None if entry.kind == "definite" else found != []
+                hits[row.id, entry.position, entry.name, entry.path].append(is_hit and poll.polled_at)
+    for key, answers in hits.items():
+        times = list(filter(None, answers))
+        yield *key, len(answers), len(times) / len(answers), max(times, default=None)
+
+
 def stream_latest_metrics(tables):
     newest = {}
     for poll, row in _answers(tables):

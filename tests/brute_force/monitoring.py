@@ -1,6 +1,5 @@
 """Analyses of the archived polls."""
 
-import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
@@ -14,6 +13,7 @@ from tests.brute_force.basics import (
     current,
     enabled,
     grouped,
+    host,
     in_poll_order,
     mean,
     member,
@@ -198,11 +198,7 @@ def metric_resample(tables):
 
 
 def host_availability(tables):
-    def host_and_day(poll):
-        _, found, rest = poll.url.partition("://")
-        return re.split("[/:?#]", rest)[0].lower() if found else None, poll.polled_at.date()
-
-    for key, polls in grouped(tables.polls, host_and_day).items():
+    for key, polls in grouped(tables.polls, lambda p: (host(p.url), p.polled_at.date())).items():
         good = [parse(poll.body) is not BROKEN for poll in polls if poll.status == 200]
         lost = sum(poll.status is None for poll in polls)
         counts = (sum(good), len(good) - sum(good), len(polls) - len(good) - lost, lost)

@@ -14,6 +14,7 @@ from tests.brute_force.basics import (
     enabled,
     entries,
     grouped,
+    host,
     is_root,
     listed,
     metrics_of,
@@ -329,6 +330,14 @@ def nested_fetch_full_depth(tables):
     return [(doc, *served, good[doc] + bad[doc], good[doc]) for doc, served in run.served.items()]
 
 
+def host_request_load(tables):
+    run = _tick(tables)
+    sent = [request for request in run.records + run.failed if request.url is not None]
+    for name, requests in grouped(sent, lambda request: host(request.url)).items():
+        failed = sum(hasattr(request, "answer") for request in requests)
+        yield name, len(requests), failed, len({(r.row.method == "POST", r.url) for r in requests})
+
+
 def due_endpoints(tables):
     state = _stored_state(tables)
     for row in tables.endpoints:

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from types import SimpleNamespace
 
 from tests.brute_force.basics import current, enabled, grouped, is_root, member, parse, whole
 
@@ -130,6 +131,21 @@ def _chain(row, rows):
     return list(chain.values())
 
 
+def edit_fallout(tables):
+    def levels(rows):
+        chains = {id_: _chain(row, rows) for id_, row in rows.items()}
+        rooted = {id_: c for id_, c in chains.items() if is_root(c[-1]) and all(map(enabled, c))}
+        return {id_: len(chain) - 1 for id_, chain in rooted.items() if len(chain) <= 4}
+
+    merged = {
+        id_: SimpleNamespace(id=id_, metaref=metaref, metastat=metastat, origin=origin)
+        for id_, metaref, metastat, *_, origin in endpoint_edit_merge(tables)
+    }
+    before, after = levels(current(tables)), levels(merged)
+    stranded = (row for row in merged.values() if row.id in before and row.id not in after)
+    return [(row.id, row.metaref, before[row.id]) for row in stranded if row.origin == "kept"]
+
+
 def ancestor_chains(tables):
     by_id = grouped(tables.endpoints, lambda row: row.id)
     single = {id_: rows[0] for id_, rows in by_id.items() if len(rows) == 1}

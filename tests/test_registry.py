@@ -3,10 +3,11 @@
 import pytest
 
 from pollwright.operators.nesting import fetch_nested
-from pollwright.queries.fetching import endpoint_dry_run
+from pollwright.queries.fetching import endpoint_dry_run, nested_fetch_full_depth
 from pollwright.queries.registry import endpoint_edit_merge, endpoint_pages
 from pollwright.registry.edits import rejected_edits
 from pollwright.registry.hierarchy import audit_tree, descendant_counts
+from pollwright.sources import transports
 from pollwright.sources.transports import RecordedTransport
 from tests.brute_force import polling
 from tests.brute_force.basics import NOW, Tables
@@ -45,6 +46,12 @@ def test_repeated_records_are_counted_without_being_made(spark):
     assert_same_rows(fan_out.select("level", "records").distinct(), [(n, SIZE**n) for n in range(5)])
 
 
+def test_a_deep_fetch_from_partitioned_answers_gives_the_same(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(transports, "PARTITION_FROM_BYTES", 0)
+    expected = polling.nested_fetch_full_depth(Tables(odd_dir))
+    assert_same_rows(nested_fetch_full_depth(spark, odd_dir), expected)
+
+
 def test_dry_run_of_one_id(spark, odd_dir):
     expected = [row for row in polling.endpoint_dry_run(Tables(odd_dir)) if row[0] == "hop2"]
     assert len(expected) == 3
