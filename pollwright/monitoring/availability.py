@@ -10,7 +10,7 @@ from pollwright.functions.clock import TICK_INTERVAL, millis, utc_day
 from pollwright.functions.endpoint_fields import ENABLED, HOST
 from pollwright.functions.json_text import is_json
 from pollwright.monitoring.readings import POLL_ORDER
-from pollwright.operators.keyed import latest, skew_join
+from pollwright.operators.keyed import current_rows, skew_join
 from pollwright.operators.requests import SUCCEEDED
 from pollwright.operators.series import Series
 
@@ -50,10 +50,11 @@ def missed_polls(
     polls: DataFrame, endpoints: DataFrame, tick_interval: timedelta = TICK_INTERVAL
 ) -> DataFrame:
     """Find the gaps of more than two periods between an enabled endpoint's polls."""
+    shortest = millis(tick_interval)
     periods = (
-        latest(endpoints.select("id", "doc_id", "metastat", "schedule"), ["id"], ["doc_id"])
+        current_rows(endpoints, "metastat", "schedule")
         .where(f"{ENABLED} AND coalesce(schedule, 0) >= 0")
-        .selectExpr("id AS endpoint_id", f"greatest(schedule, {millis(tick_interval)}L) AS period_ms")
+        .selectExpr("id AS endpoint_id", f"greatest(schedule, {shortest}L) AS period_ms")
     )
     times = skew_join(polls.select(*POLL_ORDER, "endpoint_id"), periods, ["endpoint_id"], "inner")
     gap = "(unix_micros(polled_at) - unix_micros(previous.polled_at))"

@@ -19,11 +19,8 @@ REFUSAL_COUNTERS = ("bulk.refused", "write.refused", "query.refused")
 
 def counter_deltas(polls: DataFrame) -> DataFrame:
     """Give each change of a node's refusal counters; a fall means that the node restarted."""
-    points = (
-        node_series(polls, "pools", {name: name for name in REFUSAL_COUNTERS}, whole_number)
-        .unpivot([*POLL_ORDER, *NODE], [f"`{name}`" for name in REFUSAL_COUNTERS], "counter", "value")
-        .where("value IS NOT NULL")
-    )
+    readings = node_series(polls, "pools", {name: name for name in REFUSAL_COUNTERS}, whole_number)
+    points = readings.unpivot([*POLL_ORDER, *NODE], None, "counter", "value").dropna(subset="value")
     return (
         Series.over_time([*NODE, "counter"], POLL_ORDER)
         .with_previous(points, "value")
@@ -42,9 +39,10 @@ def counter_deltas(polls: DataFrame) -> DataFrame:
 
 def ingest_rates(polls: DataFrame) -> DataFrame:
     """Estimate documents per second from consecutive counts; null after a purge."""
+    docs = whole_number(F.expr("get(objects, 0).docs"))
     counts = (
         with_objects(distinct_polls(polls, of_kind("count"), "endpoint_id"), ["docs"])
-        .select(*POLL_ORDER, "endpoint_id", whole_number(F.expr("get(objects, 0).docs")).alias("docs"))
+        .select(*POLL_ORDER, "endpoint_id", docs.alias("docs"))
         .where("docs IS NOT NULL")
     )
     return (

@@ -54,13 +54,15 @@ def daily_health_time(
         )
         .where("until > unix_micros(polled_at)")
     )
-    days = F.sequence(period_number("polled_at", DAY), period_number("timestamp_micros(until - 1)", DAY))
+    first_day = period_number("polled_at", DAY)
+    last_day = period_number("timestamp_micros(until - 1)", DAY)
     held = f"least(until, (day + 1) * {day}) - greatest(unix_micros(polled_at), day * {day})"
+    share = "green_seconds / (green_seconds + yellow_seconds + red_seconds) AS green_share"
     return (
-        periods.withColumn("day", F.explode(days))
+        periods.withColumn("day", F.explode(F.sequence(first_day, last_day)))
         .groupBy("endpoint_id", F.expr("date_from_unix_date(int(day)) AS poll_day"))
         .agg(*(F.expr(f"sum(if(health = '{c}', {held}, 0)) / 1e6 AS {c}_seconds") for c in COLOURS))
-        .selectExpr("*", "green_seconds / (green_seconds + yellow_seconds + red_seconds) green_share")
+        .selectExpr("*", share)
     )
 
 

@@ -1,15 +1,16 @@
 """Models across all clusters, trained with MLlib."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollwright.concurrency import side_by_side
 from pollwright.functions.clock import in_utc
 from pollwright.monitoring.health import health_with_node_load
 from pollwright.monitoring.readings import NODE, node_series
@@ -30,28 +31,23 @@ def node_profiles(polls: DataFrame, profiles: int = 4, starts: int = 8) -> DataF
     k-means can settle in a poor grouping, so it runs from several ``starts`` at once and the
     tightest result is kept.
     """
-    scales = {f"{stat}_{name}": f"{stat}({name})" for name in PROFILE_MEMBERS for stat in ("avg", "stddev_pop")}
-    means, found = materialize_measured(
+    means, scales = materialize_measured(
         node_series(polls, "nodes", PROFILE_MEMBERS)
         .dropna(subset=list(PROFILE_MEMBERS))
         .groupBy(*NODE)
         .agg(*(F.avg(name).alias(name) for name in PROFILE_MEMBERS)),
-        nodes="count(*)",
-        **scales,
+        **{name: f"array(avg({name}), stddev_pop({name}))" for name in PROFILE_MEMBERS},
     )
-    if not found["nodes"]:
+    if means.isEmpty():
         return means.withColumn("profile", F.lit(0))
-    scaled = [
-        _standardised(name, found[f"avg_{name}"], found[f"stddev_pop_{name}"])
-        for name in PROFILE_MEMBERS
-    ]
+    scaled = [_standardised(name, *scales[name]) for name in PROFILE_MEMBERS]
     points = means.withColumn("features", array_to_vector(F.array(*scaled)))
-
-    def cluster(seed: int) -> KMeansModel:
-        return KMeans(k=profiles, seed=seed, maxIter=200, tol=1e-3, predictionCol="profile").fit(points)
-
-    with ThreadPoolExecutor(starts) as pool:
-        best = min(pool.map(cluster, range(starts)), key=lambda model: model.summary.trainingCost)
+    tries = [
+        KMeans(k=profiles, seed=seed, maxIter=200, tol=1e-3, predictionCol="profile")
+        for seed in range(starts)
+    ]
+    models = side_by_side(polls.sparkSession, *(partial(each.fit, points) for each in tries))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 
 
@@ -83,7 +79,7 @@ def score_risk(examples: DataFrame, path: str) -> DataFrame:
 
 
 def health_risks(polls: DataFrame, score_from: datetime, model_path: str) -> DataFrame:
-    """Train on the polls before ``score_from`` and score the rest; 0.5 with nothing to learn from."""
+    """Train on the polls before ``score_from`` and score the rest; without any, give 0.5."""
     examples = materialize(risk_examples(polls))
     is_earlier = F.col("polled_at") < in_utc(score_from)
     training, later = examples.where(is_earlier), examples.where(~is_earlier)

@@ -27,7 +27,8 @@ def of_kind(*kinds: str) -> str:
 
 def distinct_polls(polls: DataFrame, condition: str, *columns: str) -> DataFrame:
     """Give id, time, body and ``columns`` of the polls that meet ``condition``, each once."""
-    return spread(polls, "poll_id").where(condition).select(*POLL_ORDER, *columns, "body").distinct()
+    chosen = spread(polls, "poll_id").where(condition)
+    return chosen.select(*POLL_ORDER, *columns, "body").distinct()
 
 
 def with_objects(polls: DataFrame, members: Iterable[str] | None) -> DataFrame:

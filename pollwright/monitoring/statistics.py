@@ -25,8 +25,9 @@ def load_anomalies(polls: DataFrame, threshold: float = 3.5, min_readings: int =
         .where("node_load IS NOT NULL")
         .select("poll_id", *NODE, "node_load")
     )
-    usual = lower_medians(loads, NODE, "node_load").where(F.col("size") >= min_readings)
-    centred = skew_join(loads, materialize(usual.selectExpr(*NODE, "median AS usual")), NODE, "inner")
+    medians = lower_medians(loads, NODE, "node_load").where(F.col("size") >= min_readings)
+    usual = materialize(medians.selectExpr(*NODE, "median AS usual"))
+    centred = skew_join(loads, usual, NODE, "inner")
     spreads = lower_medians(centred, NODE, "abs(node_load - usual)").where("median > 0")
     score = f"try_divide(node_load - usual, {_MAD_TO_DEVIATION}D * median) AS score"
     return (

@@ -30,7 +30,8 @@ _LARGEST_NUMBER = 10**15 - 1
 
 
 def _template_part(group: int) -> str:
-    return f"if(contains(url, '{{'), nullif(regexp_extract(url, r'{_TEMPLATE}', {group}), ''), NULL)"
+    part = f"nullif(regexp_extract(url, r'{_TEMPLATE}', {group}), '')"
+    return f"if(contains(url, '{{'), {part}, NULL)"
 
 
 def _whole(text: str) -> str:
@@ -85,6 +86,7 @@ def with_course(rows: DataFrame, now: datetime) -> DataFrame:
     the clock at ``now``, and ``ending`` whether it is then "caught_up" or a "bad_cursor". A
     cursor that is bad from the start has null ``legs``.
     """
+    tick = millis(now)
     parsed = (
         rows.selectExpr(
             "*",
@@ -93,7 +95,7 @@ def with_course(rows: DataFrame, now: datetime) -> DataFrame:
             f"{_template_part(3)} AS _arg",
             f"{STORED_CURSOR} AS _stored",
         )
-        .selectExpr("*", f"{_UNIT} AS _unit", f"{millis(now)} - pmod({millis(now)}, {_UNIT}) AS _goal")
+        .selectExpr("*", f"{_UNIT} AS _unit", f"{tick} - pmod({tick}, {_UNIT}) AS _goal")
         .selectExpr(
             "*",
             f"""CASE WHEN _type <> 'DATE' THEN {_whole("coalesce(_stored, _arg)")}
@@ -111,7 +113,7 @@ def with_course(rows: DataFrame, now: datetime) -> DataFrame:
         if(_type = 'DATE', _arg, NULL) AS pattern,
         _legs AS legs,
         coalesce(element_at(_legs, -1).last_move, 0) AS moves,
-        if(_legs IS NULL OR (_type <> 'DATE' AND _steps[0] > 0), 'bad_cursor', 'caught_up') AS ending
+        if(_legs IS NULL OR _type <> 'DATE' AND _steps[0] > 0, 'bad_cursor', 'caught_up') AS ending
     )) AS course"""
     return parsed.selectExpr(*rows.columns, course)
 

@@ -15,7 +15,7 @@ from pollwright.concurrency import spread
 from pollwright.functions.evaluation import once
 from pollwright.functions.json_paths import read_paths
 from pollwright.functions.specs import entries, last_per_name, spec_pieces
-from pollwright.operators.keyed import latest, skew_join
+from pollwright.operators.keyed import current_rows, skew_join
 from pollwright.operators.requests import SUCCEEDED
 
 HAS_PIECES = "spec <> '[]'"
@@ -47,8 +47,8 @@ def wide_metrics(
 
 def current_specs(endpoints: DataFrame, pieces: Column | None = None, *columns: str) -> DataFrame:
     """Give the spec and other ``columns`` of each id's current row, by ``endpoint_id``."""
-    specified = with_spec(endpoints, pieces).selectExpr("id AS endpoint_id", "doc_id", "spec", *columns)
-    return latest(specified, ["endpoint_id"], ["doc_id"]).drop("doc_id")
+    current = current_rows(with_spec(endpoints, pieces), "spec", *columns)
+    return current.selectExpr("id AS endpoint_id", "spec", *columns)
 
 
 def archived_answers(polls: DataFrame, specs: DataFrame, *columns: str) -> DataFrame:

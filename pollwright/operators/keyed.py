@@ -24,6 +24,12 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return reduce_by(rows, keys, last).select(*keys, "_last.*")
 
 
+def current_rows(endpoints: DataFrame, *columns: str) -> DataFrame:
+    """Keep of each endpoint id its last row, with ``columns`` or else all columns."""
+    narrowed = endpoints.select("id", "doc_id", *columns) if columns else endpoints
+    return latest(narrowed, ["id"], ["doc_id"])
+
+
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` in a way that lets adaptive execution split the partition of a hot key.
 

@@ -20,9 +20,8 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     middle_bands = (
         banded.groupBy(*keys, "band")
         .count()
-        .withColumns(
-            {"size": F.sum("count").over(group), "up_to": F.sum("count").over(group.orderBy("band"))}
-        )
+        .withColumn("size", F.sum("count").over(group))
+        .withColumn("up_to", F.sum("count").over(group.orderBy("band")))
         .withColumn("rank", F.expr("(size + 1) div 2 - (up_to - count)"))
         .where("rank BETWEEN 1 AND count")
         .select(*keys, "band", "size", "rank")

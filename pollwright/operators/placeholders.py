@@ -1,7 +1,6 @@
 """Filling a parent's metrics into the ``/:key_name`` placeholders of a child's url."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pollwright.operators.numbering import count_up
 
@@ -31,9 +30,11 @@ _BINDINGS = f"""
         )] AS value)), NULL)"""
 
 # The url is put together from its parts, so that inserted text is never searched again.
-_FILLED_URL = """
-    if(combinations > 0, array_join(transform(_parts, part -> coalesce(
-        '/' || get(filter(bindings, bound -> '/:' || bound.name = part), 0).value, part)), ''), NULL)"""
+_BOUND_PART = "'/' || get(filter(bindings, bound -> '/:' || bound.name = part), 0).value"
+_FILLED_URL = f"""
+    if(combinations > 0,
+       array_join(transform(_parts, part -> coalesce({_BOUND_PART}, part)), ''),
+       NULL)"""
 
 
 def fill_placeholders(pairs: DataFrame) -> DataFrame:

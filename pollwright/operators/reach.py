@@ -11,9 +11,8 @@ _SKETCH_BITS = 14
 
 def daily_sketches(play_records: DataFrame) -> DataFrame:
     """Summarise each day by its number of records and a sketch of its videos."""
-    return play_records.groupBy("pday").agg(
-        F.expr("count(*) AS records"), F.hll_sketch_agg(F.xxhash64("video_id"), _SKETCH_BITS).alias("videos")
-    )
+    videos = F.hll_sketch_agg(F.xxhash64("video_id"), _SKETCH_BITS)
+    return play_records.groupBy("pday").agg(F.expr("count(*) AS records"), videos.alias("videos"))
 
 
 def weekly_reach(sketches: DataFrame) -> DataFrame:

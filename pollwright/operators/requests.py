@@ -34,11 +34,11 @@ def with_request_parts(rows: DataFrame) -> DataFrame:
         if(_members IS NULL, array(), filter(
             transform(json_object_keys(_text), key -> struct(key AS name, _members[key] AS value)),
             member -> member.value IS NOT NULL))"""
-    form = "array_join(transform(_sent, m -> url_encode(m.name) || '=' || url_encode(m.value)), '&')"
+    pairs = "transform(_sent, member -> url_encode(member.name) || '=' || url_encode(member.value))"
     return parsed.withColumn("_sent", F.expr(in_order)).selectExpr(
         *rows.columns,
         "if(method = 'POST', array(), sort_array(_sent)) AS header_list",
-        f"if(method = 'POST', {form}, NULL) AS form",
+        f"if(method = 'POST', array_join({pairs}, '&'), NULL) AS form",
         "_members IS NULL AND coalesce(_text, '') NOT IN ('', '-') AS malformed",
     )
 

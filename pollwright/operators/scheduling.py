@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pollwright.functions.clock import millis
 from pollwright.functions.endpoint_fields import ENABLED
 from pollwright.operators.cursors import with_next_cursor
-from pollwright.operators.keyed import latest, skew_join
+from pollwright.operators.keyed import current_rows, skew_join
 
 
 def with_state(endpoints: DataFrame, state: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def advance_state(state: DataFrame, selected: DataFrame, now: datetime) -> DataF
 
     Of several selected rows with one id the last decides. A bad cursor stays as it was stored.
     """
-    moved = latest(selected.select("id", "doc_id", "next_cursor"), ["id"], ["doc_id"])
+    moved = current_rows(selected, "next_cursor")
     return state.join(moved, "id", "full").selectExpr(
         "id",
         f"if(doc_id IS NULL, execute_time, {millis(now)}L) AS execute_time",
@@ -60,7 +60,7 @@ def advance_on_success(state: DataFrame, attempts: DataFrame, now: datetime) ->
 
     The ``outcome`` of the other attempted ids is "retry", that of all the rest "untouched".
     """
-    tried = latest(attempts.select("id", "doc_id", "next_cursor", "succeeded"), ["id"], ["doc_id"])
+    tried = current_rows(attempts, "next_cursor", "succeeded")
     return state.join(tried, "id", "full").selectExpr(
         "id",
         f"if(succeeded, {millis(now)}L, execute_time) AS execute_time",

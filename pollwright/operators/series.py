@@ -197,9 +197,10 @@ def around(
     towards_edge = Window.partitionBy(
         *keys, "_side", F.expr(f"_edge - pmod(_edge, {width})")
     ).orderBy(F.expr("_edge * _side"))
+    aggregates = {name: aggregate(F.col(name)) for name, aggregate in totals.items()}
     return (
-        halves.withColumns({name: fold(F.col(name)).over(towards_edge) for name, fold in totals.items()})
+        halves.withColumns({name: each.over(towards_edge) for name, each in aggregates.items()})
         .where(is_probe)
         .groupBy(*(name for name in timeline.columns if name not in totals))
-        .agg(*(fold(F.col(name)).alias(name) for name, fold in totals.items()))
+        .agg(*(each.alias(name) for name, each in aggregates.items()))
     )

@@ -126,10 +126,9 @@ def schema_drift(polls: DataFrame) -> DataFrame:
             F.expr("max(last_seen) AS last_seen"),
         )
     )
+    figures = ("polls_with", "polls_total", "first_seen", "last_seen")
     return (
         skew_join(occurrences, totals, ["endpoint_id"], "inner")
         .where("polls_with < polls_total")
-        .select(
-            "endpoint_id", "path", "json_type", "polls_with", "polls_total", "first_seen", "last_seen"
-        )
+        .select("endpoint_id", "path", "json_type", *figures)
     )

@@ -60,8 +60,8 @@ class PollTick:
             rows.selectExpr("id AS metaref", f"{stage} AS stage")
             for stage, rows in enumerate(stages.values())
         ]
-        furthest = reduce(DataFrame.union, reached).groupBy("metaref").agg(F.expr("max(stage) stage"))
-        reason = F.coalesce(F.get(F.lit(list(stages)), "stage"), F.lit("missing"))
+        furthest = reduce(DataFrame.union, reached).groupBy("metaref").max("stage")
+        reason = F.coalesce(F.get(F.lit(list(stages)), "max(stage)"), F.lit("missing"))
         children = self.fetch.waiting.select("doc_id", "id", "metaref")
         return skew_join(children, furthest, ["metaref"], "left").select(
             "doc_id", "id", "metaref", reason.alias("reason")

@@ -8,10 +8,9 @@ WITH valid_edits AS (
     SELECT DISTINCT edit_id, id, edited_at
     FROM posted_edits
     WHERE id <> ''
-      AND (op = 'delete'
-           OR op = 'save' AND form IS NOT NULL
-              AND (form.schedule IS NULL
-                   OR try_cast(regexp_substr(form.schedule, r'^-?[0-9]{1,15}\z') AS INT) IS NOT NULL))
+      AND (op = 'delete' OR op = 'save' AND form IS NOT NULL AND (
+               form.schedule IS NULL
+               OR try_cast(regexp_substr(form.schedule, r'^-?[0-9]{1,15}\z') AS INT) IS NOT NULL))
 ),
 events AS (
     SELECT id, unix_micros(edited_at) + side * 3600000000 * :impact_hours AS at, edit_id, side,
@@ -19,21 +18,25 @@ events AS (
     FROM valid_edits LATERAL VIEW explode(array(-1, 0, 1)) AS side
     UNION ALL
     SELECT endpoint_id, unix_micros(polled_at), NULL, NULL, 1, int(status IS DISTINCT FROM 200)
-    FROM (SELECT DISTINCT poll_id, endpoint_id, polled_at, status FROM polls WHERE endpoint_id <> '')
+    FROM (SELECT DISTINCT poll_id, endpoint_id, polled_at, status FROM polls)
 ),
 timeline AS (
     SELECT *, at div 60000000 AS minute FROM events
 ),
 earlier_minutes AS (
-    SELECT id, minute, sum(sum(polls)) OVER earlier AS polls, sum(sum(failed)) OVER earlier AS failed
+    SELECT id, minute,
+           sum(sum(polls)) OVER earlier AS polls, sum(sum(failed)) OVER earlier AS failed
     FROM timeline
     GROUP BY id, minute
-    WINDOW earlier AS (PARTITION BY id ORDER BY minute ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (
+        PARTITION BY id ORDER BY minute ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 same_minute AS (
-    SELECT id, minute, edit_id, side, sum(polls) OVER earlier AS polls, sum(failed) OVER earlier AS failed
+    SELECT id, minute, edit_id, side,
+           sum(polls) OVER earlier AS polls, sum(failed) OVER earlier AS failed
     FROM timeline
-    WINDOW earlier AS (PARTITION BY id, minute ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (
+        PARTITION BY id, minute ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 marks AS (
     SELECT edit_id, id, side,

@@ -4,7 +4,8 @@ WITH members AS (
     SELECT pday, map_from_entries(fields) AS member FROM harvest WHERE output = 'plays'
 ),
 video_days AS (
-    SELECT pday, member.video_id, count(*) AS records, sum(try_cast(member.plays AS BIGINT)) AS plays
+    SELECT pday, member.video_id, count(*) AS records,
+           sum(try_cast(member.plays AS BIGINT)) AS plays
     FROM members
     WHERE member.plays RLIKE r'^-?[0-9]{1,15}\z'
     GROUP BY ALL

@@ -1,7 +1,8 @@
 -- Plays by day and platform with all subtotals. The cube is built on sums per video, so that only
 -- those, not the records, are multiplied by its four grains.
 WITH per_video AS (
-    SELECT pday, platform, video_id, count(*) AS records, sum(plays) AS plays, sum(seconds) AS seconds
+    SELECT pday, platform, video_id,
+           count(*) AS records, sum(plays) AS plays, sum(seconds) AS seconds
     FROM play_records
     GROUP BY pday, platform, video_id
 )

@@ -82,7 +82,8 @@ class ReadTable(Source):
     """Reads a whole table. ``schema`` is DDL or the name of one of the library's tables."""
 
     def __init__(self, schema: str | None = None, where: str | None = None, **location: Any):
-        self.store, self.schema, self.where = open_store(**location), TABLES.get(schema, schema), where
+        self.store, self.schema = open_store(**location), TABLES.get(schema, schema)
+        self.where = where
 
     def __call__(self, tick: Tick, rows: DataFrame) -> DataFrame:
         table = self.store.read(tick.spark, self.schema)
@@ -296,7 +297,7 @@ class WriteTable(Sink):
 
 
 class AppendTable(Sink):
-    """Appends the SQL expressions ``columns`` as the tick's batch, which a replay does not double."""
+    """Appends the SQL expressions ``columns`` as the tick's batch."""
 
     def __init__(self, columns: Sequence[str] = ("*",), **location: Any):
         self.store, self.columns = open_store(**location), columns

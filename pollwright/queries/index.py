@@ -17,7 +17,17 @@ from pollwright.queries import (
     streams,
 )
 
-_MODULES = (jobs, connectors, fetching, extraction, scheduling, registry, reports, monitoring, streams)
+_MODULES = (
+    jobs,
+    connectors,
+    fetching,
+    extraction,
+    scheduling,
+    registry,
+    reports,
+    monitoring,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

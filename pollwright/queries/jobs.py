@@ -28,8 +28,9 @@ def flat_poll_job(
 ) -> DataFrame:
     """Poll every endpoint and publish one JSON message with all its metrics per answer."""
     run = JobRun(spark, SNAPSHOT_JOBS, "flat_poll_job", data_dir, output).tick(now)
-    message = F.from_json("value", f"doc_id bigint, id string, appname string, url string, {_METRICS}")
-    return run.read_target("value string").select(message.alias("message")).select("message.*")
+    layout = f"doc_id bigint, id string, appname string, url string, {_METRICS}"
+    messages = run.read_target("value string").select(F.from_json("value", layout).alias("message"))
+    return messages.select("message.*")
 
 
 def poll_log_job(

@@ -14,7 +14,8 @@ _BY_ENDPOINT = "WINDOW w AS (PARTITION BY endpoint_id ORDER BY polled_at, poll_i
 _BY_NODE = "WINDOW w AS (PARTITION BY endpoint_id, ip ORDER BY polled_at, poll_id)"
 _HEAPS = f"""
 heaps AS (
-    SELECT *, {reading("heap.pct")} AS heap FROM readings WHERE kind = 'nodes' AND heap IS NOT NULL)"""
+    SELECT *, {reading("heap.pct")} AS heap FROM readings
+    WHERE kind = 'nodes' AND heap IS NOT NULL)"""
 
 COUNTER_DELTA = f"""
 WITH {ELEMENTS},
@@ -41,7 +42,8 @@ QUALIFY delta IS NOT NULL"""
 
 HEALTH_SPANS = f"""
 WITH {ELEMENTS},
-marked AS (SELECT *, health IS DISTINCT FROM lag(health) OVER w AS opens FROM healths {_BY_ENDPOINT}),
+marked AS (
+    SELECT *, health IS DISTINCT FROM lag(health) OVER w AS opens FROM healths {_BY_ENDPOINT}),
 numbered AS (SELECT *, count_if(opens) OVER w AS span FROM marked {_BY_ENDPOINT}),
 starts AS (
     SELECT *, count(*) OVER (PARTITION BY endpoint_id, span) AS polls FROM numbered QUALIFY opens)
@@ -68,7 +70,8 @@ points AS (
     SELECT *, {number("json_extract_string(element, '/' || metric)")} AS value
     FROM readings, unnest(['heap.pct', 'ram.pct', 'load', 'writes.open', 'queries.open']) m(metric)
     WHERE kind = 'nodes' AND value IS NOT NULL)
-SELECT endpoint_id, ip, metric, to_timestamp(epoch_ms(polled_at) // 21600000 * 21600) AS period_start,
+SELECT endpoint_id, ip, metric,
+       to_timestamp(epoch_ms(polled_at) // 21600000 * 21600) AS period_start,
        count(*) AS samples, min(value) AS min_value, max(value) AS max_value,
        avg(value) AS mean_value, last(value ORDER BY polled_at, poll_id) AS closing_value
 FROM points GROUP BY ALL"""

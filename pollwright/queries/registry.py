@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pollwright.functions.clock import millis
 from pollwright.queries.common import AS_OF
-from pollwright.registry import edits, hierarchy
+from pollwright.registry import descendants, edits, hierarchy
 from pollwright.registry.paging import DEFAULT_SORT_COLUMN, paginate
 from pollwright.registry.validation import violations
 from pollwright.sources.stores import FolderStore
@@ -85,4 +85,4 @@ def endpoint_tree_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def descendant_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many endpoints depend on each one, before it is disabled or deleted."""
-    return hierarchy.descendant_counts(load(spark, data_dir, "endpoints"))
+    return descendants.descendant_counts(load(spark, data_dir, "endpoints"))

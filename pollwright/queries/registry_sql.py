@@ -46,7 +46,8 @@ chains(id, enabled, ancestor_id, parent, seen) AS (
 
 ANCESTOR_CHAINS = f"""
 WITH RECURSIVE nodes AS (FROM endpoints QUALIFY count(*) OVER (PARTITION BY id) = 1), {_CHAINS}
-SELECT id, ancestor_id, (len(seen) - 1)::INTEGER AS distance, parent IS NULL AS is_root FROM chains"""
+SELECT id, ancestor_id, (len(seen) - 1)::INTEGER AS distance, parent IS NULL AS is_root
+FROM chains"""
 
 DESCENDANT_IMPACT = f"""
 WITH RECURSIVE {CURRENT_ENDPOINTS}, nodes AS (FROM current_endpoints), {_CHAINS}

@@ -55,14 +55,17 @@ FROM video_days WINDOW w AS (PARTITION BY video_id ORDER BY pday)"""
 
 SQL_TOP_VIDEOS = f"""
 WITH {_VIDEO_DAYS}
-SELECT pday, (row_number() OVER (PARTITION BY pday ORDER BY plays DESC, video_id))::INTEGER AS place,
+SELECT pday,
+       (row_number() OVER (PARTITION BY pday ORDER BY plays DESC, video_id))::INTEGER AS place,
        video_id, plays, title
 FROM video_days LEFT JOIN videos USING (video_id) QUALIFY place <= 10"""
 
 SQL_WEEKLY_TURNOVER = f"""
 WITH {PLAY_RECORDS},
-earlier AS (SELECT video_id, platform FROM play_records WHERE pday BETWEEN '2024-01-18' AND '2024-01-24'),
-later AS (SELECT video_id, platform FROM play_records WHERE pday BETWEEN '2024-01-25' AND '2024-01-31')
+earlier AS (
+    SELECT video_id, platform FROM play_records WHERE pday BETWEEN '2024-01-18' AND '2024-01-24'),
+later AS (
+    SELECT video_id, platform FROM play_records WHERE pday BETWEEN '2024-01-25' AND '2024-01-31')
 SELECT *, 'stayed' AS movement FROM (FROM earlier INTERSECT FROM later)
 UNION ALL SELECT *, 'dropped' FROM (FROM earlier EXCEPT FROM later)
 UNION ALL SELECT *, 'appeared' FROM (FROM later EXCEPT FROM earlier)"""

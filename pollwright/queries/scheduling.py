@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pollwright.functions.endpoint_fields import ENABLED, IS_ROOT
 from pollwright.operators.catch_up import CatchUp
 from pollwright.operators.cursors import CURSOR_TYPE, upcoming_moves, with_course, with_next_cursor
-from pollwright.operators.keyed import latest
+from pollwright.operators.keyed import current_rows
 from pollwright.operators.requests import SUCCEEDED, with_method
 from pollwright.operators.scheduling import (
     advance_on_success,
@@ -84,7 +84,7 @@ def advance_state_on_success(
     state = _state_copy(spark, data_dir, output)
     before = state.before(spark, now)
     due = select_due(load(spark, data_dir, "endpoints").where(IS_ROOT), before, now)
-    deciding = latest(due.select("id", "doc_id", "method", "url", "next_cursor"), ["id"], ["doc_id"])
+    deciding = current_rows(due, "method", "url", "next_cursor")
     answered = recorded(spark, data_dir).answer(with_method(deciding))
     attempts = answered.withColumn("succeeded", F.expr(SUCCEEDED))
     state.save(advance_on_success(before, attempts, now), now)

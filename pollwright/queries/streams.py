@@ -13,50 +13,66 @@ from pollwright.streaming.nodes import CounterTotals, UnhealthyNodes
 from pollwright.workspace import new_folder
 
 
-def stream_node_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_node_readings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream raw answers into a typed table of node metrics, each stored exactly once."""
     job = NodeReadings(spark, output or new_folder(spark, "node-readings"))
     return job.catch_up(stream(spark, data_dir, "polls"))
 
 
-def stream_latest_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a table of the latest value of every configured metric while answers stream in."""
     folder = output or new_folder(spark, "latest-metrics")
     job = LatestMetrics(spark, folder, lambda: load(spark, data_dir, "endpoints"))
     return job.catch_up(stream(spark, data_dir, "polls"))
 
 
-def stream_failure_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_failure_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Track each application's failure rate in sliding windows, setting late polls aside."""
     job = FailureWindows(spark, output or new_folder(spark, "failure-windows"))
     return job.catch_up(stream(spark, data_dir, "polls"))
 
 
-def stream_counter_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_counter_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep totals of each node's refused bulk requests across restarts and late polls."""
     job = CounterTotals(spark, output or new_folder(spark, "counter-totals"))
     return job.catch_up(stream(spark, data_dir, "polls"))
 
 
-def stream_outage_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_outage_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Group each application's failed polls into outages as they stream in."""
     job = OutageSessions(spark, output or new_folder(spark, "outages"))
     return job.catch_up(stream(spark, data_dir, "polls"))
 
 
-def stream_unhealthy_nodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_unhealthy_nodes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Name the node with the fullest heap whenever a cluster reports yellow or red."""
     job = UnhealthyNodes(spark, output or new_folder(spark, "unhealthy-nodes"))
     return job.catch_up(stream(spark, data_dir, "polls"))
 
 
-def stream_route_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_route_records(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Route mixed JSON records into a folder per data set and day, quarantining the rest."""
     job = RecordRouter(spark, output or new_folder(spark, "routes"))
     return job.catch_up(stream(spark, data_dir, "feed_lines"))
 
 
-def stream_score_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_score_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge streamed score snapshots into a table that holds the newest one per video."""
     job = ScoreTable(spark, output or new_folder(spark, "scores"))
     return job.catch_up(stream(spark, data_dir, "feed_lines"))

@@ -25,8 +25,8 @@ counters AS (
     SELECT *, {whole(member("element", "bulk.refused"))} AS value FROM readings
     WHERE kind = 'pools' AND value IS NOT NULL),
 steps AS (
-    SELECT *, value - lag(value) OVER (PARTITION BY endpoint_id, ip ORDER BY polled_at, poll_id) delta
-    FROM counters)
+    SELECT *, value - lag(value) OVER w AS delta FROM counters
+    WINDOW w AS (PARTITION BY endpoint_id, ip ORDER BY polled_at, poll_id))
 SELECT endpoint_id, ip, count(*) AS points,
        coalesce(sum(if(delta < 0, value, delta)), 0)::BIGINT AS refused,
        count(*) FILTER (delta < 0) AS restarts,
@@ -62,7 +62,8 @@ routed AS (
                    WHEN coalesce(output, '') = '' THEN 'no_output'
                    WHEN pday IS NULL THEN 'bad_day' ELSE 'stored' END AS route
     FROM feed)
-SELECT route, if(route = 'stored', output, NULL) AS output, if(route = 'stored', pday, NULL) AS pday,
+SELECT route, if(route = 'stored', output, NULL) AS output,
+       if(route = 'stored', pday, NULL) AS pday,
        count(*) AS line_count, max(received_at) AS last_received
 FROM routed GROUP BY 1, 2, 3"""
 

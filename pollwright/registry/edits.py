@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pollwright.functions.endpoint_fields import ENABLED
 from pollwright.functions.evaluation import once
 from pollwright.functions.json_text import parse_json, text_struct, whole_number
-from pollwright.operators.keyed import latest, skew_join
+from pollwright.operators.keyed import current_rows, latest, skew_join
 from pollwright.operators.series import Series, as_of, most_recent, total
 from pollwright.registry.hierarchy import fetchable_ids
 from pollwright.schemas import ENDPOINT_FIELDS
@@ -19,12 +19,13 @@ def check_edits(edits: DataFrame) -> DataFrame:
     """Add each edit's posted ``form`` as a struct of texts and its ``problem``, null if valid."""
     form = once(parse_json(F.col("doc"), text_struct(ENDPOINT_FIELDS)))
     schedule = F.col("form.schedule")
+    bad_schedule = schedule.isNotNull() & whole_number(schedule).try_cast("int").isNull()
     problem = (
         F.when(F.expr("coalesce(id, '') = ''"), "no id")
         .when(F.expr("op = 'delete'"), None)
         .when(F.expr("op IS DISTINCT FROM 'save'"), "unknown op")
         .when(F.isnull("form"), "doc is not a JSON object")
-        .when(schedule.isNotNull() & whole_number(schedule).try_cast("int").isNull(), "bad schedule")
+        .when(bad_schedule, "bad schedule")
     )
     return edits.withColumn("form", form).withColumn("problem", problem)
 
@@ -41,7 +42,7 @@ def rejected_edits(edits: DataFrame) -> DataFrame:
 
 def apply_edits(endpoints: DataFrame, edits: DataFrame) -> DataFrame:
     """Give the store after its edits: one whole document per id, and its ``origin``."""
-    current = latest(endpoints, ["id"], ["doc_id"])
+    current = current_rows(endpoints)
     deciding = latest(valid_edits(edits), ["id"], EDIT_ORDER)
     types = dict(endpoints.dtypes)
     return (
@@ -62,9 +63,8 @@ def apply_edits(endpoints: DataFrame, edits: DataFrame) -> DataFrame:
 
 def stranded_by_edits(endpoints: DataFrame, edits: DataFrame) -> DataFrame:
     """List the unedited ids that a tick can reach now, but not once their ancestors are edited."""
-    link = ["id", "metaref", "metastat"]
-    before = materialize(latest(endpoints.select("doc_id", *link), ["id"], ["doc_id"]))
-    after = materialize(apply_edits(endpoints, edits).select(*link, "origin"))
+    before = materialize(current_rows(endpoints, "metaref", "metastat"))
+    after = materialize(apply_edits(endpoints, edits).select("id", "metaref", "metastat", "origin"))
     return (
         after.where("origin = 'kept'")
         .join(fetchable_ids(before), "id")
@@ -130,7 +130,7 @@ def poll_standings(polls: DataFrame, edits: DataFrame, endpoints: DataFrame) ->
     )
     probes = polls.selectExpr("endpoint_id", "polled_at AS at", "poll_id AS arrival").distinct()
     timeline = probes.unionByName(events, allowMissingColumns=True)
-    current = latest(endpoints.select("id", "doc_id", "metastat"), ["id"], ["doc_id"])
+    current = current_rows(endpoints, "metastat")
     return skew_join(
         as_of(timeline, ["endpoint_id"], ["at", "arrival"], "edit"),
         current.selectExpr("id AS endpoint_id", f"{standing} AS stored"),

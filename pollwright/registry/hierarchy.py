@@ -1,4 +1,4 @@
-"""The graph that ``metaref`` spans: ancestors, roots, cycles and descendants.
+"""The graph that ``metaref`` spans: ancestors, roots and cycles.
 
 The walks without a depth limit use pointer doubling. Every pass joins each endpoint with the one
 that its pointer has reached and so doubles the distance covered; a chain of depth d takes about
@@ -11,13 +11,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollwright.functions.endpoint_fields import ENABLED, PARENT
-from pollwright.operators.keyed import latest, skew_join
+from pollwright.functions.endpoint_fields import ENABLED, IS_ROOT, PARENT
+from pollwright.operators.keyed import skew_join
 from pollwright.operators.nesting import DEFAULT_LEVELS
-from pollwright.operators.series import Series, highest
-from pollwright.workspace import materialize, materialize_measured
-
-_CYCLE_SLICE = 100_000
+from pollwright.workspace import materialize_measured
 
 
 def unambiguous(endpoints: DataFrame) -> DataFrame:
@@ -62,17 +59,21 @@ def ancestor_chains(endpoints: DataFrame) -> DataFrame:
 
 def audit_tree(endpoints: DataFrame, levels: int = DEFAULT_LEVELS) -> DataFrame:
     """Find each row's root and depth, or why it has none, and whether a tick can reach it."""
-    rows = endpoints.selectExpr("doc_id", "id", f"{PARENT} AS pointer", f"{ENABLED} AS enabled")
-    walk = ["id AS root_id", "if(pointer IS NULL, 0L, 1L) AS depth", "enabled"]
-    walks = (
-        rows.groupBy("id")
-        .agg(*map(F.expr, ["count(*) > 1 repeated", "max(pointer) pointer", "max(enabled) enabled"]))
-        .selectExpr(
-            "id",
-            "if(repeated, NULL, pointer) AS pointer",
-            "CASE WHEN repeated THEN 'ambiguous_parent' WHEN pointer IS NULL THEN 'rooted' END outcome",
-            *walk,
-        )
+    # A walk has got as far as ``root_id`` and either has an outcome or a pointer to go on with.
+    first_links = endpoints.selectExpr(
+        "doc_id",
+        "id",
+        f"{PARENT} AS pointer",
+        f"if({IS_ROOT}, 'rooted', NULL) AS outcome",
+        "id AS root_id",
+        f"if({IS_ROOT}, 0L, 1L) AS depth",
+        f"{ENABLED} AS enabled",
+    )
+    walks = first_links.groupBy("id", "root_id").agg(
+        F.expr("if(count(*) > 1, NULL, max(pointer)) AS pointer"),
+        F.expr("if(count(*) > 1, 'ambiguous_parent', max(outcome)) AS outcome"),
+        F.expr("max(depth) AS depth"),
+        F.expr("max(enabled) AS enabled"),
     )
     # A walk that can still end has a part that ends in the next pass, so no progress means cycles.
     unfinished = None
@@ -81,9 +82,6 @@ def audit_tree(endpoints: DataFrame, levels: int = DEFAULT_LEVELS) -> DataFrame:
         if found["unfinished"] == unfinished:
             break
         unfinished = found["unfinished"]
-    first_links = rows.selectExpr(
-        "doc_id", "id", "pointer", "if(pointer IS NULL, 'rooted', NULL) AS outcome", *walk
-    )
     return _walk_on(first_links, walks).selectExpr(
         "doc_id",
         "id",
@@ -94,7 +92,7 @@ def audit_tree(endpoints: DataFrame, levels: int = DEFAULT_LEVELS) -> DataFrame:
     )
 
 
-def _with_row_ahead(rows: DataFrame, by_id: DataFrame) -> DataFrame:
+def with_row_ahead(rows: DataFrame, by_id: DataFrame) -> DataFrame:
     """Add as the struct ``ahead`` the row of ``by_id`` that each row's ``pointer`` names."""
     # Rows without a pointer look up their own id, so that they do not pile up under a null key.
     keyed = rows.withColumn("_target", F.coalesce("pointer", "id"))
@@ -105,7 +103,7 @@ def _with_row_ahead(rows: DataFrame, by_id: DataFrame) -> DataFrame:
 
 
 def _walk_on(rows: DataFrame, walks: DataFrame) -> DataFrame:
-    return _with_row_ahead(rows, walks).selectExpr(
+    return with_row_ahead(rows, walks).selectExpr(
         *(name for name in ("doc_id", "id") if name in rows.columns),
         "ahead.pointer AS pointer",
         "coalesce(outcome, if(ahead IS NULL, 'missing_parent', ahead.outcome)) AS outcome",
@@ -113,106 +111,3 @@ def _walk_on(rows: DataFrame, walks: DataFrame) -> DataFrame:
         "depth + coalesce(ahead.depth, 0) AS depth",
         "enabled AND coalesce(ahead.enabled, true) AS enabled",
     )
-
-
-def descendant_counts(endpoints: DataFrame) -> DataFrame:
-    """Count per id the children and descendants among the current rows, and their height.
-
-    Counts are handed up along the pointers, so no pair of ancestor and descendant is ever made.
-    """
-    current = latest(endpoints.select("id", "doc_id", "metaref", "metastat"), ["id"], ["doc_id"])
-    nodes = _sum_subtrees(
-        current.selectExpr("id", f"nullif({PARENT}, id) AS parent", f"bigint({ENABLED}) AS enabled")
-    )
-    totals = nodes.where("NOT reached").unionByName(_close_cycles(nodes), allowMissingColumns=True)
-    children = nodes.groupBy(F.col("parent").alias("id")).count()
-    return totals.join(children, "id", "left").selectExpr(
-        "id",
-        "coalesce(count, 0) AS children",
-        "members - 1 AS descendants",
-        "enabled_members - enabled AS enabled_descendants",
-        "int(height) AS height",
-    )
-
-
-def _sum_subtrees(links: DataFrame) -> DataFrame:
-    """Sum up the ``members`` below each id, itself included, and find the ids on cycles.
-
-    Pointers reach fewer and fewer ids as they grow. Once that stops, the ids still ``reached``
-    are exactly those on cycles. Their sums mean nothing, but each knows the smallest id of its
-    cycle, the ``anchor``, and its ``place``, the number of links up to that id.
-    """
-    nodes = links.selectExpr(
-        "*",
-        "parent AS pointer",
-        "1L AS members",
-        "enabled AS enabled_members",
-        "0L AS height",
-        "id AS anchor",
-        "0L AS place",
-    )
-    reached_before = None
-    for reach in (2**n for n in count()):
-        below = nodes.groupBy(F.col("pointer").alias("id")).agg(
-            F.expr("sum(members) AS more_members"),
-            F.expr("sum(enabled_members) AS more_enabled"),
-            F.expr(f"max(height) + {reach} AS new_height"),
-        )
-        nodes, found = materialize_measured(
-            _with_row_ahead(nodes, nodes.select("id", "pointer", "anchor", "place"))
-            .join(below, "id", "left")
-            .selectExpr(
-                *links.columns,
-                "ahead.pointer AS pointer",
-                "members + coalesce(more_members, 0) AS members",
-                "enabled_members + coalesce(more_enabled, 0) AS enabled_members",
-                "coalesce(new_height, height) AS height",
-                "least(anchor, ahead.anchor) AS anchor",
-                f"if(ahead.anchor < anchor, ahead.place + {reach}, place) AS place",
-                "ahead.anchor < anchor AS new_anchor",
-                "new_height IS NOT NULL AS reached",
-            ),
-            reached="count_if(reached)",
-            unsettled="count_if(reached AND new_anchor)",
-        )
-        if found["reached"] in (0, reached_before) and not found["unsettled"]:
-            return nodes
-        reached_before = found["reached"]
-
-
-def _close_cycles(nodes: DataFrame) -> DataFrame:
-    """Give the ids on a cycle their sums: all that is on the cycle or leads into it."""
-    trees = (
-        nodes.where("NOT reached")
-        .groupBy(F.col("parent").alias("id"))
-        .agg(*map(F.expr, ["sum(members) size", "sum(enabled_members) live", "max(height) + 1 tall"]))
-    )
-    on_cycles = materialize(
-        nodes.where("reached")
-        .join(trees, "id", "left")
-        .selectExpr(
-            "id",
-            "enabled",
-            "anchor",
-            "place",
-            "1 + coalesce(size, 0) AS size",
-            "enabled + coalesce(live, 0) AS live",
-            "place + coalesce(tall, 0) AS to_anchor",
-        )
-    )
-    cycles = on_cycles.groupBy("anchor").agg(
-        F.expr("count(*) AS length"),
-        F.expr("sum(size) AS members"),
-        F.expr("sum(live) AS enabled_members"),
-        F.expr("max(to_anchor) AS farthest"),
-    )
-    # What enters the cycle between an id and the anchor must go once around to reach that id.
-    along = Series(["anchor"], ["place"], F.expr(f"place div {_CYCLE_SLICE}"))
-    placed = along.with_earlier(on_cycles, farthest_ahead=highest(F.col("to_anchor")))
-    return skew_join(placed, cycles, ["anchor"], "inner").selectExpr(
-        "id",
-        "enabled",
-        "members",
-        "enabled_members",
-        "greatest(farthest, farthest_ahead + length) - place AS height",
-    )

@@ -87,8 +87,9 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """Read the table as it is, or as it was before the batch ``before``."""
         whole, changes = self._parts(before)
-        rows = self._merge(whole, self._changes.read(changes)) if changes else self._whole.read(whole)
-        return rows.select(self._columns)
+        if not changes:
+            return self._whole.read(whole).select(self._columns)
+        return self._merge(whole, self._changes.read(changes)).select(self._columns)
 
     def last_batch(self) -> int | None:
         """Return the number of the last batch applied, or None for a new table."""
@@ -97,7 +98,8 @@ class KeyedTable:
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
         whole = self._whole.versions(before)[-1:]
-        return whole, [batch for batch in self._changes.versions(before) if [batch] > whole]
+        changes = self._changes.versions(before) if whole else []
+        return whole, [batch for batch in changes if batch > whole[0]]
 
     def _merge(self, whole: list[int], changes: DataFrame) -> DataFrame:
         rows = self._whole.read(whole).union(changes)

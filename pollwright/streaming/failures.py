@@ -24,6 +24,7 @@ class FailureWindows(StreamJob):
     """
 
     SCHEMA = "appname string, window_start timestamp, polls bigint, failed bigint, late bigint"
+    KEYS = ["appname", "window_start"]
     output_mode = "update"
 
     def __init__(
@@ -31,12 +32,13 @@ class FailureWindows(StreamJob):
     ):
         super().__init__(spark, folder)
         self.is_late = f"unix_micros(logged_at) - unix_micros(polled_at) > {micros(late_after)}"
-        self.table = KeyedTable(spark, f"{folder}/windows", self.SCHEMA, ["appname", "window_start"])
+        self.table = KeyedTable(spark, f"{folder}/windows", self.SCHEMA, self.KEYS)
         self.late_polls = FolderStore(folder, "late_polls")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.selectExpr("poll_id", "appname", "polled_at", "status", f"{self.is_late} is_late")
+            stream.withColumn("is_late", F.expr(self.is_late))
+            .select("poll_id", "appname", "polled_at", "status", "is_late")
             .dropDuplicates(["poll_id"])
             .groupBy("appname", F.window("polled_at", "1 hour", "30 minutes"))
             .agg(
@@ -49,7 +51,8 @@ class FailureWindows(StreamJob):
 
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> list[StreamingQuery]:
         late = stream.where(self.is_late).dropDuplicates(["poll_id"])
-        aside = start_batches(late, f"{self.folder}/late_checkpoint", self.late_polls.append, interval)
+        checkpoint = f"{self.folder}/late_checkpoint"
+        aside = start_batches(late, checkpoint, self.late_polls.append, interval)
         return [*super().start(stream, interval), aside]
 
     def store(self, rows: DataFrame, batch: int) -> None:

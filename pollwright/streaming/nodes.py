@@ -42,7 +42,8 @@ class _HourlyLog:
         news, found = materialize_measured(timed, hours="collect_set(hour)")
         self._store.append(news, batch)
         hours = {hour + shift for hour in found["hours"] for shift in range(-margin, margin + 1)}
-        nearby = F.unix_date("poll_day").isin({hour // 24 for hour in hours}) & F.col("hour").isin(hours)
+        days = {hour // 24 for hour in hours}
+        nearby = F.unix_date("poll_day").isin(days) & F.col("hour").isin(hours)
         return news, self._store.read(rows.sparkSession, news.schema).where(nearby)
 
 
@@ -65,7 +66,8 @@ class CounterTotals(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/totals", f"{node}, {self.TOTALS}", NODE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(of_kind("pools")).select(*POLL_ORDER, "endpoint_id", "url", "status", "body")
+        wanted = stream.where(of_kind("pools"))
+        return wanted.select(*POLL_ORDER, "endpoint_id", "url", "status", "body")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         points = node_series(rows, "pools", {"value": "bulk.refused"}, whole_number)
@@ -86,8 +88,8 @@ class CounterTotals(StreamJob):
             F.expr("max(polled_at) AS latest_at"),
         )
         self.hours.upsert(hours, batch)
-        nodes = news.select(*NODE).distinct()
-        self.table.upsert(_chain_hours(skew_join(self.hours.read(), nodes, NODE, "left_semi")), batch)
+        all_hours = skew_join(self.hours.read(), news.select(*NODE).distinct(), NODE, "left_semi")
+        self.table.upsert(_chain_hours(all_hours), batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

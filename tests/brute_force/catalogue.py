@@ -93,7 +93,8 @@ def sink_save_modes(tables):
     older = {video.video_id for video in tables.videos} - newer
     held = {"Append": older | newer, "Overwrite": newer, "Ignore": older, "ErrorIfExists": older}
     for mode, ids in held.items():
-        yield mode, len(ids), min(ids, default=None), max(ids, default=None), mode == "ErrorIfExists"
+        ends = (min(ids), max(ids)) if ids else (None, None)
+        yield mode, len(ids), *ends, mode == "ErrorIfExists"
 
 
 def sql_changed_videos(tables):

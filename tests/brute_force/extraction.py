@@ -38,7 +38,8 @@ def _texts(found):
 
 
 def list_metric_specs(tables):
-    return [(r.doc_id, r.id, *vars(piece).values()) for r in tables.endpoints for piece in pieces(r)]
+    for row in tables.endpoints:
+        yield from ((row.doc_id, row.id, *vars(piece).values()) for piece in pieces(row))
 
 
 def extract_definite(tables):
@@ -64,7 +65,8 @@ def metric_path_yield(tables):
             if entry.kind != "unsupported" and parse(poll.body) is not BROKEN:
                 found = read(poll.body, entry.path)
                 is_hit = text(found) is not None if entry.kind == "definite" else found != []
-                hits[row.id, entry.position, entry.name, entry.path].append(is_hit and poll.polled_at)
+                key = (row.id, entry.position, entry.name, entry.path)
+                hits[key].append(is_hit and poll.polled_at)
     for key, answers in hits.items():
         times = list(filter(None, answers))
         yield *key, len(answers), len(times) / len(answers), max(times, default=None)

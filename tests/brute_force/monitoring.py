@@ -60,7 +60,8 @@ def _first_members(tables, kind, name):
 
 
 def _healths(tables):
-    reports = ((p, (status or "").lower()) for p, status in _first_members(tables, "health", "status"))
+    statuses = _first_members(tables, "health", "status")
+    reports = ((poll, (status or "").lower()) for poll, status in statuses)
     return [report for report in reports if report[1] in ("green", "yellow", "red")]
 
 
@@ -93,8 +94,8 @@ def health_spans(tables):
         spans = [[endpoint, None, None, None, None, None, 0]]
         for poll, health in reports:
             if health != spans[-1][2]:
-                spans[-1][5] = poll.polled_at
-                spans.append([endpoint, poll.poll_id, health, spans[-1][2], poll.polled_at, None, 0])
+                spans[-1][5] = start = poll.polled_at
+                spans.append([endpoint, poll.poll_id, health, spans[-1][2], start, None, 0])
             spans[-1][6] += 1
         yield from spans[1:]
 
@@ -174,7 +175,8 @@ def shard_balance(tables):
         held = list(counted.values())
         use = [(ip, pct) for ip, pct in _numbers(poll, "disk.pct").items() if ip in counted]
         fullest = min(use, key=lambda node: (-node[1], node[0]), default=(None, None))
-        loose = [whole(member(e, "shards")) or 0 for e in _elements(poll) if member(e, "ip") is None]
+        without_ip = (element for element in _elements(poll) if member(element, "ip") is None)
+        loose = [whole(member(element, "shards")) or 0 for element in without_ip]
         imbalance = max(held) / mean(held) if mean(held) else None
         yield endpoint, poll.poll_id, len(held), sum(held), imbalance, *fullest, sum(loose)
 
@@ -193,7 +195,8 @@ def metric_resample(tables):
         grid = _half_hour(points[0][0].polled_at)
         while grid <= points[-1][0].polled_at:
             for poll, heap in [point for point in points if point[0].polled_at <= grid][-1:]:
-                yield *node, grid, poll.polled_at, heap if grid - poll.polled_at <= 2 * HOUR else None
+                is_fresh = grid - poll.polled_at <= 2 * HOUR
+                yield *node, grid, poll.polled_at, heap if is_fresh else None
             grid += HALF_HOUR
 
 
@@ -287,7 +290,8 @@ def stream_outage_sessions(tables):
         for each in sessions:
             if len(each) >= 3:
                 lost, endpoints = sum(p.status is None for p in each), {p.endpoint_id for p in each}
-                yield appname, each[0].polled_at, each[-1].polled_at, len(each), lost, len(endpoints)
+                extent = (each[0].polled_at, each[-1].polled_at)
+                yield appname, *extent, len(each), lost, len(endpoints)
 
 
 def stream_unhealthy_nodes(tables):

@@ -117,7 +117,7 @@ def _advanced(state, selected, now):
 
 def _combinations(url, metrics):
     names = sorted(set(re.findall(_PLACEHOLDER, url or "")) & set(metrics))
-    lists = [metrics[name] if isinstance(metrics[name], list) else [metrics[name]] for name in names]
+    lists = [value if isinstance(value, list) else [value] for value in map(metrics.get, names)]
     for values in product(*([text(v) for v in each if text(v) is not None] for each in lists)):
         bound = dict(zip(names, values))
         yield url and re.sub(_PLACEHOLDER, lambda m, b=bound: b.get(m[1], m[0]), url), bound
@@ -189,12 +189,12 @@ def nested_poll_job(tables):
 
 def record_harvest_job(tables):
     for record in _tick(tables).records:
-        value = record.metrics.get("key_records")
+        row, value = record.row, record.metrics.get("key_records")
         for position, element in enumerate(value if isinstance(value, list) else [value]):
             if isinstance(element, dict):
                 pday = text(element.get("date", element.get("pday")))
                 fields = {k: v for k, v in element.items() if k not in ("date", "pday", "output")}
-                yield record.row.doc_id, record.url, position, record.row.output, pday, listed(fields)
+                yield row.doc_id, record.url, position, row.output, pday, listed(fields)
 
 
 def rest_to_sql_job(tables):
@@ -249,8 +249,8 @@ def validate_paths(tables):
 
 
 def _form_encoded(plain):
-    kept = (chr(b) if re.fullmatch(rb"[\w.* -]", bytes([b])) else f"%{b:02X}" for b in plain.encode())
-    return "".join(kept).replace(" ", "+")
+    escaped = re.sub(rb"[^\w.* -]", lambda byte: b"%%%02X" % ord(byte[0]), plain.encode())
+    return escaped.decode().replace(" ", "+")
 
 
 def build_requests(tables):

@@ -89,7 +89,7 @@ def endpoint_snapshot_scan(tables):
     defaults |= {"method": "GET", "schedule": 0, "headers": "-", "params": "-", "metrics": None}
     for row in map(vars, tables.endpoints):
         if (row["apptype"], row["logtype"]) == ("ES", "REST"):
-            yield tuple(value if row[name] is None else row[name] for name, value in defaults.items())
+            yield [value if row[name] is None else row[name] for name, value in defaults.items()]
 
 
 def endpoint_pages(tables):

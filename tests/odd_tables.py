@@ -22,12 +22,15 @@ ODD_NUMBERS = [
     "null", '""', '"n/a"', "5.0", "1.50", "1e2", "-0", '"007"', '" 7"', '"7\\n"', "true", "-3",
     "0.00001", "12345678.5", "1234567890123456", '"+4"', '"٣"', "[1]",
 ]
-TEXTS = [None, "", " ", "plain", "Plain", 'say "hi"\\', "two\nlines\t", "é新😀", "\uff5e", " a  b\r\n"]
+TEXTS = [
+    None, "", " ", "plain", "Plain", 'say "hi"\\', "two\nlines\t", "é新😀", "\uff5e", " a  b\r\n",
+]
 PATHS = [
     "$", "$.next", "$.list", "$.list[1]", "$.list[*]", "$['list'][*][*]", "$.[0].['ip']", "$[*].ip",
-    "$..ip", "$..['heap.pct']", "$..load", "$..sub", "$..name", "$.sub.name", "$['a,b:c']", "$.rows",
-    "$.rows[*]", "$.rows[0]", "$.rows[*].plays", "$.no.such[99999999999]", "$.sub[*]", "$.text",
-    "$.list[0:2]", "$.rows[?(@.plays>2)]", "$..sub.name", "$.list[-1]", "rows", "", "$.next ",
+    "$..ip", "$..['heap.pct']", "$..load", "$..sub", "$..name", "$.sub.name", "$['a,b:c']",
+    "$.rows", "$.rows[*]", "$.rows[0]", "$.rows[*].plays", "$.no.such[99999999999]", "$.sub[*]",
+    "$.text", "$.list[0:2]", "$.rows[?(@.plays>2)]", "$..sub.name", "$.list[-1]", "rows", "",
+    "$.next ",
 ]
 METRIC_NAMES = ["key_a", "key_ab", "key_b", "key_records", "key_node", "Key_a", " key_a", "é", ""]
 PLACEHOLDERS = [
@@ -106,7 +109,8 @@ class _Builder(Random):
         present = [(name, text) for name, text in members.items() if self.random() > 0.06]
         self.shuffle(present)
         gap = self.mostly("", [" ", "\n  "])
-        return "{" + f",{gap}".join(f"{json.dumps(name)}:{gap}{text}" for name, text in present) + "}"
+        written = [f"{json.dumps(name)}:{gap}{text}" for name, text in present]
+        return "{" + f",{gap}".join(written) + "}"
 
     def json_array(self, objects: list[str]) -> str:
         return "[" + ",".join(self.mostly(text, NOT_OBJECTS, 0.05) for text in objects) + "]"
@@ -143,7 +147,10 @@ class _Builder(Random):
             links.append((self.mostly(f"e{n}", ["e1", "e12", "e15", "-"], 0.1), parent, url))
         for n, template in enumerate(TEMPLATES * 4):
             links.append((f"c{n}", self.mostly("-", ["e2"]), f"http://h/page?at={template}&end"))
-        rows = [{**self.form(), "id": i, "metaref": p, "url": u, "metrics": usual} for i, p, u in links]
+        rows = [
+            {**self.form(), "id": id_, "metaref": parent, "url": url, "metrics": usual}
+            for id_, parent, url in links
+        ]
 
         # A deep chain, and cycles of several lengths with trees that lead into them.
         shapes = [("hop0", "-"), *((f"hop{n + 1}", f"hop{n}") for n in range(8))]
@@ -179,7 +186,9 @@ class _Builder(Random):
         def record() -> str:
             return self.json_object(
                 {
-                    self.pick("date", "date", "day"): self.pick('"20240131"', "20240130", "null", '""'),
+                    self.pick("date", "date", "day"): self.pick(
+                        '"20240131"', "20240130", "null", '""'
+                    ),
                     "pday": self.pick('"2024/01/29"', '"__HIVE_DEFAULT_PARTITION__"'),
                     "output": '"other"',
                     "plays": self.figure(0, 9),
@@ -190,7 +199,9 @@ class _Builder(Random):
 
         page = self.json_object(
             {
-                "next": self.mostly(self.pick('"1"', "2", '"3"'), ["null", '"$1\\\\"', '"/:key_ab"']),
+                "next": self.mostly(
+                    self.pick('"1"', "2", '"3"'), ["null", '"$1\\\\"', '"/:key_ab"']
+                ),
                 "list": self.pick("[1,2]", '["1","1",null]', "[]", "[[1.0,2],[3]]", '"[1,2]"', "4"),
                 "sub": self.pick('{"sub":{"name":"2"},"name":1}', '[{"name":null}]', "7"),
                 "name": self.pick('"3"', "5.0"),
@@ -212,7 +223,8 @@ class _Builder(Random):
             for method in ("GET", "POST")
         ]
         days = [NOW - timedelta(days=back) for back in range(25)]
-        cursors = [f"{day:{layout}}" for day in days for layout in ("%Y%m%d", "%Y-%m-%d", "%Y%m%d05")]
+        layouts = ("%Y%m%d", "%Y-%m-%d", "%Y%m%d05")
+        cursors = [f"{day:{layout}}" for day in days for layout in layouts]
         for cursor in [*cursors, *range(-6, 40), *range(41, 45), 10**15 - 1, 10**15]:
             tries.append(("GET", f"http://h/page?at={cursor}&end", 200, self.page()))
         tries.append(("GET", "http://h/hop", 200, '{"next":"hop"}'))
@@ -230,25 +242,32 @@ class _Builder(Random):
             "edit_id": edit_id,
             "edited_at": self.moment(),
             "op": self.mostly("save", ["delete", "delete", "Save", ""], 0.3),
-            "id": self.pick("watch0", "watch0", "watch1", self.choice(ids), self.pick(None, "", "E1")),
-            "doc": self.mostly(self.json_object(form), [*BROKEN_TEXTS, *NOT_OBJECTS, *["{}"] * 20], 0.3),
+            "id": self.pick(
+                "watch0", "watch0", "watch1", self.choice(ids), self.pick(None, "", "E1")
+            ),
+            "doc": self.mostly(
+                self.json_object(form), [*BROKEN_TEXTS, *NOT_OBJECTS, *["{}"] * 20], 0.3
+            ),
         }
 
     def answer(self, kind: str) -> str:
-        ranges = {
-            "nodes": {"heap.pct": 70, "ram.pct": 40, "load": 0, "writes.open": 0, "queries.open": 0},
+        activity = {"load": 0, "writes.open": 0, "queries.open": 0}
+        lowest = {
+            "nodes": {"heap.pct": 70, "ram.pct": 40, **activity},
             "disks": {"disk.pct": 75, "shards": 0},
             "pools": {"bulk.refused": 0, "write.refused": 0, "query.refused": 0, "load": 50},
-        }
-        if kind in ranges:
+        }.get(kind)
+        if lowest:
             ips = self.choices(['"1"', "1", '"10"', '"2"', '""', "null"], k=self.randint(0, 5))
             figures = [
-                {"ip": ip} | {name: self.figure(low, low + 20) for name, low in ranges[kind].items()}
+                {"ip": ip} | {name: self.figure(low, low + 20) for name, low in lowest.items()}
                 for ip in ips
             ]
             return self.json_array([self.json_object(node) for node in figures])
         if kind in ("health", "count"):
-            status = self.pick('"green"', '"GREEN"', '"green"', '"Yellow"', '"red"', '"blue"', "null")
+            status = self.pick(
+                '"green"', '"GREEN"', '"green"', '"Yellow"', '"red"', '"blue"', "null"
+            )
             first = self.json_object({"status": status, "docs": self.figure(100, 120)})
             return self.mostly(self.json_array([first, '{"status":"red","docs":1}']), [first])
         if kind == "quorum":
@@ -258,8 +277,12 @@ class _Builder(Random):
         return self.page()
 
     def poll(self, poll_id: int) -> dict:
-        kind = self.pick("nodes", "nodes", "health", "health", "disks", "pools", "count", "quorum", "top")
-        host = self.mostly("http://h", ["https://H.É:80", "h", "http://", "x://a?b://c", "http://a#b"])
+        kind = self.pick(
+            "nodes", "nodes", "health", "health", "disks", "pools", "count", "quorum", "top"
+        )
+        host = self.mostly(
+            "http://h", ["https://H.É:80", "h", "http://", "x://a?b://c", "http://a#b"]
+        )
         polled_at = self.moment()
         return {
             "poll_id": poll_id,
@@ -267,7 +290,9 @@ class _Builder(Random):
             "appname": self.mostly("app", ["App", "", None], 0.3),
             "url": f"{host}/stats/{kind}",
             "polled_at": polled_at,
-            "logged_at": polled_at + timedelta(seconds=self.mostly(1, [600, 600.000001, 90_000, -5])),
+            "logged_at": polled_at + timedelta(
+                seconds=self.mostly(1, [600, 600.000001, 90_000, -5])
+            ),
             "status": self.mostly(200, [None, 201, 503]),
             "elapsed_ms": self.mostly(self.randint(1, 900), [None, -1]),
             "body": self.mostly(self.answer(kind), BROKEN_TEXTS + NOT_OBJECTS, 0.08),
@@ -278,14 +303,18 @@ class _Builder(Random):
         outputs = ['"scores"'] * 6 + ['"Plays"', '""', "null", '"a/公告"', "12", f'"{"z" * 300}"']
         record = {
             "output": self.mostly('"plays"', outputs, 0.35),
-            "pday": self.mostly(f'"{day}"', [day, '"20240230"', '"2024-01-30"', '"00000101"', "null"]),
+            "pday": self.mostly(
+                f'"{day}"', [day, '"20240230"', '"2024-01-30"', '"00000101"', "null"]
+            ),
             "video_id": self.mostly(json.dumps(self.choice(VIDEO_IDS)), ["null", '""', "7", "7.0"]),
             "platform": self.pick('"web"', '"Web"', '"tv"', "null", '""'),
             "plays": self.figure(0, 3),
             "seconds": self.figure(0, 900),
             "score": self.figure(0, 9),
             "votes": self.figure(0, 99),
-            "ads": self.pick(self.json_object({"shown": self.figure(0, 5)}), "null", '"{\\"shown\\":1}"'),
+            "ads": self.pick(
+                self.json_object({"shown": self.figure(0, 5)}), "null", '"{\\"shown\\":1}"'
+            ),
             "Plays": self.pick("1", "9223372036854775808", "null"),
             "labels": self.pick("[]", '[{"on":true,"at":[1,2.5]},null]', '[{"on":null}]', "null"),
             "never": self.pick("null", "null"),
@@ -296,10 +325,14 @@ class _Builder(Random):
 
     def video(self, video_id: str) -> dict:
         renditions = [
-            self.json_object({"kbps": self.figure(1, 9), "quality": self.pick('"low"', "1", "null")})
+            self.json_object(
+                {"kbps": self.figure(1, 9), "quality": self.pick('"low"', "1", "null")}
+            )
             for _ in range(3)
         ]
-        attrs = self.json_object({"renditions": self.mostly(self.json_array(renditions), renditions)})
+        attrs = self.json_object(
+            {"renditions": self.mostly(self.json_array(renditions), renditions)}
+        )
         updated_at = NOW - timedelta(days=self.pick(0, 1, 7, 31, 40), microseconds=self.pick(0, 1))
         return {
             "video_id": video_id,

@@ -83,12 +83,11 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def assert_same_rows(result: DataFrame, expected: Iterable) -> None:
     """Compare in any order, floats within a tolerance and JSON containers as JSON."""
-    actual, wanted = (
-        sorted(map(_comparable, rows), key=_sort_key) for rows in (rows_of(result), map(_plain, expected))
-    )
+    actual = sorted(map(_comparable, rows_of(result)), key=_sort_key)
+    wanted = sorted(map(_comparable, map(_plain, expected)), key=_sort_key)
     different = [(got, want) for got, want in zip(actual, wanted) if not _alike(got, want)]
     assert not different, f"{len(different)} of {len(wanted)} rows differ, first {different[0]}"
-    assert len(actual) == len(wanted)
+    assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
 def _plain(value):

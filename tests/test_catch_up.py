@@ -14,7 +14,9 @@ from tests.support import assert_same_rows, crash_after_writes, frame
 
 def pages_up_to(spark, last: int) -> RecordedTransport:
     pages = spark.range(1, last + 1)
-    return RecordedTransport(pages.selectExpr("'GET' method", "'p' || id url", "200 status", "'é' body"))
+    return RecordedTransport(
+        pages.selectExpr("'GET' method", "'p' || id url", "200 status", "'é' body")
+    )
 
 
 def test_a_backfill_of_a_million_steps_is_planned_whole(spark):
@@ -27,7 +29,9 @@ def test_a_backfill_of_a_million_steps_is_planned_whole(spark):
 
 
 def test_a_catch_up_goes_on_from_its_written_cursors(spark, tmp_path):
-    endpoints = frame(spark, "endpoints", [{"doc_id": 1, "id": "e", "url": "p{syncValue::N::1::0}"}])
+    endpoints = frame(
+        spark, "endpoints", [{"doc_id": 1, "id": "e", "url": "p{syncValue::N::1::0}"}]
+    )
     state = frame(spark, "poll_state", [])
 
     def run(last_page: int):

@@ -83,7 +83,9 @@ def _least_cost_found(points: np.ndarray) -> float:
 def test_profiles_are_a_tight_and_settled_grouping(spark, tables):
     result = monitoring.node_profiles(spark, tables.folder)
     readings = series(tables, "nodes", "heap.pct", "ram.pct", "writes.open", "queries.open")
-    means = [(*node, *np.mean([p[1:] for p in each], axis=0).tolist()) for node, each in readings.items()]
+    means = [
+        (*node, *np.mean([p[1:] for p in each], axis=0).tolist()) for node, each in readings.items()
+    ]
     assert_same_rows(result.drop("profile"), means)
 
     rows = rows_of(result)
@@ -124,7 +126,9 @@ def test_risk_holds_up_on_the_held_out_day(spark, larger_dir):
 def test_risk_without_unhealthy_examples(spark, tmp_path, ages, risk):
     polls = [poll(age, "nodes", age, {"ip": "a", "heap.pct": 50, "load": 1}) for age in ages]
     polls += [poll(-age, "health", age, {"status": "green"}) for age in ages]
-    result = learning.health_risks(frame(spark, "polls", polls), NOW - timedelta(days=1), f"{tmp_path}/m")
+    result = learning.health_risks(
+        frame(spark, "polls", polls), NOW - timedelta(days=1), f"{tmp_path}/m"
+    )
     assert_same_rows(result.select("poll_id", "risk"), [(-1, risk)])
 
 

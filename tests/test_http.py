@@ -59,7 +59,9 @@ def test_each_distinct_request_is_sent_once(spark, tmp_path):
         {"url": "file:///etc/hostname"},
         {"url": None},
     ]
-    add_file(tmp_path, "endpoints", [{"doc_id": n, "id": "e", **row} for n, row in enumerate(requests)])
+    add_file(
+        tmp_path, "endpoints", [{"doc_id": n, "id": "e", **row} for n, row in enumerate(requests)]
+    )
     network = EchoNetwork(tmp_path)
     answers = live_http_fetch(spark, str(tmp_path), opener=network)
     expected = [
@@ -73,7 +75,8 @@ def test_each_distinct_request_is_sent_once(spark, tmp_path):
     ]
     for _ in range(2):
         assert_same_rows(answers.select("doc_id", "status", "body"), expected)
-    assert network.calls() == [f"http://h/{end}" for end in ("%C3%A9%20x", 4, "a", "a", "down", "latin")]
+    called = ("%C3%A9%20x", 4, "a", "a", "down", "latin")
+    assert network.calls() == [f"http://h/{end}" for end in called]
 
 
 def test_waiting_children_are_never_sent(spark, tmp_path):

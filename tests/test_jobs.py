@@ -24,7 +24,9 @@ def step(name: str, **params) -> dict:
 
 
 def configuration(folder, **jobs: list[dict]) -> Configuration:
-    return Configuration({name: {"steps": steps} for name, steps in jobs.items()}, {"data": str(folder)})
+    return Configuration(
+        {name: {"steps": steps} for name, steps in jobs.items()}, {"data": str(folder)}
+    )
 
 
 @pytest.fixture
@@ -99,7 +101,9 @@ def test_json_lines_become_a_table_with_an_inferred_schema(spark, tmp_path):
         step("parse_json", column="line") | {"view": "lines"},
         step("sql", sql="SELECT sum(record.n) FROM lines"),
     ]
-    assert_same_rows(configuration(tmp_path, total=steps).job("total").evaluate(spark, NOW), [(3.5,)])
+    assert_same_rows(
+        configuration(tmp_path, total=steps).job("total").evaluate(spark, NOW), [(3.5,)]
+    )
 
 
 def test_launched_jobs_do_not_affect_each_other(spark, videos_dir):

@@ -97,7 +97,9 @@ def test_extended_paths(path, value):
 
 
 @pytest.mark.parametrize(
-    "path", ["", "flows", "$.", "$...a", "$.a b", "$[?(1)]", "$[?(@.a &&)]", "$.a.median()", "$[1:2:3]"]
+    "path", [
+        "", "flows", "$.", "$...a", "$.a b", "$[?(1)]", "$[?(@.a &&)]", "$.a.median()", "$[1:2:3]"
+    ]
 )
 def test_paths_that_are_not_understood(path):
     with pytest.raises(ValueError):
@@ -142,8 +144,11 @@ def test_jvm_reading_agrees_with_a_strict_parser_on_mutated_text(spark):
         value = basics.parse(document)
         elements = None
         if isinstance(value, list):
-            elements = [[basics.member(e, n) for n in "abc"] if type(e) is dict else None for e in value]
-        return f"<{document}>" if document is not None else None, value is not basics.BROKEN, elements
+            elements = [
+                [basics.member(e, n) for n in "abc"] if type(e) is dict else None for e in value
+            ]
+        label = None if document is None else f"<{document}>"
+        return label, value is not basics.BROKEN, elements
 
     result = texts(spark, documents).select(
         F.expr("'<' || text || '>'"),
@@ -184,7 +189,9 @@ def test_very_long_documents_are_read_whole(spark):
 
 
 def test_inferred_schema_holds_all_lines(spark):
-    lines = ['{"n":1,"m":{"a":1},"l":[{"x":true}],"e":[]}', '{"n":2.50,"m":"x","o`k":null}', "[1]", "{"]
+    lines = [
+        '{"n":1,"m":{"a":1},"l":[{"x":true}],"e":[]}', '{"n":2.50,"m":"x","o`k":null}', "[1]", "{"
+    ]
     schema = infer_schema(texts(spark, lines), "text")
     assert schema == (
         "struct<`e`: array<string>, `l`: array<struct<`x`: boolean>>, `m`: string, `n`: double, "

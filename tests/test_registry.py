@@ -5,8 +5,9 @@ import pytest
 from pollwright.operators.nesting import fetch_nested
 from pollwright.queries.fetching import endpoint_dry_run, nested_fetch_full_depth
 from pollwright.queries.registry import endpoint_edit_merge, endpoint_pages
+from pollwright.registry.descendants import descendant_counts
 from pollwright.registry.edits import rejected_edits
-from pollwright.registry.hierarchy import audit_tree, descendant_counts
+from pollwright.registry.hierarchy import audit_tree
 from pollwright.sources import transports
 from pollwright.sources.transports import RecordedTransport
 from tests.brute_force import polling
@@ -43,7 +44,9 @@ def test_repeated_records_are_counted_without_being_made(spark):
     ]
     answers = RecordedTransport(spark.sql("SELECT 'GET' method, 'u' url, 200 status, '{}' body"))
     fan_out = fetch_nested(frame(spark, "endpoints", rows), answers, levels=None).fan_out()
-    assert_same_rows(fan_out.select("level", "records").distinct(), [(n, SIZE**n) for n in range(5)])
+    assert_same_rows(
+        fan_out.select("level", "records").distinct(), [(n, SIZE**n) for n in range(5)]
+    )
 
 
 def test_a_deep_fetch_from_partitioned_answers_gives_the_same(spark, odd_dir, monkeypatch):

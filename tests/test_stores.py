@@ -8,7 +8,12 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from pollwright.errors import ConfigurationError
 from pollwright.queries.connectors import external_store_connectors, sink_save_modes
@@ -45,7 +50,8 @@ class DocumentFolder(DataSource, DataSourceReader, DataSourceWriter):
             yield file.name, json.loads(file.read_text())["execute_time"]
 
     def write(self, iterator):
-        assert (self.options["es.nodes"], self.options["es.write.operation"]) == ("h:9200", "upsert")
+        assert self.options["es.nodes"] == "h:9200"
+        assert self.options["es.write.operation"] == "upsert"
         for row in iterator:
             file = Path(self.options["es.resource"], row[self.options["es.mapping.id"]])
             file.write_text(json.dumps(row.asDict()))
@@ -66,7 +72,9 @@ def test_all_data_sets_survive_their_stores(spark, odd_dir, database):
     stores = {name: open_store(database, name) for name in ("videos", "albums")}
     tables = Tables(odd_dir)
     connectors = {"endpoints": "json", "poll_state": "json", "videos": "jdbc", "albums": "jdbc"}
-    expected = [(name, kind, *[len(getattr(tables, name))] * 2, True) for name, kind in connectors.items()]
+    expected = [
+        (name, kind, *[len(getattr(tables, name))] * 2, True) for name, kind in connectors.items()
+    ]
     expected.append(("messages", "text", *[len(tables.endpoints)] * 2, True))
     assert_same_rows(external_store_connectors(spark, odd_dir, stores), expected)
 
@@ -143,7 +151,8 @@ def test_a_keyed_table_equals_a_dictionary_through_merges_and_replays(spark, tmp
         history.append({k: v for k, v in (history[-1] | changed).items() if k != deleted})
         assert_same_rows(table.read(), history[-1].items())
     assert_same_rows(table.read(before=3), history[3].items())
-    assert sorted(folder.name for folder in (tmp_path / "whole").iterdir()) == ["batch_id=0", "batch_id=3"]
+    whole_copies = sorted(folder.name for folder in (tmp_path / "whole").iterdir())
+    assert whole_copies == ["batch_id=0", "batch_id=3"]
 
 
 def test_only_the_tables_made_inside_a_block_are_removed(spark):
