@@ -119,7 +119,8 @@ class Job:
             if materialized:
                 rows = materialize(rows)
             if report and position == 0:
-                report(TickReport(self.name, tick.now, rows.count()))
+                rows, input_rows = step.store.counted(rows)
+                report(TickReport(self.name, tick.now, input_rows))
             if view:
                 tick.views[view] = rows
         return rows

@@ -33,6 +33,6 @@ def read_endpoints(
 
 def scan_snapshot(spark: SparkSession, store: Store, where: str | None = None) -> DataFrame:
     """Read endpoints with defaults in their absent fields, and log how many there are."""
-    endpoints = read_endpoints(spark, store, where)
-    log.info("endpoint snapshot has %d input rows", endpoints.count())
+    endpoints, input_rows = store.counted(read_endpoints(spark, store, where))
+    log.info("endpoint snapshot has %d input rows", input_rows)
     return endpoints.fillna(DEFAULTS)

@@ -7,7 +7,7 @@ from pollwright.concurrency import side_by_side
 from pollwright.functions.endpoint_fields import ENABLED
 from pollwright.operators.keyed import skew_join
 from pollwright.operators.nesting import fetch_nested, with_plain_metrics
-from pollwright.registry.hierarchy import ancestor_chains, unambiguous
+from pollwright.registry.hierarchy import ancestor_chains, chain_of, unambiguous
 from pollwright.sources.transports import Transport
 
 DRY_RUN_LEVELS = 5
@@ -26,18 +26,16 @@ def dry_run(
     """
     if target_id == "":
         raise ValueError("the id to test must not be empty")
-    members = unambiguous(endpoints).where(ENABLED)
     if target_id is None:
         chains, fetch = side_by_side(
             endpoints.sparkSession,
             lambda: ancestor_chains(endpoints),
-            lambda: fetch_nested(members, transport, levels),
+            lambda: fetch_nested(unambiguous(endpoints).where(ENABLED), transport, levels),
         )
+        targets = chains.selectExpr("id AS target_id", "ancestor_id AS id")
+        results = skew_join(targets, with_plain_metrics(fetch.results()), ["id"], "inner")
     else:
-        chains = ancestor_chains(endpoints).where(F.col("id") == target_id)
-        in_chain = members.join(chains.selectExpr("ancestor_id AS id"), "id", "left_semi")
-        fetch = fetch_nested(in_chain, transport, levels)
-    targets = chains.selectExpr("id AS target_id", "ancestor_id AS id")
-    return skew_join(targets, with_plain_metrics(fetch.results()), ["id"], "inner").select(
-        "target_id", "id", "url", "level", "request_done", "metrics"
-    )
+        members = endpoints.where(F.col("id").isin(chain_of(endpoints, target_id))).where(ENABLED)
+        fetch = fetch_nested(members, transport, levels)
+        results = with_plain_metrics(fetch.results()).withColumn("target_id", F.lit(target_id))
+    return results.select("target_id", "id", "url", "level", "request_done", "metrics")

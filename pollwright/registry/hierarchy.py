@@ -33,6 +33,20 @@ def fetchable_ids(documents: DataFrame, levels: int = DEFAULT_LEVELS) -> DataFra
     return reduce(DataFrame.union, found)
 
 
+def chain_of(endpoints: DataFrame, start: str) -> list[str]:
+    """List one id and its ancestors, as in ``ancestor_chains``, by one filtered scan per link."""
+    chain: list[str] = []
+    wanted = start
+    while wanted is not None and wanted not in chain:
+        found = endpoints.where(F.col("id") == wanted).selectExpr("count(*)", f"max({PARENT})")
+        rows, parent = found.first()
+        if rows != 1:
+            break
+        chain.append(wanted)
+        wanted = parent
+    return chain
+
+
 def ancestor_chains(endpoints: DataFrame) -> DataFrame:
     """List each unambiguous id with itself and each ancestor, and the ``distance`` to it.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollwright.errors import ConfigurationError, MissingParameter
-from pollwright.workspace import matching_paths, materialize
+from pollwright.workspace import matching_paths, materialize, materialize_measured
 
 SAVE_MODES = ("Append", "Overwrite", "Ignore", "ErrorIfExists")
 BATCH_COLUMN = "batch_id"
@@ -64,6 +64,11 @@ class Store:
         """Read what arrives in the store as a stream."""
         raise ConfigurationError(f"a {self.source} store cannot be read as a stream")
 
+    def counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Return rows read from this store with their number, having scanned the store once."""
+        snapshot, found = materialize_measured(rows, size="count(*)")
+        return snapshot, found["size"]
+
     def write(self, rows: DataFrame, mode: str) -> None:
         """Write ``rows`` under a save mode. Errors are raised, so that the tick is repeated."""
         self._writer(rows).mode(save_mode(mode)).save()
@@ -115,6 +120,10 @@ class FolderStore(Store):
             f"{self.address}/{{{self.table}}}", self.source, schema, **options
         )
 
+    def counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Columnar files are counted without reading their columns, so they need no copy."""
+        return (rows, rows.count()) if self.source in ("parquet", "orc") else super().counted(rows)
+
     def write(self, rows: DataFrame, mode: str) -> None:
         self._laid_out(rows).mode(save_mode(mode)).save(self.path)
 

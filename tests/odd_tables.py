@@ -77,7 +77,7 @@ class _Builder(Random):
         return {
             "endpoints": endpoints,
             "poll_state": self.poll_state(endpoints),
-            "endpoint_edits": self.with_copies([self.edit(n, ids) for n in range(160)]),
+            "endpoint_edits": self.with_copies(self.edits(ids)),
             "responses": self.responses(),
             "polls": self.with_copies([self.poll(n) for n in range(1500)]),
             "feed_lines": self.with_copies([self.feed_line(n) for n in range(900)]),
@@ -234,6 +234,10 @@ class _Builder(Random):
             for n, each in enumerate(tries)
         ]
 
+    def edits(self, ids: list[str]) -> list[dict]:
+        cuts_the_chain = {"edit_id": -1, "edited_at": NOW, "op": "delete", "id": "hop1"}
+        return [cuts_the_chain, *(self.edit(n, ids) for n in range(160))]
+
     def edit(self, edit_id: int, ids: list[str]) -> dict:
         form = {name: json.dumps(value) for name, value in self.form().items()}
         form["schedule"] = self.mostly(self.figure(-2, 2), ["2147483648", '"-2147483648"'], 0.1)

@@ -1,5 +1,7 @@
 """Every query with an exact result, against its brute-force version on tables of odd rows."""
 
+import re
+
 import pytest
 
 from pollwright.queries.index import all_queries
@@ -9,6 +11,7 @@ from tests.support import assert_same_rows, public_functions
 
 QUERIES = all_queries()
 BRUTE_FORCE = public_functions(catalogue, extraction, monitoring, polling, registry)
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 # These have no single right answer and are tested for what they promise in other modules.
 TESTED_ELSEWHERE = {
@@ -29,7 +32,28 @@ def tables(odd_dir):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in TESTED_ELSEWHERE])
-def test_query_equals_its_brute_force_version(spark, odd_dir, tables, name):
+def test_query_equals_its_brute_force_version(spark, odd_dir, tables, capsys, name):
     expected = list(BRUTE_FORCE[name](tables))
     assert expected, "the odd tables give this query nothing to do"
-    assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+    result = QUERIES[name](spark, odd_dir)
+    assert_same_rows(result, expected)
+
+    result.explain()
+    plan = capsys.readouterr().out
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed", "unread"),
+    [
+        ("heap_alerts", "StringEndsWith(url,/stats/nodes)", "logged_at"),
+        ("approx_latency_quantiles", "EqualTo(status,200)", "body"),
+        ("sql_changed_videos", "GreaterThanOrEqual(updated_at", "attrs"),
+        ("extract_definite", "EqualTo(status,200)", "headers"),
+    ],
+)
+def test_filters_and_column_choices_reach_the_scan(spark, odd_dir, capsys, name, pushed, unread):
+    QUERIES[name](spark, odd_dir).explain("formatted")
+    scans = re.findall("^(?:PushedFilters|ReadSchema):.*", capsys.readouterr().out, re.MULTILINE)
+    assert pushed in " ".join(scans)
+    assert unread not in " ".join(scans)

@@ -55,10 +55,11 @@ def test_a_deep_fetch_from_partitioned_answers_gives_the_same(spark, odd_dir, mo
     assert_same_rows(nested_fetch_full_depth(spark, odd_dir), expected)
 
 
-def test_dry_run_of_one_id(spark, odd_dir):
-    expected = [row for row in polling.endpoint_dry_run(Tables(odd_dir)) if row[0] == "hop2"]
-    assert len(expected) == 3
-    assert_same_rows(endpoint_dry_run(spark, odd_dir, "hop2"), expected)
+@pytest.mark.parametrize(("target", "size"), [("hop2", 3), ("ring3_0", 3), ("watch0", 0)])
+def test_dry_run_of_one_id(spark, odd_dir, target, size):
+    expected = [row for row in polling.endpoint_dry_run(Tables(odd_dir)) if row[0] == target]
+    assert len(expected) == size
+    assert_same_rows(endpoint_dry_run(spark, odd_dir, target), expected)
 
 
 def test_dry_run_refuses_an_empty_id(spark, odd_dir):

@@ -16,6 +16,7 @@ from pyspark.sql.datasource import (
 )
 
 from pollwright.errors import ConfigurationError
+from pollwright.plans.configuration import Configuration
 from pollwright.queries.connectors import external_store_connectors, sink_save_modes
 from pollwright.sources.state import open_state
 from pollwright.sources.stores import FolderStore, open_store
@@ -104,6 +105,20 @@ def test_appending_to_a_database_by_key_repeats_no_row(spark, database):
     assert_same_rows(target.read(spark), [(n,) for n in range(5)])
 
 
+def test_a_job_from_database_to_database_counts_its_input(spark, database, tmp_path):
+    open_store(database, "numbers").write(spark.range(5), "Append")
+    target = {"address": database, "table": "squares", "mode": "Overwrite"}
+    steps = [
+        {"name": "read_table", "params": {"address": database, "table": "numbers"}, "view": "n"},
+        {"name": "sql", "params": {"sql": "SELECT id * id AS square FROM n WHERE id > 2"}},
+        {"name": "write_table", "params": target},
+    ]
+    job = Configuration({"squares": {"steps": steps}}).job("squares")
+    reports = job.run(spark, str(tmp_path), tick_count=2, first_tick=NOW)
+    assert [report.input_rows for report in reports] == [5, 5]
+    assert_same_rows(job.target.read(spark), [(9,), (16,)])
+
+
 def test_other_parameters_reach_the_target(spark, tmp_path):
     open_store(str(tmp_path), "rows", format="csv", sep="|").write(pairs(spark, ("a", 1)), "append")
     assert [file.read_text() for file in tmp_path.glob("rows/*.csv")] == ["a|1\n"]
