@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
+    """Evaluate ``value`` once, however often ``use`` refers to it.
+
+    This is a fold over no elements, which hands its start value straight to the last function.
+    """
+    return F.aggregate(F.array(), value, lambda kept, _element: kept, use)
 
 
 def once(value: Column) -> Column:

@@ -1,131 +1,89 @@
-"""The two JSON functions that Spark lacks, as Arrow UDFs.
+"""Evaluating JSON paths that are data: each endpoint brings its own.
 
-Each endpoint brings its own paths, and a scan must list members of any depth in document order.
-``get_json_object`` has no scans and variants sort an object's members, so these walks run in
-Python. A body is decoded once for all of its paths.
+A path is split into its ``steps`` once per endpoint. Each body is then checked and prepared once
+for all of its paths, and the steps are folded over it. Nothing leaves the JVM.
 """
 
-import json
-import sys
-from collections.abc import Sequence
-from typing import Any
+from collections.abc import Iterable
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pollwright.functions import json_values, path_steps
+from pollwright.functions.evaluation import bind
 from pollwright.functions.json_values import (
-    BROKEN,
-    UNSUPPORTED,
-    Verbatim,
-    containers_in,
-    decode_all,
-    element_texts,
-    text_of,
-    type_of,
+    array_value,
+    children,
+    elements,
+    member_key,
+    values_at,
 )
-from pollwright.functions.path_steps import Path, compile_path
 
-# The UDFs carry their own code, so that executors need not have this package installed.
-for _module in (json_values, path_steps, sys.modules[__name__]):
-    cloudpickle.register_pickle_by_value(_module)
+_STEP = r"(?U)(\.[\w-]++|'[^']*+'|[-0-9:*]++)"
+_BOUNDS = (r"^-?[0-9]++", r"(?<=:)-?[0-9]++\z")
 
-_PIECE_FIELDS = {"position": "int", "name": "string", "path": "string", "kind": "string"}
-_MATCH_FIELDS = {"json_type": "string", "value": "string", "items": "array<string>"}
-_RENDERERS = {"json_type": type_of, "value": text_of, "items": element_texts}
-_ARROW_TYPES = {"int": pa.int32(), "string": pa.string(), "array<string>": pa.list_(pa.string())}
 
+def steps(path: Column) -> Column:
+    """List the names, indexes, slices and wildcards of a path, in order.
 
-def read_paths(body: Column, spec: Column, fields: Sequence[str], extended: bool = False) -> Column:
-    """Evaluate a spec, a JSON array of pieces, on a body: one struct of ``fields`` per piece.
-
-    A field is one of the piece's own or describes its match. ``json_type`` is the match's type (a
-    list of matches is an array), or "broken", "missing" or "unsupported". ``value`` is its text.
-    ``items`` holds the texts of its elements if it is an array. Paths beyond the standard kinds
-    are only tried with ``extended``.
-    """
-    types = {name: (_PIECE_FIELDS | _MATCH_FIELDS)[name] for name in fields}
-
-    def read(bodies: pa.Array, specs: pa.Array) -> pa.Array:
-        coded = specs.fill_null("[]").dictionary_encode()
-        piece_lists = list(map(json.loads, coded.dictionary.to_pylist()))
-        path_lists = [[_compile(piece, extended) for piece in each] for each in piece_lists]
-        pieces, matches, offsets = [], [], [0]
-        for document, code in zip(decode_all(bodies.to_pylist()), coded.indices.to_pylist()):
-            pieces += piece_lists[code]
-            matches += _read_document(document, path_lists[code])
-            offsets.append(len(matches))
-        columns = []
-        for name, ddl in types.items():
-            render = _RENDERERS.get(name)
-            values = list(map(render, matches)) if render else [p.get(name) for p in pieces]
-            columns.append(pa.array(values, _ARROW_TYPES[ddl]))
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, list(types)))
-
-    members = ", ".join(f"{name}: {ddl}" for name, ddl in types.items())
-    # Marked so that the optimizer never copies the call into a filter and decodes twice.
-    return F.arrow_udf(read, f"array<struct<{members}>>").asNondeterministic()(body, spec)
-
-
-def _compile(piece: dict, extended: bool) -> Path | None:
-    if piece["kind"] == "unsupported" and not extended:
-        return None
-    try:
-        return compile_path(piece.get("path") or "")
-    except ValueError:
-        return None
-
-
-def _read_document(document: Any, paths: list[Path | None]) -> list:
-    matches, containers = [], None
-    for path in paths:
-        if path is None:
-            matches.append(UNSUPPORTED)
-        elif document is BROKEN:
-            matches.append(BROKEN)
-        elif path.steps and path.steps[0] is containers_in:
-            containers = containers or containers_in([document])
-            matches.append(path.read(containers, first_step=1))
-        else:
-            matches.append(path.read([document]))
-    return matches
-
-
-def outline(body: Column) -> Column:
-    """Describe the structure of a JSON body without its values; null if it is broken.
-
-    The outline is a JSON array with one ``[type, step, ...]`` per distinct place and type. A
-    step is ``.name`` or ``[]``, and a number that fits a bigint has the type "integer". Equally
-    built bodies have equal outlines, so they can be counted before anything is exploded.
+    A step has the ``key`` of a member, or else takes the elements from ``start`` to before
+    ``stop``. A negative bound counts from the end and a null one is open.
     """
 
-    def describe(bodies: pa.Array) -> pa.Array:
-        texts: dict[frozenset | None, str | None] = {None: None}
-        outlines = []
-        for document in decode_all(bodies.to_pylist()):
-            places = None if document is BROKEN else _places(document)
-            if places not in texts:
-                texts[places] = json.dumps(sorted((kind, *steps) for kind, steps in places))
-            outlines.append(texts[places])
-        return pa.array(outlines, pa.string())
-
-    return F.arrow_udf(describe, "string").asNondeterministic()(body)
-
-
-def _places(document: Any) -> frozenset:
-    places, pending = set(), [((), document)]
-    for steps, value in pending:
-        kind = type(value)
-        if kind is dict:
-            pending += [((*steps, "." + name), member) for name, member in value.items()]
-        elif kind is list:
-            below = (*steps, "[]")
-            pending += [(below, element) for element in value]
-        places.add(("integer" if kind is Verbatim and _is_bigint(value) else type_of(value), steps))
-    return frozenset(places)
-
-
-def _is_bigint(text: str) -> bool:
-    return len(text) <= 20 and text.lstrip("-").isdigit() and -(2**63) <= int(text) < 2**63
+    def step(token: Column) -> Column:
+        name = F.when(token.startswith("."), F.substr(token, F.lit(2))).when(
+            token.startswith("'"), F.btrim(token, F.lit("'"))
+        )
+        # As doubles, indexes of any length are simply beyond the end.
+        start, end = (F.regexp_substr(token, F.lit(bound)).cast("double") for bound in _BOUNDS)
+        stop = F.when(token.contains(":"), end).when(start != -1, start + 1)
+        return _step(name, start, stop)
+
+    return F.transform(F.regexp_extract_all(path, F.lit(_STEP)), step)
+
+
+def member_steps(names: Iterable[str]) -> Column:
+    """Give the steps that lead through the members of the given ``names``."""
+    unbounded = F.lit(None).cast("double")
+    return F.array(*(_step(F.lit(name), unbounded, unbounded) for name in names))
+
+
+def _step(name: Column, start: Column, stop: Column) -> Column:
+    return F.struct(member_key(name).alias("key"), start.alias("start"), stop.alias("stop"))
+
+
+def take_step(value: Column, step: Column) -> Column:
+    """List what one step reaches from a value."""
+
+    def pick(inside: Column) -> Column:
+        def is_past(at: Column, bound: Column) -> Column:
+            return at >= F.when(bound < 0, bound + F.size(inside)).otherwise(bound)
+
+        def is_wanted(_element: Column, at: Column) -> Column:
+            started = F.coalesce(is_past(at, step["start"]), F.lit(True))
+            return value.startswith("[") & started & ~is_past(at, step["stop"]).eqNullSafe(True)
+
+        by_name = values_at(inside, step["key"])
+        return F.when(step["key"].isNotNull(), by_name).otherwise(F.filter(inside, is_wanted))
+
+    return bind(children(value), pick)
+
+
+def follow(value: Column, path_steps: Column) -> Column:
+    """List, in document order, what taking all steps in turn reaches from a value."""
+    return F.aggregate(
+        path_steps,
+        F.array(value),
+        lambda reached, step: F.flatten(F.transform(reached, lambda each: take_step(each, step))),
+    )
+
+
+def match_of(reached: Column, is_definite: Column) -> Column:
+    """Give a path's ``value`` and, if that is an array, its ``items``.
+
+    The value of a definite path is the one it reaches, if any. That of any other is their list.
+    """
+    only = F.get(reached, 0)
+    return F.struct(
+        F.when(is_definite, only).otherwise(array_value(reached)).alias("value"),
+        F.when(is_definite, elements(only)).otherwise(reached).alias("items"),
+    )

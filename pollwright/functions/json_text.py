@@ -15,16 +15,18 @@ from pollwright.functions.evaluation import bind
 WHOLE_NUMBER = r"^-?[0-9]{1,15}\z"
 NUMBER = r"^-?[0-9]{1,15}(\.[0-9]+)?\z"
 
-_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+STRING_TOKEN = r'"[^"\\]*(?:\\.[^"\\]*+)*+"'
+
 _NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # Numbers that Spark may respell: all but modest whole numbers and short, ordinary fractions.
 _KEPT = r"(?:0|-?[1-9]\d{0,17}+|-?(?!0\.000)\d{1,7}+\.\d{1,6}+(?<!0))(?![\d.eE])"
 _HOLDS_RESPELLED = rf"[:,\[]\s*+(?=[\d-])(?!{_KEPT})"
-_UP_TO_RESPELLED = rf'\G((?:{_STRING_TOKEN}|[^"\d-]++|{_KEPT})*+)({_NUMBER_TOKEN})(?!\s*:)'
+_UP_TO_RESPELLED = rf'\G((?:{STRING_TOKEN}|[^"\d-]++|{_KEPT})*+)({_NUMBER_TOKEN})(?!\s*:)'
 _END_MARK = "end of the polled text"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": "misfit",
 }
 
@@ -65,25 +67,13 @@ def parse_json(text: Column, schema: str) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Tell whether ``text`` is one complete, valid JSON value."""
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return F.try_variant_get(pair, "$[1]", "string").eqNullSafe(_END_MARK)
-
-
-def object_maps(array_text: Column) -> Column:
-    """Read a JSON array as one map of member texts per element, null for other than objects."""
-    schema = "array<map<string, string>>"
+    """Tell whether ``text`` is one complete, valid JSON value, of any depth.
 
-    def member_text(_name: Column, exact: Column, respelled: Column) -> Column:
-        # Inside a nested container the protected numbers must not turn into strings.
-        return F.when(exact.rlike(r"^[\[{]"), respelled).otherwise(exact)
-
-    def mended(maps: Column) -> Column:
-        plain = _by_variant(_wrapped(array_text), schema)
-        merged = F.zip_with(maps, plain, lambda a, b: F.map_zip_with(a, b, member_text))
-        return F.when(array_text.rlike(_HOLDS_RESPELLED), merged).otherwise(maps)
-
-    return bind(parse_json(array_text, schema), mended)
+    Only a single value fits both into an array and after a member's name. The parser checks and
+    skips both copies without building anything, and must then arrive at the mark.
+    """
+    twice = F.concat(F.lit('{"a":['), text, F.lit('],"b":'), text, F.lit(f',"mark":"{_END_MARK}"}}'))
+    return F.from_json(twice, "mark string", _STRICT)["mark"].eqNullSafe(_END_MARK)
 
 
 def text_struct(members: Iterable[str]) -> str:

@@ -1,115 +1,166 @@
-"""Decoded JSON values inside Python tasks, with member order and number spelling intact."""
-
-import json
-import re
-from collections.abc import Iterable, Iterator
-from json.encoder import encode_basestring
-from typing import Any
-
-
-class Verbatim(str):
-    """JSON text that is written without quotes: a number as it was spelled, or punctuation."""
-
-    __slots__ = ()
-
-
-class NoValue(str):
-    """Stands where there is no JSON value, and says why."""
-
-    __slots__ = ()
-
-
-BROKEN, MISSING, UNSUPPORTED = map(NoValue, ("broken", "missing", "unsupported"))
-
-_TYPE_NAMES = {
-    str: "string",
-    Verbatim: "number",
-    bool: "boolean",
-    type(None): "null",
-    list: "array",
-    dict: "object",
-}
-_TEXTS = frozenset({str, Verbatim})
-_CONTAINERS = frozenset({list, dict})
-_CONSTANTS = {True: "true", False: "false", None: "null"}
-_COMMA, _END_ARRAY, _END_OBJECT = map(Verbatim, ",]}")
-# Half of a surrogate pair is valid JSON but not valid UTF-8. Group 1 matches what is kept.
-_HALF_PAIR = re.compile(
-    r"(\\\\|\\u[dD][89abAB]\w\w\\u[dD][c-fC-F]\w\w)|\\u[dD][89a-fA-F][0-9a-fA-F]{2}"
-)
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def decode_all(texts: Iterable[str | None]) -> Iterator[Any]:
-    """Decode each text, giving ``BROKEN`` unless it is one complete, valid JSON value."""
-    decoder = json.JSONDecoder(parse_int=Verbatim, parse_float=Verbatim, parse_constant=_refuse)
-    for text in texts:
-        if text and "\\u" in text:
-            text = _HALF_PAIR.sub(lambda found: found[1] or "?", text)
-        try:
-            yield decoder.decode(text) if text else BROKEN
-        except (ValueError, RecursionError):
-            yield BROKEN
-
-
-def type_of(value: Any) -> str:
-    """Name the JSON type of a value, or the reason why there is none."""
-    return _TYPE_NAMES.get(type(value), value)
-
-
-def text_of(value: Any) -> str | None:
-    """Return a string unquoted, null as None and anything else as compact JSON."""
-    kind = type(value)
-    if kind in _TEXTS:
-        return value
-    if kind is list and _TEXTS.issuperset(map(type, value)):
-        return f"[{','.join([encode_basestring(v) if type(v) is str else v for v in value])}]"
-    return None if value is None or kind is NoValue else _compact(value)
-
-
-def _compact(value: Any) -> str:
-    parts, pending = [], [value]
-    while pending:
-        value = pending.pop()
-        kind = type(value)
-        if kind is Verbatim:
-            parts.append(value)
-        elif kind is str:
-            parts.append(encode_basestring(value))
-        elif kind is list:
-            inner = [_COMMA] * (2 * len(value) - 1)
-            inner[::2] = reversed(value)
-            parts.append("[")
-            pending += [_END_ARRAY, *inner]
-        elif kind is dict:
-            inner = []
-            for name, member in reversed(value.items()):
-                inner += (member, Verbatim(encode_basestring(name) + ":"), _COMMA)
-            parts.append("{")
-            pending += [_END_OBJECT, *inner[:-1]]
-        else:
-            parts.append(_CONSTANTS[value])
-    return "".join(parts)
-
-
-def element_texts(value: Any) -> list[str | None] | None:
-    """Return the text of each element of an array, or None for any other value."""
-    if type(value) is not list:
-        return None
-    return value if _TEXTS.issuperset(map(type, value)) else list(map(text_of, value))
-
-
-def containers_in(values: list) -> list:
-    """List all arrays and objects at any depth in document order, each before its contents."""
-    found, pending = [], values[::-1]
-    while pending:
-        value = pending.pop()
-        if type(value) in _CONTAINERS:
-            found.append(value)
-            contents = value.values() if type(value) is dict else value
-            if not _CONTAINERS.isdisjoint(map(type, contents)):
-                pending += reversed(contents)
-    return found
+"""Taking JSON of unknown shape apart, with built-in expressions only.
+
+A metric keeps the order of members, the spelling of numbers and the difference between ``12`` and
+``"12"``. Variants lose the first two and ``get_json_object`` the last two. So a *value* here is
+simply its stretch of the compact document, and its first character tells its type.
+
+A regular expression can follow brackets only to a fixed depth. In the rare container that is
+nested more deeply, ``document`` puts a *label* with the depth after both brackets, so that it ends
+where its label comes again. Labels are made of control characters, which valid JSON never holds.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pollwright.functions.evaluation import bind
+from pollwright.functions.json_text import STRING_TOKEN, is_json
+
+_NO_BRACKETS = rf'{STRING_TOKEN}|[^"\[\]{{}}]+'
+
+
+def _container(levels: int) -> str:
+    inner = f"|{_container(levels - 1)}" if levels > 1 else ""
+    return rf"[\[{{](?:{_NO_BRACKETS}{inner})*+[\]}}]"
+
+
+_SHALLOW = _container(levels=4)
+_LABEL = r"\x01\d++\x02"
+_LABELLED = rf"[\[{{](?<label>{_LABEL})(?:[^\x01]+|(?!\k<label>)\x01)*+\k<label>"
+_VALUE = rf"(?:{STRING_TOKEN}|{_LABELLED}|{_SHALLOW}|[^,\]}}]+)"
+
+_BETWEEN_SPACES = rf'((?:"[^"\\]*+"|[^"\s]+)++|{STRING_TOKEN})'
+_UP_TO_DEEP_BRACKET = rf"\G(?!\z)((?:{_NO_BRACKETS}|{_SHALLOW})*+[\[\]{{}}]?)"
+_NEXT_CHILD = rf"\G(?:,|^[\[{{](?:{_LABEL})?+)((?:{STRING_TOKEN}:)?+{_VALUE})"
+_NEXT_CONTAINER = rf'\G(?:{STRING_TOKEN}|[^"\[{{]+)*+(?=({_LABELLED}|{_SHALLOW})).'
+_NEXT_MEMBER = rf'\G(?:[^"]+|{STRING_TOKEN}(?!:))*+({STRING_TOKEN}:{_VALUE})'
+_MEMBER_KEY = rf"^{STRING_TOKEN}:"
+_TO_THE_END = 2**31 - 1
+
+
+def document(body: Column) -> Column:
+    """Turn a body into its top value, or null unless it is one complete, valid JSON value."""
+    return bind(_find_all(F.when(is_json(body), _compact(body)), _UP_TO_DEEP_BRACKET), _labelled)
+
+
+def _find_all(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern))
+
+
+def _compact(body: Column) -> Column:
+    """Drop the space between tokens and write all escapes alike, so equal names are equal text."""
+    parts = F.transform(
+        _find_all(body, _BETWEEN_SPACES),
+        lambda part: F.when(part.contains("\\"), F.to_json(F.parse_json(part))).otherwise(part),
+    )
+    return F.when(body.rlike(r"[\s\\]"), F.array_join(parts, "")).otherwise(body)
+
+
+def _labelled(stretches: Column) -> Column:
+    """Join stretches that each end in a bracket, adding the depth of that bracket."""
+    numbered = F.transform(stretches, lambda text, at: F.struct(at.alias("at"), text.alias("text")))
+
+    # Before the n-th bracket of its kind lie n of that kind, and all the rest are of the other.
+    def brackets(kinds: str, sign: int, offset: int) -> Column:
+        return F.transform(
+            F.filter(numbered, lambda each: each["text"].substr(-1, 1).isin(*kinds)),
+            lambda each, n: F.struct(
+                each["at"].alias("at"),
+                _with_label(each["text"], (2 * n - each["at"]) * sign + offset).alias("text"),
+            ),
+        )
+
+    in_order = F.sort_array(F.concat(brackets("[{", 1, 0), brackets("]}", -1, -1)))
+    return F.when(F.size(stretches) > 1, F.array_join(in_order["text"], "")).otherwise(stretches[0])
+
+
+def _with_label(text: Column, depth: Column) -> Column:
+    return F.concat(text, F.lit("\x01"), depth.cast("string"), F.lit("\x02"))
+
+
+def type_of(value: Column) -> Column:
+    """Name the JSON type of a value; where there is none, give "missing"."""
+    return (
+        F.when(value.isNull(), "missing")
+        .when(value.startswith('"'), "string")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .when(value == "null", "null")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
+
+
+def text_of(value: Column) -> Column:
+    """Give a string unquoted, JSON null as null and any other value as compact JSON."""
+    unquoted = F.when(value.contains("\\"), F.parse_json(value).cast("string")).otherwise(
+        F.btrim(value, F.lit('"'))
+    )
+    return (
+        F.when(value.startswith('"'), unquoted)
+        .when(value.contains("\x01"), F.regexp_replace(value, _LABEL, ""))
+        .when(value != "null", value)
+    )
+
+
+def string_value(text: Column) -> Column:
+    """Write a text as a JSON string, just as a document would hold it."""
+    return F.to_json(text.cast("variant"))
+
+
+def array_value(values: Column) -> Column:
+    """Put values into one array, which can be shown by ``text_of`` but not taken apart again."""
+    return F.concat(F.lit("["), F.array_join(values, ","), F.lit("]"))
+
+
+def children(value: Column) -> Column:
+    """List an array's elements, or an object's members as ``"name":value``; a scalar has none."""
+    return _find_all(value, _NEXT_CHILD)
+
+
+def elements(value: Column) -> Column:
+    """List the elements of an array; any other value gives null."""
+    return F.when(value.startswith("["), children(value))
+
+
+def child_values(value: Column) -> Column:
+    """List an array's elements or the values of an object's members."""
+    return F.transform(children(value), member_value)
+
+
+def member_name(member: Column) -> Column:
+    """Give the name of one of an object's ``children``."""
+    return bind(F.regexp_substr(member, F.lit(STRING_TOKEN)), text_of)
+
+
+def member_value(member: Column) -> Column:
+    """Give the value of one of an object's ``children``."""
+    return F.regexp_replace(member, _MEMBER_KEY, "")
+
+
+def member_key(name: Column) -> Column:
+    """Give the text that a member of this name starts with."""
+    return F.concat(string_value(name), F.lit(":"))
+
+
+def values_at(members: Column, key: Column) -> Column:
+    """List the values of those ``members`` that start with a ``member_key``."""
+    return bind(
+        key,
+        lambda start: F.transform(
+            F.filter(members, lambda member: member.startswith(start)),
+            lambda member: F.substring(member, F.length(start) + 1, _TO_THE_END),
+        ),
+    )
+
+
+def containers(value: Column) -> Column:
+    """List all arrays and objects in a value in document order, each before its contents."""
+    return _find_all(value, _NEXT_CONTAINER)
+
+
+def all_members(value: Column) -> Column:
+    """List the members at any depth, each object's own before any that are nested in it."""
+    # Where no member holds a container, that is the order of the text, and one pass finds them.
+    is_nested = value.contains('":[') | value.contains('":{')
+    by_container = F.flatten(F.transform(containers(value), children))
+    return F.when(is_nested, by_container).otherwise(_find_all(value, _NEXT_MEMBER))

@@ -24,6 +24,7 @@ _PATH_KINDS = {
     "wildcard": rf"\$(?:{_DEFINITE_STEP}|\.?\[\*\])*+",
     "scan": rf"\$\.\.(?:{_NAME}|{_QUOTED_NAME})",
 }
+STANDARD_KINDS = tuple(_PATH_KINDS)
 
 
 def spec_pieces(columns: Iterable[str], prefix: str = SPEC_PREFIX) -> Column:

@@ -1,11 +1,10 @@
 """Reading metrics out of answers by each endpoint's own spec.
 
-The operators take rows with a JSON ``body`` and a ``spec``, the pieces to evaluate as one JSON
-text. With ``extended`` they also evaluate paths beyond the standard kinds: filters, slices, unions,
-negative indexes, ``.*``, scans inside a path and closing functions.
+The operators take rows with a JSON ``body`` and a ``spec``, the array of pieces to evaluate. With
+``extended`` they also evaluate paths beyond the standard kinds: filters, slices, unions, negative
+indexes, ``.*``, scans inside a path and closing functions.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,36 +12,40 @@ from pyspark.sql import functions as F
 
 from pollwright.concurrency import spread
 from pollwright.functions.evaluation import once
-from pollwright.functions.json_paths import read_paths
+from pollwright.functions.json_paths import follow, member_steps, steps
+from pollwright.functions.json_values import document, text_of, type_of
+from pollwright.functions.metrics import read_metrics
 from pollwright.functions.specs import entries, last_per_name, spec_pieces
 from pollwright.operators.keyed import current_rows, skew_join
 from pollwright.operators.requests import SUCCEEDED
 
-HAS_PIECES = "spec <> '[]'"
+HAS_PIECES = "size(spec) > 0"
 NAMES_AND_VALUES = "transform(metrics, m -> struct(m.name AS name, m.value AS value))"
 
 
 def with_spec(endpoints: DataFrame, pieces: Column | None = None) -> DataFrame:
-    """Add ``pieces`` as the spec; by default the last entry of each name, sorted by name."""
+    """Add ``pieces``, with the steps of their paths, as the spec.
+
+    By default they are the last entry of each name, sorted by name.
+    """
     if pieces is None:
         pieces = last_per_name(entries(spec_pieces(endpoints.columns)))
-    # Spark fails on a UDF whose argument holds lambdas, so the spec must not be inlined into it.
-    return endpoints.withColumn("spec", once(F.to_json(pieces)))
+    spec = F.transform(pieces, lambda piece: piece.withField("steps", steps(piece["path"])))
+    return endpoints.withColumn("spec", once(spec))
 
 
 def flat_metrics(rows: DataFrame, fields: Sequence[str], extended: bool = False) -> DataFrame:
-    """Replace body and spec by one row per piece with the ``fields`` that ``read_paths`` offers."""
-    found = read_paths(F.col("body"), F.col("spec"), fields, extended)
-    with_found = rows.withColumn("_found", found)
-    return with_found.selectExpr("*", "inline(_found)").drop("spec", "body", "_found")
+    """Replace body and spec by one row per piece with ``fields`` that ``read_metrics`` offers."""
+    found = read_metrics("body", "spec", tuple(fields), extended)
+    return rows.select("*", F.inline(found)).drop("spec", "body")
 
 
 def wide_metrics(
     rows: DataFrame, fields: Sequence[str] = ("value",), extended: bool = False
 ) -> DataFrame:
     """Replace body and spec by ``metrics``: per piece its name and ``fields`` of its match."""
-    found = read_paths(F.col("body"), F.col("spec"), ["name", *fields], extended)
-    return rows.withColumn("metrics", found).drop("spec", "body")
+    found = read_metrics("body", "spec", ("name", *fields), extended)
+    return rows.withColumn("metrics", once(found)).drop("spec", "body")
 
 
 def current_specs(endpoints: DataFrame, pieces: Column | None = None, *columns: str) -> DataFrame:
@@ -98,26 +101,31 @@ def path_yields(answers: DataFrame) -> DataFrame:
     )
 
 
-def typed_scalars(rows: DataFrame, paths: list[str]) -> DataFrame:
+def typed_scalars(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Look up backslash-separated member ``paths`` in each body, one row per path.
 
     ``kind`` is the scalar's type, or what was found instead: array, object, missing or broken.
     """
-    if any("'" in path for path in paths):
-        raise ValueError("member names with a single quote cannot be looked up")
-    pieces = [
-        {"name": path, "path": "$['" + path.replace("\\", "']['") + "']", "kind": "definite"}
+    lookups = [
+        F.struct(F.lit(path).alias("path"), member_steps(path.split("\\")).alias("steps"))
         for path in paths
     ]
-    specified = rows.withColumn("spec", F.lit(json.dumps(pieces)))
-    return flat_metrics(specified, ("name", "json_type", "value")).selectExpr(
-        *(name for name in rows.columns if name != "body"),
-        "name AS path",
-        """CASE WHEN json_type <> 'number' THEN json_type
-                WHEN value RLIKE '[.eE]' THEN 'double'
-                ELSE 'integer' END AS kind""",
-        """CASE WHEN json_type = 'null' THEN 'null'
-                WHEN json_type NOT IN ('array', 'object') THEN value END AS value""",
+    top, match = F.col("top"), F.col("match")
+    return (
+        rows.withColumn("top", document(F.col("body")))
+        .select("*", F.inline(F.array(*lookups)))
+        .withColumn("match", F.when(top.isNotNull(), F.get(follow(top, F.col("steps")), 0)))
+        .withColumns({"json_type": type_of(match), "value": text_of(match)})
+        .selectExpr(
+            *(name for name in rows.columns if name != "body"),
+            "path",
+            """CASE WHEN top IS NULL THEN 'broken'
+                    WHEN json_type <> 'number' THEN json_type
+                    WHEN value RLIKE '[.eE]' THEN 'double'
+                    ELSE 'integer' END AS kind""",
+            """CASE WHEN json_type = 'null' THEN 'null'
+                    WHEN json_type NOT IN ('array', 'object') THEN value END AS value""",
+        )
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollwright.functions.endpoint_fields import HOST, IS_CHILD, IS_ROOT
-from pollwright.functions.json_paths import read_paths
+from pollwright.functions.metrics import read_metrics
 from pollwright.operators.extraction import NAMES_AND_VALUES, wide_metrics, with_spec
 from pollwright.operators.keyed import skew_join
 from pollwright.operators.numbering import count_up
@@ -133,10 +133,8 @@ def fetch_nested(
 
 
 def _request(pending: DataFrame, transport: Transport, extended: bool) -> DataFrame:
-    answered = transport.answer(pending).withColumn(
-        "metrics",
-        read_paths(F.col("body"), F.expr(f"if({SUCCEEDED}, spec, NULL)"), _METRIC_FIELDS, extended),
-    )
+    metrics = read_metrics("body", f"if({SUCCEEDED}, spec, NULL)", _METRIC_FIELDS, extended)
+    answered = transport.answer(pending).withColumn("metrics", metrics)
     return answered.selectExpr(
         "* EXCEPT (body, metrics, bindings)",
         f"{FAILURE_REASON} AS reason",

@@ -1,29 +1,36 @@
 """Turning the metric ``key_records`` of an answer into data records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollwright.functions.json_text import object_maps
+from pollwright.functions.evaluation import bind
+from pollwright.functions.json_values import (
+    children,
+    document,
+    elements,
+    member_name,
+    member_value,
+    text_of,
+)
+from pollwright.functions.specs import last_per_name
 
 RECORDS_METRIC = "key_records"
 
+_IS_OBJECT = "startswith(element, '{') IS TRUE"
+
 
 def record_candidates(rows: DataFrame) -> DataFrame:
-    """Replace typed ``metrics`` by one row per element of the records metric.
+    """Replace typed ``metrics`` by one row per ``element`` of the records metric.
 
-    A value that is no array counts as one element. Each has its ``position`` and its ``members``
-    as a map of texts, null if it is not an object. Rows without that metric give nothing.
+    A value that is no array counts as one element. Each has its ``position`` among them. Rows
+    without that metric give nothing.
     """
     others = [name for name in rows.columns if name != "metrics"]
-    as_array = """
-        CASE json_type WHEN 'array' THEN value
-                       WHEN 'object' THEN '[' || value || ']'
-                       ELSE to_json(array(value)) END AS elements"""
-    return (
-        rows.selectExpr(*others, f"inline(filter(metrics, m -> m.name = '{RECORDS_METRIC}'))")
-        .selectExpr(*others, "json_type", as_array)
-        .select("*", F.posexplode(object_maps(F.col("elements"))).alias("position", "members"))
-    )
+    container = F.when(F.col("json_type").isin("array", "object"), document(F.col("value")))
+    candidates = bind(container, lambda top: F.coalesce(elements(top), F.array(top)))
+    return rows.selectExpr(
+        *others, f"inline(filter(metrics, m -> m.name = '{RECORDS_METRIC}'))"
+    ).select(*others, "json_type", F.posexplode(candidates).alias("position", "element"))
 
 
 def data_records(candidates: DataFrame) -> DataFrame:
@@ -32,40 +39,46 @@ def data_records(candidates: DataFrame) -> DataFrame:
     A member ``date`` is the record's day and takes the place of any ``pday``. A member ``output``
     is dropped, since the endpoint says which data set its records belong to.
     """
-    others = _labels(candidates)
-    return _with_pday(candidates).selectExpr(
-        *others,
-        "members['pday'] AS pday",
-        """sort_array(transform(
-               filter(map_entries(members), member -> member.key NOT IN ('pday', 'output')),
-               member -> struct(member.key AS name, member.value AS value))) AS fields""",
+    return _with_members(candidates).selectExpr(
+        *_labels(candidates), "get(day, 0).value AS pday", "fields"
     )
 
 
 def record_fields(candidates: DataFrame) -> DataFrame:
     """Give one row per object and member, with ``date`` renamed and the row's ``output`` set."""
-    members = "map_concat(map_filter(members, (k, v) -> k <> 'output'), map('output', output))"
-    return _with_pday(candidates).selectExpr(
-        *_labels(candidates), f"explode({members}) AS (name, value)"
-    )
+    members = """concat(
+        fields,
+        transform(day, member -> struct('pday' AS name, member.value AS value)),
+        array(struct('output' AS name, output AS value)))"""
+    return _with_members(candidates).selectExpr(*_labels(candidates), f"inline({members})")
 
 
 def rejected_records(candidates: DataFrame) -> DataFrame:
     """Report the values and elements that are not objects."""
     reason = "if(json_type = 'array', 'element is not an object', 'value is ' || json_type)"
-    return candidates.where("members IS NULL").selectExpr(
+    return candidates.where(f"NOT ({_IS_OBJECT})").selectExpr(
         *_labels(candidates), f"{reason} AS reason"
     )
 
 
 def _labels(candidates: DataFrame) -> list[str]:
-    return [name for name in candidates.columns if name not in ("json_type", "elements", "members")]
+    return [name for name in candidates.columns if name not in ("json_type", "element")]
 
 
-def _with_pday(candidates: DataFrame) -> DataFrame:
-    renamed = """
-        if(map_contains_key(members, 'date'),
-           transform_keys(map_filter(members, (k, v) -> k <> 'pday'),
-                          (k, v) -> if(k = 'date', 'pday', k)),
-           members)"""
-    return candidates.where("members IS NOT NULL").withColumn("members", F.expr(renamed))
+def _with_members(candidates: DataFrame) -> DataFrame:
+    """Split each object into its ``fields`` and ``day``, an array of at most one member."""
+
+    def field(member: Column) -> Column:
+        value = bind(member_value(member), text_of)
+        return F.struct(member_name(member).alias("name"), value.alias("value"))
+
+    # The members are sorted by name, which puts date before pday.
+    return (
+        candidates.where(_IS_OBJECT)
+        .withColumn("members", last_per_name(F.transform(children(F.col("element")), field)))
+        .selectExpr(
+            "*",
+            "slice(filter(members, m -> m.name IN ('date', 'pday')), 1, 1) AS day",
+            "filter(members, m -> m.name NOT IN ('date', 'pday', 'output')) AS fields",
+        )
+    )

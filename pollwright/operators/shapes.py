@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollwright.concurrency import spread
-from pollwright.functions.json_paths import outline
+from pollwright.functions.json_outline import outline
 from pollwright.operators.keyed import skew_join
 from pollwright.operators.requests import SUCCEEDED
 from pollwright.workspace import materialize

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollwright.concurrency import side_by_side
+from pollwright.concurrency import side_by_side, spread
 from pollwright.functions.clock import in_utc
 from pollwright.functions.endpoint_fields import ENABLED
 from pollwright.operators.keyed import skew_join
@@ -117,7 +117,7 @@ class Poller:
         before_fetching: Callable[[DataFrame], None],
     ) -> PollTick:
         def select() -> DataFrame:
-            due = materialize(select_due(endpoints, state, now, self.all_due))
+            due = materialize(select_due(spread(endpoints), state, now, self.all_due))
             before_fetching(due)
             return due
 

@@ -4,26 +4,27 @@ All documents are made up for the tests, and many are corrupted on purpose.
 """
 
 import json
+import re
 from random import Random
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pollwright.functions.json_text import is_json, object_maps, parse_json
-from pollwright.functions.json_values import decode_all, text_of, type_of
-from pollwright.functions.path_steps import compile_path
-from pollwright.operators.extraction import flat_metrics, with_spec
+from pollwright.functions.json_text import is_json, parse_json
+from pollwright.operators.extraction import flat_metrics, typed_scalars, wide_metrics, with_spec
+from pollwright.operators.records import data_records, record_candidates
 from pollwright.operators.shapes import infer_schema
 from pollwright.queries.extraction import extract_full_path_language
 from tests.brute_force import basics
 from tests.odd_tables import BROKEN_TEXTS
 from tests.support import add_file, assert_same_rows, frame
 
-NAMES = st.sampled_from(["a", "b", "a.b", "é"])
+NAMES = st.sampled_from(["a", "b", "a.b", "é", ",", 'x"a', ""])
+TEXTS = st.text(max_size=4) | st.text('[]{}",:\\ a\x01', max_size=6)
 VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(-1e9, 1e9) | st.text(max_size=4),
+    st.none() | st.booleans() | st.integers() | st.floats(-1e9, 1e9) | TEXTS,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(NAMES, inner, max_size=3),
 )
 FLOWS = json.dumps(
@@ -38,72 +39,139 @@ FLOWS = json.dumps(
         ],
     }
 )
-
-
-def read(body: str, path: str):
-    return compile_path(path).read(list(decode_all([body])))
+STANDARD_PATHS = [
+    "$",
+    "$..a",
+    "$..['a.b']",
+    "$..[',']",
+    "$..['']",
+    "$..['é']",
+    "$[*].a",
+    "$.a[*][*]",
+    "$.[1].['é']",
+    "$['x\"a']",
+    "$.a[1].a[1]",
+    "$[99999999999999999999]",
+]
+EXTENDED_PATHS = {
+    "$.flows[0:2].flow": '["a","b)]"]',
+    "$.flows[-2:].flow": '["c","d"]',
+    "$.flows[:-3].flow": '["a"]',
+    "$.flows[-1].flow": "d",
+    "$.flows[-9].flow": None,
+    "$.flows[2, 0, 9].flow": '["c","a"]',
+    "$['code','note','absent']": '[0,"ok"]',
+    "$.flows[0].*": '["a",1,["x"]]',
+    "$..tags[0]": '["x"]',
+    "$.flows..paused": "[true,null]",
+    "$.flows[?(@.workers>2)].flow": '["b)]","c"]',
+    "$.flows[?(@.paused)].flow": '["b)]","c"]',
+    "$.flows[?(@.paused == null)].flow": '["c"]',
+    "$.flows[?(@['flow'] == 'b)]')].workers": "[3]",
+    "$.flows[?(@.flow > 'b)]')].flow": '["c","d"]',
+    "$.flows[?(@.flow == '@.flow || @')]": "[]",
+    "$.flows[?(@.tags[0] == 'x')].flow": '["a"]',
+    "$.flows[?(@.workers == true)]": "[]",
+    "$.flows[?(@.flow == 'a' || @.workers >= 3 && @.paused != true)].flow": '["a","c"]',
+    "$[?(@.code <= 0)].note": '["ok"]',
+    "$.length()": "3",
+    "$.flows.length()": "4",
+    "$.flows[*].workers.sum()": "9.5",
+    "$.flows[:2].workers.avg()": "2",
+    "$.flows[:2].workers.stddev()": "1",
+    "$..workers.max()": "5.5",
+    "$..flow.avg()": None,
+    "$.note.min()": None,
+}
+NOT_UNDERSTOOD = [
+    "",
+    "flows",
+    "$.",
+    "$...a",
+    "$.a b",
+    "$[?(1)]",
+    "$[?(@.a &&)]",
+    "$.a.median()",
+    "$[1:2:3]",
+]
+
+
+def answers(spark, bodies, spec: str):
+    rows = ({"n": n, "metrics": spec, "body": body} for n, body in enumerate(bodies))
+    return with_spec(frame(spark, "n int, metrics string, body string", rows))
+
+
+def read(spark, bodies, paths, extended=False) -> dict:
+    """Evaluate every path on every body, giving the matches by the body's number and the path."""
+    spec = ",".join(f"m{n}:{path}" for n, path in enumerate(paths))
+    fields = ("path", "json_type", "value", "items")
+    matches = flat_metrics(answers(spark, bodies, spec), fields, extended).collect()
+    assert len(matches) == len(bodies) * len(paths)
+    return {(match.n, match.path): match for match in matches}
 
 
 def texts(spark, documents):
     return frame(spark, "text string", ({"text": document} for document in documents))
 
 
-@given(VALUES, st.sampled_from(["$", "$..a", "$..['a.b']", "$[*].a", "$.a[*][*]", "$.[1].['é']"]))
-def test_paths_match_a_recursive_walk(value, path):
-    body = json.dumps(value, indent=1)
-    found, expected = read(body, path), basics.read(body, path)
-    assert (type_of(found), text_of(found)) == (basics.json_type(expected), basics.text(expected))
+def test_paths_match_a_recursive_walk(spark):
+    bodies = []
+
+    @settings(max_examples=500, database=None, deadline=None)
+    @given(VALUES, VALUES, st.integers(0, 4), st.sampled_from([None, 1]), st.booleans())
+    def draw_body(value, sibling, wrappers, indent, escaped):
+        for _ in range(wrappers):
+            value = {"b": sibling, "a": [sibling, value]}
+        bodies.append(json.dumps(value, indent=indent, ensure_ascii=escaped, separators=",:"))
+
+    def in_one_case(text):
+        return text and re.sub(r"\\u00[01][A-F]", lambda escape: escape[0].lower(), text)
 
+    draw_body()
+    for (n, path), found in read(spark, bodies, STANDARD_PATHS).items():
+        expected = basics.read(bodies[n], path)
+        assert found.json_type == basics.json_type(expected), (bodies[n], path)
+        assert in_one_case(found.value) == in_one_case(basics.text(expected)), (bodies[n], path)
+        if isinstance(expected, list):
+            wanted = [in_one_case(basics.text(item)) for item in expected]
+            assert list(map(in_one_case, found.items)) == wanted, (bodies[n], path)
 
-def test_scan_gives_an_objects_own_member_before_nested_ones():
+
+def test_scan_gives_an_objects_own_member_before_nested_ones(spark):
     body = '{"z":{"k":2,"a":{"k":3}},"k":1,"a":[{"k":{"k":5}}]}'
-    assert text_of(read(body, "$..k")) == '[1,2,3,{"k":5},5]'
+    assert read(spark, [body], ["$..k"])[0, "$..k"].value == '[1,2,3,{"k":5},5]'
 
 
-def test_scan_has_no_depth_limit():
+def test_scan_has_no_depth_limit(spark):
     body = '{"k":' * 1500 + "0" + "}" * 1500
-    matches = read(body, "$..k")
+    matches = read(spark, [body], ["$..k"])[0, "$..k"].items
     assert len(matches) == 1500
-    assert text_of(matches[0]) == body[5:-1]
-
-
-@pytest.mark.parametrize(
-    ("path", "value"),
-    [
-        ("$.flows[0:2].flow", '["a","b)]"]'),
-        ("$.flows[-2:].flow", '["c","d"]'),
-        ("$.flows[-1].flow", "d"),
-        ("$.flows[2, 0, 9].flow", '["c","a"]'),
-        ("$['code','note','absent']", '[0,"ok"]'),
-        ("$.flows[0].*", '["a",1,["x"]]'),
-        ("$..tags[0]", '["x"]'),
-        ("$.flows..paused", "[true,null]"),
-        ("$.flows[?(@.workers>2)].flow", '["b)]","c"]'),
-        ("$.flows[?(@.paused)].flow", '["b)]","c"]'),
-        ("$.flows[?(@.paused == null)].flow", '["c"]'),
-        ("$.flows[?(@['flow'] == 'b)]')].workers", "[3]"),
-        ("$.flows[?(@.workers == true)]", "[]"),
-        ("$.flows[?(@.flow == 'a' || @.workers >= 3 && @.paused != true)].flow", '["a","c"]'),
-        ("$.flows.length()", "4"),
-        ("$.flows[*].workers.sum()", "9.5"),
-        ("$.flows[:2].workers.avg()", "2"),
-        ("$.flows[:2].workers.stddev()", "1"),
-        ("$..workers.max()", "5.5"),
-        ("$.note.min()", None),
-    ],
-)
-def test_extended_paths(path, value):
-    assert text_of(read(FLOWS, path)) == value
+    assert matches[0] == body[5:-1]
 
 
-@pytest.mark.parametrize(
-    "path", [
-        "", "flows", "$.", "$...a", "$.a b", "$[?(1)]", "$[?(@.a &&)]", "$.a.median()", "$[1:2:3]"
-    ]
-)
-def test_paths_that_are_not_understood(path):
-    with pytest.raises(ValueError):
-        compile_path(path)
+def test_paths_read_very_long_documents_whole(spark):
+    rows = [{"deep": [[[[[n]]]]], "n": n} for n in range(30_000)]
+    body = json.dumps([{"n": 'a"\\' * 100_000}, *rows])
+    found = read(spark, [body], ["$..n", "$[*].n", "$[30000].deep"])
+    expected = ['a"\\' * 100_000, *map(str, range(30_000))]
+    assert found[0, "$..n"].items == found[0, "$[*].n"].items == expected
+    assert found[0, "$[30000].deep"].value == "[[[[[29999]]]]]"
+
+
+def test_extended_paths(spark):
+    found = read(spark, [FLOWS], EXTENDED_PATHS, extended=True)
+    assert {path: match.value for (_, path), match in found.items()} == EXTENDED_PATHS
+    assert "unsupported" not in {match.json_type for match in found.values()}
+
+
+def test_paths_that_are_not_understood(spark):
+    found = read(spark, [FLOWS], NOT_UNDERSTOOD, extended=True)
+    assert {(match.json_type, match.value) for match in found.values()} == {("unsupported", None)}
+
+
+def test_a_backslash_path_may_hold_any_name(spark):
+    rows = texts(spark, ["""{"it's":{"[0]":1e3}}"""]).toDF("body")
+    assert_same_rows(typed_scalars(rows, [r"it's\[0]"]), [(r"it's\[0]", "double", "1e3")])
 
 
 def test_extended_paths_over_the_archive(spark, tmp_path):
@@ -176,10 +244,15 @@ def test_numbers_keep_their_spelling(spark):
 
 
 def test_nested_containers_keep_their_numbers(spark):
-    rows = texts(spark, ['[{"n":2.0,"inner":{"n":2.50},"text":"[2.0]"},"x"]'])
-    [members, other] = rows.select(object_maps(F.col("text"))).first()[0]
-    assert (members["n"], members["text"], other) == ("2.0", "[2.0]", None)
-    assert json.loads(members["inner"]) == {"n": 2.5}
+    body = '[{"n":2.0,"inner":{"n":2.50},"text":"[2.0]"},"x"]'
+    metrics = wide_metrics(answers(spark, [body], "key_records:$"), ("json_type", "value"))
+    [record] = data_records(record_candidates(metrics)).collect()
+    assert dict(record.fields) == {"inner": '{"n":2.50}', "n": "2.0", "text": "[2.0]"}
+
+
+def test_a_repeated_member_name_gives_one_field(spark):
+    metrics = wide_metrics(answers(spark, ['{"n":1,"n":1}'], "key_records:$"), ("json_type", "value"))
+    assert_same_rows(data_records(record_candidates(metrics)).select("fields"), [([("n", "1")],)])
 
 
 def test_very_long_documents_are_read_whole(spark):
