@@ -16,7 +16,10 @@ WHOLE_NUMBER = r"^-?[0-9]{1,15}\z"
 NUMBER = r"^-?[0-9]{1,15}(\.[0-9]+)?\z"
 
 STRING_TOKEN = r'"[^"\\]*(?:\\.[^"\\]*+)*+"'
+# Nesting up to this depth is followed by plain patterns; deeper documents take a longer way.
+SHALLOW_LEVELS = 4
 
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
 _NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # Numbers that Spark may respell: all but modest whole numbers and short, ordinary fractions.
 _KEPT = r"(?:0|-?[1-9]\d{0,17}+|-?(?!0\.000)\d{1,7}+\.\d{1,6}+(?<!0))(?![\d.eE])"
@@ -66,13 +69,35 @@ def parse_json(text: Column, schema: str) -> Column:
     return bind(F.from_json(exact, layout, _STRICT), only_item)
 
 
+def _plain_value(levels: int) -> str:
+    """Spell out JSON's grammar, without space and escapes, for up to ``levels`` of nesting."""
+    scalar = f"{_PLAIN_STRING}|{_NUMBER_TOKEN}|true|false|null"
+    if not levels:
+        return f"(?:{scalar})"
+    inner = _plain_value(levels - 1)
+    array = rf"\[(?:{inner}(?:,(?!\])|(?=\])))*+\]"
+    object_ = rf"\{{(?:{_PLAIN_STRING}:{inner}(?:,(?!\}})|(?=\}})))*+\}}"
+    return f"(?:{scalar}|{object_}|{array})"
+
+
+def is_plain_json(text: Column) -> Column:
+    """Recognise in one quick pass the usual answer: valid, shallow, no space and no escapes."""
+    return text.rlike(rf"^{_plain_value(SHALLOW_LEVELS)}\z")
+
+
 def is_json(text: Column) -> Column:
-    """Tell whether ``text`` is one complete, valid JSON value, of any depth.
+    """Tell whether ``text`` is one complete, valid JSON value, of any depth."""
+    return F.when(is_plain_json(text), True).otherwise(passes_parser(text))
+
+
+def passes_parser(text: Column) -> Column:
+    """Tell the same as ``is_json`` by Spark's parser alone.
 
     Only a single value fits both into an array and after a member's name. The parser checks and
     skips both copies without building anything, and must then arrive at the mark.
     """
-    twice = F.concat(F.lit('{"a":['), text, F.lit('],"b":'), text, F.lit(f',"mark":"{_END_MARK}"}}'))
+    mark = F.lit(f',"mark":"{_END_MARK}"}}')
+    twice = F.concat(F.lit('{"a":['), text, F.lit('],"b":'), text, mark)
     return F.from_json(twice, "mark string", _STRICT)["mark"].eqNullSafe(_END_MARK)
 
 

@@ -13,7 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pollwright.functions.evaluation import bind
-from pollwright.functions.json_text import STRING_TOKEN, is_json
+from pollwright.functions.json_text import (
+    SHALLOW_LEVELS,
+    STRING_TOKEN,
+    is_plain_json,
+    passes_parser,
+)
 
 _NO_BRACKETS = rf'{STRING_TOKEN}|[^"\[\]{{}}]+'
 
@@ -23,7 +28,7 @@ def _container(levels: int) -> str:
     return rf"[\[{{](?:{_NO_BRACKETS}{inner})*+[\]}}]"
 
 
-_SHALLOW = _container(levels=4)
+_SHALLOW = _container(SHALLOW_LEVELS)
 _LABEL = r"\x01\d++\x02"
 _LABELLED = rf"[\[{{](?<label>{_LABEL})(?:[^\x01]+|(?!\k<label>)\x01)*+\k<label>"
 _VALUE = rf"(?:{STRING_TOKEN}|{_LABELLED}|{_SHALLOW}|[^,\]}}]+)"
@@ -39,7 +44,8 @@ _TO_THE_END = 2**31 - 1
 
 def document(body: Column) -> Column:
     """Turn a body into its top value, or null unless it is one complete, valid JSON value."""
-    return bind(_find_all(F.when(is_json(body), _compact(body)), _UP_TO_DEEP_BRACKET), _labelled)
+    rewritten = bind(_find_all(_compact(body), _UP_TO_DEEP_BRACKET), _labelled)
+    return F.when(is_plain_json(body), body).when(passes_parser(body), rewritten)
 
 
 def _find_all(text: Column, pattern: str) -> Column:
@@ -52,7 +58,7 @@ def _compact(body: Column) -> Column:
         _find_all(body, _BETWEEN_SPACES),
         lambda part: F.when(part.contains("\\"), F.to_json(F.parse_json(part))).otherwise(part),
     )
-    return F.when(body.rlike(r"[\s\\]"), F.array_join(parts, "")).otherwise(body)
+    return F.array_join(parts, "")
 
 
 def _labelled(stretches: Column) -> Column:

@@ -9,10 +9,10 @@ from pollwright.concurrency import spread
 from pollwright.functions.clock import TICK_INTERVAL, millis, utc_day
 from pollwright.functions.endpoint_fields import ENABLED, HOST
 from pollwright.functions.json_text import is_json
-from pollwright.monitoring.readings import POLL_ORDER
 from pollwright.operators.keyed import current_rows, skew_join
 from pollwright.operators.requests import SUCCEEDED
 from pollwright.operators.series import Series
+from pollwright.schemas import POLL_ORDER
 
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 1000

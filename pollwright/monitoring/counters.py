@@ -4,15 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollwright.functions.json_text import whole_number
-from pollwright.monitoring.readings import (
-    NODE,
-    POLL_ORDER,
-    distinct_polls,
-    node_series,
-    of_kind,
-    with_objects,
-)
+from pollwright.monitoring.readings import NODE, distinct_polls, node_series, of_kind, with_objects
 from pollwright.operators.series import Series
+from pollwright.schemas import POLL_ORDER
 
 REFUSAL_COUNTERS = ("bulk.refused", "write.refused", "query.refused")
 

@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollwright.functions.clock import DAY, micros, period_number
-from pollwright.monitoring.readings import (
-    POLL_ORDER,
-    distinct_polls,
-    health_polls,
-    node_values,
-    of_kind,
-)
+from pollwright.monitoring.readings import distinct_polls, health_polls, node_values, of_kind
 from pollwright.operators.series import Series, as_of
+from pollwright.schemas import POLL_ORDER
 
 COLOURS = ("green", "yellow", "red")
 

@@ -12,7 +12,6 @@ from pollwright.functions.json_text import number, whole_number
 from pollwright.monitoring.readings import (
     NODE,
     NODE_KINDS,
-    POLL_ORDER,
     distinct_polls,
     node_series,
     node_values,
@@ -21,6 +20,7 @@ from pollwright.monitoring.readings import (
 )
 from pollwright.operators.keyed import latest, reduce_by
 from pollwright.operators.series import Series
+from pollwright.schemas import POLL_ORDER
 
 NODE_METRICS = ("heap.pct", "ram.pct", "load", "writes.open", "queries.open")
 

@@ -13,8 +13,8 @@ from pollwright.concurrency import spread
 from pollwright.functions.evaluation import once
 from pollwright.functions.json_text import number, parse_json, text_struct
 from pollwright.operators.requests import SUCCEEDED
+from pollwright.schemas import POLL_ORDER
 
-POLL_ORDER = ("polled_at", "poll_id")
 NODE = ("endpoint_id", "ip")
 NODE_KINDS = ("nodes", "disks", "pools")
 

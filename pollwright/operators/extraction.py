@@ -10,16 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollwright.concurrency import spread
 from pollwright.functions.evaluation import once
 from pollwright.functions.json_paths import follow, member_steps, steps
 from pollwright.functions.json_values import document, text_of, type_of
 from pollwright.functions.metrics import read_metrics
 from pollwright.functions.specs import entries, last_per_name, spec_pieces
-from pollwright.operators.keyed import current_rows, skew_join
 from pollwright.operators.requests import SUCCEEDED
 
-HAS_PIECES = "size(spec) > 0"
 NAMES_AND_VALUES = "transform(metrics, m -> struct(m.name AS name, m.value AS value))"
 
 
@@ -48,23 +45,6 @@ def wide_metrics(
     return rows.withColumn("metrics", once(found)).drop("spec", "body")
 
 
-def current_specs(endpoints: DataFrame, pieces: Column | None = None, *columns: str) -> DataFrame:
-    """Give the spec and other ``columns`` of each id's current row, by ``endpoint_id``."""
-    current = current_rows(with_spec(endpoints, pieces), "spec", *columns)
-    return current.selectExpr("id AS endpoint_id", "spec", *columns)
-
-
-def archived_answers(polls: DataFrame, specs: DataFrame, *columns: str) -> DataFrame:
-    """Pair each good poll, once, with its endpoint's row of ``specs``.
-
-    Copies are dropped after the join: that shuffle moves only the polls that have a spec, and
-    spreads a busy endpoint's bodies evenly before they are decoded.
-    """
-    good = spread(polls, "poll_id").where(SUCCEEDED)
-    answers = good.select("poll_id", "endpoint_id", "body", *columns)
-    return skew_join(answers, specs, ["endpoint_id"], "inner").distinct()
-
-
 def path_verdicts(answered: DataFrame, extended: bool = False) -> DataFrame:
     """Say for every piece of the answered rows' specs why it gives no value, or that it does."""
     usable = answered.withColumn("body", F.expr(f"if({SUCCEEDED}, body, NULL)"))
@@ -83,24 +63,6 @@ def path_verdicts(answered: DataFrame, extended: bool = False) -> DataFrame:
     )
 
 
-def path_yields(answers: DataFrame) -> DataFrame:
-    """Count per endpoint and entry the archived answers in which its path found something.
-
-    Broken bodies are left out, so a low ``hit_rate`` points to the path, not the connection.
-    """
-    is_hit = "value IS NOT NULL AND (kind = 'definite' OR value <> '[]')"
-    return (
-        flat_metrics(answers, ("position", "name", "path", "kind", "json_type", "value"))
-        .where("json_type NOT IN ('broken', 'unsupported')")
-        .groupBy("endpoint_id", "position", "name", "path")
-        .agg(
-            F.expr("count(*) AS answers"),
-            F.expr(f"count_if({is_hit}) / count(*) AS hit_rate"),
-            F.expr(f"max(polled_at) FILTER (WHERE {is_hit}) AS last_hit"),
-        )
-    )
-
-
 def typed_scalars(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Look up backslash-separated member ``paths`` in each body, one row per path.
 

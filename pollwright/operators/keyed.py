@@ -30,14 +30,21 @@ def current_rows(endpoints: DataFrame, *columns: str) -> DataFrame:
     return latest(narrowed, ["id"], ["doc_id"])
 
 
-def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def skew_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_by: str | None = None
+) -> DataFrame:
     """Join on ``keys`` in a way that lets adaptive execution split the partition of a hot key.
 
     Spark splits a skewed join only if both sides are shuffled for that very join and nothing
     after it relies on its partitioning. That fails in the most common case, a side that was just
     aggregated by the same key. Joining on the keys' hash as well gives the join a partitioning
     of its own. Spark still broadcasts a side that it finds small enough.
+
+    Left rows with a null key match nothing, so they can be dealt out by the column ``nulls_by``.
     """
-    route = F.xxhash64(*keys)
-    left, right = (side.withColumn("_route", route) for side in (left, right))
+    route = left_route = F.xxhash64(*keys)
+    if nulls_by:
+        has_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+        left_route = F.when(has_null, F.xxhash64(nulls_by)).otherwise(route)
+    left, right = left.withColumn("_route", left_route), right.withColumn("_route", route)
     return left.join(right, ["_route", *keys], how).drop("_route")

@@ -106,8 +106,8 @@ class Job:
 
         source = self.stages[0].step
         if isinstance(source, ReadStream):
-            every = interval if keep_running else None
-            return start_batches(source.stream(spark), checkpoint, on_arrival, every)
+            stream, every = source.stream(spark), interval if keep_running else None
+            return start_batches(stream, checkpoint, on_arrival, every, source.identity)
         return start_ticks(spark, checkpoint, on_tick, interval, first_tick, keep_running)
 
     def _through_steps(

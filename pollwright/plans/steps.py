@@ -33,6 +33,7 @@ from pollwright.schemas import RESPONSES, TABLES
 from pollwright.sources.state import open_state
 from pollwright.sources.stores import Store, open_message_store, open_store, save_mode
 from pollwright.sources.transports import HttpTransport, RecordedTransport, Transport
+from pollwright.streaming.deliveries import Identity
 from pollwright.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -101,16 +102,24 @@ class ReadEndpoints(Source):
 
 
 class ReadStream(Source):
-    """Makes the job tick whenever rows arrive, passing on each value of ``unique_by`` once."""
+    """Makes the job tick whenever rows arrive, passing on each value of ``unique_by`` once.
 
-    def __init__(self, schema: str | None = None, unique_by: Sequence[str] = (), **location: Any):
+    ``timestamp`` names a column in which copies agree; earlier ones are then sought on its day.
+    """
+
+    def __init__(
+        self,
+        schema: str | None = None,
+        unique_by: Sequence[str] = (),
+        timestamp: str | None = None,
+        **location: Any,
+    ):
         self.store, self.schema = open_store(**location), TABLES.get(schema, schema)
-        self.unique_by = list(unique_by)
+        self.identity = Identity(unique_by, timestamp) if unique_by else None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Open the stream whose batches are the job's ticks."""
-        rows = self.store.read_stream(spark, self.schema)
-        return rows.dropDuplicates(self.unique_by) if self.unique_by else rows
+        return self.store.read_stream(spark, self.schema)
 
     def __call__(self, tick: Tick, rows: DataFrame) -> DataFrame:
         if tick.arrived is None:

@@ -31,6 +31,8 @@ POLLS = (
     "poll_id bigint, endpoint_id string, appname string, url string, polled_at timestamp, "
     "logged_at timestamp, status int, elapsed_ms int, body string"
 )
+# The columns that put polls in order.
+POLL_ORDER = ("polled_at", "poll_id")
 FEED_LINES = "line_id bigint, received_at timestamp, line string"
 VIDEOS = (
     "video_id string, album_id bigint, title string, episode int, duration_s int, state string, "

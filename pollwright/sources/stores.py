@@ -14,7 +14,7 @@ anything else        subfolder    files of ``format`` (parquet unless stated)
 All other parameters are handed to the connector as options.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -111,6 +111,18 @@ class FolderStore(Store):
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return spark.read.load(self.path, self.source, fields, **self.options).select(fields.names)
 
+    def read_partitions(
+        self, spark: SparkSession, schema: str | StructType, values: Iterable[Any] = ("*",)
+    ) -> DataFrame:
+        """Read the outermost partitions with the given ``values``, or all, if there are any yet.
+
+        Unlike a filter, this does not even list the files of the other partitions.
+        """
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        folders = matching_paths(spark, f"{self.path}/*={{{','.join(map(str, values))}}}")
+        options = {**self.options, "basePath": self.path} if folders else {}
+        return spark.read.load(folders, self.source, fields, **options).select(fields.names)
+
     def read_stream(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         options = dict(self.options)
         if "maxFilesPerTrigger" not in options:

@@ -1,7 +1,7 @@
 """Transports answer requests: from the network, or from a table of recorded responses."""
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http.client import HTTPException
@@ -63,7 +63,7 @@ class RecordedTransport(Transport):
         return cls(last_tries.select(*cls.columns, "status", "body"))
 
     def answer(self, rows: DataFrame) -> DataFrame:
-        return skew_join(rows, self.answers, self.columns, "left")
+        return _with_answers(rows, self.answers, self.columns)
 
     def reusable(self, uses: float = 2) -> Transport:
         return _StoredAnswers(materialize(self.answers)).reusable(uses)
@@ -87,7 +87,7 @@ class _PartitionedAnswers(RecordedTransport):
     def answer(self, rows: DataFrame) -> DataFrame:
         asked = rows.select(*self.columns).distinct()
         wanted = self.answers.join(asked, list(self.columns), "left_semi")
-        return skew_join(rows, wanted, self.columns, "left")
+        return _with_answers(rows, wanted, self.columns)
 
     def close(self) -> None:
         self.answers.unpersist()
@@ -110,14 +110,20 @@ class HttpTransport(Transport):
 
     def answer(self, rows: DataFrame) -> DataFrame:
         request = F.struct("method", "url", F.col("header_list").alias("headers"), "form")
-        keyed = with_request_parts(rows).select(*rows.columns, request.alias("request"))
+        if_addressed = F.when(F.isnotnull("url"), request).alias("request")
+        keyed = with_request_parts(rows).select(*rows.columns, if_addressed)
         requests = keyed.where("url IS NOT NULL").select("request").distinct()
         tasks = self.tasks or rows.sparkSession.sparkContext.defaultParallelism
         answers = requests.repartition(tasks, "request").mapInArrow(
             _sender(self.opener, self.threads, self.timeout_seconds),
             f"request {requests.dtypes[0][1]}, status int, body string",
         )
-        return skew_join(keyed, materialize(answers), ["request"], "left").drop("request")
+        return _with_answers(keyed, materialize(answers), ["request"]).drop("request")
+
+
+def _with_answers(rows: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # All waiting children of a nested fetch have a null url, and must not end up in one task.
+    return skew_join(rows, answers, keys, "left", "doc_id" if "doc_id" in rows.columns else None)
 
 
 def _sender(opener: Callable, threads: int, timeout: float) -> Callable:

@@ -5,9 +5,9 @@ write has committed, so readers never see half a batch, and writing it again doe
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -102,5 +102,30 @@ class KeyedTable:
         return whole, [batch for batch in changes if batch > whole[0]]
 
     def _merge(self, whole: list[int], changes: DataFrame) -> DataFrame:
-        rows = self._whole.read(whole).union(changes)
+        return self._one_per_key(self._whole.read(whole).union(changes))
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self._keys, self._order).where("NOT _deleted")
+
+
+class RunningTotals(KeyedTable):
+    """A keyed table in which a batch's rows are combined with the stored ones, by ``totals``.
+
+    These give each column besides the keys an aggregate like sum, min or max.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        totals: Mapping[str, Callable[[str], Column]],
+        merge_every: int = 10,
+    ):
+        super().__init__(spark, folder, schema, keys, merge_every=merge_every)
+        self._totals = {**totals, "_batch": F.max, "_deleted": F.max}
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        totals = [aggregate(name).alias(name) for name, aggregate in self._totals.items()]
+        return rows.groupBy(*self._keys).agg(*totals)

@@ -4,14 +4,15 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from pollwright.concurrency import side_by_side
 from pollwright.functions.clock import micros, period_number
 from pollwright.operators.keyed import skew_join
 from pollwright.operators.requests import FAILED
 from pollwright.sources.stores import FolderStore
-from pollwright.sources.versioned import KeyedTable
-from pollwright.streaming.runner import StreamJob, start_batches
+from pollwright.sources.versioned import KeyedTable, RunningTotals
+from pollwright.streaming.deliveries import POLL
+from pollwright.streaming.runner import StreamJob
 from pollwright.workspace import materialize
 
 
@@ -25,38 +26,37 @@ class FailureWindows(StreamJob):
 
     SCHEMA = "appname string, window_start timestamp, polls bigint, failed bigint, late bigint"
     KEYS = ["appname", "window_start"]
-    output_mode = "update"
+    identity = POLL
 
     def __init__(
         self, spark: SparkSession, folder: str, late_after: timedelta = timedelta(minutes=10)
     ):
         super().__init__(spark, folder)
         self.is_late = f"unix_micros(logged_at) - unix_micros(polled_at) > {micros(late_after)}"
-        self.table = KeyedTable(spark, f"{folder}/windows", self.SCHEMA, self.KEYS)
+        counts = dict.fromkeys(["polls", "failed", "late"], F.sum)
+        self.table = RunningTotals(spark, f"{folder}/windows", self.SCHEMA, self.KEYS, counts)
         self.late_polls = FolderStore(folder, "late_polls")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.withColumn("is_late", F.expr(self.is_late))
-            .select("poll_id", "appname", "polled_at", "status", "is_late")
-            .dropDuplicates(["poll_id"])
+        # Only the late polls are kept whole, so no other body needs to be shuffled.
+        return stream.withColumn("body", F.expr(f"if({self.is_late}, body, NULL)"))
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        windows = (
+            rows.withColumn("is_late", F.expr(self.is_late))
             .groupBy("appname", F.window("polled_at", "1 hour", "30 minutes"))
             .agg(
                 F.expr("count_if(NOT is_late) AS polls"),
                 F.expr(f"count_if(NOT is_late AND {FAILED}) AS failed"),
                 F.expr("count_if(is_late) AS late"),
             )
-            .selectExpr("appname", "window.start AS window_start", "polls", "failed", "late")
+            .withColumn("window_start", F.col("window.start"))
+        )
+        side_by_side(
+            rows.sparkSession,
+            lambda: self.table.upsert(windows, batch),
+            lambda: self.late_polls.append(rows.where(self.is_late), batch),
         )
-
-    def start(self, stream: DataFrame, interval: timedelta | None = None) -> list[StreamingQuery]:
-        late = stream.where(self.is_late).dropDuplicates(["poll_id"])
-        checkpoint = f"{self.folder}/late_checkpoint"
-        aside = start_batches(late, checkpoint, self.late_polls.append, interval)
-        return [*super().start(stream, interval), aside]
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.upsert(rows, batch)
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr("*", "try_divide(failed, polls) AS failure_rate")
@@ -79,7 +79,7 @@ class OutageSessions(StreamJob):
         "network_errors bigint, endpoints bigint"
     )
     KEYS = ["appname", "started_at"]
-    output_mode = "update"
+    identity = POLL
 
     def __init__(
         self,
@@ -90,27 +90,25 @@ class OutageSessions(StreamJob):
     ):
         super().__init__(spark, folder)
         self.gap, self.min_failures = gap, min_failures
-        self.periods = KeyedTable(
-            spark, f"{folder}/periods", self.PERIODS, ["appname", "period", "endpoint_id"]
+        totals = dict(started_at=F.min, ended_at=F.max, failures=F.sum, network_errors=F.sum)
+        self.periods = RunningTotals(
+            spark, f"{folder}/periods", self.PERIODS, ["appname", "period", "endpoint_id"], totals
         )
         self.table = KeyedTable(spark, f"{folder}/outages", self.SCHEMA, self.KEYS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(f"{FAILED} AND appname IS NOT NULL")
-            .select("poll_id", "appname", "endpoint_id", "polled_at", "status")
-            .dropDuplicates(["poll_id"])
-            .groupBy("appname", period_number("polled_at", self.gap).alias("period"), "endpoint_id")
-            .agg(
-                F.expr("min(polled_at) AS started_at"),
-                F.expr("max(polled_at) AS ended_at"),
-                F.expr("count(*) AS failures"),
-                F.expr("count_if(status IS NULL) AS network_errors"),
-            )
-        )
+        failed = stream.where(f"{FAILED} AND appname IS NOT NULL")
+        return failed.select("poll_id", "appname", "endpoint_id", "polled_at", "status")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.periods.upsert(rows, batch)
+        period = period_number("polled_at", self.gap).alias("period")
+        counts = rows.groupBy("appname", period, "endpoint_id").agg(
+            F.expr("min(polled_at) AS started_at"),
+            F.expr("max(polled_at) AS ended_at"),
+            F.expr("count(*) AS failures"),
+            F.expr("count_if(status IS NULL) AS network_errors"),
+        )
+        self.periods.upsert(counts, batch)
         touched = rows.select("appname").distinct()
         periods = skew_join(self.periods.read(), touched, ["appname"], "left_semi")
         outages = materialize(self._outages(periods))

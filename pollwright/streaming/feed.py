@@ -16,6 +16,7 @@ from pollwright.operators.keyed import latest
 from pollwright.schemas import FEED_LINES
 from pollwright.sources.stores import FolderStore
 from pollwright.sources.versioned import KeyedTable
+from pollwright.streaming.deliveries import FEED_LINE
 from pollwright.streaming.runner import StreamJob
 
 
@@ -27,13 +28,15 @@ def _with_record(lines: DataFrame, *members: str) -> DataFrame:
 class RecordRouter(StreamJob):
     """Stores each line once: in the folder of its data set and day, or in quarantine."""
 
+    identity = FEED_LINE
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.records = FolderStore(folder, "records", partition_by=["output", "pday"])
         self.quarantine = FolderStore(folder, "quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _with_record(stream.dropDuplicates(["line_id"])).selectExpr(
+        return _with_record(stream).selectExpr(
             *stream.columns,
             "record.output",
             "pday",
@@ -48,8 +51,8 @@ class RecordRouter(StreamJob):
 
     def result(self) -> DataFrame:
         """Count the lines written per route, data set and day."""
-        stored = self.records.read(self.spark, f"{FEED_LINES}, output string, pday date")
-        set_aside = self.quarantine.read(self.spark, f"{FEED_LINES}, reason string")
+        stored = self.records.read_partitions(self.spark, f"{FEED_LINES}, output string, pday date")
+        set_aside = self.quarantine.read_partitions(self.spark, f"{FEED_LINES}, reason string")
         return (
             stored.unionByName(set_aside, allowMissingColumns=True)
             .groupBy(F.expr("coalesce(reason, 'stored') AS route"), "output", "pday")

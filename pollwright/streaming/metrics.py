@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pollwright.functions.clock import utc_day
 from pollwright.functions.evaluation import once
 from pollwright.functions.json_text import is_json, number
-from pollwright.monitoring.readings import NODE_KINDS, POLL_ORDER, of_kind, readings
-from pollwright.operators.extraction import archived_answers, current_specs, wide_metrics
-from pollwright.operators.keyed import latest
+from pollwright.monitoring.readings import NODE_KINDS, of_kind, readings
+from pollwright.operators.archive import latest_values
 from pollwright.operators.requests import SUCCEEDED
+from pollwright.schemas import POLL_ORDER
 from pollwright.sources.stores import FolderStore
 from pollwright.sources.versioned import KeyedTable
+from pollwright.streaming.deliveries import POLL
 from pollwright.streaming.runner import StreamJob
 
 
@@ -27,6 +28,7 @@ class NodeReadings(StreamJob):
         "poll_id bigint, endpoint_id string, polled_at timestamp, ip string, metric string, "
         "value double"
     )
+    identity = POLL
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -39,7 +41,6 @@ class NodeReadings(StreamJob):
             .select(*POLL_ORDER, "endpoint_id", "url", "status", "body")
             .withColumn("is_whole", once(is_json(F.col("body"))))
             .where(f"NOT is_whole OR {of_kind(*NODE_KINDS)}")
-            .dropDuplicates(["poll_id"])
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -55,7 +56,7 @@ class NodeReadings(StreamJob):
         self.quarantine.append(rows.where("NOT is_whole").drop("is_whole"), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read(self.spark, self.SCHEMA)
+        return self.table.read_partitions(self.spark, self.SCHEMA)
 
 
 class LatestMetrics(StreamJob):
@@ -73,13 +74,7 @@ class LatestMetrics(StreamJob):
         return stream.where(SUCCEEDED).select(*POLL_ORDER, "endpoint_id", "status", "body")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        answers = archived_answers(rows, current_specs(self.read_endpoints()), "polled_at")
-        values = (
-            wide_metrics(answers)
-            .selectExpr(*POLL_ORDER, "endpoint_id", "inline(metrics)")
-            .where("value IS NOT NULL")
-        )
-        self.table.upsert(latest(values, self.KEYS, POLL_ORDER), batch)
+        self.table.upsert(latest_values(rows, self.read_endpoints()), batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

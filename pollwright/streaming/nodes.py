@@ -9,11 +9,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pollwright.functions.clock import HOUR, period_number, utc_day
+from pollwright.functions.clock import HOUR, from_millis, millis, period_number, utc_day
 from pollwright.functions.json_text import whole_number
 from pollwright.monitoring.readings import (
     NODE,
-    POLL_ORDER,
     distinct_polls,
     health_polls,
     node_series,
@@ -22,6 +21,7 @@ from pollwright.monitoring.readings import (
 )
 from pollwright.operators.keyed import skew_join
 from pollwright.operators.series import Series, around
+from pollwright.schemas import POLL_ORDER
 from pollwright.sources.stores import FolderStore
 from pollwright.sources.versioned import KeyedTable
 from pollwright.streaming.runner import StreamJob
@@ -42,9 +42,9 @@ class _HourlyLog:
         news, found = materialize_measured(timed, hours="collect_set(hour)")
         self._store.append(news, batch)
         hours = {hour + shift for hour in found["hours"] for shift in range(-margin, margin + 1)}
-        days = {hour // 24 for hour in hours}
-        nearby = F.unix_date("poll_day").isin(days) & F.col("hour").isin(hours)
-        return news, self._store.read(rows.sparkSession, news.schema).where(nearby)
+        days = {from_millis(hour * millis(HOUR)).date() for hour in hours}
+        stored = self._store.read_partitions(rows.sparkSession, news.schema, days)
+        return news, stored.where(F.col("hour").isin(hours))
 
 
 class CounterTotals(StreamJob):

@@ -1,26 +1,16 @@
 """Starting streams: a clock of ticks, and the per-batch handling that all jobs share."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import datetime, timedelta
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pollwright.concurrency import side_by_side
 from pollwright.functions.clock import from_millis, millis
+from pollwright.streaming.deliveries import Deliveries, Identity
 from pollwright.workspace import temporary_tables
 
-# No row is dropped for being late, so state is never evicted and must not live on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_settings_lock = Lock()
-
 
 def start_ticks(
     spark: SparkSession,
@@ -59,68 +49,54 @@ def start_batches(
     checkpoint: str,
     handle: Callable[[DataFrame, int], None],
     interval: timedelta | None = None,
-    output_mode: str = "append",
+    identity: Identity | None = None,
 ) -> StreamingQuery:
     """Call ``handle`` with each batch of ``stream`` and its number.
 
     With an ``interval`` the stream keeps running; without one it stops once it has caught up.
-    After a failure the same batch comes again under the same number, so ``handle`` must write in
-    a way that can be repeated.
+    With an ``identity``, copies of a row are left out, whichever batch they come in. After a
+    failure the same batch comes again under the same number, so ``handle`` must write in a way
+    that can be repeated.
     """
 
+    def handle_unseen(batch: DataFrame, number: int) -> None:
+        deliveries = Deliveries(checkpoint, identity)
+        unseen = deliveries.unseen(batch, number)
+        side_by_side(
+            batch.sparkSession,
+            lambda: handle(unseen, number),
+            lambda: deliveries.note(unseen, number),
+        )
+
     def on_batch(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        # Spark turns this off for a stream, but the work on each batch needs it to split skew.
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-        batch.persist()
-        try:
-            # Stateful operators commit only once all their rows are read, even in a replay that
-            # finds its outputs already written.
-            batch.count()
-            with temporary_tables(spark):
-                handle(batch, number)
-        finally:
-            batch.unpersist()
+        # Spark may turn this off for a stream, but the work on each batch needs it to split skew.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        with temporary_tables(batch.sparkSession):
+            (handle_unseen if identity else handle)(batch, number)
 
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
     trigger = {"availableNow": True} if interval is None else _every(interval)
-    with _state_on_disk(stream.sparkSession):
-        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+    writer = stream.writeStream.foreachBatch(on_batch)
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def _every(interval: timedelta) -> dict[str, str]:
     return {"processingTime": f"{millis(interval)} milliseconds"}
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open; a stream copies them as it starts."""
-    wanted, context = dict(_STATE_SETTINGS), spark.sparkContext
-    if context.master.startswith("local"):
-        # Each shuffle partition gets a database of its own, and one machine has no use for 200.
-        wanted["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    with _settings_lock:
-        unset = [key for key in wanted if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, wanted[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
-
-
 class StreamJob:
-    """A job that turns a stream into tables under ``folder``, where it also keeps its place."""
+    """A job that turns a stream into tables under ``folder``, where it also keeps its place.
+
+    A job that would count a repeated row twice names the ``identity`` to recognise it by.
+    """
 
-    output_mode = "append"
+    identity: Identity | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Apply the job's streaming operators, if it has any."""
+        """Choose the rows and columns that the job needs; from here they reach the scan."""
         return stream
 
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -131,19 +107,16 @@ class StreamJob:
         """Read what the job has written so far."""
         raise NotImplementedError
 
-    def start(self, stream: DataFrame, interval: timedelta | None = None) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job; without an ``interval`` it stops once it has caught up."""
         checkpoint = f"{self.folder}/checkpoint"
-        prepared = self.prepare(stream)
-        return [start_batches(prepared, checkpoint, self.store, interval, self.output_mode)]
+        return start_batches(self.prepare(stream), checkpoint, self.store, interval, self.identity)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last stop and return the result."""
-        queries = self.start(stream)
+        query = self.start(stream)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.result()

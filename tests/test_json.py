@@ -7,12 +7,11 @@ import json
 import re
 from random import Random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pollwright.functions.json_text import is_json, parse_json
+from pollwright.functions.json_text import is_json, is_plain_json, parse_json
 from pollwright.operators.extraction import flat_metrics, typed_scalars, wide_metrics, with_spec
 from pollwright.operators.records import data_records, record_candidates
 from pollwright.operators.shapes import infer_schema
@@ -110,6 +109,11 @@ def read(spark, bodies, paths, extended=False) -> dict:
     return {(match.n, match.path): match for match in matches}
 
 
+def records_in(spark, body: str):
+    metrics = wide_metrics(answers(spark, [body], "key_records:$"), ("json_type", "value"))
+    return data_records(record_candidates(metrics))
+
+
 def texts(spark, documents):
     return frame(spark, "text string", ({"text": document} for document in documents))
 
@@ -226,6 +230,20 @@ def test_jvm_reading_agrees_with_a_strict_parser_on_mutated_text(spark):
     assert_same_rows(result, map(expected, documents))
 
 
+def test_the_quick_check_accepts_only_valid_json(spark):
+    sound = '{"a":[1.5,{"b":[-0,true]},[],"x y"],"":{},"c":null,"d":1e+5}'
+    mutations = {
+        sound[:at] + insert + sound[at + cut :]
+        for at in range(len(sound) + 1)
+        for insert in ["", *'[]{}",:.-0e\\\t']
+        for cut in (0, 1, 2)
+    }
+    checked = texts(spark, mutations).select("text", is_plain_json(F.col("text")).alias("plain"))
+    accepted = {row.text for row in checked.where("plain").collect()}
+    valid = {text for text in mutations if basics.parse(text) is not basics.BROKEN}
+    assert accepted == {text for text in valid if not {"\\", "\t"} & set(text)}
+
+
 def test_numbers_keep_their_spelling(spark):
     random = Random(2)
 
@@ -245,14 +263,12 @@ def test_numbers_keep_their_spelling(spark):
 
 def test_nested_containers_keep_their_numbers(spark):
     body = '[{"n":2.0,"inner":{"n":2.50},"text":"[2.0]"},"x"]'
-    metrics = wide_metrics(answers(spark, [body], "key_records:$"), ("json_type", "value"))
-    [record] = data_records(record_candidates(metrics)).collect()
+    [record] = records_in(spark, body).collect()
     assert dict(record.fields) == {"inner": '{"n":2.50}', "n": "2.0", "text": "[2.0]"}
 
 
 def test_a_repeated_member_name_gives_one_field(spark):
-    metrics = wide_metrics(answers(spark, ['{"n":1,"n":1}'], "key_records:$"), ("json_type", "value"))
-    assert_same_rows(data_records(record_candidates(metrics)).select("fields"), [([("n", "1")],)])
+    assert_same_rows(records_in(spark, '{"n":1,"n":1}').select("fields"), [([("n", "1")],)])
 
 
 def test_very_long_documents_are_read_whole(spark):

@@ -8,6 +8,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -21,7 +22,7 @@ from pollwright.queries.connectors import external_store_connectors, sink_save_m
 from pollwright.sources.state import open_state
 from pollwright.sources.stores import FolderStore, open_store
 from pollwright.sources.verification import copy_and_verify
-from pollwright.sources.versioned import KeyedTable, Snapshots
+from pollwright.sources.versioned import KeyedTable, RunningTotals, Snapshots
 from pollwright.workspace import matching_paths, materialize, shared_folder, temporary_tables
 from tests.brute_force import catalogue
 from tests.brute_force.basics import NOW, Tables
@@ -170,6 +171,22 @@ def test_a_keyed_table_equals_a_dictionary_through_merges_and_replays(spark, tmp
     assert whole_copies == ["batch_id=0", "batch_id=3"]
 
 
+def test_running_totals_count_each_batch_once_through_merges_and_replays(spark, tmp_path):
+    schema, sums = "key int, value bigint", {"value": F.sum}
+    table = RunningTotals(spark, str(tmp_path), schema, ["key"], sums, merge_every=3)
+    for batch in (0, 0, 1, 2, 3, 3, 4, 4):
+        table.upsert(pairs(spark, (batch % 2, 10**batch)), batch)
+    assert_same_rows(table.read(), [(0, 10101), (1, 1010)])
+
+
+def test_reading_partitions_touches_no_others(spark, tmp_path):
+    store = FolderStore(tmp_path, "rows", partition_by=["key"])
+    store.append(pairs(spark, (1, 10), (2, 20), (11, 30)), batch=0)
+    chosen = store.read_partitions(spark, "key int, value int", [1, 3])
+    assert_same_rows(chosen, [(1, 10)])
+    assert len(chosen.inputFiles()) == 1
+
+
 def test_only_the_tables_made_inside_a_block_are_removed(spark):
     outer = materialize(spark.range(1))
     with temporary_tables(spark):

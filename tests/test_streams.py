@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pollwright.queries import jobs, streams
+from pollwright.streaming.deliveries import Deliveries, Identity
 from tests.brute_force import catalogue, extraction, monitoring
 from tests.brute_force.basics import BROKEN, NOW, Tables, member, parse
-from tests.support import add_file, assert_same_rows, crash_after_writes, public_functions
+from tests.support import add_file, assert_same_rows, crash_after_writes, frame, public_functions
 
 STREAMS = public_functions(streams) | {"json_sql_sink_job": jobs.json_sql_sink_job}
 BRUTE_FORCE = public_functions(catalogue, extraction, monitoring)
@@ -56,6 +57,23 @@ def test_three_shuffled_batches_and_a_crash_equal_one_pass(spark, odd_tables, tm
         assert_same_rows(spark.read.parquet(f"{output}/{folder}").select(key), expected(tables))
 
 
+@pytest.mark.parametrize("name", public_functions(streams))
+def test_a_stream_that_has_had_no_batch_has_an_empty_result(spark, tmp_path, name):
+    assert STREAMS[name](spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("timestamp", ["at", None])
+def test_a_key_is_passed_on_once_and_again_only_in_a_replay(spark, tmp_path, timestamp):
+    deliveries = Deliveries(str(tmp_path), Identity(["key"], timestamp))
+    times = {"a": NOW - timedelta(days=400), "b": NOW, "c": NOW, None: None}
+    batches = [(0, ["a", "a", None], ["a", None]), (1, ["a", "b", None], ["b"]), (2, [], [])]
+    for batch, keys, expected in [*batches, batches[1], (3, ["c", "b", "a"], ["c"])]:
+        rows = frame(spark, "key string, at timestamp", [{"key": k, "at": times[k]} for k in keys])
+        unseen = deliveries.unseen(rows, batch)
+        deliveries.note(unseen, batch)
+        assert_same_rows(unseen.select("key"), [(key,) for key in expected])
+
+
 def _poll(poll_id: int, seconds: float, **fields) -> dict:
     at = NOW + timedelta(seconds=seconds)
     poll = {"poll_id": poll_id, "endpoint_id": "e", "appname": "app", "url": "http://h"}
