@@ -1,4 +1,4 @@
-"""The command line: launch configured jobs, or run one of the ready-made queries."""
+"""The command line: launch configured jobs, run a ready-made query, or try out a metric spec."""
 
 import argparse
 import json
@@ -11,7 +11,9 @@ from pollwright.functions.clock import TICK_INTERVAL
 from pollwright.plans.configuration import Configuration
 from pollwright.plans.launcher import launch
 from pollwright.queries.index import all_queries
+from pollwright.registry.dry_run import try_spec
 from pollwright.session import session_builder
+from pollwright.sources.transports import HttpTransport
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -49,6 +51,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--save", metavar="FOLDER", help="write the result as Parquet")
     query.set_defaults(command=_query)
 
+    trial = commands.add_parser("try", help="fetch a url and show what a metric spec reads from it")
+    trial.add_argument("url")
+    trial.add_argument("spec", help="name:path,name:path")
+    trial.set_defaults(command=_try)
+
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser
 
@@ -90,6 +97,12 @@ def _query(options: argparse.Namespace) -> int:
     return 0
 
 
+def _try(options: argparse.Namespace) -> int:
+    spark = session_builder().getOrCreate()
+    try_spec(spark, HttpTransport(tasks=1), options.url, options.spec).show(truncate=False)
+    return 0
+
+
 def _list(_options: argparse.Namespace) -> int:
     for name, query in all_queries().items():
         print(f"{name:28}{query.__doc__.splitlines()[0]}")

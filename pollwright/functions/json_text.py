@@ -29,8 +29,8 @@ _END_MARK = "end of the polled text"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": "misfit",
+    **dict.fromkeys(["maxNestingDepth", "maxStringLen", "maxNumLen"], str(2**31 - 1)),
 }
 
 
@@ -101,6 +101,12 @@ def passes_parser(text: Column) -> Column:
     return F.from_json(twice, "mark string", _STRICT)["mark"].eqNullSafe(_END_MARK)
 
 
+def unescaped(string_token: Column) -> Column:
+    """Give the text that a valid JSON string stands for."""
+    as_array = F.concat(F.lit("["), string_token, F.lit("]"))
+    return F.get(F.from_json(as_array, "array<string>", _STRICT), 0)
+
+
 def text_struct(members: Iterable[str]) -> str:
     """Return the DDL type that reads the named members of an object by their text."""
     return "struct<" + ", ".join(f"`{name}`: string" for name in members) + ">"

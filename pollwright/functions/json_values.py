@@ -18,6 +18,7 @@ from pollwright.functions.json_text import (
     STRING_TOKEN,
     is_plain_json,
     passes_parser,
+    unescaped,
 )
 
 _NO_BRACKETS = rf'{STRING_TOKEN}|[^"\[\]{{}}]+'
@@ -56,7 +57,7 @@ def _compact(body: Column) -> Column:
     """Drop the space between tokens and write all escapes alike, so equal names are equal text."""
     parts = F.transform(
         _find_all(body, _BETWEEN_SPACES),
-        lambda part: F.when(part.contains("\\"), F.to_json(F.parse_json(part))).otherwise(part),
+        lambda part: F.when(part.contains("\\"), string_value(unescaped(part))).otherwise(part),
     )
     return F.array_join(parts, "")
 
@@ -98,9 +99,7 @@ def type_of(value: Column) -> Column:
 
 def text_of(value: Column) -> Column:
     """Give a string unquoted, JSON null as null and any other value as compact JSON."""
-    unquoted = F.when(value.contains("\\"), F.parse_json(value).cast("string")).otherwise(
-        F.btrim(value, F.lit('"'))
-    )
+    unquoted = F.when(value.contains("\\"), unescaped(value)).otherwise(F.btrim(value, F.lit('"')))
     return (
         F.when(value.startswith('"'), unquoted)
         .when(value.contains("\x01"), F.regexp_replace(value, _LABEL, ""))

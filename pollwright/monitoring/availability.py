@@ -10,7 +10,7 @@ from pollwright.functions.clock import TICK_INTERVAL, millis, utc_day
 from pollwright.functions.endpoint_fields import ENABLED, HOST
 from pollwright.functions.json_text import is_json
 from pollwright.operators.keyed import current_rows, skew_join
-from pollwright.operators.requests import SUCCEEDED
+from pollwright.operators.requests import FAILED, SUCCEEDED
 from pollwright.operators.series import Series
 from pollwright.schemas import POLL_ORDER
 
@@ -73,6 +73,50 @@ def missed_polls(
     )
 
 
+def answer_staleness(polls: DataFrame) -> DataFrame:
+    """Count how often each endpoint's answer changed, and tell since when it has been the same.
+
+    A source that has stopped updating still answers with status 200, so no failure report shows
+    it. Only a digest of each body is shuffled.
+    """
+    digests = (
+        polls.where(f"{SUCCEEDED} AND body IS NOT NULL")
+        .selectExpr(*POLL_ORDER, "endpoint_id", "unhex(sha2(body, 256)) AS digest")
+        .distinct()
+    )
+    return (
+        Series.over_time(["endpoint_id"], POLL_ORDER)
+        .with_previous(digests, "digest")
+        .selectExpr("*", "digest <> previous.digest AS changed")
+        .groupBy("endpoint_id")
+        .agg(
+            F.expr("count(*) AS polls"),
+            F.expr("count_if(changed) AS changes"),
+            F.expr("max(polled_at) FILTER (WHERE changed IS NOT FALSE) AS same_since"),
+            F.expr("max(polled_at) AS last_polled"),
+        )
+    )
+
+
+def retry_outcomes(responses: DataFrame) -> DataFrame:
+    """Show per method and failing status how often the next try of the same request succeeded."""
+    tries = responses.select("response_id", "method", "url", "recorded_at", "status")
+    recovered = "following.status = 200"
+    wait = "(unix_micros(following.recorded_at) - unix_micros(recorded_at)) / 1e6"
+    return (
+        Series.over_time(["method", "url"], ["recorded_at", "response_id"])
+        .with_following(tries, "status", "recorded_at")
+        .where(FAILED)
+        .groupBy("method", "status")
+        .agg(
+            F.expr("count(*) AS failures"),
+            F.expr("count(following) AS retried"),
+            F.expr(f"count_if({recovered}) AS recovered"),
+            F.expr(f"avg({wait}) FILTER (WHERE {recovered}) AS mean_wait_seconds"),
+        )
+    )
+
+
 def latency_quantiles(polls: DataFrame) -> DataFrame:
     """Estimate the median, 95th and 99th percentile of each application's response times."""
     return (

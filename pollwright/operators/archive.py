@@ -1,26 +1,57 @@
-"""Reading the archive of answers again with today's specs.
+"""The archive of answers: adding to it, and reading it again with today's specs.
 
 A poll may have been delivered several times. Where a job reads most of each answer, it drops the
 copies first. Where it picks out little, it drops the copies of that, so no body is shuffled for it.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollwright.concurrency import spread
+from pollwright.functions.clock import millis
 from pollwright.functions.evaluation import once
 from pollwright.functions.metrics import read_metrics
 from pollwright.functions.specs import SPEC_PREFIX, STANDARD_KINDS
 from pollwright.operators.extraction import flat_metrics, with_spec
 from pollwright.operators.keyed import current_rows, latest, skew_join
+from pollwright.operators.numbering import number_rows
 from pollwright.operators.requests import SUCCEEDED
 from pollwright.schemas import POLL_ORDER
 from pollwright.workspace import materialize
 
 HAS_PIECES = "size(spec) > 0"
 
+_POLL_IDS_PER_SECOND = 10**9
+
+
+def as_polls(answered: DataFrame, now: datetime) -> DataFrame:
+    """Turn the requests of a tick, failed ones too, into rows of the archive.
+
+    A poll's id is made of the tick's second and its place in the tick. So a replay gives the same
+    ids, and the ticks that feed one archive must fall in different seconds.
+    """
+    elapsed = "elapsed_ms" if "elapsed_ms" in answered.columns else "int(NULL) AS elapsed_ms"
+    requests = answered.where("url IS NOT NULL").selectExpr(
+        "doc_id", "id", "appname", "url", "status", elapsed, "body"
+    )
+    numbered, size = number_rows(requests, [F.col("doc_id")], "place")
+    if size > _POLL_IDS_PER_SECOND:
+        raise ValueError(f"a tick can archive at most {_POLL_IDS_PER_SECOND} polls, not {size}")
+    return numbered.selectExpr(
+        f"{millis(now) // 1000 * _POLL_IDS_PER_SECOND}L + place AS poll_id",
+        "id AS endpoint_id",
+        "appname",
+        "url",
+        f"timestamp_millis({millis(now)}) AS polled_at",
+        f"timestamp_millis({millis(now)}L + coalesce(elapsed_ms, 0)) AS logged_at",
+        "status",
+        "elapsed_ms",
+        "body",
+    )
+
 
 def current_specs(
     endpoints: DataFrame, polls: DataFrame, pieces: Column | None = None, keep: Sequence[str] = ()

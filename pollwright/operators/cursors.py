@@ -112,6 +112,7 @@ def with_course(rows: DataFrame, now: datetime) -> DataFrame:
     course = """if(_type IS NULL, NULL, struct(
         if(_type = 'DATE', _arg, NULL) AS pattern,
         _legs AS legs,
+        if(_type = 'DATE', _goal, NULL) AS goal,
         coalesce(element_at(_legs, -1).last_move, 0) AS moves,
         if(_legs IS NULL OR _type <> 'DATE' AND _steps[0] > 0, 'bad_cursor', 'caught_up') AS ending
     )) AS course"""
@@ -146,6 +147,28 @@ def with_next_cursor(rows: DataFrame, now: datetime) -> DataFrame:
     return _after_move(with_course(rows, now), "least(1, course.moves)").drop("course")
 
 
+def date_cursor_lags(rows: DataFrame, now: datetime) -> DataFrame:
+    """Tell how far each row's DATE cursor is behind ``now``, in seconds and in requests.
+
+    Its ``standing`` is "current", "behind", "ahead" of the clock, "new" without a stored value,
+    "bad", or "stuck" if its steps are too fine for its pattern to ever bring it up to date.
+    """
+    start, end = "course.legs[0].reached", "element_at(course.legs, -1).reached"
+    return with_course(rows.where(f"{CURSOR_TYPE} = 'DATE'"), now).selectExpr(
+        "doc_id",
+        "id",
+        f"{STORED_CURSOR} AS stored_cursor",
+        f"(course.goal - {start}) div 1000 AS lag_seconds",
+        "course.moves AS requests_needed",
+        f"""CASE WHEN course.legs IS NULL THEN 'bad'
+                 WHEN {STORED_CURSOR} IS NULL THEN 'new'
+                 WHEN {start} > course.goal THEN 'ahead'
+                 WHEN {start} = course.goal THEN 'current'
+                 WHEN {end} = course.goal THEN 'behind'
+                 ELSE 'stuck' END AS standing""",
+    )
+
+
 def upcoming_moves(courses: DataFrame, at_most: int | None = None) -> DataFrame:
     """Give one row per move of each course, with ``step_no``, ``next_cursor`` and its ``url``."""
     moves = F.col("course.moves")

@@ -9,6 +9,9 @@ PLACEHOLDER_PREFIX = "key_"
 # A url cut into its placeholders, each with the slash before it, and the text between them.
 _MARK = f"/:{PLACEHOLDER_PREFIX}"
 _PARTS = f"regexp_extract_all(url, '{_MARK}[A-Za-z0-9_]*+|(?:[^/]++|(?!{_MARK})/)++', 0)"
+PLACEHOLDER_NAMES = (
+    f"array_distinct(regexp_extract_all(url, '/:({PLACEHOLDER_PREFIX}[A-Za-z0-9_]*+)'))"
+)
 
 # What a record's ``metrics`` offer to its children: per name, the values it can stand for.
 OFFERS = f"""

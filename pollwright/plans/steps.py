@@ -21,6 +21,7 @@ from pollwright.functions.clock import in_utc
 from pollwright.functions.evaluation import once
 from pollwright.functions.json_text import parse_json
 from pollwright.functions.specs import SPEC_PREFIX, entries, last_per_name, spec_pieces
+from pollwright.operators.archive import as_polls
 from pollwright.operators.extraction import flat_metrics, wide_metrics, with_spec
 from pollwright.operators.nesting import DEFAULT_LEVELS
 from pollwright.operators.records import data_records, record_candidates, rejected_records
@@ -150,7 +151,10 @@ class _Requesting(Step):
 
 
 class Fetch(_Requesting):
-    """Requests every row, by ``method`` or else by its own, and keeps the successes with a body."""
+    """Requests every row, by ``method`` or else by its own, and keeps the successes with a body.
+
+    ``archive`` receives every request and its answer in the layout of the table ``polls``.
+    """
 
     def __init__(
         self,
@@ -158,17 +162,20 @@ class Fetch(_Requesting):
         responses: dict | None = None,
         http: dict | None = None,
         failures: dict | None = None,
+        archive: dict | None = None,
     ):
         if method not in (None, "GET", "POST"):
             raise ConfigurationError(f"method must be GET or POST, not '{method}'")
         super().__init__(responses, http, failures)
-        self.method = method
+        self.method, self.archive = method, _optional_store("archive", archive)
 
     def __call__(self, tick: Tick, rows: DataFrame) -> DataFrame:
         requests = with_method(rows.withColumn("_stored", F.col("method")), self.method)
         answered = self.transport(tick.spark).answer(requests)
         answered = materialize(answered.withColumn("method", F.col("_stored")).drop("_stored"))
         self.report(failures_of(answered), tick)
+        if self.archive:
+            self.archive.append(as_polls(answered, tick.now), tick.batch)
         return answered.where(SUCCEEDED)
 
 

@@ -58,11 +58,11 @@ def fetch_extract_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_paths(spark: SparkSession, data_dir: str, extended: bool = False) -> DataFrame:
     """Check every configured path against its endpoint's answer and say why it gives no value."""
     endpoints = load(spark, data_dir, "endpoints")
     answered = recorded(spark, data_dir).answer(with_method(endpoints, "GET"))
-    return path_verdicts(with_spec(answered, spec_pieces(endpoints.columns))).select(
+    return path_verdicts(with_spec(answered, spec_pieces(endpoints.columns)), extended).select(
         "doc_id", "position", "name", "path", "verdict", "value"
     )
 

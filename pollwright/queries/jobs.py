@@ -18,6 +18,7 @@ from pollwright.queries.common import (
     small_table,
 )
 from pollwright.sources.stores import FolderStore
+from pollwright.sources.tables import load
 from pollwright.workspace import new_folder
 
 _METRICS = "metrics array<struct<name: string, value: string>>"
@@ -40,6 +41,14 @@ def poll_log_job(
     return JobRun(spark, SNAPSHOT_JOBS, "poll_log_job", data_dir, output).job.evaluate(spark, now)
 
 
+def poll_archive_job(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Poll the enabled roots and archive their raw answers as the table that monitoring reads."""
+    run = JobRun(spark, SNAPSHOT_JOBS, "poll_archive_job", data_dir, output).tick(now)
+    return load(spark, run.folder, "polls")
+
+
 def nested_poll_job(
     spark: SparkSession,
     data_dir: str,

@@ -81,6 +81,16 @@ def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.missed_polls(polls, endpoints)
 
 
+def stale_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show since when each endpoint has given the same answer, to spot frozen sources."""
+    return availability.answer_staleness(load(spark, data_dir, "polls"))
+
+
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show after which failures another try succeeded, to choose what is worth retrying."""
+    return availability.retry_outcomes(load(spark, data_dir, "responses"))
+
+
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate median and tail response times per application."""
     return availability.latency_quantiles(load(spark, data_dir, "polls"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pollwright.functions.clock import millis
 from pollwright.queries.common import AS_OF
-from pollwright.registry import descendants, edits, hierarchy
+from pollwright.registry import cross_checks, descendants, edits, hierarchy
 from pollwright.registry.paging import DEFAULT_SORT_COLUMN, paginate
 from pollwright.registry.validation import violations
 from pollwright.sources.stores import FolderStore
@@ -47,6 +47,16 @@ def endpoint_validation(
     return _as_version(report, output or new_folder(spark, "registry"), "violations", now)
 
 
+def placeholder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each placeholder in a child's url names something that its parent offers."""
+    return cross_checks.placeholder_sources(load(spark, data_dir, "endpoints"))
+
+
+def mergeable_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find roots that repeat another root's request, so that one endpoint could serve both."""
+    return cross_checks.mergeable_roots(load(spark, data_dir, "endpoints"))
+
+
 def endpoint_pages(
     spark: SparkSession,
     data_dir: str,

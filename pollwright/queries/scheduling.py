@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from pollwright.functions.endpoint_fields import ENABLED, IS_ROOT
 from pollwright.operators.catch_up import CatchUp
-from pollwright.operators.cursors import CURSOR_TYPE, upcoming_moves, with_course, with_next_cursor
+from pollwright.operators.cursors import (
+    CURSOR_TYPE,
+    date_cursor_lags,
+    upcoming_moves,
+    with_course,
+    with_next_cursor,
+)
 from pollwright.operators.keyed import current_rows
 from pollwright.operators.requests import SUCCEEDED, with_method
 from pollwright.operators.scheduling import (
@@ -66,6 +72,11 @@ def date_backfill_plan(spark: SparkSession, data_dir: str, now: datetime = AS_OF
     )
 
 
+def cursor_lag(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Show how far each enabled date cursor is behind, and which can never catch up."""
+    return date_cursor_lags(_with_stored_state(spark, data_dir, ENABLED), now)
+
+
 def advance_poll_state(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, output: str | None = None
 ) -> DataFrame:

@@ -1,10 +1,12 @@
 """Testing endpoints end to end, without looking at schedules or touching the poll state."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollwright.concurrency import side_by_side
 from pollwright.functions.endpoint_fields import ENABLED
+from pollwright.functions.specs import spec_pieces
+from pollwright.operators.extraction import path_verdicts, with_spec
 from pollwright.operators.keyed import skew_join
 from pollwright.operators.nesting import fetch_nested, with_plain_metrics
 from pollwright.registry.hierarchy import ancestor_chains, chain_of, unambiguous
@@ -13,6 +15,16 @@ from pollwright.sources.transports import Transport
 DRY_RUN_LEVELS = 5
 
 
+def try_spec(spark: SparkSession, transport: Transport, url: str, spec: str) -> DataFrame:
+    """Fetch one url and show what each piece of a spec reads from it, before either is saved."""
+    draft = spark.sql(
+        "SELECT 'GET' AS method, :url AS url, '-' AS headers, '-' AS params, :spec AS metrics",
+        args={"url": url, "spec": spec},
+    )
+    answered = with_spec(transport.answer(draft), spec_pieces(draft.columns))
+    return path_verdicts(answered, extended=True).select("name", "path", "verdict", "value")
+
+
 def dry_run(
     endpoints: DataFrame,
     transport: Transport,

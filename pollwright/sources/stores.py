@@ -127,10 +127,11 @@ class FolderStore(Store):
         options = dict(self.options)
         if "maxFilesPerTrigger" not in options:
             options.setdefault("maxBytesPerTrigger", _MAX_BYTES_PER_BATCH)
+        if matching_paths(spark, f"{self.path}/*=*/*"):
+            options.setdefault("basePath", self.path)
         # Written as a glob, the path may name a single file as well as a folder.
-        return spark.readStream.load(
-            f"{self.address}/{{{self.table}}}", self.source, schema, **options
-        )
+        path = f"{self.address}/{{{self.table}}}"
+        return spark.readStream.load(path, self.source, schema, **options).drop(BATCH_COLUMN)
 
     def counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Columnar files are counted without reading their columns, so they need no copy."""

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pollwright.schemas import TABLES
-from pollwright.sources.stores import FolderStore
+from pollwright.sources.stores import BATCH_COLUMN, FolderStore
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet").drop(BATCH_COLUMN)
 
 
 def stream(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:

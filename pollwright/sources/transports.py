@@ -1,35 +1,25 @@
 """Transports answer requests: from the network, or from a table of recorded responses."""
 
-import sys
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from http.client import HTTPException
+from functools import partial
 from typing import ClassVar
-from urllib.error import HTTPError
-from urllib.parse import quote
-from urllib.request import Request, urlopen
+from urllib.request import urlopen
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollwright.concurrency import estimated_bytes
+from pollwright.errors import ConfigurationError
 from pollwright.operators.keyed import latest, skew_join
 from pollwright.operators.requests import with_request_parts
+from pollwright.sources.http import ANSWER, Sender
 from pollwright.workspace import materialize
 
-# The sender carries its own code, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Keeping recorded answers partitioned pays only if they are large and would be shuffled often.
 PARTITION_FROM_BYTES = 64 * 2**20
 PARTITION_FROM_USES = 8
 
-_URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
-_REQUESTS_PER_BATCH = 256
-
 
 class Transport:
     """Something that answers the requests described by ``columns`` of endpoint rows."""
@@ -99,6 +89,10 @@ class HttpTransport(Transport):
 
     The answers are stored at once, so no later step or lost executor repeats a call. A task that
     fails while sending is retried, so a server may still see a request twice.
+
+    A GET that meets a passing fault is tried ``retries`` more times, after pauses that start at
+    ``backoff_seconds`` and double. ``host_rate`` limits the mean requests per second to any one
+    host; each task keeps to an equal share of it. Answers also get their ``elapsed_ms``.
     """
 
     columns: ClassVar[tuple[str, ...]] = ("method", "url", "headers", "params")
@@ -106,17 +100,34 @@ class HttpTransport(Transport):
     tasks: int | None = None
     threads: int = 16
     timeout_seconds: float = 30
+    retries: int = 0
+    backoff_seconds: float = 0.5
+    host_rate: float | None = None
     opener: Callable = urlopen
 
+    def __post_init__(self) -> None:
+        if self.threads < 1 or self.timeout_seconds <= 0:
+            raise ConfigurationError("threads and timeout_seconds must be above 0")
+        if min(self.tasks or 0, self.retries, self.backoff_seconds, self.host_rate or 0) < 0:
+            raise ConfigurationError("HTTP settings must not be negative")
+
     def answer(self, rows: DataFrame) -> DataFrame:
         request = F.struct("method", "url", F.col("header_list").alias("headers"), "form")
         if_addressed = F.when(F.isnotnull("url"), request).alias("request")
         keyed = with_request_parts(rows).select(*rows.columns, if_addressed)
         requests = keyed.where("url IS NOT NULL").select("request").distinct()
         tasks = self.tasks or rows.sparkSession.sparkContext.defaultParallelism
+        new_sender = partial(
+            Sender,
+            self.opener,
+            self.threads,
+            self.timeout_seconds,
+            retry_pauses=[self.backoff_seconds * 2**n for n in range(self.retries)],
+            host_pause=tasks / self.host_rate if self.host_rate else 0,
+        )
         answers = requests.repartition(tasks, "request").mapInArrow(
-            _sender(self.opener, self.threads, self.timeout_seconds),
-            f"request {requests.dtypes[0][1]}, status int, body string",
+            lambda batches: new_sender().answer_all(batches),
+            f"request {requests.dtypes[0][1]}, {ANSWER}",
         )
         return _with_answers(keyed, materialize(answers), ["request"]).drop("request")
 
@@ -124,50 +135,3 @@ class HttpTransport(Transport):
 def _with_answers(rows: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
     # All waiting children of a nested fetch have a null url, and must not end up in one task.
     return skew_join(rows, answers, keys, "left", "doc_id" if "doc_id" in rows.columns else None)
-
-
-def _sender(opener: Callable, threads: int, timeout: float) -> Callable:
-    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), _REQUESTS_PER_BATCH):
-                    part = batch.slice(start, _REQUESTS_PER_BATCH)
-                    calls = [
-                        pool.submit(_send, opener, timeout, **request)
-                        for request in part["request"].to_pylist()
-                    ]
-                    statuses, bodies = zip(*(call.result() for call in calls))
-                    part = part.append_column("status", pa.array(statuses, pa.int32()))
-                    yield part.append_column("body", pa.array(bodies, pa.string()))
-
-    return send_all
-
-
-def _send(
-    opener: Callable, timeout: float, method: str, url: str, headers: list[dict], form: str | None
-) -> tuple[int | None, str | None]:
-    """Make one request and return its status and body; a network error gives neither."""
-    # Urls are data, and the standard opener would also read local files.
-    if not url.lower().startswith(("http://", "https://")):
-        return None, None
-    fields = {header["name"]: header["value"] for header in headers}
-    if form is not None:
-        fields["Content-Type"] = "application/x-www-form-urlencoded; charset=UTF-8"
-    try:
-        payload = None if form is None else form.encode()
-        request = Request(quote(url, safe=_URL_PUNCTUATION), payload, fields, method=method)
-        try:
-            response = opener(request, timeout=timeout)
-        except HTTPError as refusal:
-            response = refusal
-        with response:
-            return response.status, _decode(response.read(), response.headers.get_content_charset())
-    except (OSError, HTTPException, ValueError):
-        return None, None
-
-
-def _decode(content: bytes, charset: str | None) -> str:
-    try:
-        return content.decode(charset or "utf-8", errors="replace")
-    except LookupError:
-        return content.decode(errors="replace")

@@ -307,3 +307,28 @@ def stream_unhealthy_nodes(tables):
             if matched:
                 room, ip = min(matched)
                 yield poll.poll_id, poll.appname, health, len(matched), -room, ip
+
+
+def stale_answers(tables):
+    answered = in_poll_order(p for p in tables.polls if p.status == 200 and p.body is not None)
+    for endpoint, polls in grouped(answered, lambda poll: poll.endpoint_id).items():
+        changes = [later for earlier, later in pairwise(polls) if later.body != earlier.body]
+        since = [polls[0], *changes][-1].polled_at
+        yield endpoint, len(polls), len(changes), since, polls[-1].polled_at
+
+
+def retry_outcomes(tables):
+    ordered = sorted(tables.responses, key=lambda r: (r.recorded_at, r.response_id))
+    failures = defaultdict(list)
+    for tries in grouped(ordered, lambda response: (response.method, response.url)).values():
+        for attempt, retry in pairwise([*tries, None]):
+            if attempt.status != 200:
+                failures[attempt.method, attempt.status].append((attempt, retry))
+    for key, pairs in failures.items():
+        retried = [(attempt, retry) for attempt, retry in pairs if retry]
+        waits = [
+            (retry.recorded_at - attempt.recorded_at).total_seconds()
+            for attempt, retry in retried
+            if retry.status == 200
+        ]
+        yield *key, len(pairs), len(retried), len(waits), mean(waits)

@@ -11,6 +11,7 @@ from tests.brute_force.basics import (
     ABSENT,
     BROKEN,
     NOW,
+    current,
     enabled,
     entries,
     grouped,
@@ -410,3 +411,59 @@ def date_backfill_plan(tables):
                     break
                 yield row.doc_id, step, cursor, _with_cursor(row.url, cursor)
                 stored = cursor
+
+
+def cursor_lag(tables):
+    state, plans = _stored_state(tables), grouped(date_backfill_plan(tables), lambda step: step[0])
+    for row in tables.endpoints:
+        if not (enabled(row) and _template(row.url) and _template(row.url)[0] == "DATE"):
+            continue
+        stored, plan = _stored_cursor(state, row), plans[row.doc_id]
+        if _next_cursor(row.url, stored, NOW) is None:
+            yield row.doc_id, row.id, stored, None, 0, "bad"
+            continue
+        layout = _FORMATS[_template(row.url)[2]]
+        goal = NOW.strftime(layout)
+        lag = datetime.strptime(goal, layout) - datetime.strptime(stored or goal, layout)
+        if stored is None or stored >= goal:
+            standing = {None: "new", goal: "current"}.get(stored, "ahead")
+        else:
+            standing = "behind" if plan and plan[-1][2] == goal else "stuck"
+        yield row.doc_id, row.id, stored, int(lag.total_seconds()), len(plan), standing
+
+
+def poll_archive_job(tables):
+    roots = [row for row in tables.endpoints if enabled(row) and is_root(row)]
+    fixed = [row for row in roots if row.url is not None and "{syncValue::" not in row.url]
+    first_id = int(NOW.timestamp()) * 10**9
+    for poll_id, row in enumerate(sorted(fixed, key=lambda row: row.doc_id), first_id):
+        answer = _ask(tables, row.url, row.method)
+        yield poll_id, row.id, row.appname, row.url, NOW, NOW, answer.status, None, answer.body
+
+
+def placeholder_audit(tables):
+    def names(row):
+        return set() if is_root(row) else set(re.findall(_PLACEHOLDER, row.url or ""))
+
+    def source(parent, name):
+        kinds = {entry.name: entry.kind for entry in entries(parent)}
+        if name in kinds:
+            return "unsupported_path" if kinds[name] == "unsupported" else "metric"
+        return "inherited" if name in names(parent) else "not_offered"
+
+    rows = current(tables)
+    for row in rows.values():
+        for name in names(row):
+            found = source(rows[row.metaref], name) if row.metaref in rows else "no_parent"
+            yield row.id, row.metaref, name, found
+
+
+def mergeable_endpoints(tables):
+    requests = {request[0]: repr(request[1:5]) for request in build_requests(tables)}
+    firsts = {}
+    for row in sorted(tables.endpoints, key=lambda row: row.doc_id):
+        if enabled(row) and is_root(row) and row.url and not _template(row.url):
+            first = firsts.setdefault(requests[row.doc_id], row)
+            if first is not row:
+                own, other = ({e.name: e.path for e in entries(each)} for each in (row, first))
+                yield row.doc_id, row.id, first.id, own == other

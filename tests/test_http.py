@@ -6,6 +6,7 @@ import sys
 import uuid
 from email.message import Message
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
 
@@ -14,6 +15,8 @@ from pyspark import cloudpickle
 from pollwright.operators.catch_up import CatchUp
 from pollwright.operators.nesting import fetch_nested
 from pollwright.queries.fetching import live_http_fetch
+from pollwright.registry.dry_run import try_spec
+from pollwright.sources import http
 from pollwright.sources.transports import HttpTransport
 from tests.odd_tables import NOW
 from tests.support import add_file, assert_same_rows, frame
@@ -79,6 +82,36 @@ def test_each_distinct_request_is_sent_once(spark, tmp_path):
     assert network.calls() == [f"http://h/{end}" for end in called]
 
 
+def test_only_a_get_with_a_passing_fault_is_tried_again(spark, tmp_path):
+    asked = [("GET", "a"), ("GET", "4"), ("GET", "down"), ("POST", "form/4")]
+    rows = [{"doc_id": 1, "method": method, "url": f"http://h/{end}"} for method, end in asked]
+    network = EchoNetwork(tmp_path)
+    transport = HttpTransport(retries=2, backoff_seconds=0.01, opener=network)
+    answers = transport.answer(frame(spark, "endpoints", rows))
+    expected = [(200, True), (503, True), (None, True), (503, True)]
+    assert_same_rows(answers.selectExpr("status", "elapsed_ms >= 0"), expected)
+    called = [*["4"] * 3, "a", *["down"] * 3, "form/4"]
+    assert network.calls() == [f"http://h/{end}" for end in called]
+
+
+def test_requests_to_one_host_wait_for_their_turn(tmp_path, monkeypatch):
+    pauses = []
+    monkeypatch.setattr(http, "time", SimpleNamespace(monotonic=lambda: 0, sleep=pauses.append))
+    sender = http.Sender(EchoNetwork(tmp_path), 1, timeout=1, retry_pauses=[], host_pause=5)
+    for host in ("busy", "quiet", "Busy", "busy"):
+        sender.answer({"method": "GET", "url": f"http://{host}/", "headers": [], "form": None})
+    assert list(filter(None, pauses)) == [5, 10]
+
+
+def test_a_spec_can_be_tried_on_a_url(spark, tmp_path):
+    transport = HttpTransport(tasks=1, host_rate=10, opener=EchoNetwork(tmp_path))
+    verdicts = try_spec(spark, transport, "http://h/a", "verb:$[0],size:$.length(),lost:$.x")
+    assert_same_rows(
+        verdicts.drop("path"),
+        [("verb", "ok", "GET"), ("size", "ok", "3"), ("lost", "no_match", None)],
+    )
+
+
 def test_waiting_children_are_never_sent(spark, tmp_path):
     rows = [
         {"doc_id": 1, "id": "root", "url": "http://h/a", "metrics": "key_verb:$[0]"},

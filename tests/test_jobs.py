@@ -12,6 +12,7 @@ from pollwright.plans.configuration import Configuration, JobRefused
 from pollwright.plans.launcher import launch
 from pollwright.queries.common import SCHEDULED_JOBS, SNAPSHOT_JOBS, JobRun
 from pollwright.queries.reports import sql_changed_videos, sql_user_statement
+from pollwright.queries.streams import stream_failure_windows
 from tests.odd_tables import NOW, NOW_MS
 from tests.support import add_file, assert_same_rows, crash_after_writes, settings
 
@@ -67,6 +68,7 @@ def paged_dir(spark, tmp_path):
         ([SOURCE, step("poll", state={"address": "a"})], "missing parameter 'state.table'"),
         ([SOURCE, step("poll", state=TARGET, levels=-1)], "levels must be"),
         ([SOURCE, step("fetch", failures={"table": "t"})], "missing parameter 'failures.address'"),
+        ([SOURCE, step("fetch", http={"retries": -1})], "must not be negative"),
         ([SOURCE, step("extract_metrics", wide=True)], "wide"),
         ([SOURCE, step("publish", address="${nowhere}", table="t")], "missing setting 'nowhere'"),
         ([SOURCE, step("read_stream", **TARGET)], "only the first step"),
@@ -196,6 +198,13 @@ def test_a_restart_publishes_no_tick_twice(spark, paged_dir):
     assert run.tick(NOW).read_target().count() == 2
 
 
+def test_the_archive_that_ticks_write_feeds_a_monitoring_stream(spark, paged_dir):
+    run = JobRun(spark, SNAPSHOT_JOBS, "poll_archive_job", str(paged_dir), f"{paged_dir}/out")
+    for ticks in (1, 2):
+        windows = stream_failure_windows(spark, run.tick(NOW).folder, f"{paged_dir}/windows")
+        assert_same_rows(windows.select("polls", "failed"), [(ticks, ticks)] * 2)
+
+
 def test_command_line(spark, videos_dir, capsys):
     definition = {"jobs": {"copy": {"steps": [SOURCE, step("append_table", **TARGET)]}}}
     (videos_dir / "jobs.json").write_text(json.dumps(definition))
