@@ -72,9 +72,9 @@ def delivered_answers(polls: DataFrame, specs: DataFrame, *columns: str) -> Data
     return _with_specs(_good(polls, *columns), specs)
 
 
-def distinct_answers(polls: DataFrame, specs: DataFrame) -> DataFrame:
+def distinct_answers(polls: DataFrame, specs: DataFrame, *columns: str) -> DataFrame:
     """Pair each good poll, once, with its endpoint's row of ``specs``."""
-    return _with_specs(_good(polls).distinct(), specs)
+    return _with_specs(_good(polls, *columns).distinct(), specs)
 
 
 def _good(polls: DataFrame, *columns: str) -> DataFrame:
@@ -91,19 +91,16 @@ def path_yields(polls: DataFrame, specs: DataFrame) -> DataFrame:
 
     Broken bodies are left out, so a low ``hit_rate`` points to the path, not the connection.
     """
-    entry = ("endpoint_id", "position", "name", "path")
     is_hit = "value IS NOT NULL AND (kind = 'definite' OR value <> '[]')"
-    answers = delivered_answers(polls, specs, "polled_at")
+    answers = distinct_answers(polls, specs, "polled_at")
     return (
         flat_metrics(answers, ("position", "name", "path", "kind", "json_type", "value"))
         .where("json_type NOT IN ('broken', 'unsupported')")
-        .selectExpr(*entry, *POLL_ORDER, f"{is_hit} AS is_hit")
-        .distinct()
-        .groupBy(*entry)
+        .groupBy("endpoint_id", "position", "name", "path")
         .agg(
             F.expr("count(*) AS answers"),
-            F.expr("count_if(is_hit) / count(*) AS hit_rate"),
-            F.expr("max(polled_at) FILTER (WHERE is_hit) AS last_hit"),
+            F.expr(f"count_if({is_hit}) / count(*) AS hit_rate"),
+            F.expr(f"max(polled_at) FILTER (WHERE {is_hit}) AS last_hit"),
         )
     )
 

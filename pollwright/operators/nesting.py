@@ -18,8 +18,8 @@ from pollwright.functions.endpoint_fields import HOST, IS_CHILD, IS_ROOT
 from pollwright.functions.metrics import read_metrics
 from pollwright.operators.extraction import NAMES_AND_VALUES, wide_metrics, with_spec
 from pollwright.operators.keyed import skew_join
-from pollwright.operators.numbering import count_up
-from pollwright.operators.placeholders import OFFERS, fill_placeholders
+from pollwright.operators.numbering import CHUNK, count_up
+from pollwright.operators.placeholders import MOST_COMBINATIONS, OFFERS, fill_placeholders
 from pollwright.operators.requests import FAILED, FAILURE_REASON, SUCCEEDED, with_method
 from pollwright.sources.transports import Transport
 from pollwright.workspace import PassTables
@@ -123,13 +123,14 @@ def fetch_nested(
                 _request(pending, reusable, extended),
                 records=f"count_if({SUCCEEDED})",
                 waiting="count_if(copies IS NULL)",
+                prolific=f"bool_or({MOST_COMBINATIONS} > {CHUNK})",
             )
             waiting = rows.where("copies IS NULL").selectExpr(
                 *carried, "unfilled_url", "unfilled_url AS url"
             )
             if level == levels or not found["records"] or not found["waiting"]:
                 return NestedFetch(stored.read_all().where("copies IS NOT NULL"), waiting, labels)
-            pending = _child_requests(waiting, rows.where(SUCCEEDED))
+            pending = _child_requests(waiting, rows.where(SUCCEEDED), spread=found["prolific"])
 
 
 def _request(pending: DataFrame, transport: Transport, extended: bool) -> DataFrame:
@@ -142,11 +143,11 @@ def _request(pending: DataFrame, transport: Transport, extended: bool) -> DataFr
     )
 
 
-def _child_requests(waiting: DataFrame, records: DataFrame) -> DataFrame:
+def _child_requests(waiting: DataFrame, records: DataFrame, spread: bool) -> DataFrame:
     parents = records.groupBy(F.expr("id AS metaref"), F.expr(f"{OFFERS} AS offers")).agg(
         F.expr("sum(copies) AS weight")
     )
-    return fill_placeholders(skew_join(waiting, parents, ["metaref"], "left")).selectExpr(
+    return fill_placeholders(skew_join(waiting, parents, ["metaref"], "left"), spread).selectExpr(
         "* EXCEPT (weight, combination, combinations)",
         "if(combination = 1, weight, 0) AS parents",
         "if(combinations = 0, 0, weight) AS copies",

@@ -13,20 +13,28 @@ CHUNK = 10_000
 _PLACE_BITS = 33
 
 
-def count_up(rows: DataFrame, count: str, into: str, spread: bool = False) -> DataFrame:
+def count_up(
+    rows: DataFrame, count: str, into: str, spread: bool = False, **derived: str
+) -> DataFrame:
     """Repeat each row as often as the SQL expression ``count`` says, numbered from 1 in ``into``.
 
     The numbers are made chunk by chunk, so a huge count needs no huge array. With ``spread``
     the chunks are shuffled first, so that one row's repeats are made by many tasks.
+
+    ``derived`` adds SQL expressions of the number. They are evaluated before the row is repeated,
+    so a large column that only they read is not copied into every repeat.
     """
     chunks = rows.withColumn(
-        into, F.expr(f"explode(if({count} > 0, sequence(1L, {count}, {CHUNK}L), NULL))")
+        "_first", F.expr(f"explode(if({count} > 0, sequence(1L, {count}, {CHUNK}L), NULL))")
     )
     if spread:
         chunks = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return chunks.withColumn(
-        into, F.expr(f"explode(sequence({into}, least({into} + {CHUNK - 1}, {count})))")
-    )
+    numbers = f"sequence(_first, least(_first + {CHUNK - 1}, {count}))"
+    if not derived:
+        return chunks.selectExpr("* EXCEPT (_first)", f"explode({numbers}) AS {into}")
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in {into: into, **derived}.items())
+    repeats = f"inline(transform({numbers}, {into} -> struct({fields})))"
+    return chunks.selectExpr("* EXCEPT (_first)", repeats)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], into: str) -> tuple[DataFrame, int]:

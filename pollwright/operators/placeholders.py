@@ -18,6 +18,8 @@ OFFERS = f"""
     transform(
         filter(metrics, m -> startswith(m.name, '{PLACEHOLDER_PREFIX}')),
         m -> struct(m.name AS name, array_compact(coalesce(m.items, array(m.value))) AS choices))"""
+# No child gets more combinations than this from a record's ``metrics``.
+MOST_COMBINATIONS = "aggregate(metrics, 1D, (most, m) -> most * greatest(size(m.items), 1))"
 
 
 def _product(offers: str) -> str:
@@ -40,12 +42,14 @@ _FILLED_URL = f"""
        NULL)"""
 
 
-def fill_placeholders(pairs: DataFrame) -> DataFrame:
+def fill_placeholders(pairs: DataFrame, spread: bool = True) -> DataFrame:
     """Expand each pair of a child's ``url`` and a parent's ``offers`` into the child's requests.
 
     Gives a row per combination of values, numbered by ``combination`` from 1 to ``combinations``,
     with the filled ``url`` and the ``bindings`` used. A placeholder that nothing is offered for
     stays as written. A pair with null offers or no combination keeps one row, with a null url.
+
+    With ``spread``, many tasks share the combinations of one pair, at the price of a shuffle.
     """
     counted = pairs.selectExpr(
         "* EXCEPT (offers)",
@@ -53,6 +57,6 @@ def fill_placeholders(pairs: DataFrame) -> DataFrame:
         "filter(offers, offer -> array_contains(_parts, '/:' || offer.name)) AS _used",
         f"{_product('_used')} AS combinations",
     )
-    return count_up(counted, "greatest(combinations, 1)", "combination").selectExpr(
-        "* EXCEPT (url, _parts, _used)", f"{_BINDINGS} AS bindings", f"{_FILLED_URL} AS url"
-    )
+    rows_per_pair = "greatest(combinations, 1)"
+    bound = count_up(counted, rows_per_pair, "combination", spread, bindings=_BINDINGS)
+    return bound.selectExpr("* EXCEPT (url, _parts, _used)", f"{_FILLED_URL} AS url")

@@ -153,12 +153,14 @@ class _Requesting(Step):
 class Fetch(_Requesting):
     """Requests every row, by ``method`` or else by its own, and keeps the successes with a body.
 
-    ``archive`` receives every request and its answer in the layout of the table ``polls``.
+    The body goes to the column ``into``. ``archive`` receives every request and its answer in the
+    layout of the table ``polls``.
     """
 
     def __init__(
         self,
         method: str | None = None,
+        into: str = "body",
         responses: dict | None = None,
         http: dict | None = None,
         failures: dict | None = None,
@@ -167,7 +169,8 @@ class Fetch(_Requesting):
         if method not in (None, "GET", "POST"):
             raise ConfigurationError(f"method must be GET or POST, not '{method}'")
         super().__init__(responses, http, failures)
-        self.method, self.archive = method, _optional_store("archive", archive)
+        self.method, self.into = method, into
+        self.archive = _optional_store("archive", archive)
 
     def __call__(self, tick: Tick, rows: DataFrame) -> DataFrame:
         requests = with_method(rows.withColumn("_stored", F.col("method")), self.method)
@@ -176,7 +179,7 @@ class Fetch(_Requesting):
         self.report(failures_of(answered), tick)
         if self.archive:
             self.archive.append(as_polls(answered, tick.now), tick.batch)
-        return answered.where(SUCCEEDED)
+        return answered.where(SUCCEEDED).withColumnRenamed("body", self.into)
 
 
 class Poll(_Requesting):
@@ -220,17 +223,29 @@ class Poll(_Requesting):
 
 
 class ExtractMetrics(Step):
-    """Reads each row's metrics from its body: a row per metric if ``flat``, else one array."""
+    """Reads each row's metrics from ``column``: a row per metric if ``flat``, else one array."""
 
-    def __init__(self, flat: bool = True, spec_prefix: str = SPEC_PREFIX, extended: bool = False):
-        self.flat, self.spec_prefix, self.extended = flat, spec_prefix, extended
+    def __init__(
+        self,
+        column: str = "body",
+        flat: bool = True,
+        spec_prefix: str = SPEC_PREFIX,
+        extended: bool = False,
+    ):
+        self.column, self.flat = column, flat
+        self.spec_prefix, self.extended = spec_prefix, extended
 
     def __call__(self, tick: Tick, rows: DataFrame) -> DataFrame:
+        answers = _with_body(rows, self.column)
         pieces = entries(spec_pieces(rows.columns, self.spec_prefix))
         if self.flat:
             fields = ("position", "name", "value")
-            return flat_metrics(with_spec(rows, pieces), fields, self.extended)
-        return wide_metrics(with_spec(rows, last_per_name(pieces)), extended=self.extended)
+            return flat_metrics(with_spec(answers, pieces), fields, self.extended)
+        return wide_metrics(with_spec(answers, last_per_name(pieces)), extended=self.extended)
+
+
+def _with_body(rows: DataFrame, column: str) -> DataFrame:
+    return rows.withColumn("body", F.col(column))
 
 
 class UnnestRecords(Step):
@@ -247,10 +262,13 @@ class UnnestRecords(Step):
 
 
 class LogLines(Step):
-    """Renders fetched answers as lines for the log collector, stamped with the tick's time."""
+    """Renders the answers in ``column`` as lines for the log collector, at the tick's time."""
+
+    def __init__(self, column: str = "body"):
+        self.column = column
 
     def __call__(self, tick: Tick, rows: DataFrame) -> DataFrame:
-        return log_lines(rows, tick.now)
+        return log_lines(_with_body(rows, self.column), tick.now)
 
 
 class ParseJson(Step):
@@ -292,13 +310,17 @@ class Sql(Step):
         now = in_utc(tick.now)
         values = {"now": now, "today": now.date(), **tick.settings, **self.args}
         used = {name: value for name, value in values.items() if f":{name}" in self.text}
-        # Jobs share the session's view names. A statement is resolved at once, so holding the lock
-        # until then keeps jobs that run side by side from reading each other's views.
+        views = [name for name in tick.views if name.lower() in self.text.lower()]
+        # Jobs share the session's view names. A statement is resolved at once, so views that exist
+        # only until then, under a lock, can never be read by another job.
         with _views_lock:
-            for name, view in tick.views.items():
-                if name.lower() in self.text.lower():
-                    view.createOrReplaceTempView(name)
-            return tick.spark.sql(self.text, args=used)
+            try:
+                for name in views:
+                    tick.views[name].createOrReplaceTempView(name)
+                return tick.spark.sql(self.text, args=used)
+            finally:
+                for name in views:
+                    tick.spark.catalog.dropTempView(name)
 
 
 class WriteTable(Sink):

@@ -8,6 +8,8 @@ from pollwright.operators.numbering import number_rows
 DEFAULT_SORT_COLUMN = "appname"
 
 _DIRECTIONS = {"asc": F.asc_nulls_last, "desc": F.desc_nulls_last}
+# A page within this many rows of the top is found without sorting the whole list.
+_LEADING_ROWS = 10_000
 
 
 def paginate(
@@ -30,7 +32,11 @@ def paginate(
         raise ValueError("page size and page must be at least 1")
 
     order = [_DIRECTIONS[direction](sort_column), F.col("id"), F.col("doc_id")]
-    numbered, records = number_rows(endpoints, order, "_row")
+    if page is not None and page * page_size <= _LEADING_ROWS:
+        leading = endpoints.orderBy(*order).limit(page * page_size)
+        numbered, records = number_rows(leading, order, "_row")[0], endpoints.count()
+    else:
+        numbered, records = number_rows(endpoints, order, "_row")
     total_pages = -(-records // page_size)
     paged = numbered.selectExpr(
         *endpoints.columns,

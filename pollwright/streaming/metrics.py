@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pollwright.functions.clock import utc_day
 from pollwright.functions.evaluation import once
-from pollwright.functions.json_text import is_json, number
+from pollwright.functions.json_text import NUMBER, is_json
 from pollwright.monitoring.readings import NODE_KINDS, of_kind, readings
 from pollwright.operators.archive import latest_values
 from pollwright.operators.requests import SUCCEEDED
@@ -47,10 +47,10 @@ class NodeReadings(StreamJob):
         poll = ["poll_id", "endpoint_id", "polled_at"]
         values = (
             readings(rows.where("is_whole"), None)
-            .selectExpr(*poll, "reading.ip AS ip", "explode(reading) AS (metric, value)")
-            .where("metric <> 'ip'")
-            .withColumns({"value": number(F.col("value")), "poll_day": utc_day("polled_at")})
-            .where("value IS NOT NULL")
+            .select(*poll, "reading.ip", "reading")
+            .selectExpr(*poll, "ip", "explode(reading) AS (metric, value)")
+            .where((F.col("metric") != "ip") & F.col("value").rlike(NUMBER))
+            .withColumns({"value": F.col("value").cast("double"), "poll_day": utc_day("polled_at")})
         )
         self.table.append(values, batch)
         self.quarantine.append(rows.where("NOT is_whole").drop("is_whole"), batch)

@@ -5,7 +5,7 @@ import time
 from datetime import UTC, datetime, timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from pollwright import cli
 from pollwright.plans.configuration import Configuration, JobRefused
@@ -108,6 +108,28 @@ def test_json_lines_become_a_table_with_an_inferred_schema(spark, tmp_path):
     )
 
 
+def test_a_job_cannot_read_the_views_of_an_earlier_one(spark, videos_dir):
+    statement = step("sql", sql="SELECT video_id FROM private")
+    jobs = configuration(
+        videos_dir, own=[SOURCE | {"view": "private"}, statement], other=[SOURCE, statement]
+    )
+    assert jobs.job("own").evaluate(spark, NOW).count() == 3
+    with pytest.raises(AnalysisException, match="private"):
+        jobs.job("other").evaluate(spark, NOW)
+
+
+def test_the_answer_may_go_by_another_name(spark, paged_dir):
+    plain = {"doc_id": 3, "id": "plain", "url": "http://h/1", "metrics": "last:$[1]"}
+    add_file(paged_dir, "endpoints", [plain])
+    steps = [
+        step("read_endpoints", address="${data}", table="endpoints.parquet"),
+        step("fetch", into="page", responses={"address": "${data}", "table": "responses.parquet"}),
+        step("extract_metrics", column="page"),
+    ]
+    metrics = configuration(paged_dir, flat=steps).job("flat").evaluate(spark, NOW)
+    assert_same_rows(metrics.selectExpr("name", "value", "right(page, 2)"), [("last", "7", "7]")])
+
+
 def test_launched_jobs_do_not_affect_each_other(spark, videos_dir):
     def copy(where: str, statement: str = "SELECT video_id FROM picked") -> list[dict]:
         source = step("read_table", where=where, **SOURCE["params"]) | {"view": "picked"}

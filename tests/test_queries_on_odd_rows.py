@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, public_functions
 
 QUERIES = all_queries()
 BRUTE_FORCE = public_functions(catalogue, extraction, monitoring, polling, registry)
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 # These have no single right answer and are tested for what they promise in other modules.
 TESTED_ELSEWHERE = {
