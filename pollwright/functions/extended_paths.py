@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pollwright.functions.evaluation import bind
-from pollwright.functions.json_paths import follow, match_of, steps, take_step
+from pollwright.functions.json_paths import follow, steps, take_step
 from pollwright.functions.json_values import (
     child_values,
     containers,
@@ -31,26 +31,32 @@ _FUNCTION = r"\.(length|min|max|sum|avg|stddev)\(\)"
 
 
 def is_understood(path: Column) -> Column:
-    """Tell whether ``extended_match`` can evaluate a path."""
+    """Tell whether ``follow_extended`` can evaluate a path."""
     return path.rlike(rf"^\$(?:{_SEGMENT})*+(?:{_FUNCTION})?\z")
 
 
-def extended_match(document: Column, path: Column) -> Column:
-    """Evaluate a path that is understood, giving a match as ``match_of`` does."""
+def gives_one_value(path: Column) -> Column:
+    """Tell whether a path stands for a single value rather than a list."""
+    return path.rlike(rf"(?:^\${_DEFINITE_STEPS}|{_FUNCTION})\z")
+
+
+def follow_extended(document: Column, path: Column) -> Column:
+    """List what a path that is understood reaches; a closing function reaches its result."""
     reached = F.aggregate(
         _parts(path, _SEGMENT),
         F.array(document),
         lambda values, segment: F.flatten(F.transform(values, lambda v: _advance(v, segment))),
     )
-    is_definite = path.rlike(rf"^\${_DEFINITE_STEPS}(?:{_FUNCTION})?\z")
     function = F.regexp_extract(path, rf"{_FUNCTION}\z", 1)
+    closes_one_value = path.rlike(rf"^\${_DEFINITE_STEPS}{_FUNCTION}")
 
-    def closed(match: Column) -> Column:
-        members = F.when(match["value"].startswith("{"), child_values(match["value"]))
-        result = bind(F.coalesce(match["items"], members), lambda inputs: _apply(function, inputs))
-        return F.when(function == "", match).otherwise(match_of(F.array(result), F.lit(True)))
+    def closed(values: Column) -> Column:
+        only = F.get(values, 0)
+        contents = F.when(only.rlike(r"^[\[{]"), child_values(only))
+        result = _apply(function, F.when(closes_one_value, contents).otherwise(values))
+        return F.when(function == "", values).otherwise(F.array(result))
 
-    return bind(bind(reached, lambda values: match_of(values, is_definite)), closed)
+    return bind(reached, closed)
 
 
 def _parts(text: Column, pattern: str) -> Column:

@@ -5,18 +5,13 @@ for all of its paths, and the steps are folded over it. Nothing leaves the JVM.
 """
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pollwright.functions.evaluation import bind
-from pollwright.functions.json_values import (
-    array_value,
-    children,
-    elements,
-    member_key,
-    values_at,
-)
+from pollwright.functions.json_values import children, member_key, values_at
 
 _STEP = r"(?U)(\.[\w-]++|'[^']*+'|[-0-9:*]++)"
 _BOUNDS = (r"^-?[0-9]++", r"(?<=:)-?[0-9]++\z")
@@ -41,6 +36,12 @@ def steps(path: Column) -> Column:
     return F.transform(F.regexp_extract_all(path, F.lit(_STEP)), step)
 
 
+@cache
+def with_steps(pieces: str) -> Column:
+    """Add the ``steps`` of its path to each piece in the column ``pieces``."""
+    return F.transform(pieces, lambda piece: piece.withField("steps", steps(piece["path"])))
+
+
 def member_steps(names: Iterable[str]) -> Column:
     """Give the steps that lead through the members of the given ``names``."""
     unbounded = F.lit(None).cast("double")
@@ -75,15 +76,3 @@ def follow(value: Column, path_steps: Column) -> Column:
         F.array(value),
         lambda reached, step: F.flatten(F.transform(reached, lambda each: take_step(each, step))),
     )
-
-
-def match_of(reached: Column, is_definite: Column) -> Column:
-    """Give a path's ``value`` and, if that is an array, its ``items``.
-
-    The value of a definite path is the one it reaches, if any. That of any other is their list.
-    """
-    only = F.get(reached, 0)
-    return F.struct(
-        F.when(is_definite, only).otherwise(array_value(reached)).alias("value"),
-        F.when(is_definite, elements(only)).otherwise(reached).alias("items"),
-    )

@@ -9,6 +9,8 @@ nested more deeply, ``document`` puts a *label* with the depth after both bracke
 where its label comes again. Labels are made of control characters, which valid JSON never holds.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,8 +45,10 @@ _MEMBER_KEY = rf"^{STRING_TOKEN}:"
 _TO_THE_END = 2**31 - 1
 
 
-def document(body: Column) -> Column:
-    """Turn a body into its top value, or null unless it is one complete, valid JSON value."""
+@cache
+def document(text: str) -> Column:
+    """Give the top value of the SQL expression ``text``, or null unless that is valid JSON."""
+    body = F.expr(text)
     rewritten = bind(_find_all(_compact(body), _UP_TO_DEEP_BRACKET), _labelled)
     return F.when(is_plain_json(body), body).when(passes_parser(body), rewritten)
 
@@ -112,9 +116,9 @@ def string_value(text: Column) -> Column:
     return F.to_json(text.cast("variant"))
 
 
-def array_value(values: Column) -> Column:
-    """Put values into one array, which can be shown by ``text_of`` but not taken apart again."""
-    return F.concat(F.lit("["), F.array_join(values, ","), F.lit("]"))
+def array_text(values: Column) -> Column:
+    """Write a list of values as one compact JSON array."""
+    return F.concat(F.lit("["), F.regexp_replace(F.array_join(values, ","), _LABEL, ""), F.lit("]"))
 
 
 def children(value: Column) -> Column:
@@ -149,12 +153,9 @@ def member_key(name: Column) -> Column:
 
 def values_at(members: Column, key: Column) -> Column:
     """List the values of those ``members`` that start with a ``member_key``."""
-    return bind(
-        key,
-        lambda start: F.transform(
-            F.filter(members, lambda member: member.startswith(start)),
-            lambda member: F.substring(member, F.length(start) + 1, _TO_THE_END),
-        ),
+    return F.transform(
+        F.filter(members, lambda member: member.startswith(key)),
+        lambda member: F.substring(member, F.length(key) + 1, _TO_THE_END),
     )
 
 
@@ -166,6 +167,6 @@ def containers(value: Column) -> Column:
 def all_members(value: Column) -> Column:
     """List the members at any depth, each object's own before any that are nested in it."""
     # Where no member holds a container, that is the order of the text, and one pass finds them.
-    is_nested = value.contains('":[') | value.contains('":{')
+    is_nested = value.contains(":[") | value.contains(":{")
     by_container = F.flatten(F.transform(containers(value), children))
     return F.when(is_nested, by_container).otherwise(_find_all(value, _NEXT_MEMBER))

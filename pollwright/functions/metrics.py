@@ -6,10 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pollwright.functions.evaluation import bind
-from pollwright.functions.extended_paths import extended_match, is_understood
-from pollwright.functions.json_paths import follow, match_of
-from pollwright.functions.json_values import all_members, document, text_of, type_of, values_at
-from pollwright.functions.specs import STANDARD_KINDS
+from pollwright.functions.extended_paths import follow_extended, gives_one_value, is_understood
+from pollwright.functions.json_paths import follow
+from pollwright.functions.json_values import (
+    all_members,
+    array_text,
+    document,
+    elements,
+    text_of,
+    type_of,
+    values_at,
+)
 
 
 @cache
@@ -32,26 +39,33 @@ def read_metrics(body: str, spec: str, fields: tuple[str, ...], extended: bool =
         )
 
     def read_one(top: Column, members: Column, piece: Column) -> Column:
-        kind, steps = piece["kind"], piece["steps"]
-        reached = F.when(kind == "scan", values_at(members, steps[0]["key"])).otherwise(
-            follow(top, steps)
-        )
-        is_supported = kind.isin(*STANDARD_KINDS)
-        match = F.when(top.isNull(), None).when(
-            is_supported, bind(reached, lambda values: match_of(values, kind == "definite"))
+        kind, path, steps = piece["kind"], piece["path"], piece["steps"]
+        is_single = kind == "definite"
+        has_steps = is_single | (kind == "wildcard")
+        is_supported = has_steps | (kind == "scan")
+        reached = (
+            F.when(top.isNull(), None)
+            .when(kind == "scan", bind(steps[0]["key"], lambda key: values_at(members, key)))
+            .when(has_steps, follow(top, steps))
         )
         if extended:
-            is_supported |= is_understood(piece["path"])
-            match = match.when(is_supported, extended_match(top, piece["path"]))
-        return bind(match, lambda found: describe(top, piece, is_supported, found))
+            is_single |= ~is_supported & gives_one_value(path)
+            is_supported |= is_understood(path)
+            reached = reached.when(is_supported, follow_extended(top, path))
+        return bind(reached, lambda values: describe(piece, values, is_single, is_supported))
 
-    def describe(top: Column, piece: Column, is_supported: Column, match: Column) -> Column:
-        json_type = F.when(top.isNull(), "broken").otherwise(type_of(match["value"]))
+    def describe(piece: Column, values: Column, is_single: Column, is_supported: Column) -> Column:
+        only = F.get(values, 0)
+        json_type = (
+            F.when(values.isNull(), F.when(is_supported, "broken").otherwise("unsupported"))
+            .when(is_single, type_of(only))
+            .otherwise("array")
+        )
         of_match = {
-            "json_type": F.when(is_supported, json_type).otherwise("unsupported"),
-            "value": text_of(match["value"]),
-            "items": F.transform(match["items"], text_of),
+            "json_type": json_type,
+            "value": F.when(is_single, text_of(only)).otherwise(array_text(values)),
+            "items": F.transform(F.when(is_single, elements(only)).otherwise(values), text_of),
         }
         return F.struct(*(of_match.get(name, piece[name]).alias(name) for name in fields))
 
-    return bind(F.when(F.size(pieces) > 0, document(F.expr(body))), read_all)
+    return bind(F.when(F.size(pieces) > 0, document(body)), read_all)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollwright.functions.evaluation import once
-from pollwright.functions.json_paths import follow, member_steps, steps
+from pollwright.functions.json_paths import follow, member_steps, with_steps
 from pollwright.functions.json_values import document, text_of, type_of
 from pollwright.functions.metrics import read_metrics
 from pollwright.functions.specs import entries, last_per_name, spec_pieces
@@ -27,8 +27,7 @@ def with_spec(endpoints: DataFrame, pieces: Column | None = None) -> DataFrame:
     """
     if pieces is None:
         pieces = last_per_name(entries(spec_pieces(endpoints.columns)))
-    spec = F.transform(pieces, lambda piece: piece.withField("steps", steps(piece["path"])))
-    return endpoints.withColumn("spec", once(spec))
+    return endpoints.withColumn("spec", pieces).withColumn("spec", once(with_steps("spec")))
 
 
 def flat_metrics(rows: DataFrame, fields: Sequence[str], extended: bool = False) -> DataFrame:
@@ -74,7 +73,7 @@ def typed_scalars(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     ]
     top, match = F.col("top"), F.col("match")
     return (
-        rows.withColumn("top", document(F.col("body")))
+        rows.withColumn("top", document("body"))
         .select("*", F.inline(F.array(*lookups)))
         .withColumn("match", F.when(top.isNotNull(), F.get(follow(top, F.col("steps")), 0)))
         .withColumns({"json_type": type_of(match), "value": text_of(match)})

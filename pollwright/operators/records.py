@@ -1,5 +1,7 @@
 """Turning the metric ``key_records`` of an answer into data records."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def record_candidates(rows: DataFrame) -> DataFrame:
     without that metric give nothing.
     """
     others = [name for name in rows.columns if name != "metrics"]
-    container = F.when(F.col("json_type").isin("array", "object"), document(F.col("value")))
+    container = document("if(json_type = 'array' OR json_type = 'object', value, NULL)")
     candidates = bind(container, lambda top: F.coalesce(elements(top), F.array(top)))
     return rows.selectExpr(
         *others, f"inline(filter(metrics, m -> m.name = '{RECORDS_METRIC}'))"
@@ -65,17 +67,21 @@ def _labels(candidates: DataFrame) -> list[str]:
     return [name for name in candidates.columns if name not in ("json_type", "element")]
 
 
-def _with_members(candidates: DataFrame) -> DataFrame:
-    """Split each object into its ``fields`` and ``day``, an array of at most one member."""
-
+@cache
+def _members_by_name() -> Column:
     def field(member: Column) -> Column:
         value = bind(member_value(member), text_of)
         return F.struct(member_name(member).alias("name"), value.alias("value"))
 
+    return last_per_name(F.transform(children(F.col("element")), field))
+
+
+def _with_members(candidates: DataFrame) -> DataFrame:
+    """Split each object into its ``fields`` and ``day``, an array of at most one member."""
     # The members are sorted by name, which puts date before pday.
     return (
         candidates.where(_IS_OBJECT)
-        .withColumn("members", last_per_name(F.transform(children(F.col("element")), field)))
+        .withColumn("members", _members_by_name())
         .selectExpr(
             "*",
             "slice(filter(members, m -> m.name IN ('date', 'pday')), 1, 1) AS day",

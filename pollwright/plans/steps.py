@@ -173,7 +173,7 @@ class Fetch(_Requesting):
         self.archive = _optional_store("archive", archive)
 
     def __call__(self, tick: Tick, rows: DataFrame) -> DataFrame:
-        requests = with_method(rows.withColumn("_stored", F.col("method")), self.method)
+        requests = with_method(spread(rows).withColumn("_stored", F.col("method")), self.method)
         answered = self.transport(tick.spark).answer(requests)
         answered = materialize(answered.withColumn("method", F.col("_stored")).drop("_stored"))
         self.report(failures_of(answered), tick)

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollwright.concurrency import spread
 from pollwright.functions.clock import millis
 from pollwright.functions.endpoint_fields import ENABLED, IS_ROOT
 from pollwright.functions.specs import entries, spec_pieces
@@ -50,7 +51,8 @@ def live_http_fetch(spark: SparkSession, data_dir: str, **http: Any) -> DataFram
 
 def fetch_extract_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the enabled roots and give one row per metric."""
-    roots = with_method(load(spark, data_dir, "endpoints").where(f"{ENABLED} AND {IS_ROOT}"))
+    endpoints = spread(load(spark, data_dir, "endpoints"))
+    roots = with_method(endpoints.where(f"{ENABLED} AND {IS_ROOT}"))
     answers = recorded(spark, data_dir).answer(roots).where(SUCCEEDED)
     specified = with_spec(answers, entries(spec_pieces(roots.columns)))
     return flat_metrics(specified, ("position", "name", "json_type", "value")).selectExpr(
@@ -60,7 +62,7 @@ def fetch_extract_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_paths(spark: SparkSession, data_dir: str, extended: bool = False) -> DataFrame:
     """Check every configured path against its endpoint's answer and say why it gives no value."""
-    endpoints = load(spark, data_dir, "endpoints")
+    endpoints = spread(load(spark, data_dir, "endpoints"))
     answered = recorded(spark, data_dir).answer(with_method(endpoints, "GET"))
     return path_verdicts(with_spec(answered, spec_pieces(endpoints.columns)), extended).select(
         "doc_id", "position", "name", "path", "verdict", "value"

@@ -175,3 +175,23 @@ SELECT endpoint_id, ip, count(*) AS points, regr_slope(pct, days) AS pct_per_day
        CASE WHEN pct_now >= 90 THEN 0 WHEN pct_per_day > 0.01 THEN (90 - pct_now) / pct_per_day
        END AS days_to_90
 FROM disks GROUP BY endpoint_id, ip HAVING count(DISTINCT polled_at) >= 10"""
+
+STALE_ANSWERS = """
+WITH compared AS (
+    SELECT endpoint_id, polled_at,
+           body <> lag(body) OVER (PARTITION BY endpoint_id ORDER BY polled_at, poll_id) AS changed
+    FROM (SELECT DISTINCT * FROM polls WHERE status = 200 AND body IS NOT NULL))
+SELECT endpoint_id, count(*) AS polls, count(*) FILTER (changed) AS changes,
+       max(polled_at) FILTER (changed IS NOT FALSE) AS same_since, max(polled_at) AS last_polled
+FROM compared GROUP BY endpoint_id"""
+
+RETRY_OUTCOMES = """
+WITH tries AS (
+    SELECT method, status, lead(status) OVER in_order AS next_status,
+           epoch(lead(recorded_at) OVER in_order - recorded_at) AS wait
+    FROM responses
+    WINDOW in_order AS (PARTITION BY method, url ORDER BY recorded_at, response_id))
+SELECT method, status, count(*) AS failures, count(wait) AS retried,
+       count(*) FILTER (next_status = 200) AS recovered,
+       avg(wait) FILTER (next_status = 200) AS mean_wait_seconds
+FROM tries WHERE status IS DISTINCT FROM 200 GROUP BY method, status"""

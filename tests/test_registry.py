@@ -49,6 +49,17 @@ def test_repeated_records_are_counted_without_being_made(spark):
     )
 
 
+def test_extended_paths_feed_the_children_of_a_nested_fetch(spark):
+    rows = [
+        {"doc_id": 1, "id": "root", "url": "u", "metrics": "key_n:$[?(@ > 1)],all:$[*],one:$[0]"},
+        {"doc_id": 2, "id": "child", "metaref": "root", "url": "u/:key_n"},
+    ]
+    answer = spark.sql("SELECT 'GET' method, 'u' url, 200 status, '[1,2,3]' body")
+    fetch = fetch_nested(frame(spark, "endpoints", rows), RecordedTransport(answer), extended=True)
+    assert_same_rows(fetch.records().select("metrics.value"), [(["[1,2,3]", "[2,3]", "1"],)])
+    assert_same_rows(fetch.failures().select("url"), [("u/2",), ("u/3",)])
+
+
 def test_a_deep_fetch_from_partitioned_answers_gives_the_same(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(transports, "PARTITION_FROM_BYTES", 0)
     expected = polling.nested_fetch_full_depth(Tables(odd_dir))
