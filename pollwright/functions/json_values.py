@@ -9,6 +9,7 @@ nested more deeply, ``document`` puts a *label* with the depth after both bracke
 where its label comes again. Labels are made of control characters, which valid JSON never holds.
 """
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column
@@ -31,11 +32,14 @@ def _container(levels: int) -> str:
     return rf"[\[{{](?:{_NO_BRACKETS}{inner})*+[\]}}]"
 
 
+# One whole value: a string, a container of either kind, or a number or word.
 _SHALLOW = _container(SHALLOW_LEVELS)
 _LABEL = r"\x01\d++\x02"
 _LABELLED = rf"[\[{{](?<label>{_LABEL})(?:[^\x01]+|(?!\k<label>)\x01)*+\k<label>"
 _VALUE = rf"(?:{STRING_TOKEN}|{_LABELLED}|{_SHALLOW}|[^,\]}}]+)"
 
+# Patterns that list parts of a text in group 1. With \G a match starts where the one before it
+# ended, and strings are stepped over whole, so nothing inside a string is taken for structure.
 _BETWEEN_SPACES = rf'((?:"[^"\\]*+"|[^"\s]+)++|{STRING_TOKEN})'
 _UP_TO_DEEP_BRACKET = rf"\G(?!\z)((?:{_NO_BRACKETS}|{_SHALLOW})*+[\[\]{{}}]?)"
 _NEXT_CHILD = rf"\G(?:,|^[\[{{](?:{_LABEL})?+)((?:{STRING_TOKEN}:)?+{_VALUE})"
@@ -70,22 +74,22 @@ def _labelled(stretches: Column) -> Column:
     """Join stretches that each end in a bracket, adding the depth of that bracket."""
     numbered = F.transform(stretches, lambda text, at: F.struct(at.alias("at"), text.alias("text")))
 
-    # Before the n-th bracket of its kind lie n of that kind, and all the rest are of the other.
-    def brackets(kinds: str, sign: int, offset: int) -> Column:
+    def brackets(kinds: str, depth: Callable[[Column, Column], Column]) -> Column:
         return F.transform(
             F.filter(numbered, lambda each: each["text"].substr(-1, 1).isin(*kinds)),
-            lambda each, n: F.struct(
-                each["at"].alias("at"),
-                _with_label(each["text"], (2 * n - each["at"]) * sign + offset).alias("text"),
-            ),
+            lambda each, alike: _with_label(each, depth(alike, each["at"] - alike)),
         )
 
-    in_order = F.sort_array(F.concat(brackets("[{", 1, 0), brackets("]}", -1, -1)))
-    return F.when(F.size(stretches) > 1, F.array_join(in_order["text"], "")).otherwise(stretches[0])
+    # A bracket's depth follows from how many of its own and of the other kind lie before it.
+    opening = brackets("[{", lambda opened, closed: opened - closed)
+    closing = brackets("]}", lambda closed, opened: opened - closed - 1)
+    labelled = F.array_join(F.sort_array(F.concat(opening, closing))["text"], "")
+    return F.when(F.size(stretches) > 1, labelled).otherwise(stretches[0])
 
 
-def _with_label(text: Column, depth: Column) -> Column:
-    return F.concat(text, F.lit("\x01"), depth.cast("string"), F.lit("\x02"))
+def _with_label(stretch: Column, depth: Column) -> Column:
+    text = F.concat(stretch["text"], F.lit("\x01"), depth.cast("string"), F.lit("\x02"))
+    return F.struct(stretch["at"].alias("at"), text.alias("text"))
 
 
 def type_of(value: Column) -> Column:

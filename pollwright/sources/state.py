@@ -25,7 +25,7 @@ class FolderState:
     def before(self, spark: SparkSession, tick: datetime) -> DataFrame:
         """Read the state that a tick starts from."""
         snapshots = self._snapshots(spark, POLL_STATE)
-        version = snapshots.versions(before=millis(tick))[-1:]
+        version = snapshots.newest(before=millis(tick))
         if self._initial and not version:
             return self._initial.read(spark, POLL_STATE)
         return snapshots.read(version)

@@ -4,14 +4,14 @@ Each batch writes a new numbered folder and never touches an older one. A folder
 write has committed, so readers never see half a batch, and writing it again does nothing.
 """
 
-import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pollwright.operators.keyed import latest
+from pollwright.operators.keyed import latest, skew_join
 from pollwright.sources.stores import BATCH_COLUMN, FolderStore
 from pollwright.workspace import matching_paths
 
@@ -24,11 +24,21 @@ class Snapshots:
         self._store = FolderStore(address, table)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """List the committed versions in ascending order, or only those below ``before``."""
-        marks = matching_paths(self._spark, f"{self._folder('*')}/_SUCCESS")
-        numbers = (int(re.search(r"=(-?\d+)/_SUCCESS$", mark)[1]) for mark in marks)
-        return sorted(number for number in numbers if before is None or number < before)
+    def newest(self, before: int | None = None) -> list[int]:
+        """List the last committed version, or the last below ``before``, if there is one."""
+        return list(islice(self.versions(before=before), 1))
+
+    def versions(self, after: int | None = None, before: int | None = None) -> Iterator[int]:
+        """Go through the committed versions between two bounds, newest first.
+
+        The folder is listed once, and a version's commit mark is looked up only when its turn
+        comes, so a long history costs no more file lookups than a short one.
+        """
+        folders = matching_paths(self._spark, self._folder("*"))
+        for number in sorted((int(folder.rpartition("=")[2]) for folder in folders), reverse=True):
+            is_between = (after is None or after < number) and (before is None or number < before)
+            if is_between and matching_paths(self._spark, f"{self._folder(number)}/_SUCCESS"):
+                yield number
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as a version, unless that version is already committed."""
@@ -37,7 +47,7 @@ class Snapshots:
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """Read the rows of ``versions``, by default of the newest; none give an empty table."""
         if versions is None:
-            versions = self.versions()[-1:]
+            versions = self.newest()
         return self._spark.read.schema(self.schema).parquet(*map(self._folder, versions))
 
     def _folder(self, version: int | str) -> str:
@@ -82,14 +92,21 @@ class KeyedTable:
         elif len(changes) + 1 < self._merge_every:
             self._changes.write(news, batch)
         else:
-            self._whole.write(self._merge(whole, self._changes.read(changes).union(news)), batch)
+            stored = self._whole.read(whole).union(self._changes.read(changes))
+            self._whole.write(self._one_per_key(stored.union(news)), batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Read the table as it is, or as it was before the batch ``before``."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """Read the table as it is, or as it was before the batch ``before``.
+
+        ``matching`` has values of some key columns. Only the rows with those are then merged.
+        """
         whole, changes = self._parts(before)
-        if not changes:
-            return self._whole.read(whole).select(self._columns)
-        return self._merge(whole, self._changes.read(changes)).select(self._columns)
+        rows = self._whole.read(whole)
+        if changes:
+            rows = rows.union(self._changes.read(changes))
+        if matching is not None:
+            rows = skew_join(rows, matching.distinct(), matching.columns, "left_semi")
+        return (self._one_per_key(rows) if changes else rows).select(self._columns)
 
     def last_batch(self) -> int | None:
         """Return the number of the last batch applied, or None for a new table."""
@@ -97,12 +114,8 @@ class KeyedTable:
         return max(whole + changes, default=None)
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        whole = self._whole.versions(before)[-1:]
-        changes = self._changes.versions(before) if whole else []
-        return whole, [batch for batch in changes if batch > whole[0]]
-
-    def _merge(self, whole: list[int], changes: DataFrame) -> DataFrame:
-        return self._one_per_key(self._whole.read(whole).union(changes))
+        whole = self._whole.newest(before)
+        return whole, list(self._changes.versions(whole[0], before)) if whole else []
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self._keys, self._order).where("NOT _deleted")

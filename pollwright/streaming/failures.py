@@ -109,10 +109,9 @@ class OutageSessions(StreamJob):
             F.expr("count_if(status IS NULL) AS network_errors"),
         )
         self.periods.upsert(counts, batch)
-        touched = rows.select("appname").distinct()
-        periods = skew_join(self.periods.read(), touched, ["appname"], "left_semi")
-        outages = materialize(self._outages(periods))
-        known = skew_join(self.table.read(before=batch), touched, ["appname"], "left_semi")
+        touched = rows.select("appname")
+        outages = materialize(self._outages(self.periods.read(matching=touched)))
+        known = self.table.read(before=batch, matching=touched)
         self.table.upsert(outages, batch, deleted_keys=known.join(outages, self.KEYS, "left_anti"))
 
     def result(self) -> DataFrame:

@@ -88,8 +88,7 @@ class CounterTotals(StreamJob):
             F.expr("max(polled_at) AS latest_at"),
         )
         self.hours.upsert(hours, batch)
-        all_hours = skew_join(self.hours.read(), news.select(*NODE).distinct(), NODE, "left_semi")
-        self.table.upsert(_chain_hours(all_hours), batch)
+        self.table.upsert(_chain_hours(self.hours.read(matching=news.select(*NODE))), batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
