@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from pollwright.errors import ConfigurationError
 
+COMPLETE_MARK = "_COMPLETE"
+
 _tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
 
 
@@ -101,6 +103,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Mark ``folder`` as completely written, whether or not the cluster writes marks of its own."""
+    file_system, path = _locate(spark, f"{folder}/{COMPLETE_MARK}")
+    file_system.create(path, True).close()
+
+
+def marked_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """List the folders that match a glob pattern and are marked as completely written."""
+    marks = matching_paths(spark, f"{pattern}/{COMPLETE_MARK}")
+    return [mark.removesuffix(f"/{COMPLETE_MARK}") for mark in marks]
+
+
 def _locate(spark: SparkSession, text: str) -> tuple[Any, Any]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(text)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
