@@ -1,4 +1,4 @@
-"""The command line: launch configured jobs, run a ready-made query, or try out a metric spec."""
+"""The command line: launch configured jobs, run a ready-made query, or try out an endpoint."""
 
 import argparse
 import json
@@ -10,6 +10,7 @@ from typing import Any
 from pollwright.functions.clock import TICK_INTERVAL
 from pollwright.plans.configuration import Configuration
 from pollwright.plans.launcher import launch
+from pollwright.queries.fetching import live_endpoint_test
 from pollwright.queries.index import all_queries
 from pollwright.registry.dry_run import try_spec
 from pollwright.session import session_builder
@@ -56,6 +57,11 @@ def _parser() -> argparse.ArgumentParser:
     trial.add_argument("spec", help="name:path,name:path")
     trial.set_defaults(command=_try)
 
+    test = commands.add_parser("test", help="fetch a stored endpoint with its ancestors, live")
+    test.add_argument("data_dir", help="folder that holds the table endpoints")
+    test.add_argument("id", help="the endpoint's id")
+    test.set_defaults(command=_test)
+
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser
 
@@ -103,6 +109,12 @@ def _try(options: argparse.Namespace) -> int:
     return 0
 
 
+def _test(options: argparse.Namespace) -> int:
+    spark = session_builder().getOrCreate()
+    live_endpoint_test(spark, options.data_dir, options.id).orderBy("level").show(truncate=False)
+    return 0
+
+
 def _list(_options: argparse.Namespace) -> int:
     for name, query in all_queries().items():
         print(f"{name:28}{query.__doc__.splitlines()[0]}")

@@ -35,7 +35,13 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
     They belong to the caller's job group, so stopping a stream cancels them too.
     """
-    inherit = inheritable_thread_target(spark)
+
+    @inheritable_thread_target(spark)
+    def in_session(action: Callable[[], Any]) -> Any:
+        # Spark looks for data sources written in Python in the session that a thread has active.
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_session, action) for action in actions]
         return [each.result() for each in running]

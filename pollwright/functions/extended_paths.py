@@ -4,111 +4,98 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pollwright.functions.evaluation import bind
-from pollwright.functions.json_paths import follow, steps, take_step
-from pollwright.functions.json_values import (
-    child_values,
-    containers,
-    elements,
-    string_value,
-    text_of,
-    type_of,
+from pollwright.functions.json_paths import QUOTED, steps, take_step
+from pollwright.functions.json_values import child_values, containers, elements, length_of, type_of
+from pollwright.functions.path_filters import (
+    DEFINITE_STEPS,
+    FILTER,
+    INDEX,
+    NAME_STEP,
+    is_sound,
+    parts_of,
+    passes,
 )
 
-_QUOTED = r"'[^']*+'"
-_INDEX = r"-?[0-9]++"
-_PICK = rf"(?:{_QUOTED}|{_INDEX})"
-_NAME_STEP = r"\.(?U:[\w-]++)(?!\()"
-_DEFINITE_STEPS = rf"(?:{_NAME_STEP}|\.?\[{_PICK}\])*+"
-_LITERAL = rf"{_QUOTED}|{_INDEX}(?:\.[0-9]++)?|true|false|null"
-# The groups are the path, the operator and the literal.
-_CONDITION = rf"\s*+@({_DEFINITE_STEPS})\s*+(?:([=!<>]=|[<>])\s*+({_LITERAL})\s*+)?"
-_ALL_OF = rf"{_CONDITION}(?:&&{_CONDITION})*+"
-_FILTER = rf"\?\({_ALL_OF}(?:\|\|{_ALL_OF})*+\)"
-_UNION = rf"{_PICK}(?:\s*+,\s*+{_PICK})*+"
-_SLICE = rf"(?:{_INDEX})?:(?:{_INDEX})?"
-_SEGMENT = rf"\.(?=\.[^.])|\.\*|{_NAME_STEP}|\.?\[(?:\*|{_UNION}|{_SLICE}|{_FILTER})\]"
-_FUNCTION = r"\.(length|min|max|sum|avg|stddev)\(\)"
+_NAMES = rf"{QUOTED}(?:\s*+,\s*+{QUOTED})++"
+_INDEXES = rf"{INDEX}(?:\s*+,\s*+{INDEX})*+"
+_SLICE = rf"(?:{INDEX})?:(?:{INDEX})?"
+_BRACKET = rf"\.?\[\s*+(?:\*|{_NAMES}|{QUOTED}|{_INDEXES}|{_SLICE}|{FILTER})\s*+\]"
+_SEGMENT = rf"\.(?=\.[^.])|\.\*|{NAME_STEP}|{_BRACKET}|\.length\(\)\z"
+_CLOSING_NAMES = rf"\.?\[\s*+{_NAMES}\s*+\]\z"
+_AGGREGATE = r"\.(min|max|sum|avg|stddev)\(\)\z"
 
 
 def is_understood(path: Column) -> Column:
     """Tell whether ``follow_extended`` can evaluate a path."""
-    return path.rlike(rf"^\$(?:{_SEGMENT})*+(?:{_FUNCTION})?\z")
+    is_grammatical = _rooted(path).rlike(rf"^\$(?:{_SEGMENT})*+(?:{_AGGREGATE})?\z")
+    return is_grammatical & F.forall(F.filter(_segments(path), _is_filter), is_sound)
 
 
 def gives_one_value(path: Column) -> Column:
     """Tell whether a path stands for a single value rather than a list."""
-    return path.rlike(rf"(?:^\${_DEFINITE_STEPS}|{_FUNCTION})\z")
+    definite = rf"^\${DEFINITE_STEPS}(?:{_CLOSING_NAMES}|\.length\(\))?\z"
+    return _rooted(path).rlike(f"{definite}|{_AGGREGATE}")
 
 
 def follow_extended(document: Column, path: Column) -> Column:
-    """List what a path that is understood reaches; a closing function reaches its result."""
-    reached = F.aggregate(
-        _parts(path, _SEGMENT),
-        F.array(document),
-        lambda values, segment: F.flatten(F.transform(values, lambda v: _advance(v, segment))),
-    )
-    function = F.regexp_extract(path, rf"{_FUNCTION}\z", 1)
-    closes_one_value = path.rlike(rf"^\${_DEFINITE_STEPS}{_FUNCTION}")
+    """List what a path that is understood reaches; a closing aggregate reaches its result."""
 
-    def closed(values: Column) -> Column:
-        only = F.get(values, 0)
-        contents = F.when(only.rlike(r"^[\[{]"), child_values(only))
-        result = _apply(function, F.when(closes_one_value, contents).otherwise(values))
-        return F.when(function == "", values).otherwise(F.array(result))
+    def follow_all(segments: Column) -> Column:
+        def advance(values: Column, number: Column) -> Column:
+            segment, is_last = segments[number], number == F.size(segments) - 1
+            return F.flatten(F.transform(values, lambda v: _advance(v, document, segment, is_last)))
 
-    return bind(reached, closed)
+        return F.aggregate(F.transform(segments, lambda _, n: n), F.array(document), advance)
 
+    function = F.regexp_extract(path, _AGGREGATE, 1)
+    closes_one_value = _rooted(path).rlike(rf"^\${DEFINITE_STEPS}{_AGGREGATE}")
 
-def _parts(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+    def closed(values: Column) -> Column:
+        inputs = F.when(closes_one_value, elements(F.get(values, 0))).otherwise(values)
+        return F.when(function == "", values).otherwise(F.array(_aggregate(function, inputs)))
 
+    return bind(bind(_segments(path), follow_all), closed)
 
-def _advance(value: Column, segment: Column) -> Column:
-    candidates = F.coalesce(elements(value), F.array(value))
-    return (
-        F.when(segment == ".", containers(value))
-        .when(segment == ".*", child_values(value))
-        .when(segment.endswith(")]"), F.filter(candidates, lambda each: _passes(each, segment)))
-        .otherwise(F.flatten(F.transform(steps(segment), lambda step: take_step(value, step))))
-    )
 
+def _rooted(path: Column) -> Column:
+    return F.regexp_replace(path, r"^(?=\p{L})", r"\$.")
 
-def _passes(value: Column, segment: Column) -> Column:
-    return F.exists(
-        _parts(segment, _ALL_OF),
-        lambda all_of: F.forall(_parts(all_of, _CONDITION), lambda each: _holds(value, each)),
-    )
 
+def _segments(path: Column) -> Column:
+    return F.regexp_extract_all(_rooted(path), F.lit(_SEGMENT), 0)
 
-def _holds(value: Column, condition: Column) -> Column:
-    """Without an operator the path must reach something. Values of two types are just unequal."""
-    path, operator, literal = (F.regexp_extract(condition, _CONDITION, n) for n in (1, 2, 3))
-    wanted = F.when(literal.startswith("'"), string_value(F.btrim(literal, F.lit("'"))))
 
-    def test(found: Column) -> Column:
-        relation = bind(wanted.otherwise(literal), lambda other: _relation(found, other))
-        return F.when(operator == "", found.isNotNull()).otherwise(
-            F.coalesce(F.contains(operator, relation), F.lit(False)) != (operator == "!=")
-        )
+def _is_filter(segment: Column) -> Column:
+    return segment.rlike(r"^\.?\[\s*+\?")
 
-    return bind(F.get(follow(value, steps(path)), 0), test)
 
+def _advance(value: Column, top: Column, segment: Column, is_last: Column) -> Column:
+    def passing(parts: Column) -> Column:
+        candidates = F.when(value.startswith("{"), F.array(value)).otherwise(child_values(value))
+        return F.filter(candidates, lambda each: passes(each, top, parts))
 
-def _relation(value: Column, other: Column) -> Column:
-    """Give "<", "=" or ">" for two values of one type, and null for any others."""
+    # A closing union of names gives one object of those members, not each of their values.
+    makes_object = is_last & segment.rlike(f"^{_CLOSING_NAMES}") & value.startswith("{")
 
-    def compare(left: Column, right: Column) -> Column:
-        return F.when(left < right, "<").when(left > right, ">").otherwise("=")
+    def picked(step: Column) -> Column:
+        key = F.when(makes_object, step["key"]).otherwise("")
+        return F.transform(take_step(value, step), lambda found: F.concat(key, found))
+
+    def gathered(found: Column) -> Column:
+        as_object = F.concat(F.lit("{"), F.array_join(F.array_distinct(found), ","), F.lit("}"))
+        return F.when(makes_object, F.array(as_object)).otherwise(found)
 
     return (
-        F.when(type_of(value) != type_of(other), None)
-        .when(type_of(value) == "number", compare(value.cast("double"), other.cast("double")))
-        .otherwise(compare(text_of(value), text_of(other)))
+        F.when(segment == ".", containers(value))
+        .when(segment == ".*", child_values(value))
+        .when(segment == ".length()", F.array_compact(F.array(length_of(value))))
+        .when(_is_filter(segment), bind(parts_of(segment), passing))
+        .otherwise(bind(F.flatten(F.transform(steps(segment), picked)), gathered))
     )
 
 
-def _apply(function: Column, inputs: Column) -> Column:
-    """Apply a closing function; all but length look only at the numbers among the inputs."""
+def _aggregate(function: Column, inputs: Column) -> Column:
+    """Apply a closing aggregate to the numbers among the inputs."""
 
     def total(numbers: Column) -> Column:
         return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
@@ -119,8 +106,7 @@ def _apply(function: Column, inputs: Column) -> Column:
     def statistic(numbers: Column) -> Column:
         squares = bind(mean(numbers), lambda mid: F.transform(numbers, lambda n: (n - mid) ** 2))
         return (
-            F.when(function == "length", F.array_size(inputs))
-            .when(F.array_size(numbers) == 0, None)
+            F.when(F.array_size(numbers) == 0, None)
             .when(function == "min", F.array_min(numbers))
             .when(function == "max", F.array_max(numbers))
             .when(function == "sum", total(numbers))

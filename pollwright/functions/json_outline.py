@@ -1,72 +1,127 @@
 """The structure of a JSON document without its values, for which Spark has no function.
 
 ``schema_of_variant`` comes close, but merges an array's elements of different types into one.
+Here values are blanked in the JVM, and only the few distinct skeletons are walked in Python.
 """
 
 import json
+import re
 import sys
-from typing import Any
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-# The UDF carries its own code, so that executors need not have this package installed.
+from pollwright.functions.json_text import STRING_TOKEN, is_json
+
+# The walk carries its own code, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PLACE = "path string, step string, depth int, types array<string>, place int, last_below int"
+
+_NO_NUMBER = rf'{STRING_TOKEN}|[^"\d-]++'
+# In turn: empty the strings, zero the fractions and the integers that surely fit a bigint, and
+# shorten each run of equal flat objects to one.
+_BLANKS = (
+    (rf'({STRING_TOKEN}\s*+:)|(?=(")){STRING_TOKEN}|\s++', "$1$2$2"),
+    (rf"\G((?:{_NO_NUMBER}|-?\d++(?![.eE]))*+)[-+.eE\d]++", r"$1\0.0"),
+    (rf"\G((?:{_NO_NUMBER}|0\.0|-?\d{{19,}}+)*+)-?\d++", r"$1\0"),
+    (rf'({STRING_TOKEN})|(\{{(?:{STRING_TOKEN}|[^"\[{{}}]++)*+\}})(?:,\2)*+', "$1$2"),
+)
+_TOKEN = re.compile(rf'(?:({STRING_TOKEN}):)?(""|[\[\]{{}}]|[^,\]}}]+)')
 _TYPE_NAMES = {
-    str: "string",
-    int: "integer",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-    list: "array",
-    dict: "object",
+    "{": "object",
+    "[": "array",
+    '""': "string",
+    "0": "integer",
+    "0.0": "number",
+    "true": "boolean",
+    "false": "boolean",
+    "null": "null",
 }
+_PLACES_PER_BATCH = 1000
+
+
+def skeleton(body: Column) -> Column:
+    """Blank the values of a JSON body, so that equally built ones are equal; null if broken."""
+    blanked = body
+    for pattern, replacement in _BLANKS:
+        blanked = F.regexp_replace(blanked, pattern, replacement)
+    return F.when(is_json(body), blanked)
 
 
-def outline(body: Column) -> Column:
-    """Describe the structure of a JSON body; null if it is broken.
+def places(rows: DataFrame, scalars_only: bool = False) -> DataFrame:
+    """Replace the column ``skeleton`` by one row of ``PLACE`` per distinct place, at any depth.
 
-    The outline is a JSON array with one ``[type, step, ...]`` per distinct place and type. A
-    step is ``.name`` or ``[]``, and a number that fits a bigint has the type "integer". Equally
-    built bodies have equal outlines, so they can be counted before anything is exploded.
+    A ``path`` is made of steps ``.name`` and ``[]``. Among its ``types``, a number that fits a
+    bigint is an "integer". Places are numbered from the top down, so those below one are the
+    numbers after its own ``place`` up to its ``last_below``.
     """
-    # Marked so that the optimizer never copies the call into a filter and decodes twice.
-    return F.arrow_udf(_outlines, "string").asNondeterministic()(body)
-
-
-def _outlines(bodies: pa.Array) -> pa.Array:
-    # NaN and Infinity are not JSON, and int refuses them.
-    decoder = json.JSONDecoder(parse_int=_whole_number, parse_constant=int)
-    texts: dict[frozenset, str] = {}
-
-    def describe(body: str | None) -> str | None:
-        try:
-            places = _places(decoder.decode(body or ""))
-        except (ValueError, RecursionError):
-            return None
-        if places not in texts:
-            texts[places] = json.dumps(sorted((kind, *steps) for kind, steps in places))
-        return texts[places]
-
-    return pa.array(map(describe, bodies.to_pylist()), pa.string())
-
-
-def _whole_number(digits: str) -> int | float:
-    fits_bigint = len(digits) <= 20 and -(2**63) <= int(digits) < 2**63
-    return int(digits) if fits_bigint else float(digits)
-
-
-def _places(document: Any) -> frozenset:
-    places, pending = set(), [((), document)]
-    for steps, value in pending:
-        kind = type(value)
-        if kind is dict:
-            pending += [((*steps, "." + name), member) for name, member in value.items()]
-        elif kind is list:
-            below = (*steps, "[]")
-            pending += [(below, element) for element in value]
-        places.add((_TYPE_NAMES[kind], steps))
-    return frozenset(places)
+    fields = StructType.fromDDL(PLACE)
+    walk = partial(_walk_batches, scalars_only, pa.struct(to_arrow_schema(fields)))
+    return rows.mapInArrow(walk, StructType([*rows.drop("skeleton").schema, *fields]))
+
+
+class _Place:
+    def __init__(self):
+        self.types: set[str] = set()
+        self.below: dict[str, _Place] = {}
+        self.size = 1
+
+
+def _walk_batches(
+    scalars_only: bool, layout: pa.StructType, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = (
+            (row, place)
+            for row, text in enumerate(batch["skeleton"])
+            for place in _from_the_top(_tree(text.as_py()), scalars_only)
+        )
+        for part in batched(found, _PLACES_PER_BATCH):
+            rows, described = zip(*part)
+            kept = batch.drop_columns("skeleton").take(list(rows))
+            columns = [*kept.columns, *pa.array(described, layout).flatten()]
+            yield pa.record_batch(columns, [*kept.column_names, *layout.names])
+
+
+def _tree(text: str) -> _Place:
+    """Merge a skeleton's values into a tree of places, without recursion."""
+    made = [_Place()]
+    inside = made[:]
+    for name, token in _TOKEN.findall(text):
+        if token in "]}":
+            inside.pop()
+            continue
+        if "\\" in name:
+            name = f'"{json.loads(name)}"'.encode(errors="replace").decode()
+        below, step = inside[-1].below, f".{name[1:-1]}" if name else "[]"
+        if step not in below:
+            made.append(below.setdefault(step, _Place()))
+        below[step].types.add(_TYPE_NAMES.get(token) or _long_number_type(token))
+        if token in "[{":
+            inside.append(below[step])
+    for place in reversed(made):
+        place.size += sum(inner.size for inner in place.below.values())
+    return made[1]
+
+
+def _long_number_type(digits: str) -> str:
+    return "integer" if len(digits) <= 20 and -(2**63) <= int(digits) < 2**63 else "number"
+
+
+def _from_the_top(top: _Place, scalars_only: bool) -> Iterator[tuple]:
+    pending, number = [(top, "", "", 0)], 0
+    while pending:
+        place, path, step, depth = pending.pop()
+        path += step
+        if types := place.types - {"array", "object"} if scalars_only else place.types:
+            yield path, step, depth, sorted(types), number, number + place.size - 1
+        pending += [(inner, path, step, depth + 1) for step, inner in place.below.items()]
+        number += 1

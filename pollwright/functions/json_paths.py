@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pollwright.functions.evaluation import bind
 from pollwright.functions.json_values import children, member_key, values_at
 
-_STEP = r"(?U)(\.[\w-]++|'[^']*+'|[-0-9:*]++)"
+QUOTED = r"""(?:'[^']*+'|"[^"]*+")"""
+
+_STEP = rf"(?U)(\.[\w-]++|{QUOTED}|[-0-9:*]++)"
 _BOUNDS = (r"^-?[0-9]++", r"(?<=:)-?[0-9]++\z")
 
 
@@ -26,7 +28,7 @@ def steps(path: Column) -> Column:
 
     def step(token: Column) -> Column:
         name = F.when(token.startswith("."), F.substr(token, F.lit(2))).when(
-            token.startswith("'"), F.btrim(token, F.lit("'"))
+            token.substr(1, 1).isin("'", '"'), unquoted(token)
         )
         # As doubles, indexes of any length are simply beyond the end.
         start, end = (F.regexp_substr(token, F.lit(bound)).cast("double") for bound in _BOUNDS)
@@ -36,6 +38,11 @@ def steps(path: Column) -> Column:
     return F.transform(F.regexp_extract_all(path, F.lit(_STEP)), step)
 
 
+def unquoted(text: Column) -> Column:
+    """Give what stands between the quotes of a text that matches ``QUOTED``."""
+    return F.substr(text, F.lit(2), F.length(text) - 2)
+
+
 @cache
 def with_steps(pieces: str) -> Column:
     """Add the ``steps`` of its path to each piece in the column ``pieces``."""

@@ -1,17 +1,8 @@
-"""Strict reading of JSON of a known shape, with built-in expressions only.
-
-Spark's JSON functions accept text after the first value and respell some numbers (``1.50``
-becomes ``1.5``). Both would change what counts as a usable answer, so ``parse_json`` guards
-against them.
-"""
-
-from collections.abc import Iterable
+"""Telling valid JSON from broken text, and reading numbers and dates from a value's text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pollwright.functions.evaluation import bind
-
 WHOLE_NUMBER = r"^-?[0-9]{1,15}\z"
 NUMBER = r"^-?[0-9]{1,15}(\.[0-9]+)?\z"
 
@@ -20,13 +11,9 @@ STRING_TOKEN = r'"[^"\\]*(?:\\.[^"\\]*+)*+"'
 SHALLOW_LEVELS = 4
 
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
-_NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-# Numbers that Spark may respell: all but modest whole numbers and short, ordinary fractions.
-_KEPT = r"(?:0|-?[1-9]\d{0,17}+|-?(?!0\.000)\d{1,7}+\.\d{1,6}+(?<!0))(?![\d.eE])"
-_HOLDS_RESPELLED = rf"[:,\[]\s*+(?=[\d-])(?!{_KEPT})"
-_UP_TO_RESPELLED = rf'\G((?:{STRING_TOKEN}|[^"\d-]++|{_KEPT})*+)({_NUMBER_TOKEN})(?!\s*:)'
+NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _END_MARK = "end of the polled text"
-_STRICT = {
+STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
@@ -34,44 +21,9 @@ _STRICT = {
 }
 
 
-def _wrapped(text: Column) -> Column:
-    """Embed a text so that it is one whole JSON value if it is the only item before the mark."""
-    return F.concat(F.lit('{"items":['), text, F.lit(f'],"mark":"{_END_MARK}"}}'))
-
-
-def _by_variant(wrapped: Column, schema: str) -> Column:
-    def only_item(document: Column) -> Column:
-        is_marked = F.try_variant_get(document, "$.mark", "string") == _END_MARK
-        is_single = F.try_variant_get(document, "$.items[1]", "variant").isNull()
-        return F.when(is_marked & is_single, F.try_variant_get(document, "$.items[0]", schema))
-
-    return bind(F.try_parse_json(wrapped), only_item)
-
-
-def parse_json(text: Column, schema: str) -> Column:
-    """Read one complete JSON array or object as the DDL type ``schema``.
-
-    Broken text gives null, and so does each part that has another shape than the schema asks
-    for. A ``string`` receives the text of any value: numbers as written, containers as JSON.
-    """
-    wrapped = _wrapped(text)
-    quoted = F.regexp_replace(wrapped, _UP_TO_RESPELLED, '$1"$2"')
-    exact = F.when(text.rlike(_HOLDS_RESPELLED), quoted).otherwise(wrapped)
-
-    # from_json is several times faster than a variant, but gives up at the first odd part.
-    def only_item(read: Column) -> Column:
-        is_whole = (read["mark"] == _END_MARK) & (F.size(read["items"]) == 1)
-        return F.when(read["misfit"].isNotNull(), _by_variant(read["misfit"], schema)).when(
-            is_whole, read["items"][0]
-        )
-
-    layout = f"items array<{schema}>, mark string, misfit string"
-    return bind(F.from_json(exact, layout, _STRICT), only_item)
-
-
 def _plain_value(levels: int) -> str:
     """Spell out JSON's grammar, without space and escapes, for up to ``levels`` of nesting."""
-    scalar = f"{_PLAIN_STRING}|{_NUMBER_TOKEN}|true|false|null"
+    scalar = f"{_PLAIN_STRING}|{NUMBER_TOKEN}|true|false|null"
     if not levels:
         return f"(?:{scalar})"
     inner = _plain_value(levels - 1)
@@ -98,18 +50,13 @@ def passes_parser(text: Column) -> Column:
     """
     mark = F.lit(f',"mark":"{_END_MARK}"}}')
     twice = F.concat(F.lit('{"a":['), text, F.lit('],"b":'), text, mark)
-    return F.from_json(twice, "mark string", _STRICT)["mark"].eqNullSafe(_END_MARK)
+    return F.from_json(twice, "mark string", STRICT)["mark"].eqNullSafe(_END_MARK)
 
 
 def unescaped(string_token: Column) -> Column:
     """Give the text that a valid JSON string stands for."""
     as_array = F.concat(F.lit("["), string_token, F.lit("]"))
-    return F.get(F.from_json(as_array, "array<string>", _STRICT), 0)
-
-
-def text_struct(members: Iterable[str]) -> str:
-    """Return the DDL type that reads the named members of an object by their text."""
-    return "struct<" + ", ".join(f"`{name}`: string" for name in members) + ">"
+    return F.get(F.from_json(as_array, "array<string>", STRICT), 0)
 
 
 def whole_number(text: Column) -> Column:

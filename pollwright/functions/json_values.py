@@ -51,8 +51,12 @@ _TO_THE_END = 2**31 - 1
 
 @cache
 def document(text: str) -> Column:
-    """Give the top value of the SQL expression ``text``, or null unless that is valid JSON."""
-    body = F.expr(text)
+    """Give the ``top_value`` of the SQL expression ``text``."""
+    return top_value(F.expr(text))
+
+
+def top_value(body: Column) -> Column:
+    """Give the value that a whole document stands for, or null unless it is valid JSON."""
     rewritten = bind(_find_all(_compact(body), _UP_TO_DEEP_BRACKET), _labelled)
     return F.when(is_plain_json(body), body).when(passes_parser(body), rewritten)
 
@@ -125,6 +129,17 @@ def array_text(values: Column) -> Column:
     return F.concat(F.lit("["), F.regexp_replace(F.array_join(values, ","), _LABEL, ""), F.lit("]"))
 
 
+def object_text(members: Column) -> Column:
+    """Write a list of ``"name":value`` as one compact JSON object, leaving out nulls."""
+    joined = F.regexp_replace(F.array_join(members, ","), _LABEL, "")
+    return F.concat(F.lit("{"), joined, F.lit("}"))
+
+
+def length_of(value: Column) -> Column:
+    """Give the number of a container's ``children``, as a value; a scalar gives null."""
+    return F.when(value.substr(1, 1).isin("[", "{"), F.size(children(value)).cast("string"))
+
+
 def children(value: Column) -> Column:
     """List an array's elements, or an object's members as ``"name":value``; a scalar has none."""
     return _find_all(value, _NEXT_CHILD)

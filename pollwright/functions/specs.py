@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pollwright.functions.evaluation import bind
 
 SPEC_PREFIX = "metrics"
+# A column of this name holds any number of a spec's texts, as an array.
+SPEC_TEXTS = "metrics_texts"
 
 # A comma belongs to a piece if the next square bracket is a closing one.
 _PIECE = r"(?:[^,]++|,(?=[^\[\]]*+\]))++"
@@ -34,7 +36,9 @@ def spec_pieces(columns: Iterable[str], prefix: str = SPEC_PREFIX) -> Column:
     standard kind of path, "unsupported", or "no_colon" for a piece that has no path at all.
     """
     splits = ", ".join(
-        f"regexp_extract_all(coalesce(`{name}`, ''), r'{_PIECE}', 0)"
+        f"flatten(transform(`{name}`, text -> {_split('text')}))"
+        if name == SPEC_TEXTS
+        else _split(f"`{name}`")
         for name in columns
         if name.startswith(prefix)
     )
@@ -53,6 +57,10 @@ def spec_pieces(columns: Iterable[str], prefix: str = SPEC_PREFIX) -> Column:
                  ELSE 'unsupported' END AS kind))""")
 
 
+def _split(text: str) -> str:
+    return f"regexp_extract_all(coalesce({text}, ''), r'{_PIECE}', 0)"
+
+
 def entries(pieces: Column, kind: str | None = None) -> Column:
     """Keep the pieces that have a path, or only those with a path of the given ``kind``."""
     return F.filter(pieces, lambda piece: piece.kind == kind if kind else piece.path.isNotNull())

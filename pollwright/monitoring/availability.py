@@ -59,7 +59,7 @@ def missed_polls(
     times = skew_join(polls.select(*POLL_ORDER, "endpoint_id"), periods, ["endpoint_id"], "inner")
     gap = "(unix_micros(polled_at) - unix_micros(previous.polled_at))"
     return (
-        Series.over_time(["endpoint_id"], POLL_ORDER)
+        Series(["endpoint_id"], POLL_ORDER)
         .with_previous(times.distinct(), "polled_at")
         .where(f"{gap} > 2 * period_ms * 1000")
         .selectExpr(
@@ -85,7 +85,7 @@ def answer_staleness(polls: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        Series.over_time(["endpoint_id"], POLL_ORDER)
+        Series(["endpoint_id"], POLL_ORDER)
         .with_previous(digests, "digest")
         .selectExpr("*", "digest <> previous.digest AS changed")
         .groupBy("endpoint_id")
@@ -104,7 +104,7 @@ def retry_outcomes(responses: DataFrame) -> DataFrame:
     recovered = "following.status = 200"
     wait = "(unix_micros(following.recorded_at) - unix_micros(recorded_at)) / 1e6"
     return (
-        Series.over_time(["method", "url"], ["recorded_at", "response_id"])
+        Series(["method", "url"], ["recorded_at", "response_id"])
         .with_following(tries, "status", "recorded_at")
         .where(FAILED)
         .groupBy("method", "status")

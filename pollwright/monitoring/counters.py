@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollwright.functions.json_text import whole_number
-from pollwright.monitoring.readings import NODE, distinct_polls, node_series, of_kind, with_objects
+from pollwright.monitoring.readings import NODE, delivered_polls, node_series, of_kind, with_objects
 from pollwright.operators.series import Series
 from pollwright.schemas import POLL_ORDER
 
@@ -16,7 +16,7 @@ def counter_deltas(polls: DataFrame) -> DataFrame:
     readings = node_series(polls, "pools", {name: name for name in REFUSAL_COUNTERS}, whole_number)
     points = readings.unpivot([*POLL_ORDER, *NODE], None, "counter", "value").dropna(subset="value")
     return (
-        Series.over_time([*NODE, "counter"], POLL_ORDER)
+        Series([*NODE, "counter"], POLL_ORDER)
         .with_previous(points, "value")
         .where("previous IS NOT NULL")
         .selectExpr(
@@ -35,12 +35,12 @@ def ingest_rates(polls: DataFrame) -> DataFrame:
     """Estimate documents per second from consecutive counts; null after a purge."""
     docs = whole_number(F.expr("get(objects, 0).docs"))
     counts = (
-        with_objects(distinct_polls(polls, of_kind("count"), "endpoint_id"), ["docs"])
+        with_objects(delivered_polls(polls, of_kind("count"), "endpoint_id"), ["docs"])
         .select(*POLL_ORDER, "endpoint_id", docs.alias("docs"))
         .where("docs IS NOT NULL")
     )
     return (
-        Series.over_time(["endpoint_id"], POLL_ORDER)
+        Series(["endpoint_id"], POLL_ORDER)
         .with_previous(counts, "docs", "polled_at")
         .where("previous IS NOT NULL")
         .selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollwright.functions.clock import DAY, micros, period_number
-from pollwright.monitoring.readings import distinct_polls, health_polls, node_values, of_kind
+from pollwright.monitoring.readings import delivered_polls, health_polls, node_values, of_kind
 from pollwright.operators.series import Series, as_of
 from pollwright.schemas import POLL_ORDER
 
@@ -17,7 +17,7 @@ def health_spans(polls: DataFrame) -> DataFrame:
     """Condense each endpoint's health polls into periods of one colour."""
     reports = health_polls(polls, "endpoint_id").withColumn("polls", F.lit(1))
     return (
-        Series.over_time(["endpoint_id"], POLL_ORDER)
+        Series(["endpoint_id"], POLL_ORDER)
         .runs(reports, "health", {"polls": F.sum})
         .selectExpr(
             "endpoint_id",
@@ -40,7 +40,7 @@ def daily_health_time(
     """
     day = micros(DAY)
     periods = (
-        Series.over_time(["endpoint_id"], POLL_ORDER)
+        Series(["endpoint_id"], POLL_ORDER)
         .with_following(health_polls(polls, "endpoint_id"), "polled_at")
         .selectExpr(
             "*",
@@ -63,7 +63,7 @@ def daily_health_time(
 
 def health_with_node_load(polls: DataFrame, max_age: timedelta = timedelta(hours=3)) -> DataFrame:
     """Attach to each health poll a summary of its cluster's last nodes poll, if that is recent."""
-    nodes_polls = distinct_polls(polls, f"{of_kind('nodes')} AND appname IS NOT NULL", "appname")
+    nodes_polls = delivered_polls(polls, f"{of_kind('nodes')} AND appname IS NOT NULL", "appname")
     summaries = (
         node_values(nodes_polls, {"heap": "heap.pct", "load": "load"})
         .groupBy(*POLL_ORDER, "appname")

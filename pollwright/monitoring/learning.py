@@ -14,7 +14,7 @@ from pollwright.concurrency import side_by_side
 from pollwright.functions.clock import in_utc
 from pollwright.monitoring.health import health_with_node_load
 from pollwright.monitoring.readings import NODE, node_series
-from pollwright.workspace import materialize, materialize_measured
+from pollwright.workspace import matching_paths, materialize, materialize_measured
 
 PROFILE_MEMBERS = {
     "mean_heap": "heap.pct",
@@ -66,10 +66,13 @@ def risk_examples(polls: DataFrame) -> DataFrame:
     )
 
 
-def train_risk_model(examples: DataFrame, path: str) -> None:
-    """Fit a lightly regularised logistic regression and save it at ``path``."""
+def train_risk_model(examples: DataFrame, folder: str) -> str:
+    """Fit a lightly regularised logistic regression and return where in ``folder`` it is saved."""
     labelled = _with_features(examples).withColumn("label", F.col("unhealthy").cast("double"))
-    LogisticRegression(regParam=1e-3, family="binomial", tol=1e-4).fit(labelled).save(path)
+    model = LogisticRegression(regParam=1e-3, family="binomial", tol=1e-4).fit(labelled)
+    path = f"{folder}/version={len(matching_paths(examples.sparkSession, f'{folder}/version=*'))}"
+    model.save(path)
+    return path
 
 
 def score_risk(examples: DataFrame, path: str) -> DataFrame:
@@ -85,8 +88,7 @@ def health_risks(polls: DataFrame, score_from: datetime, model_path: str) -> Dat
     training, later = examples.where(is_earlier), examples.where(~is_earlier)
     if training.isEmpty():
         return later.withColumn("risk", F.lit(0.5))
-    train_risk_model(training, model_path)
-    return score_risk(later, model_path)
+    return score_risk(later, train_risk_model(training, model_path))
 
 
 def _with_features(examples: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pollwright.functions.json_text import number, whole_number
 from pollwright.monitoring.readings import (
     NODE,
     NODE_KINDS,
-    distinct_polls,
+    delivered_polls,
     node_series,
     node_values,
     of_kind,
@@ -85,7 +85,7 @@ def heap_alerts(polls: DataFrame, raise_at: float = 85, clear_below: float = 75)
         .withColumns({"alerting": alerting, "readings": F.lit(1)})
     )
     return (
-        Series.over_time(NODE, POLL_ORDER)
+        Series(NODE, POLL_ORDER)
         .runs(readings, "alerting", {"readings": F.sum, "peak": F.max})
         .where("alerting")
         .selectExpr(
@@ -140,7 +140,7 @@ def shard_balance(polls: DataFrame) -> DataFrame:
 def membership_changes(polls: DataFrame) -> DataFrame:
     """List the nodes that joined or left between an endpoint's consecutive usable nodes polls."""
     members = (
-        with_objects(distinct_polls(polls, of_kind("nodes"), "endpoint_id"), ["ip"])
+        with_objects(delivered_polls(polls, of_kind("nodes"), "endpoint_id"), ["ip"])
         .selectExpr(*POLL_ORDER, "endpoint_id", "array_compact(objects.ip) AS ips")
         .where("size(ips) > 0")
     )
@@ -148,7 +148,7 @@ def membership_changes(polls: DataFrame) -> DataFrame:
         transform(array_except(ips, previous.ips), ip -> struct(ip AS ip, 'joined' AS movement)),
         transform(array_except(previous.ips, ips), ip -> struct(ip AS ip, 'left' AS movement)))"""
     return (
-        Series.over_time(["endpoint_id"], POLL_ORDER)
+        Series(["endpoint_id"], POLL_ORDER)
         .with_previous(members, "ips", "polled_at")
         .selectExpr(
             "endpoint_id",
@@ -176,7 +176,7 @@ def resample_heap(
     last = period_number(f"coalesce(following.polled_at - {instant}, polled_at)", step)
     grid_at = f"point * {micros(step)}"
     return (
-        Series.over_time(NODE, POLL_ORDER)
+        Series(NODE, POLL_ORDER)
         .with_following(readings, "polled_at")
         .withColumn("point", F.explode(F.when(first <= last, F.sequence(first, last))))
         .selectExpr(

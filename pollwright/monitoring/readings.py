@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pollwright.concurrency import spread
 from pollwright.functions.evaluation import once
-from pollwright.functions.json_text import number, parse_json, text_struct
+from pollwright.functions.json_text import number
+from pollwright.functions.json_typed import parse_json, text_struct
 from pollwright.operators.requests import SUCCEEDED
 from pollwright.schemas import POLL_ORDER
 
@@ -25,20 +26,20 @@ def of_kind(*kinds: str) -> str:
     return f"{SUCCEEDED} AND ({endings})"
 
 
-def distinct_polls(polls: DataFrame, condition: str, *columns: str) -> DataFrame:
-    """Give id, time, body and ``columns`` of the polls that meet ``condition``, each once."""
-    chosen = spread(polls, "poll_id").where(condition)
-    return chosen.select(*POLL_ORDER, *columns, "body").distinct()
+def delivered_polls(polls: DataFrame, condition: str, *columns: str) -> DataFrame:
+    """Give id, time, body and ``columns`` of each delivery of a poll that meets ``condition``."""
+    return spread(polls, "poll_id").where(condition).select(*POLL_ORDER, *columns, "body")
 
 
 def with_objects(polls: DataFrame, members: Iterable[str] | None) -> DataFrame:
     """Replace the body by ``objects``, its elements as structs of the texts of ``members``.
 
     Without ``members`` they are maps of all texts. The array is null if the body is no JSON array.
+    Copies of a poll are dropped only then, so that no body is shuffled.
     """
     element = "map<string, string>" if members is None else text_struct(members)
-    objects = once(parse_json(F.col("body"), f"array<{element}>"))
-    return polls.withColumn("objects", objects).drop("body")
+    objects = once(parse_json("body", f"array<{element}>"))
+    return polls.withColumn("objects", objects).drop("body").dropDuplicates(["poll_id"])
 
 
 def readings(polls: DataFrame, members: Iterable[str] | None) -> DataFrame:
@@ -69,13 +70,13 @@ def node_series(
     convert: Callable[[Column], Column] = number,
 ) -> DataFrame:
     """Give the ``node_values`` of one kind of polls with their endpoint, each poll once."""
-    return node_values(distinct_polls(polls, of_kind(kind), "endpoint_id"), columns, convert)
+    return node_values(delivered_polls(polls, of_kind(kind), "endpoint_id"), columns, convert)
 
 
 def health_polls(polls: DataFrame, *columns: str) -> DataFrame:
     """Give id, time, ``columns`` and ``health`` of each poll that reports green, yellow or red."""
     return (
-        with_objects(distinct_polls(polls, of_kind("health"), *columns), ["status"])
+        with_objects(delivered_polls(polls, of_kind("health"), *columns), ["status"])
         .selectExpr(*POLL_ORDER, *columns, "lower(get(objects, 0).status) AS health")
         .where("health IN ('green', 'yellow', 'red')")
     )

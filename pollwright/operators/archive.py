@@ -1,7 +1,7 @@
 """The archive of answers: adding to it, and reading it again with today's specs.
 
-A poll may have been delivered several times. Where a job reads most of each answer, it drops the
-copies first. Where it picks out little, it drops the copies of that, so no body is shuffled for it.
+A poll may have been delivered several times. Jobs first pick from each delivery what they need
+and then drop the copies of that, so a body is shuffled at most once, to meet its spec.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from pollwright.functions.clock import millis
 from pollwright.functions.evaluation import once
 from pollwright.functions.metrics import read_metrics
 from pollwright.functions.specs import SPEC_PREFIX, STANDARD_KINDS
-from pollwright.operators.extraction import flat_metrics, with_spec
+from pollwright.operators.extraction import flat_metrics, wide_metrics, with_spec
 from pollwright.operators.keyed import current_rows, latest, skew_join
 from pollwright.operators.numbering import number_rows
 from pollwright.operators.requests import SUCCEEDED
@@ -24,24 +24,22 @@ from pollwright.workspace import materialize
 
 HAS_PIECES = "size(spec) > 0"
 
-_POLL_IDS_PER_SECOND = 10**9
+_POLL_IDS_PER_MILLISECOND = 10**6
 
 
 def as_polls(answered: DataFrame, now: datetime) -> DataFrame:
     """Turn the requests of a tick, failed ones too, into rows of the archive.
 
-    A poll's id is made of the tick's second and its place in the tick. So a replay gives the same
-    ids, and the ticks that feed one archive must fall in different seconds.
+    A poll's id counts on from a million times the tick's millisecond. So a replay gives the same
+    ids, and those of one job's ticks differ as long as it makes under a billion polls a second.
     """
     elapsed = "elapsed_ms" if "elapsed_ms" in answered.columns else "int(NULL) AS elapsed_ms"
     requests = answered.where("url IS NOT NULL").selectExpr(
         "doc_id", "id", "appname", "url", "status", elapsed, "body"
     )
-    numbered, size = number_rows(requests, [F.col("doc_id")], "place")
-    if size > _POLL_IDS_PER_SECOND:
-        raise ValueError(f"a tick can archive at most {_POLL_IDS_PER_SECOND} polls, not {size}")
+    numbered, _ = number_rows(requests, [F.col("doc_id")], "place")
     return numbered.selectExpr(
-        f"{millis(now) // 1000 * _POLL_IDS_PER_SECOND}L + place AS poll_id",
+        f"{millis(now) * _POLL_IDS_PER_MILLISECOND}L + place AS poll_id",
         "id AS endpoint_id",
         "appname",
         "url",
@@ -72,9 +70,12 @@ def delivered_answers(polls: DataFrame, specs: DataFrame, *columns: str) -> Data
     return _with_specs(_good(polls, *columns), specs)
 
 
-def distinct_answers(polls: DataFrame, specs: DataFrame, *columns: str) -> DataFrame:
-    """Pair each good poll, once, with its endpoint's row of ``specs``."""
-    return _with_specs(_good(polls, *columns).distinct(), specs)
+def metrics_per_poll(
+    polls: DataFrame, specs: DataFrame, fields: Sequence[str] = ("value",)
+) -> DataFrame:
+    """Give each good poll, once, the ``wide_metrics`` of its endpoint's row of ``specs``."""
+    found = wide_metrics(delivered_answers(polls, specs), fields)
+    return found.select("poll_id", "metrics").dropDuplicates(["poll_id"])
 
 
 def _good(polls: DataFrame, *columns: str) -> DataFrame:
@@ -91,16 +92,21 @@ def path_yields(polls: DataFrame, specs: DataFrame) -> DataFrame:
 
     Broken bodies are left out, so a low ``hit_rate`` points to the path, not the connection.
     """
-    is_hit = "value IS NOT NULL AND (kind = 'definite' OR value <> '[]')"
-    answers = distinct_answers(polls, specs, "polled_at")
+    outcomes = """transform(
+        filter(metrics, m -> m.json_type NOT IN ('broken', 'unsupported')),
+        m -> struct(m.position, m.name, m.path,
+                    m.value IS NOT NULL AND (m.kind = 'definite' OR m.value <> '[]') AS is_hit))"""
+    answers = delivered_answers(polls, specs, "polled_at")
     return (
-        flat_metrics(answers, ("position", "name", "path", "kind", "json_type", "value"))
-        .where("json_type NOT IN ('broken', 'unsupported')")
+        wide_metrics(answers, ("position", "path", "kind", "json_type", "value"))
+        .selectExpr("poll_id", "endpoint_id", "polled_at", f"{outcomes} AS outcomes")
+        .dropDuplicates(["poll_id"])
+        .selectExpr("endpoint_id", "polled_at", "inline(outcomes)")
         .groupBy("endpoint_id", "position", "name", "path")
         .agg(
             F.expr("count(*) AS answers"),
-            F.expr(f"count_if({is_hit}) / count(*) AS hit_rate"),
-            F.expr(f"max(polled_at) FILTER (WHERE {is_hit}) AS last_hit"),
+            F.expr("count_if(is_hit) / count(*) AS hit_rate"),
+            F.expr("max(polled_at) FILTER (WHERE is_hit) AS last_hit"),
         )
     )
 

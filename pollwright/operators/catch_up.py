@@ -1,6 +1,5 @@
 """Following cursors page after page until each source is caught up or a page fails."""
 
-from contextlib import closing
 from datetime import datetime
 from itertools import count
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pollwright.functions.endpoint_fields import ENABLED, IS_ROOT
 from pollwright.operators.cursors import CURSOR_TYPE, STORED_CURSOR, upcoming_moves, with_course
 from pollwright.operators.keyed import skew_join
+from pollwright.operators.numbering import CHUNK
 from pollwright.operators.requests import FAILED, with_method
 from pollwright.operators.scheduling import with_state
 from pollwright.sources.stores import BATCH_COLUMN, FolderStore
@@ -27,10 +27,9 @@ PROGRESS = (
 class CatchUp:
     """A catch-up whose fetched pages and reached cursors are kept in ``folder``.
 
-    A cursor's coming urls are known beforehand, so each pass asks for several pages at once and
-    keeps those before the first failure. The first pass looks ``lookahead`` pages ahead and each
-    further one ``growth`` times as far: a long backlog takes few passes, and the pages asked for
-    in vain stay in proportion to those kept. Set both to 1 to never ask past a failed page.
+    A cursor's coming urls are known beforehand, so a pass hands the transport several pages, of
+    which a server sees none after the first that fails. The first pass covers ``lookahead`` pages
+    and each further one ``growth`` times as many, up to ``CHUNK``. Progress is stored after each.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lookahead: int = 16, growth: int = 8):
@@ -58,14 +57,14 @@ class CatchUp:
         )
         active = self._resumed(paged)
         last_batch, lookahead = self._progress.last_batch(), self._lookahead
-        with closing(transport.reusable()) as reusable:
-            for batch in count(0 if last_batch is None else last_batch + 1):
-                courses = materialize(with_course(active, now))
-                self._progress.upsert(self._follow(courses, reusable, lookahead, batch), batch)
-                active = self._resumed(courses.select(paged.columns)).where("stop_reason IS NULL")
-                if active.isEmpty():
-                    return self._progress.read()
-                lookahead *= self._growth
+        reusable = transport.narrowed(with_method(roots), unfilled=True).reusable()
+        for batch in count(0 if last_batch is None else last_batch + 1):
+            courses = materialize(with_course(active, now))
+            self._progress.upsert(self._follow(courses, reusable, lookahead, batch), batch)
+            active = self._resumed(courses.select(paged.columns)).where("stop_reason IS NULL")
+            if active.isEmpty():
+                return self._progress.read()
+            lookahead = min(lookahead * self._growth, CHUNK)
 
     def _resumed(self, paged: DataFrame) -> DataFrame:
         """Put each row where its written progress has left it."""
@@ -80,7 +79,7 @@ class CatchUp:
     ) -> DataFrame:
         """Fetch and store the next pages of ``courses`` and return the progress that makes."""
         answered = materialize(
-            transport.answer(upcoming_moves(courses, lookahead))
+            transport.answer_in_turn(upcoming_moves(courses, lookahead), "doc_id", "step_no")
             .withColumns({"page_no": F.expr("pages + step_no"), "cursor": F.col("next_cursor")})
             .select("doc_id", "id", "page_no", "cursor", "url", "status", "body")
         )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pollwright.functions.clock import millis
 from pollwright.functions.json_text import WHOLE_NUMBER
+from pollwright.operators.calendars import Calendar
 from pollwright.operators.numbering import CHUNK, count_up
 
 # The date patterns that a template may name, with their finest unit in milliseconds.
@@ -27,6 +28,7 @@ DATE_UNITS = {
 
 _TEMPLATE = r"(?s)^.*\{syncValue::([A-Z]+)::([0-9_]+)::(.*)\}"
 _LARGEST_NUMBER = 10**15 - 1
+_FILLED_URL = "substring_index(url, '{', 1) || next_cursor || substring_index(url, '}', -1)"
 
 
 def _template_part(group: int) -> str:
@@ -79,6 +81,16 @@ def _number_legs() -> str:
     return f"array({_leg(moves, f'_start + {moves} * _steps[0]', '_steps[0]')})"
 
 
+def _with_template(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "*",
+        f"{CURSOR_TYPE} AS _type",
+        f"transform(split({_template_part(2)}, '_'), step -> {_whole('step')}) AS _steps",
+        f"{_template_part(3)} AS _arg",
+        f"{STORED_CURSOR} AS _stored",
+    )
+
+
 def with_course(rows: DataFrame, now: datetime) -> DataFrame:
     """Add the struct ``course`` from each row's ``url`` and ``sync_value``.
 
@@ -88,13 +100,7 @@ def with_course(rows: DataFrame, now: datetime) -> DataFrame:
     """
     tick = millis(now)
     parsed = (
-        rows.selectExpr(
-            "*",
-            f"{CURSOR_TYPE} AS _type",
-            f"transform(split({_template_part(2)}, '_'), step -> {_whole('step')}) AS _steps",
-            f"{_template_part(3)} AS _arg",
-            f"{STORED_CURSOR} AS _stored",
-        )
+        _with_template(rows)
         .selectExpr("*", f"{_UNIT} AS _unit", f"{tick} - pmod({tick}, {_UNIT}) AS _goal")
         .selectExpr(
             "*",
@@ -130,21 +136,50 @@ def _after_move(rows: DataFrame, move: str) -> DataFrame:
              WHEN course.pattern IS NULL THEN string(_position)
              WHEN contains(course.pattern, '-') THEN left({clock}, length(course.pattern))
              ELSE left(translate({clock}, '- :', ''), length(course.pattern)) END"""
-    filled = "substring_index(url, '{', 1) || next_cursor || substring_index(url, '}', -1)"
     return (
         rows.withColumn("_position", F.expr(position))
         .withColumn("next_cursor", F.expr(cursor))
-        .withColumn("url", F.expr(f"if(course IS NULL, url, {filled})"))
+        .withColumn("url", F.expr(f"if(course IS NULL, url, {_FILLED_URL})"))
         .drop("_position")
     )
 
 
-def with_next_cursor(rows: DataFrame, now: datetime) -> DataFrame:
-    """Add ``next_cursor`` and fill it into ``url``.
+def with_next_cursor(rows: DataFrame, now: datetime, calendar: Calendar = Calendar()) -> DataFrame:
+    """Add ``next_cursor`` and fill it into ``url``; dates are written by ``calendar``.
 
     Without a template the cursor is "-" and the url stays. For a bad cursor both are null.
     """
-    return _after_move(with_course(rows, now), "least(1, course.moves)").drop("course")
+    if calendar == Calendar():
+        return _after_move(with_course(rows, now), "least(1, course.moves)").drop("course")
+    is_dated = F.expr(f"{CURSOR_TYPE} <=> 'DATE'")
+    undated = with_next_cursor(rows.where(~is_dated), now)
+    return undated.unionByName(_with_next_local_date(rows.where(is_dated), now, calendar))
+
+
+def _with_next_local_date(rows: DataFrame, now: datetime, calendar: Calendar) -> DataFrame:
+    """Make one move. Local days differ in length, so these cursors have no course of strides."""
+    pattern = "_arg" if calendar.any_pattern else f"if(_arg IN {tuple(DATE_UNITS)}, _arg, NULL)"
+    stages = {
+        "_parts": calendar.parts(pattern),
+        "_tick": calendar.written("_parts", f"{millis(now)}L"),
+        "_goal": calendar.moment("_parts", "_tick"),
+        "_start": f"if(_stored IS NULL, _goal, {calendar.moment('_parts', '_stored')})",
+        "_sound": f"""(_stored IS NULL OR _stored = {calendar.written("_parts", "_start")})
+                      AND NOT exists(_steps, step -> step IS NULL)""",
+        "_next": """if(_sound, coalesce(
+            _start + array_max(filter(_steps, step -> step <= _goal - _start)), _goal), NULL)""",
+        "next_cursor": calendar.written("_parts", "_next"),
+        "url": _FILLED_URL,
+    }
+    moved = _with_template(rows)
+    for name, value in stages.items():
+        moved = moved.withColumn(name, F.expr(value))
+    return moved.select(*rows.columns, "next_cursor")
+
+
+def bad_cursors(rows: DataFrame) -> DataFrame:
+    """Report the rows of ``with_next_cursor`` that can make no request."""
+    return rows.where("next_cursor IS NULL").selectExpr("doc_id", "id", "'bad cursor' AS reason")
 
 
 def date_cursor_lags(rows: DataFrame, now: datetime) -> DataFrame:

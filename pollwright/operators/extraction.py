@@ -90,13 +90,13 @@ def typed_scalars(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def zip_lists(rows: DataFrame, key_metric: str) -> DataFrame:
+def zip_lists(lists: DataFrame, key_metric: str) -> DataFrame:
     """Pair the list of the metric ``key_metric`` by position with the list of each other metric.
 
-    Gives ``metric``, ``position``, ``key``, ``value`` and ``aligned``, which is false where the
-    two lists differ in length, so that values may have slipped to a wrong key.
+    ``lists`` has ``metrics`` with their ``items``. Gives ``metric``, ``position``, ``key``,
+    ``value`` and ``aligned``, which is false where the two lists differ in length, so that values
+    may have slipped to a wrong key.
     """
-    lists = wide_metrics(rows, ("items",))
     others = [name for name in lists.columns if name != "metrics"]
     keys = F.get(F.filter("metrics", lambda metric: metric["name"] == key_metric), 0)["items"]
     return (

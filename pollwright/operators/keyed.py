@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The bitmap of ``possibly_among`` has at most 2 ** 20 words, or 16 MB with their numbers.
+_BITMAP_WORD_BITS = 20
+
 
 def reduce_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by ``keys`` with aggregates that Spark sorts for, such as ``max_by`` a struct.
@@ -48,3 +51,18 @@ def skew_join(
         left_route = F.when(has_null, F.xxhash64(nulls_by)).otherwise(route)
     left, right = left.withColumn("_route", left_route), right.withColumn("_route", route)
     return left.join(right, ["_route", *keys], how).drop("_route")
+
+
+def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep all rows that agree with a row of ``keys`` in its columns, and by chance a few others.
+
+    ``rows`` are not shuffled. The keys are hashed into a bitmap of fixed size, which is safe to
+    broadcast however many there are; a fuller one just lets more rows through.
+    """
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = f"shiftrightunsigned({hashed}, {64 - _BITMAP_WORD_BITS})"
+    bit = f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(
+        F.broadcast(bitmap), F.expr(f"_word = {word} AND _bits & {bit} <> 0"), "left_semi"
+    )

@@ -1,19 +1,19 @@
 """Dependent fetching: roots first, then level by level the children of what has answered.
 
-A level is one join of the waiting children with the records of the level before, one pass
-through the transport and one stored table. Records that offer a child the same values are
-paired with it once and carry their number as a weight, so repeats never multiply the work.
+The children wait in one table. A level is one join of that with the records of the level before,
+one pass through the transport and one stored table of just the requests made. Records that offer
+a child the same values are paired with it once and carry their number as a weight, so repeats
+never multiply the work.
 """
 
 from collections.abc import Sequence
-from contextlib import closing
 from dataclasses import dataclass
 from itertools import count
-from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollwright.concurrency import side_by_side
 from pollwright.functions.endpoint_fields import HOST, IS_CHILD, IS_ROOT
 from pollwright.functions.metrics import read_metrics
 from pollwright.operators.extraction import NAMES_AND_VALUES, wide_metrics, with_spec
@@ -22,16 +22,15 @@ from pollwright.operators.numbering import CHUNK, count_up
 from pollwright.operators.placeholders import MOST_COMBINATIONS, OFFERS, fill_placeholders
 from pollwright.operators.requests import FAILED, FAILURE_REASON, SUCCEEDED, with_method
 from pollwright.sources.transports import Transport
-from pollwright.workspace import PassTables
+from pollwright.workspace import PassTables, materialize
 
 DEFAULT_LEVELS = 3
 
 _METRIC_FIELDS = ("name", "json_type", "value", "items")
-_WITH_BINDINGS = """
-    sort_array(concat(metrics, transform(
-        filter(bindings, bound -> NOT array_contains(metrics.name, bound.name)),
-        bound -> struct(bound.name AS name, 'string' AS json_type, bound.value AS value,
-                        CAST(NULL AS ARRAY<STRING>) AS items))))"""
+_BINDINGS_AS_METRICS = """
+    transform(bindings, bound -> struct(
+        bound.name AS name, 'string' AS json_type, bound.value AS value,
+        CAST(NULL AS ARRAY<STRING>) AS items))"""
 
 
 @dataclass(frozen=True)
@@ -99,47 +98,72 @@ def fetch_nested(
     levels: int | None = DEFAULT_LEVELS,
     keep: Sequence[str] = (),
     extended: bool = False,
+    own_fields: str | None = None,
 ) -> NestedFetch:
     """Request the roots among ``endpoints`` and then ``levels`` levels of children.
 
     With ``levels`` None it goes on until a level gives no record. ``keep`` names further endpoint
-    columns to carry into the results.
+    columns to carry into the results. ``own_fields`` is a SQL expression over these and the
+    requested url for typed metrics that a record has unless its request gives one of that name.
     """
     labels = ["doc_id", "id", *keep]
-    carried = sorted({*labels, "metaref", *transport.columns, "spec"} - {"url"})
-    # Children travel along without a url and without copies for as long as they wait.
-    pending = with_spec(with_method(endpoints)).selectExpr(
-        *carried,
-        "url AS unfilled_url",
-        f"if({IS_ROOT}, url, NULL) AS url",
-        "CAST(array() AS ARRAY<STRUCT<name: STRING, value: STRING>>) AS bindings",
-        "0L AS parents",
-        f"if({IS_ROOT}, 1L, NULL) AS copies",
-    )
+    carried = sorted({*labels, "metaref", *transport.columns, "spec"})
+    specified = with_spec(with_method(endpoints)).select(*carried)
     stored = PassTables(endpoints.sparkSession, "level")
-    with closing(transport.reusable(inf if levels is None else levels + 1)) as reusable:
-        for level in count():
-            rows, found = stored.add(
-                _request(pending, reusable, extended),
-                records=f"count_if({SUCCEEDED})",
-                waiting="count_if(copies IS NULL)",
-                prolific=f"bool_or({MOST_COMBINATIONS} > {CHUNK})",
-            )
-            waiting = rows.where("copies IS NULL").selectExpr(
-                *carried, "unfilled_url", "unfilled_url AS url"
-            )
-            if level == levels or not found["records"] or not found["waiting"]:
-                return NestedFetch(stored.read_all().where("copies IS NOT NULL"), waiting, labels)
-            pending = _child_requests(waiting, rows.where(SUCCEEDED), spread=found["prolific"])
 
+    def store_level(pending: DataFrame, answering: Transport) -> tuple[DataFrame, dict]:
+        return stored.add(
+            _request(pending, answering, extended, own_fields),
+            records=f"count_if({SUCCEEDED})",
+            prolific=f"bool_or({MOST_COMBINATIONS} > {CHUNK})",
+        )
 
-def _request(pending: DataFrame, transport: Transport, extended: bool) -> DataFrame:
+    roots = specified.where(IS_ROOT).selectExpr(
+        "*",
+        "CAST(array() AS ARRAY<STRUCT<name: STRING, value: STRING>>) AS bindings",
+        "0L AS parents",
+        "1L AS copies",
+    )
+    addresses = with_method(endpoints)
+    (rows, found), children, for_children = side_by_side(
+        endpoints.sparkSession,
+        lambda: store_level(roots, transport.narrowed(addresses.where(IS_ROOT))),
+        lambda: materialize(specified.where(IS_CHILD)),
+        lambda: transport.narrowed(addresses.where(IS_CHILD), unfilled=True).reusable(),
+    )
+    tidied_at = 0
+    for level in count():
+        waiting = children
+        if level > tidied_at:
+            earlier = stored.read_all().where(f"level >= {tidied_at} AND level < {level}")
+            served = earlier.where(SUCCEEDED).selectExpr("id AS metaref").distinct()
+            waiting = skew_join(children, served, ["metaref"], "left_anti")
+        if level == levels or not found["records"]:
+            return NestedFetch(stored.read_all(), waiting, labels)
+        # Deep chains are few, so each time the depth doubles, what they can't need is left behind.
+        if level >= max(DEFAULT_LEVELS + 1, 2 * tidied_at):
+            children = waiting = materialize(waiting)
+            for_children = for_children.narrowed(waiting, unfilled=True).reusable()
+            tidied_at = level
+        pending = _child_requests(waiting, rows.where(SUCCEEDED), spread=found["prolific"])
+        rows, found = store_level(pending, for_children)
+
+
+def overlaid(below: str, above: str) -> str:
+    """Join two SQL arrays of structs with a ``name``; of equal names, that in ``above`` stays."""
+    return f"concat({above}, filter({below}, each -> NOT array_contains({above}.name, each.name)))"
+
+
+def _request(
+    pending: DataFrame, transport: Transport, extended: bool, own_fields: str | None
+) -> DataFrame:
     metrics = read_metrics("body", f"if({SUCCEEDED}, spec, NULL)", _METRIC_FIELDS, extended)
     answered = transport.answer(pending).withColumn("metrics", metrics)
+    given = overlaid(own_fields, _BINDINGS_AS_METRICS) if own_fields else _BINDINGS_AS_METRICS
     return answered.selectExpr(
-        "* EXCEPT (body, metrics, bindings)",
+        "* EXCEPT (body, metrics, bindings, spec)",
         f"{FAILURE_REASON} AS reason",
-        f"{_WITH_BINDINGS} AS metrics",
+        f"sort_array({overlaid(given, 'metrics')}) AS metrics",
     )
 
 
@@ -147,7 +171,7 @@ def _child_requests(waiting: DataFrame, records: DataFrame, spread: bool) -> Dat
     parents = records.groupBy(F.expr("id AS metaref"), F.expr(f"{OFFERS} AS offers")).agg(
         F.expr("sum(copies) AS weight")
     )
-    return fill_placeholders(skew_join(waiting, parents, ["metaref"], "left"), spread).selectExpr(
+    return fill_placeholders(skew_join(waiting, parents, ["metaref"], "inner"), spread).selectExpr(
         "* EXCEPT (weight, combination, combinations)",
         "if(combination = 1, weight, 0) AS parents",
         "if(combinations = 0, 0, weight) AS copies",

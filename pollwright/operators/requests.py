@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollwright.functions.endpoint_fields import METHOD
-from pollwright.functions.json_text import parse_json
+from pollwright.functions.json_typed import parse_json
 
 SUCCEEDED = "status = 200"
 FAILED = "status IS DISTINCT FROM 200"
@@ -27,7 +27,7 @@ def with_request_parts(rows: DataFrame) -> DataFrame:
     a request is still made, with nothing from that field.
     """
     parsed = rows.withColumn("_text", F.expr("if(method = 'POST', params, headers)")).withColumn(
-        "_members", parse_json(F.col("_text"), "map<string, string>")
+        "_members", parse_json("_text", "map<string, string>")
     )
     # The parsed map is sorted by name; json_object_keys still has the document's order.
     in_order = """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pollwright.functions.clock import millis
 from pollwright.functions.endpoint_fields import ENABLED
+from pollwright.operators.calendars import Calendar
 from pollwright.operators.cursors import with_next_cursor
 from pollwright.operators.keyed import current_rows, skew_join
 
@@ -33,12 +34,16 @@ def with_decision(endpoints: DataFrame, state: DataFrame, now: datetime) -> Data
 
 
 def select_due(
-    endpoints: DataFrame, state: DataFrame, now: datetime, all_due: bool = False
+    endpoints: DataFrame,
+    state: DataFrame,
+    now: datetime,
+    all_due: bool = False,
+    calendar: Calendar = Calendar(),
 ) -> DataFrame:
     """Keep the enabled rows that are due, or all of them, with ``next_cursor`` filled in."""
     decided = with_decision(endpoints.where(ENABLED), state, now)
     due = decided if all_due else decided.where("decision = 'due'")
-    return with_next_cursor(due.drop("decision"), now)
+    return with_next_cursor(due.drop("decision"), now, calendar)
 
 
 def advance_state(state: DataFrame, selected: DataFrame, now: datetime) -> DataFrame:

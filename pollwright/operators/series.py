@@ -2,8 +2,10 @@
 
 A plain window sends every row of a key to one task. Here a series is cut into slices along its
 order, and each slice is a window partition of its own. What must cross from slice to slice
-travels in the *edge lane*, a partition that holds at most three rows per slice. Its size
-follows the time a series spans, not the number of its rows.
+travels in the *edge lane*, a partition that holds at most three rows per slice.
+
+The slices are the ranges of a sort by keys and order. So they hold about equally many rows, also
+in a burst at one instant, and a lane's size is bounded by the number of tasks.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,9 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pollwright.functions.clock import micros, period_number
-
-SLICE_WIDTH = timedelta(minutes=1)
+from pollwright.functions.clock import micros
 
 Aggregate = Callable[[Column], Column]
 
@@ -50,18 +50,14 @@ def most_recent(value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class Series:
-    """The rows with equal ``keys`` in ``order``; ``slice_number`` never falls along that order."""
+    """The rows with equal ``keys`` in ``order``.
+
+    A ``slice_number`` that never falls along that order saves the sort, where one is known.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_number: Column
-
-    @classmethod
-    def over_time(
-        cls, keys: Sequence[str], order: Sequence[str], width: timedelta = SLICE_WIDTH
-    ) -> "Series":
-        """Describe series whose first ordering column is a timestamp."""
-        return cls(keys, order, period_number(order[0], width))
+    slice_number: Column | None = None
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the struct ``previous`` with ``columns`` of the row before, null for the first."""
@@ -86,7 +82,7 @@ class Series:
             )
         lane = F.when(F.row_number().over(in_slice) > 1, F.col("_slice"))
         return (
-            rows.withColumn("_slice", self.slice_number)
+            self._sliced(rows)
             .withColumns({"_lane": lane, **slice_totals})
             .withColumns(earlier_slices)
             .withColumns(results)
@@ -100,9 +96,8 @@ class Series:
         ``ended_at`` (where the next run starts, if one does) and one column for each of
         ``totals``, whose aggregates must be applicable to their own results, like sum or max.
         """
-        pieces = rows.withColumns(
+        pieces = self._sliced(rows).withColumns(
             {
-                "_slice": self.slice_number,
                 "previous_state": F.lit(None).cast(rows.schema[state].dataType),
                 "ended_at": F.lit(None).cast(rows.schema[self.order[0]].dataType),
             }
@@ -112,6 +107,12 @@ class Series:
         sliced = self._merge_runs(pieces, "_slice", state, totals).withColumn("_lane", lane)
         return self._merge_runs(sliced, "_lane", state, totals).drop("_lane")
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        if self.slice_number is not None:
+            return rows.withColumn("_slice", self.slice_number)
+        ranged = rows.repartitionByRange(*self.keys, *self.order)
+        return ranged.withColumn("_slice", F.spark_partition_id())
+
     def _window(self, part: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, part).orderBy(*self.order)
 
@@ -119,7 +120,7 @@ class Series:
         in_slice = self._window("_slice")
         lane = F.when(F.row_number().over(in_slice) > 1, F.lead("_slice").over(in_slice))
         return (
-            rows.withColumn("_slice", self.slice_number)
+            self._sliced(rows)
             .withColumns({into: neighbour.over(in_slice), "_lane": lane})
             .withColumn(into, F.coalesce(into, neighbour.over(self._window("_lane"))))
             .drop("_slice", "_lane")
@@ -165,7 +166,7 @@ def as_of(timeline: DataFrame, keys: Sequence[str], order: Sequence[str], event:
     ``order`` is a timestamp followed by columns that break ties. The probes are returned, with
     ``event`` filled in where there is one.
     """
-    series = Series.over_time(keys, [order[0], "_is_probe", *order[1:]])
+    series = Series(keys, [order[0], "_is_probe", *order[1:]])
     marked = timeline.withColumn("_is_probe", F.isnull(event))
     return (
         series.with_earlier(marked, _in_force=most_recent(F.col(event)))

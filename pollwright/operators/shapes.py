@@ -1,125 +1,136 @@
 """Finding the structure of JSON documents whose members and types vary.
 
-Documents are first counted by their outline, of which there are few, so only distinct outlines
+Documents are first counted by their skeleton, of which there are few, so only distinct skeletons
 are exploded into paths.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwright.concurrency import spread
-from pollwright.functions.json_outline import outline
+from pollwright.functions.evaluation import once
+from pollwright.functions.json_outline import places, skeleton
 from pollwright.operators.keyed import skew_join
 from pollwright.operators.requests import SUCCEEDED
 from pollwright.workspace import materialize
 
-MAX_INFERRED_PATHS = 10_000
+# A table's type cannot be of any size. What does not fit these bounds is read as JSON text.
+TYPED_PATHS = 2_000
+TYPED_DEPTH = 16
 
-_PLACES = "from_json(outline, 'array<array<string>>')"
-_STEPS = "slice(place, 2, size(place))"
 
-
-def _path(steps: str) -> str:
-    return f"substr(array_join({steps}, ''), 2)"
-
-
-def infer_paths(documents: DataFrame, column: str) -> DataFrame:
+def infer_paths(documents: DataFrame, column: str, unique_by: Sequence[str] = ()) -> DataFrame:
     """List each ``path`` in the JSON objects of ``column`` with the type that holds all its values.
 
     Whole and fractional numbers together are double, any other mix is string, and nothing below
-    a string is listed. ``filled_lines`` counts the documents with a value at the path.
+    a string is listed. ``filled_lines`` counts the documents with a value at the path, those that
+    agree in ``unique_by`` once. ``depth`` counts its steps, and ``step`` is the last of them.
     """
     data_type = """
-        CASE place[0] WHEN 'integer' THEN 'bigint' WHEN 'number' THEN 'double'
-                      WHEN 'object' THEN 'struct' WHEN 'null' THEN NULL ELSE place[0] END"""
+        CASE type WHEN 'integer' THEN 'bigint' WHEN 'number' THEN 'double'
+                  WHEN 'object' THEN 'struct' ELSE type END"""
     common_type = """
         CASE WHEN size(types) = 1 THEN types[0]
              WHEN sort_array(types) = array('bigint', 'double') THEN 'double'
              ELSE 'string' END"""
+    skeletons = documents.select(*unique_by, once(skeleton(F.col(column))).alias("skeleton"))
+    counted = (
+        (skeletons.dropDuplicates(list(unique_by)) if unique_by else skeletons)
+        .where("startswith(skeleton, '{')")
+        .groupBy("skeleton")
+        .agg(F.expr("count(*) AS lines"), F.expr("unhex(sha2(skeleton, 256)) AS shape"))
+    )
+    found = materialize(
+        places(counted).where("depth > 0").withColumn("path_id", F.expr("unhex(sha2(path, 256))"))
+    )
     paths = materialize(
-        documents.select(outline(F.col(column)).alias("outline"))
-        .groupBy("outline")
-        .count()
-        .selectExpr("sha2(outline, 256) AS outline_id", "count", f"{_PLACES} AS places")
-        .selectExpr("*", "explode(if(array_contains(places, array('object')), places, NULL)) place")
-        .where("size(place) > 1")
-        .selectExpr("outline_id", "count", f"{_STEPS} AS steps", f"{data_type} AS data_type")
-        .groupBy("outline_id", F.expr(f"{_path('steps')} AS path"))
+        found.selectExpr("*", "posexplode_outer(array_remove(types, 'null')) AS (nth, type)")
+        .groupBy("path_id", "path")
         .agg(
-            F.expr("min(steps) AS steps"),
-            F.expr("collect_set(data_type) AS types"),
-            F.expr("max(if(data_type IS NULL, 0, count)) AS filled"),
+            F.expr("max(struct(depth, step)) AS end"),
+            F.expr(f"collect_set({data_type}) AS types"),
+            F.expr("sum(if(nth = 0, lines, 0)) AS filled_lines"),
         )
-        .selectExpr("path", "steps", "filled", "posexplode_outer(types) AS (nth, data_type)")
-        .groupBy("path")
-        .agg(
-            F.expr("min(steps) AS steps"),
-            F.expr("collect_set(data_type) AS types"),
-            F.expr("sum(if(nth = 0, filled, 0)) AS filled_lines"),
+        .selectExpr(
+            "path_id",
+            "substr(path, 2) AS path",
+            "end.*",
+            f"{common_type} AS data_type",
+            "filled_lines",
         )
-        .selectExpr("path", "steps", f"{common_type} AS data_type", "filled_lines")
     )
-    above = paths.where("size(steps) > 1").selectExpr(
-        "path",
-        f"explode(transform(sequence(1, size(steps) - 1), n -> {_path('slice(steps, 1, n)')})) up",
+    strings = paths.where("data_type = 'string'").selectExpr("path_id", "true AS is_string")
+    above = Window.partitionBy("shape").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    hidden = (
+        skew_join(found, strings, ["path_id"], "left")
+        .withColumn("covered", F.max(F.expr("if(is_string, last_below, NULL)")).over(above))
+        .where("place <= covered")
     )
-    strings = paths.where("data_type = 'string'").selectExpr("path AS up")
-    return paths.join(skew_join(above, strings, ["up"], "left_semi"), "path", "left_anti")
+    return paths.join(hidden.select("path_id").distinct(), "path_id", "left_anti").drop("path_id")
 
 
-def infer_schema(documents: DataFrame, column: str, expect: Sequence[str] = ()) -> str:
-    """Infer the DDL struct type of the JSON objects in ``column``.
+def infer_schema(documents: DataFrame, column: str, members: Sequence[str] = ()) -> str:
+    """Infer the DDL struct type of the JSON objects in ``column``, or of just their ``members``.
 
-    SQL can always name the members in ``expect``: they are strings if no document has them, and
-    they displace members whose name differs only in case.
+    SQL can always name these members: they are strings if no document has them. No document is too
+    wide or too deep. Types go to the shallowest and then the most filled paths, and a container
+    whose contents don't all get one is a string, which holds its JSON.
     """
-    paths = infer_paths(documents, column).select("steps", "data_type").take(MAX_INFERRED_PATHS + 1)
-    if len(paths) > MAX_INFERRED_PATHS:
-        raise ValueError(f"more than {MAX_INFERRED_PATHS} paths make no table; declare a schema")
-    expected = [f".{name}" for name in expect]
-    below = {(): dict.fromkeys(expected, "string")}
-    for steps, data_type in sorted(paths):
-        if steps[0] in expected or steps[0].lower() not in map(str.lower, expected):
-            below.setdefault(tuple(steps[:-1]), {})[steps[-1]] = data_type
-
-    def ddl(steps: tuple, data_type: str) -> str:
-        inner = {step: ddl((*steps, step), kind) for step, kind in below.get(steps, {}).items()}
+    paths = infer_paths(documents, column)
+    if members:
+        within = F.exists(F.lit(list(members)), lambda name: F.col("path").startswith(name))
+        paths = paths.where(
+            F.when(F.col("depth") > 1, within).otherwise(F.col("path").isin(*members))
+        )
+    ordered = paths.withColumn("parent", F.expr("left(path, length(path) - length(step))")).orderBy(
+        "depth", "parent", F.desc("filled_lines"), "path"
+    )
+    typed = ordered.where(F.col("depth") <= TYPED_DEPTH).take(TYPED_PATHS + 1)
+    below = {(1, ""): {f".{name}": (name, "string") for name in members}}
+    for row in typed[:TYPED_PATHS]:
+        below.setdefault((row.depth, row.parent), {})[row.step] = row.path, row.data_type
+    beyond = [(row.depth, row.parent) for row in typed[TYPED_PATHS:]] or [(TYPED_DEPTH + 1, "")]
+
+    def ddl(depth: int, path: str, data_type: str) -> str:
+        if data_type not in ("array", "struct"):
+            return data_type
+        if depth > 1 and (depth, path) >= beyond[0]:
+            return "string"
+        contents = sorted(below.get((depth, path), {}).items())
+        inner = {step: ddl(depth + 1, *content) for step, content in contents}
         if data_type == "array":
             return f"array<{inner.get('[]', 'string')}>"
-        if data_type == "struct":
-            members = (f"`{step[1:].replace('`', '``')}`: {kind}" for step, kind in inner.items())
-            return f"struct<{', '.join(members)}>"
-        return data_type
+        fields = (f"`{step[1:].replace('`', '``')}`: {kind}" for step, kind in inner.items())
+        return f"struct<{', '.join(fields)}>"
 
-    return ddl((), "struct")
+    return ddl(1, "", "struct")
 
 
 def schema_drift(polls: DataFrame) -> DataFrame:
     """Find the paths and types of scalars that only some of an endpoint's answers have."""
-    scalars = f"""array_distinct(transform(
-        filter({_PLACES}, place -> place[0] NOT IN ('array', 'object')),
-        place -> struct('$' || array_join({_STEPS}, '') AS path,
-                        if(place[0] = 'integer', 'number', place[0]) AS json_type)))"""
-    outlines = materialize(
+    json_types = "array_distinct(transform(types, type -> if(type = 'integer', 'number', type)))"
+    skeletons = materialize(
         spread(polls, "poll_id")
         .where(SUCCEEDED)
-        .select("poll_id", "endpoint_id", "polled_at", "body")
-        .distinct()
-        .withColumn("outline", outline(F.col("body")))
-        .where("outline IS NOT NULL")
-        .groupBy("endpoint_id", "outline")
+        .select(
+            "poll_id", "endpoint_id", "polled_at", once(skeleton(F.col("body"))).alias("skeleton")
+        )
+        .where("skeleton IS NOT NULL")
+        .dropDuplicates(["poll_id"])
+        .groupBy("endpoint_id", "skeleton")
         .agg(
             F.expr("count(*) AS polls"),
             F.expr("min(polled_at) AS first_seen"),
             F.expr("max(polled_at) AS last_seen"),
         )
     )
-    totals = outlines.groupBy("endpoint_id").agg(F.expr("sum(polls) AS polls_total"))
+    totals = skeletons.groupBy("endpoint_id").agg(F.expr("sum(polls) AS polls_total"))
     occurrences = (
-        outlines.selectExpr("*", f"inline({scalars})")
-        .groupBy("endpoint_id", "path", "json_type")
+        places(skeletons, scalars_only=True)
+        .selectExpr("*", f"explode({json_types}) AS json_type")
+        .groupBy("endpoint_id", F.expr("'$' || path AS path"), "json_type")
         .agg(
             F.expr("sum(polls) AS polls_with"),
             F.expr("min(first_seen) AS first_seen"),

@@ -8,14 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollwright.concurrency import side_by_side, spread
+from pollwright.concurrency import spread
 from pollwright.functions.clock import in_utc
 from pollwright.functions.endpoint_fields import ENABLED
+from pollwright.operators.calendars import Calendar
+from pollwright.operators.cursors import bad_cursors
 from pollwright.operators.keyed import skew_join
 from pollwright.operators.nesting import DEFAULT_LEVELS, NestedFetch, fetch_nested
 from pollwright.operators.requests import SUCCEEDED
 from pollwright.operators.scheduling import advance_on_success, advance_state, select_due
-from pollwright.sources.state import DocumentState, FolderState
+from pollwright.sources.state import PollState
 from pollwright.sources.transports import Transport
 from pollwright.workspace import materialize
 
@@ -30,10 +32,8 @@ class PollTick:
 
     def failures(self) -> DataFrame:
         """Report the failed requests, and the rows that made none because of a bad cursor."""
-        bad_cursors = self.selected.where("next_cursor IS NULL").selectExpr(
-            "doc_id", "id", "0L AS requests", "'bad cursor' AS reason"
-        )
-        return self.fetch.failures().unionByName(bad_cursors, allowMissingColumns=True)
+        unsent = bad_cursors(self.selected).withColumn("requests", F.lit(0))
+        return self.fetch.failures().unionByName(unsent, allowMissingColumns=True)
 
     def summary(self) -> DataFrame:
         """Give each selected row's next cursor and its number of records."""
@@ -72,8 +72,9 @@ class PollTick:
 class Poller:
     """Runs ticks over a transport.
 
-    ``levels``, ``keep`` and ``extended`` are those of ``fetch_nested``. With ``all_due`` every
-    enabled row is selected, whatever its schedule.
+    ``levels``, ``keep``, ``extended`` and ``own_fields`` are those of ``fetch_nested``. With
+    ``all_due`` every enabled row is selected, whatever its schedule. ``calendar`` says how date
+    cursors are written.
     """
 
     transport: Transport
@@ -81,6 +82,8 @@ class Poller:
     keep: Sequence[str] = ()
     extended: bool = False
     all_due: bool = False
+    calendar: Calendar = Calendar()
+    own_fields: str | None = None
 
     def preview(self, endpoints: DataFrame, state: DataFrame, now: datetime) -> PollTick:
         """Run a tick from the given ``state`` without storing a new one."""
@@ -89,7 +92,7 @@ class Poller:
     def run(
         self,
         endpoints: DataFrame,
-        state: FolderState | DocumentState,
+        state: PollState,
         now: datetime,
         retry_failed: bool = False,
     ) -> PollTick:
@@ -116,12 +119,11 @@ class Poller:
         now: datetime,
         before_fetching: Callable[[DataFrame], None],
     ) -> PollTick:
-        def select() -> DataFrame:
-            due = materialize(select_due(spread(endpoints), state, now, self.all_due))
-            before_fetching(due)
-            return due
-
-        selected, transport = side_by_side(endpoints.sparkSession, select, self.transport.reusable)
+        due = select_due(spread(endpoints), state, now, self.all_due, self.calendar)
+        selected = materialize(due)
+        before_fetching(selected)
         sound = selected.where("next_cursor IS NOT NULL")
-        fetch = fetch_nested(sound, transport, self.levels, self.keep, self.extended)
+        fetch = fetch_nested(
+            sound, self.transport, self.levels, self.keep, self.extended, self.own_fields
+        )
         return PollTick(now, selected, fetch)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pollwright.functions.clock import TICK_INTERVAL, millis
 from pollwright.plans.steps import ReadStream, Sink, Step, Tick
 from pollwright.sources.stores import Store
-from pollwright.streaming.runner import start_batches, start_ticks
+from pollwright.streaming.runner import start_batches, start_ticks, stream_id
 from pollwright.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -50,8 +51,12 @@ class Job:
         return sinks[-1] if sinks else None
 
     def evaluate(self, spark: SparkSession, now: datetime) -> DataFrame:
-        """Go through the steps once, outside any stream, and return the rows of the last."""
-        return self._through_steps(Tick(spark, now, millis(now), self.settings))
+        """Go through the steps once, outside any stream, and return the rows of the last.
+
+        Doing so again for the same job and time is a replay, which appends nothing twice.
+        """
+        label = f"{millis(now)}-{uuid5(NAMESPACE_URL, self.name)}"
+        return self._through_steps(Tick(spark, now, label, self.settings))
 
     def start(
         self,
@@ -98,10 +103,12 @@ class Job:
         keep_running: bool = False,
     ) -> StreamingQuery:
         def on_tick(now: datetime) -> None:
-            self._through_steps(Tick(spark, now, millis(now), self.settings), report)
+            label = f"{millis(now)}-{stream_id(spark)}"
+            self._through_steps(Tick(spark, now, label, self.settings), report)
 
         def on_arrival(rows: DataFrame, number: int) -> None:
-            tick = Tick(rows.sparkSession, datetime.now(UTC), number, self.settings, rows)
+            label = f"{number}-{stream_id(spark)}"
+            tick = Tick(rows.sparkSession, datetime.now(UTC), label, self.settings, rows)
             self._through_steps(tick, report)
 
         source = self.stages[0].step

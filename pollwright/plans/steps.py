@@ -19,19 +19,22 @@ from pollwright.concurrency import side_by_side, spread
 from pollwright.errors import ConfigurationError, MissingParameter
 from pollwright.functions.clock import in_utc
 from pollwright.functions.evaluation import once
-from pollwright.functions.json_text import parse_json
+from pollwright.functions.json_typed import parse_json
 from pollwright.functions.specs import SPEC_PREFIX, entries, last_per_name, spec_pieces
 from pollwright.operators.archive import as_polls
+from pollwright.operators.calendars import Calendar
+from pollwright.operators.cursors import bad_cursors
 from pollwright.operators.extraction import flat_metrics, wide_metrics, with_spec
 from pollwright.operators.nesting import DEFAULT_LEVELS
 from pollwright.operators.records import data_records, record_candidates, rejected_records
 from pollwright.operators.rendering import json_message, log_lines
 from pollwright.operators.requests import SUCCEEDED, failures_of, with_method
+from pollwright.operators.scheduling import advance_state, select_due
 from pollwright.operators.shapes import infer_schema
 from pollwright.operators.tick import Poller
 from pollwright.registry.documents import read_endpoints
 from pollwright.schemas import RESPONSES, TABLES
-from pollwright.sources.state import open_state
+from pollwright.sources.state import PollState, open_state
 from pollwright.sources.stores import Store, open_message_store, open_store, save_mode
 from pollwright.sources.transports import HttpTransport, RecordedTransport, Transport
 from pollwright.streaming.deliveries import Identity
@@ -44,11 +47,14 @@ _views_lock = Lock()
 
 @dataclass(frozen=True)
 class Tick:
-    """One run of a job. ``batch`` labels its outputs; ``arrived`` is a stream's new rows."""
+    """One run of a job. ``arrived`` is a stream's new rows.
+
+    ``batch`` labels its outputs, and is the same again only when this very tick is replayed.
+    """
 
     spark: SparkSession
     now: datetime
-    batch: int
+    batch: str
     settings: Mapping[str, Any]
     arrived: DataFrame | None = None
     views: dict[str, DataFrame] = field(default_factory=dict)
@@ -80,6 +86,13 @@ def _optional_store(name: str, location: Mapping[str, Any] | None) -> Store | No
         raise MissingParameter(f"{name}.{missing.name}") from None
 
 
+def _state(location: Mapping[str, Any]) -> PollState:
+    try:
+        return open_state(**location)
+    except MissingParameter as missing:
+        raise MissingParameter(f"state.{missing.name}") from None
+
+
 class ReadTable(Source):
     """Reads a whole table. ``schema`` is DDL or the name of one of the library's tables."""
 
@@ -140,7 +153,7 @@ class _Requesting(Step):
         """Return the transport for one tick."""
         if self.responses is None:
             return self.http
-        return RecordedTransport.of(self.responses.read(spark, RESPONSES))
+        return RecordedTransport(self.responses.read(spark, RESPONSES))
 
     def report(self, failures: DataFrame, tick: Tick) -> None:
         """Write the failures to their store, or without one log how many there are."""
@@ -154,7 +167,8 @@ class Fetch(_Requesting):
     """Requests every row, by ``method`` or else by its own, and keeps the successes with a body.
 
     The body goes to the column ``into``. ``archive`` receives every request and its answer in the
-    layout of the table ``polls``.
+    layout of the table ``polls``. With a ``state``, as for ``poll``, cursors are filled into the
+    urls and advanced, and disabled rows are left out.
     """
 
     def __init__(
@@ -165,18 +179,29 @@ class Fetch(_Requesting):
         http: dict | None = None,
         failures: dict | None = None,
         archive: dict | None = None,
+        state: dict | None = None,
     ):
         if method not in (None, "GET", "POST"):
             raise ConfigurationError(f"method must be GET or POST, not '{method}'")
         super().__init__(responses, http, failures)
         self.method, self.into = method, into
         self.archive = _optional_store("archive", archive)
+        self.state = None if state is None else _state(state)
 
     def __call__(self, tick: Tick, rows: DataFrame) -> DataFrame:
-        requests = with_method(spread(rows).withColumn("_stored", F.col("method")), self.method)
+        rows = spread(rows)
+        if self.state:
+            before = self.state.before(tick.spark, tick.now)
+            rows = materialize(select_due(rows, before, tick.now, all_due=True))
+            self.state.save(advance_state(before, rows, tick.now), tick.now)
+        requests = with_method(rows.withColumn("_stored", F.col("method")), self.method)
         answered = self.transport(tick.spark).answer(requests)
         answered = materialize(answered.withColumn("method", F.col("_stored")).drop("_stored"))
-        self.report(failures_of(answered), tick)
+        failures = failures_of(answered)
+        if self.state:
+            failures = failures_of(answered.where("next_cursor IS NOT NULL"))
+            failures = failures.unionByName(bad_cursors(rows), allowMissingColumns=True)
+        self.report(failures, tick)
         if self.archive:
             self.archive.append(as_polls(answered, tick.now), tick.batch)
         return answered.where(SUCCEEDED).withColumnRenamed("body", self.into)
@@ -186,7 +211,8 @@ class Poll(_Requesting):
     """Runs a tick of the scheduled, nested poller and passes on its records and waiting children.
 
     ``state`` is where run times and cursors are kept, optionally with an ``initial`` store to
-    start from. ``summary`` receives a row for each endpoint row that was due.
+    start from. ``summary`` receives a row for each endpoint row that was due. ``zone`` and
+    ``any_date_pattern`` make the ``Calendar`` of date cursors.
     """
 
     def __init__(
@@ -200,20 +226,20 @@ class Poll(_Requesting):
         http: dict | None = None,
         failures: dict | None = None,
         summary: dict | None = None,
+        zone: str = "UTC",
+        any_date_pattern: bool = False,
     ):
         if levels is not None and (not isinstance(levels, int) or levels < 0):
             raise ConfigurationError("levels must be a whole number from 0, or null for no limit")
         super().__init__(responses, http, failures)
-        try:
-            self.state = open_state(**state)
-        except MissingParameter as missing:
-            raise MissingParameter(f"state.{missing.name}") from None
+        self.state, self.calendar = _state(state), Calendar(zone, any_date_pattern)
         self.levels, self.keep, self.extended = levels, keep, extended
         self.retry_failed = retry_failed
         self.summary = _optional_store("summary", summary)
 
     def __call__(self, tick: Tick, rows: DataFrame) -> DataFrame:
-        poller = Poller(self.transport(tick.spark), self.levels, self.keep, self.extended)
+        transport = self.transport(tick.spark)
+        poller = Poller(transport, self.levels, self.keep, self.extended, calendar=self.calendar)
         polled = poller.run(rows, self.state, tick.now, self.retry_failed)
         writes = [lambda: self.report(polled.failures(), tick)]
         if self.summary:
@@ -274,7 +300,8 @@ class LogLines(Step):
 class ParseJson(Step):
     """Parses the JSON objects in ``column`` into a struct with the fields of ``schema``.
 
-    Without one they are inferred at each tick, and include those in ``expect`` whatever it holds.
+    Without one they are inferred at each tick: for the members in ``expect``, whatever the tick
+    holds, or else for all. ``column`` stays, so SQL can still reach any other member as text.
     """
 
     def __init__(
@@ -290,7 +317,7 @@ class ParseJson(Step):
     def __call__(self, tick: Tick, rows: DataFrame) -> DataFrame:
         lines = spread(rows)
         schema = self.declared or infer_schema(lines, self.column, self.expect)
-        return lines.withColumn(self.into, once(parse_json(F.col(self.column), schema)))
+        return lines.withColumn(self.into, once(parse_json(self.column, schema)))
 
 
 class Sql(Step):
@@ -313,14 +340,22 @@ class Sql(Step):
         views = [name for name in tick.views if name.lower() in self.text.lower()]
         # Jobs share the session's view names. A statement is resolved at once, so views that exist
         # only until then, under a lock, can never be read by another job.
+        catalog = tick.spark.catalog
         with _views_lock:
+            shadowed = {
+                name: tick.spark.table(name)
+                for name in views
+                if catalog.tableExists(name) and catalog.getTable(name).isTemporary
+            }
             try:
                 for name in views:
                     tick.views[name].createOrReplaceTempView(name)
                 return tick.spark.sql(self.text, args=used)
             finally:
                 for name in views:
-                    tick.spark.catalog.dropTempView(name)
+                    catalog.dropTempView(name)
+                for name, own in shadowed.items():
+                    own.createOrReplaceTempView(name)
 
 
 class WriteTable(Sink):

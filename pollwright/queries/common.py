@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from pollwright.plans.configuration import DEFINITIONS, Configuration
 from pollwright.plans.job import Job
 from pollwright.sources.tables import load
-from pollwright.sources.transports import RecordedTransport
+from pollwright.sources.transports import HttpTransport, RecordedTransport, Transport
 from pollwright.workspace import new_folder
 
 # The time at which the queries look at their tables, unless they are given another ``now``.
@@ -26,7 +26,12 @@ FEED_JOBS = DEFINITIONS / "feed_jobs.json"
 
 def recorded(spark: SparkSession, data_dir: str) -> RecordedTransport:
     """Return the transport that answers from the data folder's recorded responses."""
-    return RecordedTransport.of(load(spark, data_dir, "responses"))
+    return RecordedTransport(load(spark, data_dir, "responses"))
+
+
+def transport(spark: SparkSession, data_dir: str, http: dict | None) -> Transport:
+    """Return the network if ``http`` gives settings for it, even none, or else ``recorded``."""
+    return recorded(spark, data_dir) if http is None else HttpTransport(**http)
 
 
 class JobRun:

@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollwright.concurrency import spread
-from pollwright.functions.clock import millis
 from pollwright.functions.endpoint_fields import ENABLED, IS_ROOT
 from pollwright.functions.specs import entries, spec_pieces
 from pollwright.operators.extraction import flat_metrics, path_verdicts, with_spec
 from pollwright.operators.nesting import first_level_requests
 from pollwright.operators.requests import SUCCEEDED, with_method, with_request_parts
 from pollwright.operators.tick import Poller, PollTick
-from pollwright.queries.common import AS_OF, recorded
+from pollwright.queries.common import AS_OF, recorded, transport
 from pollwright.registry.dry_run import dry_run
-from pollwright.sources.stores import FolderStore
 from pollwright.sources.tables import load
 from pollwright.sources.transports import HttpTransport
+from pollwright.sources.versioned import add_version
 from pollwright.workspace import new_folder
 
 
@@ -60,10 +59,12 @@ def fetch_extract_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_paths(spark: SparkSession, data_dir: str, extended: bool = False) -> DataFrame:
+def validate_paths(
+    spark: SparkSession, data_dir: str, extended: bool = False, http: dict | None = None
+) -> DataFrame:
     """Check every configured path against its endpoint's answer and say why it gives no value."""
     endpoints = spread(load(spark, data_dir, "endpoints"))
-    answered = recorded(spark, data_dir).answer(with_method(endpoints, "GET"))
+    answered = transport(spark, data_dir, http).answer(with_method(endpoints, "GET"))
     return path_verdicts(with_spec(answered, spec_pieces(endpoints.columns)), extended).select(
         "doc_id", "position", "name", "path", "verdict", "value"
     )
@@ -85,9 +86,7 @@ def fetch_failures(
 ) -> DataFrame:
     """Write and return every request of a scheduled tick that failed, with its reason."""
     failures = _preview_tick(spark, data_dir, now).failures()
-    side_output = FolderStore(output or new_folder(spark, "tick"), "failures")
-    side_output.append(failures, millis(now))
-    return side_output.read(spark, failures.schema)
+    return add_version(failures, output or new_folder(spark, "tick"), "failures", now)
 
 
 def unresolved_children(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -110,3 +109,10 @@ def host_request_load(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 def endpoint_dry_run(spark: SparkSession, data_dir: str, target_id: str | None = None) -> DataFrame:
     """Test one endpoint, or each, by fetching it with its ancestors; no state is touched."""
     return dry_run(load(spark, data_dir, "endpoints"), recorded(spark, data_dir), target_id)
+
+
+def live_endpoint_test(
+    spark: SparkSession, data_dir: str, target_id: str, **http: Any
+) -> DataFrame:
+    """Fetch one stored endpoint with its ancestors over the network; no state is touched."""
+    return dry_run(load(spark, data_dir, "endpoints"), HttpTransport(**http), target_id)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from pollwright.queries import (
     connectors,
+    documents,
     extraction,
     fetching,
     jobs,
@@ -19,6 +20,7 @@ from pollwright.queries import (
 
 _MODULES = (
     jobs,
+    documents,
     connectors,
     fetching,
     extraction,

@@ -4,33 +4,24 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollwright.functions.clock import millis
 from pollwright.queries.common import AS_OF
 from pollwright.registry import cross_checks, descendants, edits, hierarchy
 from pollwright.registry.paging import DEFAULT_SORT_COLUMN, paginate
 from pollwright.registry.validation import violations
-from pollwright.sources.stores import FolderStore
 from pollwright.sources.tables import load
-from pollwright.sources.versioned import Snapshots
+from pollwright.sources.versioned import add_version
 from pollwright.workspace import new_folder
 
 
-def _as_version(rows: DataFrame, folder: str, table: str, now: datetime) -> DataFrame:
-    """Store ``rows`` as a table's version of ``now`` and read them back."""
-    versions = Snapshots(rows.sparkSession, folder, table, rows.schema)
-    versions.write(rows, millis(now))
-    return versions.read([millis(now)])
-
-
 def endpoint_edit_merge(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, output: str | None = None
 ) -> DataFrame:
     """Apply saves and deletes to a new version of the store and quarantine invalid edits."""
     output = output or new_folder(spark, "registry")
     posted = load(spark, data_dir, "endpoint_edits")
-    FolderStore(output, "rejected_edits").append(edits.rejected_edits(posted), millis(now))
+    add_version(edits.rejected_edits(posted), output, "rejected_edits", now)
     merged = edits.apply_edits(load(spark, data_dir, "endpoints"), posted)
-    return _as_version(merged, output, "endpoints", now)
+    return add_version(merged, output, "endpoints", now)
 
 
 def edit_fallout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +35,7 @@ def endpoint_validation(
 ) -> DataFrame:
     """Check all endpoint documents against the admin form's rules and write the report."""
     report = violations(load(spark, data_dir, "endpoints"))
-    return _as_version(report, output or new_folder(spark, "registry"), "violations", now)
+    return add_version(report, output or new_folder(spark, "registry"), "violations", now)
 
 
 def placeholder_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pollwright.operators.scheduling import (
     with_decision,
     with_state,
 )
-from pollwright.queries.common import AS_OF, recorded
+from pollwright.queries.common import AS_OF, recorded, transport
 from pollwright.registry.edits import state_fates
 from pollwright.sources.state import FolderState
 from pollwright.sources.stores import FolderStore
@@ -103,12 +103,16 @@ def advance_state_on_success(
 
 
 def cursor_catch_up(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AS_OF,
+    output: str | None = None,
+    http: dict | None = None,
 ) -> DataFrame:
     """Follow each root's cursor page after page until it is caught up or a page fails."""
     endpoints, state = load(spark, data_dir, "endpoints"), load(spark, data_dir, "poll_state")
     catch_up = CatchUp(spark, output or new_folder(spark, "catch-up"))
-    return catch_up.run(endpoints, state, recorded(spark, data_dir), now)
+    return catch_up.run(endpoints, state, transport(spark, data_dir, http), now)
 
 
 def poll_state_cleanup(

@@ -9,15 +9,17 @@ from pollwright.operators.cursors import CURSOR_TYPE
 from pollwright.operators.keyed import current_rows, skew_join
 from pollwright.operators.placeholders import PLACEHOLDER_NAMES
 from pollwright.operators.requests import with_method, with_request_parts
-from pollwright.workspace import materialize
+from pollwright.registry.hierarchy import with_row_ahead
+from pollwright.workspace import materialize, materialize_measured
 
 
 def placeholder_sources(endpoints: DataFrame) -> DataFrame:
     """Tell for each placeholder of each current child where its value would come from.
 
-    The ``source`` is a "metric" of the parent, or "inherited" from the parent's own url. The
-    others are faults: with "unsupported_path" or "no_parent" the child is never requested, and a
-    placeholder that is "not_offered" is sent as written.
+    The ``source`` is a "metric" of the parent, or "inherited" if it is passed down, from url to
+    url, from a metric further up. The others are faults, of the parent or of where that trail
+    ends: with "unsupported_path" or "no_parent" the child is never requested, and a placeholder
+    that is "not_offered" is sent as written.
     """
     metrics = last_per_name(entries(spec_pieces(endpoints.columns)))
     current = materialize(
@@ -31,15 +33,30 @@ def placeholder_sources(endpoints: DataFrame) -> DataFrame:
     wanted = current.selectExpr("id", "metaref", "explode(placeholders) AS placeholder")
     offered = current.selectExpr("id AS metaref", "placeholders AS inherited", "entries")
     kind = "get(filter(entries, entry -> entry.name = placeholder), 0).kind"
-    return skew_join(wanted, offered, ["metaref"], "left").selectExpr(
-        "id",
+    trails = skew_join(wanted, offered, ["metaref"], "left").selectExpr(
+        "struct(id AS endpoint, placeholder) AS id",
         "metaref",
-        "placeholder",
         f"""CASE WHEN entries IS NULL THEN 'no_parent'
                  WHEN {kind} = 'unsupported' THEN 'unsupported_path'
                  WHEN {kind} IS NOT NULL THEN 'metric'
-                 WHEN array_contains(inherited, placeholder) THEN 'inherited'
+                 WHEN array_contains(inherited, placeholder) THEN NULL
                  ELSE 'not_offered' END AS source""",
+        "if(source IS NULL, struct(metaref AS endpoint, placeholder), NULL) AS pointer",
+    )
+    # Each pass doubles how far a trail reaches. Those that no pass shortens run in a circle.
+    trails, found = materialize_measured(trails, open="count(pointer)")
+    open_before = None
+    while found["open"] not in (0, open_before):
+        open_before = found["open"]
+        followed = with_row_ahead(trails, trails).selectExpr(
+            "id",
+            "metaref",
+            "coalesce(source, if(ahead.source = 'metric', 'inherited', ahead.source)) AS source",
+            "ahead.pointer",
+        )
+        trails, found = materialize_measured(followed, open="count(pointer)")
+    return trails.selectExpr(
+        "id.endpoint AS id", "metaref", "id.placeholder", "nvl(source, 'not_offered') AS source"
     )
 
 

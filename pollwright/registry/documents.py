@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollwright.functions.endpoint_fields import DEFAULTS
-from pollwright.schemas import ENDPOINTS
+from pollwright.functions.specs import SPEC_PREFIX
+from pollwright.schemas import ENDPOINT_FIELDS, ENDPOINTS
 from pollwright.sources.stores import Store
 
 log = logging.getLogger(__name__)
@@ -23,10 +24,14 @@ def read_endpoints(
 ) -> DataFrame:
     """Read the endpoints that satisfy the SQL condition ``where``, by default all of them.
 
-    ``extra_fields`` names further text fields, such as labels or more parts of the spec.
+    Every field whose name starts with "metrics" is read, as part of the spec. ``extra_fields``
+    names further text fields, such as labels.
+
     Documents that carry no ``doc_id``, as in a store keyed by id, get one from their id.
     """
-    documents = store.read(spark, ENDPOINTS + "".join(f", `{f}` string" for f in extra_fields))
+    specs = sorted(name for name in store.field_names(spark) if name.startswith(SPEC_PREFIX))
+    further = [f for f in dict.fromkeys([*specs, *extra_fields]) if f not in ENDPOINT_FIELDS]
+    documents = store.read(spark, ENDPOINTS + "".join(f", `{f}` string" for f in further))
     kept = documents.where(where) if where else documents
     return kept.withColumn("doc_id", F.expr("coalesce(doc_id, xxhash64(id))"))
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pollwright.functions.endpoint_fields import ENABLED
 from pollwright.functions.evaluation import once
-from pollwright.functions.json_text import parse_json, text_struct, whole_number
+from pollwright.functions.json_text import whole_number
+from pollwright.functions.json_typed import parse_json, text_struct
 from pollwright.operators.keyed import current_rows, latest, skew_join
 from pollwright.operators.series import Series, as_of, most_recent, total
 from pollwright.registry.hierarchy import fetchable_ids
@@ -17,7 +18,7 @@ EDIT_ORDER = ("edited_at", "edit_id")
 
 def check_edits(edits: DataFrame) -> DataFrame:
     """Add each edit's posted ``form`` as a struct of texts and its ``problem``, null if valid."""
-    form = once(parse_json(F.col("doc"), text_struct(ENDPOINT_FIELDS)))
+    form = once(parse_json("doc", text_struct(ENDPOINT_FIELDS)))
     schedule = F.col("form.schedule")
     bad_schedule = schedule.isNotNull() & whole_number(schedule).try_cast("int").isNull()
     problem = (
@@ -62,14 +63,19 @@ def apply_edits(endpoints: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def stranded_by_edits(endpoints: DataFrame, edits: DataFrame) -> DataFrame:
-    """List the unedited ids that a tick can reach now, but not once their ancestors are edited."""
-    before = materialize(current_rows(endpoints, "metaref", "metastat"))
-    after = materialize(apply_edits(endpoints, edits).select("id", "metaref", "metastat", "origin"))
+    """List the unedited ids that a tick can reach now, but not once their ancestors are edited.
+
+    A tick requests every enabled row of an id, and an edit replaces or deletes all of them.
+    """
+    links = endpoints.select("id", "metaref", "metastat")
+    deciding = latest(valid_edits(edits), ["id"], EDIT_ORDER)
+    deciding = materialize(deciding.select("id", "form.metaref", "form.metastat", "op"))
+    unedited = skew_join(links, deciding, ["id"], "left_anti")
+    after = materialize(unedited.unionByName(deciding.where("op = 'save'").drop("op")))
     return (
-        after.where("origin = 'kept'")
-        .join(fetchable_ids(before), "id")
+        fetchable_ids(links)
+        .join(deciding, "id", "left_anti")
         .join(fetchable_ids(after), "id", "left_anti")
-        .select("id", "metaref", "level")
     )
 
 
@@ -92,7 +98,7 @@ def state_fates(state: DataFrame, endpoints: DataFrame, edits: DataFrame) -> Dat
 
 def version_history(edits: DataFrame) -> DataFrame:
     """Turn each save into a version with its period of validity and the fields it changed."""
-    series = Series.over_time(["id"], EDIT_ORDER)
+    series = Series(["id"], EDIT_ORDER)
     saves = series.with_following(valid_edits(edits).distinct(), "edited_at", "op").where(
         "op = 'save'"
     )

@@ -23,14 +23,16 @@ def unambiguous(endpoints: DataFrame) -> DataFrame:
     return skew_join(endpoints, repeated, ["id"], "left_anti")
 
 
-def fetchable_ids(documents: DataFrame, levels: int = DEFAULT_LEVELS) -> DataFrame:
-    """Give the ids that a tick can reach in a store with one document per id, with their level."""
-    links = documents.where(ENABLED).selectExpr("id", f"{PARENT} AS parent")
-    found = [links.where("parent IS NULL").selectExpr("id", "0 AS level")]
+def fetchable_ids(endpoints: DataFrame, levels: int = DEFAULT_LEVELS) -> DataFrame:
+    """Give each id that a tick can reach, with ``metaref`` and ``level`` of its shortest way."""
+    links = endpoints.where(ENABLED).select("id", "metaref")
+    found = [links.where(IS_ROOT).selectExpr("*", "0 AS level")]
     for _ in range(levels):
-        parents = found[-1].selectExpr("id AS parent", "level + 1 AS level")
-        found.append(skew_join(links, parents, ["parent"], "inner").select("id", "level"))
-    return reduce(DataFrame.union, found)
+        parents = found[-1].selectExpr("id AS metaref", "level + 1 AS level").distinct()
+        found.append(skew_join(links, parents, ["metaref"], "inner"))
+    ways = reduce(DataFrame.unionByName, found)
+    shortest = ways.groupBy("id").agg(F.expr("min(struct(level, metaref)) AS way"))
+    return shortest.select("id", "way.metaref", "way.level")
 
 
 def chain_of(endpoints: DataFrame, start: str) -> list[str]:

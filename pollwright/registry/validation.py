@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollwright.functions.endpoint_fields import IS_CHILD
-from pollwright.functions.json_text import parse_json
+from pollwright.functions.json_text import is_json
 from pollwright.operators.keyed import skew_join
 
 # The choices that the admin form offers, and the lengths that its text boxes allow.
@@ -59,4 +59,4 @@ def _violations_within_rows(endpoints: DataFrame) -> DataFrame:
 
 
 def _is_malformed(text: Column) -> Column:
-    return ~text.isin("", "-") & parse_json(text, "map<string, string>").isNull()
+    return ~text.isin("", "-") & ~(text.rlike(r"^\s*\{") & is_json(text))

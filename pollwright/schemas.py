@@ -22,6 +22,7 @@ ENDPOINT_DOCUMENT = ", ".join(
     f"{name} {'int' if name == 'schedule' else 'string'}" for name in ("id", *ENDPOINT_FIELDS)
 )
 ENDPOINTS = f"doc_id bigint, {ENDPOINT_DOCUMENT}"
+ENDPOINT_DOCS = "doc_id bigint, id string, doc string"
 POLL_STATE = "id string, execute_time bigint, sync_value string"
 ENDPOINT_EDITS = "edit_id bigint, edited_at timestamp, op string, id string, doc string"
 RESPONSES = (
@@ -45,6 +46,7 @@ ALBUMS = (
 
 TABLES = {
     "endpoints": ENDPOINTS,
+    "endpoint_docs": ENDPOINT_DOCS,
     "poll_state": POLL_STATE,
     "endpoint_edits": ENDPOINT_EDITS,
     "responses": RESPONSES,

@@ -2,9 +2,11 @@
 
 import sys
 import time
+from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPException
+from itertools import islice
 from threading import Lock
 from urllib.error import HTTPError
 from urllib.parse import quote
@@ -46,10 +48,34 @@ class Sender:
             for batch in batches:
                 for start in range(0, len(batch), _REQUESTS_PER_BATCH):
                     part = batch.slice(start, _REQUESTS_PER_BATCH)
-                    status, body, elapsed = zip(*pool.map(self.answer, part["request"].to_pylist()))
-                    part = part.append_column("status", pa.array(status, pa.int32()))
-                    part = part.append_column("body", pa.array(body, pa.string()))
-                    yield part.append_column("elapsed_ms", pa.array(elapsed, pa.int32()))
+                    yield self._answered(pool, part, part["request"].to_pylist())
+
+    def answer_in_turn(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Work through the ``turns`` of each ``series`` side by side, each until one fails."""
+        queues = (
+            (series, deque(turns.as_py()))
+            for batch in batches
+            for series, turns in zip(batch["series"], batch["turns"])
+        )
+        active = []
+        with ThreadPoolExecutor(self._threads) as pool:
+            while active := active + list(islice(queues, _REQUESTS_PER_BATCH - len(active))):
+                due = [turns.popleft() for _, turns in active]
+                keys = {
+                    "series": [key for key, _ in active], "turn": [each["turn"] for each in due]
+                }
+                answered = self._answered(pool, pa.record_batch(keys), [d["request"] for d in due])
+                yield answered
+                outcomes = zip(active, answered["status"].to_pylist())
+                active = [queue for queue, status in outcomes if status == 200 and queue[1]]
+
+    def _answered(
+        self, pool: ThreadPoolExecutor, rows: pa.RecordBatch, requests: list[dict]
+    ) -> pa.RecordBatch:
+        status, body, elapsed = zip(*pool.map(self.answer, requests))
+        rows = rows.append_column("status", pa.array(status, pa.int32()))
+        rows = rows.append_column("body", pa.array(body, pa.string()))
+        return rows.append_column("elapsed_ms", pa.array(elapsed, pa.int32()))
 
     def answer(self, fields: dict) -> tuple[int | None, str | None, int | None]:
         """Give status, body and duration of a request's last try. Only a GET is tried again."""

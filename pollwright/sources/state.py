@@ -1,7 +1,7 @@
 """Where the poller keeps each endpoint's last run time and cursor between ticks."""
 
 from datetime import datetime
-from typing import Any
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,18 +9,30 @@ from pollwright.errors import ConfigurationError
 from pollwright.functions.clock import millis
 from pollwright.schemas import POLL_STATE
 from pollwright.sources.stores import DocumentStore, FolderStore, Store, open_store
-from pollwright.sources.versioned import Snapshots
+from pollwright.sources.versioned import KEPT_VERSIONS, Snapshots
+from pollwright.workspace import OwnFolders
+
+
+class PollState(Protocol):
+    """A place for the table ``poll_state``."""
+
+    def before(self, spark: SparkSession, tick: datetime) -> DataFrame:
+        """Read the state that a tick starts from."""
+
+    def save(self, state: DataFrame, tick: datetime) -> None:
+        """Store the state after a tick, in which the rows that it changed are ``advanced``."""
 
 
 class FolderState:
     """One snapshot per tick, starting from the rows of ``initial``.
 
     A tick reads the last snapshot from before its own time, so replaying it selects the same
-    endpoints and advances no cursor twice.
+    endpoints and advances no cursor twice. A running job keeps only its last few snapshots.
     """
 
     def __init__(self, store: FolderStore, initial: Store | None = None):
         self._store, self._initial = store, initial
+        self._written = OwnFolders(KEPT_VERSIONS)
 
     def before(self, spark: SparkSession, tick: datetime) -> DataFrame:
         """Read the state that a tick starts from."""
@@ -31,8 +43,12 @@ class FolderState:
         return snapshots.read(version)
 
     def save(self, state: DataFrame, tick: datetime) -> None:
-        """Store the whole state after a tick."""
-        self._snapshots(state.sparkSession, POLL_STATE).write(state, millis(tick))
+        """Store the whole state after a tick, unless that tick has been saved already."""
+        spark, version = state.sparkSession, millis(tick)
+        snapshots = self._snapshots(spark, POLL_STATE)
+        if snapshots.newest(before=version + 1) != [version]:
+            snapshots.write(state, version)
+            self._written.add(spark, snapshots.folder(version))
 
     def newest(self, spark: SparkSession, *extra_columns: str) -> DataFrame:
         """Read the last snapshot back, with further columns given as DDL."""
@@ -61,7 +77,7 @@ class DocumentState:
         self._store.write(advanced, "append")
 
 
-def open_state(initial: dict | None = None, **location: Any) -> FolderState | DocumentState:
+def open_state(initial: dict | None = None, **location: Any) -> PollState:
     """Return the state kept at a store's location."""
     store = open_store(**location)
     if isinstance(store, FolderStore):

@@ -17,12 +17,21 @@ All other parameters are handed to the connector as options.
 from collections.abc import Iterable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollwright.errors import ConfigurationError, MissingParameter
-from pollwright.workspace import matching_paths, materialize, materialize_measured
+from pollwright.functions.evaluation import once
+from pollwright.functions.json_typed import parse_json
+from pollwright.workspace import (
+    mark_complete,
+    marked_folders,
+    matching_paths,
+    materialize,
+    materialize_measured,
+)
 
 SAVE_MODES = ("Append", "Overwrite", "Ignore", "ErrorIfExists")
 BATCH_COLUMN = "batch_id"
@@ -60,6 +69,10 @@ class Store:
         ]
         return rows.select(columns)
 
+    def field_names(self, spark: SparkSession) -> list[str]:
+        """List the fields that the stored rows have."""
+        return self._load(spark).columns
+
     def read_stream(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """Read what arrives in the store as a stream."""
         raise ConfigurationError(f"a {self.source} store cannot be read as a stream")
@@ -73,8 +86,12 @@ class Store:
         """Write ``rows`` under a save mode. Errors are raised, so that the tick is repeated."""
         self._writer(rows).mode(save_mode(mode)).save()
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Append one numbered batch, without doubling it on a replay where the store allows."""
+    def append(self, rows: DataFrame, batch: int | str) -> None:
+        """Append one batch, without doubling it on a replay where the store allows.
+
+        Only a replay may come with the label ``batch`` of an earlier one. Where a table may have
+        several writers, over time or at once, the label must therefore name the writer too.
+        """
         self.write(rows, "append")
 
     def _load(self, spark: SparkSession) -> DataFrame:
@@ -111,6 +128,15 @@ class FolderStore(Store):
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return spark.read.load(self.path, self.source, fields, **self.options).select(fields.names)
 
+    def field_names(self, spark: SparkSession) -> list[str]:
+        options = {"mergeSchema": True, **self.options}
+        try:
+            return spark.read.load(self.path, self.source, **options).columns
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return []
+
     def read_partitions(
         self, spark: SparkSession, schema: str | StructType, values: Iterable[Any] = ("*",)
     ) -> DataFrame:
@@ -140,13 +166,14 @@ class FolderStore(Store):
     def write(self, rows: DataFrame, mode: str) -> None:
         self._laid_out(rows).mode(save_mode(mode)).save(self.path)
 
-    def append(self, rows: DataFrame, batch: int) -> None:
+    def append(self, rows: DataFrame, batch: int | str) -> None:
         """Give each batch folders of its own, so that a replay adds nothing."""
         folder = f"{self.path}/{BATCH_COLUMN}={batch}"
         if self.partition_by:
             self.replace_partitions(rows.withColumn(BATCH_COLUMN, F.lit(batch)), BATCH_COLUMN)
-        elif not matching_paths(rows.sparkSession, f"{folder}/_SUCCESS"):
+        elif not marked_folders(rows.sparkSession, folder):
             self._writer(rows).mode("overwrite").save(folder)
+            mark_complete(rows.sparkSession, folder)
 
     def replace_partitions(self, rows: DataFrame, *innermost: str) -> None:
         """Replace the partitions that ``rows`` fall into and leave all others alone."""
@@ -177,7 +204,7 @@ class JdbcStore(Store):
         super().__init__("jdbc", {"url": address, "dbtable": table, **options})
         self.key = list(key)
 
-    def append(self, rows: DataFrame, batch: int) -> None:
+    def append(self, rows: DataFrame, batch: int | str) -> None:
         """Leave out the rows whose key an earlier, interrupted try has already inserted."""
         if self.key:
             self.write(rows.limit(0), "ignore")
@@ -208,21 +235,49 @@ class DocumentStore(Store):
         upsert = {"es.mapping.id": key, "es.write.operation": "upsert"} if key else {}
         super().__init__("es", {**target, **upsert, **options})
 
+    def replace(self, documents: DataFrame) -> None:
+        """Store whole documents under their key, so that no field of an older one is left."""
+        self._apply("index", documents)
+
+    def update(self, fields: DataFrame) -> None:
+        """Set some fields of the documents with the given keys."""
+        self._apply("upsert", fields)
+
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the documents with the given keys."""
+        self._apply("delete", keys)
+
+    def _apply(self, operation: str, rows: DataFrame) -> None:
+        if "es.mapping.id" not in self.options:
+            raise MissingParameter("key")
+        self._writer(rows).option("es.write.operation", operation).mode("append").save()
+
 
 class TopicStore(Store):
     """A Kafka topic; messages are the column ``value``. A replayed batch is sent again."""
 
+    CONNECTOR = "kafka"
+
     def __init__(self, address: str, table: str, **options: Any):
         target = {
             "kafka.bootstrap.servers": address.removeprefix("kafka://"),
             "subscribe": table,
             "topic": table,
         }
-        super().__init__("kafka", {**target, **options})
+        super().__init__(self.CONNECTOR, {**target, **options})
 
     def read_stream(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        messages = spark.readStream.format(self.source).options(**self.options).load()
-        return messages.withColumn("value", F.col("value").cast("string"))
+        """Read from the oldest message on; ``schema`` adds the members of each JSON ``value``."""
+        options = {"startingOffsets": "earliest", **self.options}
+        messages = spark.readStream.format(self.source).options(**options).load()
+        texts = messages.withColumn("value", F.col("value").cast("string"))
+        if schema is None:
+            return texts
+        parsed = texts.select(
+            "value", once(parse_json("value", f"struct<{schema}>")).alias("_read")
+        )
+        members = {name: F.col("_read")[name] for name in StructType.fromDDL(schema).names}
+        return parsed.withColumns(members).drop("_read")
 
 
 _CONNECTORS = {"jdbc:": JdbcStore, "es://": DocumentStore, "kafka://": TopicStore}

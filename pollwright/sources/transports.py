@@ -8,17 +8,20 @@ from urllib.request import urlopen
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pollwright.concurrency import estimated_bytes
 from pollwright.errors import ConfigurationError
-from pollwright.operators.keyed import latest, skew_join
+from pollwright.operators.keyed import latest, possibly_among, skew_join
+from pollwright.operators.placeholders import PLACEHOLDER_PREFIX
 from pollwright.operators.requests import with_request_parts
 from pollwright.sources.http import ANSWER, Sender
 from pollwright.workspace import materialize
 
-# Keeping recorded answers partitioned pays only if they are large and would be shuffled often.
-PARTITION_FROM_BYTES = 64 * 2**20
-PARTITION_FROM_USES = 8
+# The part of a url that no cursor or placeholder can change, without the slash that follows it.
+_STEM = rf"""regexp_replace(
+    substring_index(url, '/:{PLACEHOLDER_PREFIX}', 1), r'(?s)(?:^|/)[^/{{]*+\{{.*', '')"""
+# All stems that a filled url can have come from.
+_POSSIBLE_STEMS = "transform(sequence(0, size(split(url, '/'))), n -> substring_index(url, '/', n))"
 
 
 class Transport:
@@ -30,57 +33,59 @@ class Transport:
         """Add ``status`` and ``body`` to every row; the status is null if no answer came."""
         raise NotImplementedError
 
-    def reusable(self, uses: float = 2) -> "Transport":
-        """Return an equal transport that is cheap to ask ``uses`` times, until it is closed."""
+    def answer_in_turn(self, rows: DataFrame, series: str, turn: str) -> DataFrame:
+        """Answer each ``series`` in order of ``turn``, troubling no server after one has failed.
+
+        What the rows after a failure get is left open.
+        """
+        return self.answer(rows)
+
+    def narrowed(self, rows: DataFrame, unfilled: bool = False) -> "Transport":
+        """Return a transport that may answer only the requests of ``rows``, but does so cheaply.
+
+        With ``unfilled``, these are all that cursors and placeholders can turn their urls into.
+        """
         return self
 
-    def close(self) -> None:
-        """Free what ``reusable`` has cached."""
+    def reusable(self) -> "Transport":
+        """Return an equal transport that is cheap to ask several times."""
+        return self
 
 
 @dataclass(frozen=True)
 class RecordedTransport(Transport):
-    """Answers each request with the latest response recorded for its method and url."""
+    """Answers each request with the latest of the ``responses`` logged for its method and url."""
 
     columns: ClassVar[tuple[str, ...]] = ("method", "url")
 
-    answers: DataFrame
-
-    @classmethod
-    def of(cls, responses: DataFrame) -> "RecordedTransport":
-        """Replay a log of exchanges that may hold several tries of one request."""
-        last_tries = latest(responses, cls.columns, ["recorded_at", "response_id"])
-        return cls(last_tries.select(*cls.columns, "status", "body"))
+    responses: DataFrame
 
     def answer(self, rows: DataFrame) -> DataFrame:
-        return _with_answers(rows, self.answers, self.columns)
-
-    def reusable(self, uses: float = 2) -> Transport:
-        return _StoredAnswers(materialize(self.answers)).reusable(uses)
+        answers = self._latest().select(*self.columns, "status", "body")
+        return _with_answers(rows, answers, self.columns)
 
+    def narrowed(self, rows: DataFrame, unfilled: bool = False) -> Transport:
+        """Drop the other responses right at the scan, so that their bodies are never moved."""
+        offered, wanted = (f"explode({_POSSIBLE_STEMS})", _STEM) if unfilled else ("url", "url")
+        responses = self.responses.withColumn("_key", F.expr(offered))
+        keys = rows.where("url IS NOT NULL").selectExpr("method", f"{wanted} AS _key")
+        return RecordedTransport(possibly_among(responses, keys).drop("_key"))
 
-class _StoredAnswers(RecordedTransport):
-    """Answers that have been reduced to one per request and written out."""
+    def reusable(self) -> Transport:
+        return _StoredAnswers(materialize(self._latest()))
 
-    def reusable(self, uses: float = 2) -> Transport:
-        if uses < PARTITION_FROM_USES or estimated_bytes(self.answers) < PARTITION_FROM_BYTES:
-            return self
-        partitioned = self.answers.repartition(*self.columns).sortWithinPartitions(*self.columns)
-        # The planner knows how a cache is partitioned only once it has been filled.
-        partitioned.persist().count()
-        return _PartitionedAnswers(partitioned)
+    def _latest(self) -> DataFrame:
+        return latest(self.responses, self.columns, ["recorded_at", "response_id"])
 
 
-class _PartitionedAnswers(RecordedTransport):
-    """Answers that stay where they are: only the distinct requests travel to them."""
+class _StoredAnswers(RecordedTransport):
+    """Responses that have been reduced to one per request and written out."""
 
-    def answer(self, rows: DataFrame) -> DataFrame:
-        asked = rows.select(*self.columns).distinct()
-        wanted = self.answers.join(asked, list(self.columns), "left_semi")
-        return _with_answers(rows, wanted, self.columns)
+    def reusable(self) -> Transport:
+        return self
 
-    def close(self) -> None:
-        self.answers.unpersist()
+    def _latest(self) -> DataFrame:
+        return self.responses
 
 
 @dataclass(frozen=True)
@@ -112,11 +117,22 @@ class HttpTransport(Transport):
             raise ConfigurationError("HTTP settings must not be negative")
 
     def answer(self, rows: DataFrame) -> DataFrame:
-        request = F.struct("method", "url", F.col("header_list").alias("headers"), "form")
-        if_addressed = F.when(F.isnotnull("url"), request).alias("request")
-        keyed = with_request_parts(rows).select(*rows.columns, if_addressed)
+        keyed = _with_request(rows)
         requests = keyed.where("url IS NOT NULL").select("request").distinct()
-        tasks = self.tasks or rows.sparkSession.sparkContext.defaultParallelism
+        answers = self._send(requests, Sender.answer_all, requests.schema)
+        return _with_answers(keyed, answers, ["request"]).drop("request")
+
+    def answer_in_turn(self, rows: DataFrame, series: str, turn: str) -> DataFrame:
+        """One task makes all requests of a series, each only if the one before has succeeded."""
+        turns = F.expr(f"sort_array(collect_list(struct({turn} AS turn, request))) AS turns")
+        queues = _with_request(rows).groupBy(F.col(series).alias("series")).agg(turns)
+        keys = rows.select(series, turn).toDF("series", "turn")
+        answers = self._send(queues, Sender.answer_in_turn, keys.schema)
+        named = answers.withColumnsRenamed({"series": series, "turn": turn})
+        return rows.join(named, [series, turn], "left")
+
+    def _send(self, work: DataFrame, answer: Callable, keys: StructType) -> DataFrame:
+        tasks = self.tasks or work.sparkSession.sparkContext.defaultParallelism
         new_sender = partial(
             Sender,
             self.opener,
@@ -125,13 +141,18 @@ class HttpTransport(Transport):
             retry_pauses=[self.backoff_seconds * 2**n for n in range(self.retries)],
             host_pause=tasks / self.host_rate if self.host_rate else 0,
         )
-        answers = requests.repartition(tasks, "request").mapInArrow(
-            lambda batches: new_sender().answer_all(batches),
-            f"request {requests.dtypes[0][1]}, {ANSWER}",
+        answers = work.repartition(tasks, work.columns[0]).mapInArrow(
+            lambda batches: answer(new_sender(), batches), f"{keys.toNullable().toDDL()}, {ANSWER}"
         )
-        return _with_answers(keyed, materialize(answers), ["request"]).drop("request")
+        return materialize(answers)
+
+
+def _with_request(rows: DataFrame) -> DataFrame:
+    request = F.struct("method", "url", F.col("header_list").alias("headers"), "form")
+    if_addressed = F.when(F.isnotnull("url"), request).alias("request")
+    return with_request_parts(rows).select(*rows.columns, if_addressed)
 
 
 def _with_answers(rows: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # All waiting children of a nested fetch have a null url, and must not end up in one task.
+    # Many rows may have a null url, and they must not all end up in one task.
     return skew_join(rows, answers, keys, "left", "doc_id" if "doc_id" in rows.columns else None)

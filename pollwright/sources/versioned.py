@@ -1,19 +1,26 @@
 """Parquet tables that change batch by batch and are safe to replay.
 
-Each batch writes a new numbered folder and never touches an older one. A folder counts once its
-write has committed, so readers never see half a batch, and writing it again does nothing.
+Each batch writes a new numbered folder and never changes an older one. A folder counts once its
+write has committed, so readers never see half a batch, and writing it again does nothing. A table
+has one writer at a time, which removes those of its own folders that are long superseded.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from datetime import datetime
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pollwright.functions.clock import millis
 from pollwright.operators.keyed import latest, skew_join
 from pollwright.sources.stores import BATCH_COLUMN, FolderStore
-from pollwright.workspace import matching_paths
+from pollwright.workspace import OwnFolders, marked_folders, matching_paths
+
+# A replay needs the version before the newest, and a slow reader may still be on the one before.
+KEPT_VERSIONS = 3
 
 
 class Snapshots:
@@ -34,26 +41,37 @@ class Snapshots:
         The folder is listed once, and a version's commit mark is looked up only when its turn
         comes, so a long history costs no more file lookups than a short one.
         """
-        folders = matching_paths(self._spark, self._folder("*"))
-        for number in sorted((int(folder.rpartition("=")[2]) for folder in folders), reverse=True):
+        for number in reversed(_numbers(self._spark, self.folder("*"))):
             is_between = (after is None or after < number) and (before is None or number < before)
-            if is_between and matching_paths(self._spark, f"{self._folder(number)}/_SUCCESS"):
+            if is_between and marked_folders(self._spark, self.folder(number)):
                 yield number
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as a version, unless that version is already committed."""
         self._store.append(rows, version)
 
+    def add(self, rows: DataFrame, at_least: int = 0) -> DataFrame:
+        """Store ``rows`` as a version after all others, and read them back."""
+        version = max([at_least, *(number + 1 for number in self.newest())])
+        self.write(rows, version)
+        return self.read([version])
+
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """Read the rows of ``versions``, by default of the newest; none give an empty table."""
         if versions is None:
             versions = self.newest()
-        return self._spark.read.schema(self.schema).parquet(*map(self._folder, versions))
+        return self._spark.read.schema(self.schema).parquet(*map(self.folder, versions))
 
-    def _folder(self, version: int | str) -> str:
+    def folder(self, version: int | str) -> str:
+        """Return where a version lies."""
         return f"{self._store.path}/{BATCH_COLUMN}={version}"
 
 
+def add_version(rows: DataFrame, address: str, table: str, now: datetime) -> DataFrame:
+    """Store ``rows`` as a table's newest version, numbered from ``now``, and read them back."""
+    return Snapshots(rows.sparkSession, address, table, rows.schema).add(rows, millis(now))
+
+
 class KeyedTable:
     """A table with one row per key that batches upsert into.
 
@@ -76,6 +94,8 @@ class KeyedTable:
         self._changes = Snapshots(spark, folder, "changes", stored)
         self._columns = stored.names[:-2]
         self._keys, self._order, self._merge_every = keys, [*order, "_batch"], merge_every
+        self._generation: list[str] = []
+        self._superseded = OwnFolders(keep=1)
 
     def upsert(self, rows: DataFrame, batch: int, deleted_keys: DataFrame | None = None) -> None:
         """Apply one batch, in which each key occurs at most once. A replay changes nothing."""
@@ -87,13 +107,16 @@ class KeyedTable:
             gone = deleted_keys.select(*self._keys, F.lit(True).alias("_deleted"))
             news = news.unionByName(gone, allowMissingColumns=True)
         news = news.withColumn("_batch", F.lit(batch)).to(self._whole.schema)
-        if not whole:
-            self._whole.write(news.where("NOT _deleted"), batch)
-        elif len(changes) + 1 < self._merge_every:
+        if whole and len(changes) + 1 < self._merge_every:
             self._changes.write(news, batch)
-        else:
+            self._generation.append(self._changes.folder(batch))
+            return
+        if whole:
             stored = self._whole.read(whole).union(self._changes.read(changes))
-            self._whole.write(self._one_per_key(stored.union(news)), batch)
+            news = self._one_per_key(stored.union(news))
+        self._whole.write(news.where("NOT _deleted"), batch)
+        self._superseded.add(rows.sparkSession, *self._generation)
+        self._generation = [self._whole.folder(batch)]
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """Read the table as it is, or as it was before the batch ``before``.
@@ -142,3 +165,84 @@ class RunningTotals(KeyedTable):
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         totals = [aggregate(name).alias(name) for name, aggregate in self._totals.items()]
         return rows.groupBy(*self._keys).agg(*totals)
+
+
+class FolderDocuments:
+    """A keyed table with the operations of a document store."""
+
+    def __init__(self, folder: str, schema: str, key: str):
+        self._folder, self._schema, self._key = folder, schema, key
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Read the fields in ``schema`` of all documents."""
+        return self._table(spark).read().select(StructType.fromDDL(schema).names)
+
+    def replace(self, documents: DataFrame) -> None:
+        """Store whole documents under their key, so that no field of an older one is left."""
+        self._change(documents)
+
+    def update(self, fields: DataFrame) -> None:
+        """Set some fields of the documents with the given keys."""
+        stored = self._table(fields.sparkSession).read()
+        self._change(stored.drop(*fields.drop(self._key).columns).join(fields, self._key))
+
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the documents with the given keys."""
+        self._change(keys.limit(0), keys)
+
+    def _change(self, documents: DataFrame, deleted_keys: DataFrame | None = None) -> None:
+        table = self._table(documents.sparkSession)
+        whole = table.read().limit(0).unionByName(documents, allowMissingColumns=True)
+        table.upsert(whole, (table.last_batch() or 0) + 1, deleted_keys)
+
+    def _table(self, spark: SparkSession) -> KeyedTable:
+        return KeyedTable(spark, self._folder, self._schema, [self._key])
+
+
+class PeriodTable:
+    """A table laid out by a whole number ``period``, of which a batch rewrites only some.
+
+    A batch's cost thus follows the stretch of time that it touches, not the table's history.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, table: str, schema: str):
+        self._spark, self._schema = spark, StructType.fromDDL(f"{schema}, period bigint")
+        self._store = FolderStore(folder, table, partition_by=["period"])
+        self._written = defaultdict(lambda: OwnFolders(KEPT_VERSIONS))
+
+    def periods(self) -> list[int]:
+        """List the periods that have ever been written."""
+        return _numbers(self._spark, f"{self._store.path}/period=*")
+
+    def read(self, periods: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
+        """Read ``periods``, or all, as they are or as they were before the batch ``before``."""
+        folders = []
+        for period in self.periods() if periods is None else periods:
+            batches = _numbers(self._spark, self._folder(period, "*"))
+            earlier = [batch for batch in batches if before is None or batch < before]
+            folders += [self._folder(period, batch) for batch in earlier[-1:]]
+        reader = self._spark.read.schema(StructType([*self._schema]).add("_filler", "boolean"))
+        options = {"basePath": self._store.path} if folders else {}
+        rows = reader.options(**options).parquet(*folders)
+        return rows.where("_filler IS NULL").select(self._schema.names)
+
+    def replace(self, rows: DataFrame, periods: Sequence[int], batch: int) -> None:
+        """Make ``rows`` the whole content of ``periods``. Doing so again changes nothing."""
+        # One filler row gives a period a new version even if it is left without rows.
+        numbers = F.lit(list(periods)).cast("array<bigint>")
+        fillers = rows.sparkSession.range(0, 1, 1, 1).select(
+            F.explode(numbers).alias("period"), F.lit(True).alias("_filler")
+        )
+        self._store.append(
+            rows.to(self._schema).unionByName(fillers, allowMissingColumns=True), batch
+        )
+        for period in periods:
+            self._written[period].add(self._spark, self._folder(period, batch))
+
+    def _folder(self, period: int, batch: int | str) -> str:
+        return f"{self._store.path}/period={period}/{BATCH_COLUMN}={batch}"
+
+
+def _numbers(spark: SparkSession, pattern: str) -> list[int]:
+    """List in order the numbers that the matching folders' names end in."""
+    return sorted(int(folder.rpartition("=")[2]) for folder in matching_paths(spark, pattern))

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollwright.concurrency import side_by_side
-from pollwright.functions.clock import micros, period_number
+from pollwright.functions.clock import DAY, micros, period_number
 from pollwright.operators.keyed import skew_join
 from pollwright.operators.requests import FAILED
 from pollwright.sources.stores import FolderStore
-from pollwright.sources.versioned import KeyedTable, RunningTotals
+from pollwright.sources.versioned import PeriodTable, RunningTotals
 from pollwright.streaming.deliveries import POLL
 from pollwright.streaming.runner import StreamJob
-from pollwright.workspace import materialize
+from pollwright.workspace import materialize_measured
 
 
 class FailureWindows(StreamJob):
@@ -65,20 +65,15 @@ class FailureWindows(StreamJob):
 class OutageSessions(StreamJob):
     """Groups failed polls into outages: ``min_failures`` or more, at most ``gap`` apart.
 
-    The stream counts failures per application, endpoint and period of one gap. All failures of a
-    period belong to one session, so sessions are chained from periods instead of polls, and a
-    late poll can still join two of them. A batch redoes only the applications that it touches.
+    The table holds every session, however short, with a row per endpoint, under the day on which it
+    ends. A new failure can extend or join only sessions that end at most one gap before it, so a
+    batch reads and rewrites just the days from there on.
     """
 
-    PERIODS = (
-        "appname string, period bigint, endpoint_id string, started_at timestamp, "
-        "ended_at timestamp, failures bigint, network_errors bigint"
+    SESSIONS = (
+        "appname string, started_at timestamp, ended_at timestamp, endpoint_id string, "
+        "failures bigint, network_errors bigint"
     )
-    SCHEMA = (
-        "appname string, started_at timestamp, ended_at timestamp, failures bigint, "
-        "network_errors bigint, endpoints bigint"
-    )
-    KEYS = ["appname", "started_at"]
     identity = POLL
 
     def __init__(
@@ -90,54 +85,66 @@ class OutageSessions(StreamJob):
     ):
         super().__init__(spark, folder)
         self.gap, self.min_failures = gap, min_failures
-        totals = dict(started_at=F.min, ended_at=F.max, failures=F.sum, network_errors=F.sum)
-        self.periods = RunningTotals(
-            spark, f"{folder}/periods", self.PERIODS, ["appname", "period", "endpoint_id"], totals
-        )
-        self.table = KeyedTable(spark, f"{folder}/outages", self.SCHEMA, self.KEYS)
+        self.table = PeriodTable(spark, folder, "outages", self.SESSIONS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         failed = stream.where(f"{FAILED} AND appname IS NOT NULL")
         return failed.select("poll_id", "appname", "endpoint_id", "polled_at", "status")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        period = period_number("polled_at", self.gap).alias("period")
-        counts = rows.groupBy("appname", period, "endpoint_id").agg(
+        # All failures within one stretch as long as the gap belong to the same session.
+        stretch = period_number("polled_at", self.gap).alias("stretch")
+        counts = rows.groupBy("appname", stretch, "endpoint_id").agg(
             F.expr("min(polled_at) AS started_at"),
             F.expr("max(polled_at) AS ended_at"),
             F.expr("count(*) AS failures"),
             F.expr("count_if(status IS NULL) AS network_errors"),
         )
-        self.periods.upsert(counts, batch)
-        touched = rows.select("appname")
-        outages = materialize(self._outages(self.periods.read(matching=touched)))
-        known = self.table.read(before=batch, matching=touched)
-        self.table.upsert(outages, batch, deleted_keys=known.join(outages, self.KEYS, "left_anti"))
+        news, found = materialize_measured(counts, earliest="min(unix_micros(started_at))")
+        if found["earliest"] is None:
+            return
+        first_day = (found["earliest"] - micros(self.gap)) // micros(DAY)
+        days = {day for day in self.table.periods() if day >= first_day}
+        known = self.table.read(days, before=batch).drop("period")
+        parts = known.withColumn("stretch", period_number("started_at", self.gap)).unionByName(news)
+        sessions = self._merged(parts).withColumn("period", period_number("ended_at", DAY))
+        sessions, found = materialize_measured(sessions, days="collect_set(period)")
+        self.table.replace(sessions, sorted(days.union(found["days"])), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return (
+            self.table.read()
+            .groupBy("appname", "started_at", "ended_at")
+            .agg(*_counts(), F.expr("count(*) AS endpoints"))
+            .where(F.col("failures") >= self.min_failures)
+        )
 
-    def _outages(self, periods: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy("appname").orderBy("period")
-        pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_time))
+    def _merged(self, parts: DataFrame) -> DataFrame:
+        """Join the parts, each in the stretch where it starts, that lie at most a gap apart."""
+        in_time = Window.partitionBy("appname").orderBy("stretch")
+        reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        pause = F.unix_micros("started_at") - F.unix_micros(reached)
+        in_session = Window.partitionBy("appname", "session")
         sessions = (
-            periods.groupBy("appname", "period")
-            .agg(*_extent())
+            parts.groupBy("appname", "stretch")
+            .agg(F.expr("min(started_at) AS started_at"), F.expr("max(ended_at) AS ended_at"))
             .withColumn("opens", pause > micros(self.gap))
-            .select("appname", "period", F.count_if("opens").over(in_time).alias("session"))
+            .withColumn("session", F.count_if("opens").over(in_time))
+            .select(
+                "appname",
+                "stretch",
+                F.min("started_at").over(in_session).alias("started_at"),
+                F.max("ended_at").over(in_session).alias("ended_at"),
+            )
         )
         return (
-            skew_join(periods, sessions, ["appname", "period"], "inner")
-            .groupBy("appname", "session")
-            .agg(
-                *_extent(),
-                F.expr("sum(failures) AS failures"),
-                F.expr("sum(network_errors) AS network_errors"),
-                F.expr("count(DISTINCT endpoint_id) AS endpoints"),
+            skew_join(
+                parts.drop("started_at", "ended_at"), sessions, ["appname", "stretch"], "inner"
             )
-            .where(F.col("failures") >= self.min_failures)
+            .groupBy("appname", "started_at", "ended_at", "endpoint_id")
+            .agg(*_counts())
         )
 
 
-def _extent() -> list[Column]:
-    return [F.expr("min(started_at) AS started_at"), F.expr("max(ended_at) AS ended_at")]
+def _counts() -> list[Column]:
+    return [F.expr("sum(failures) AS failures"), F.expr("sum(network_errors) AS network_errors")]

@@ -5,13 +5,8 @@ from pyspark.sql import functions as F
 
 from pollwright.concurrency import spread
 from pollwright.functions.evaluation import once
-from pollwright.functions.json_text import (
-    compact_date,
-    number,
-    parse_json,
-    text_struct,
-    whole_number,
-)
+from pollwright.functions.json_text import compact_date, number, whole_number
+from pollwright.functions.json_typed import parse_json, text_struct
 from pollwright.operators.keyed import latest
 from pollwright.schemas import FEED_LINES
 from pollwright.sources.stores import FolderStore
@@ -21,7 +16,7 @@ from pollwright.streaming.runner import StreamJob
 
 
 def _with_record(lines: DataFrame, *members: str) -> DataFrame:
-    record = once(parse_json(F.col("line"), text_struct(["output", "pday", *members])))
+    record = once(parse_json("line", text_struct(["output", "pday", *members])))
     return lines.withColumn("record", record).withColumn("pday", compact_date(F.col("record.pday")))
 
 

@@ -13,7 +13,7 @@ from pollwright.functions.clock import HOUR, from_millis, millis, period_number,
 from pollwright.functions.json_text import whole_number
 from pollwright.monitoring.readings import (
     NODE,
-    distinct_polls,
+    delivered_polls,
     health_polls,
     node_series,
     node_values,
@@ -23,9 +23,9 @@ from pollwright.operators.keyed import skew_join
 from pollwright.operators.series import Series, around
 from pollwright.schemas import POLL_ORDER
 from pollwright.sources.stores import FolderStore
-from pollwright.sources.versioned import KeyedTable
+from pollwright.sources.versioned import KeyedTable, PeriodTable
 from pollwright.streaming.runner import StreamJob
-from pollwright.workspace import materialize_measured
+from pollwright.workspace import materialize, materialize_measured
 
 
 class _HourlyLog:
@@ -50,20 +50,22 @@ class _HourlyLog:
 class CounterTotals(StreamJob):
     """Totals each node's refused bulk requests across restarts, in whatever order polls arrive.
 
-    Points are summarised per node and hour, and totals are chained from those summaries.
+    Points are summarised per node and hour. Hours are chained into days, days into spans of 32
+    days and those into the totals, so a batch reads only a few summaries of each size.
     """
 
     TOTALS = (
         "points bigint, refused bigint, restarts bigint, latest_value bigint, latest_at timestamp"
     )
+    # Each size of summary, with how many of them make one of the next.
+    SIZES = {"hours": 24, "days": 32, "spans": 2**40}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         node = "endpoint_id string, ip string"
-        hourly = f"{node}, hour bigint, first_value bigint, {self.TOTALS}"
+        summary = f"{node}, slot bigint, first_value bigint, {self.TOTALS}"
         self.points = _HourlyLog(folder, "points")
-        self.hours = KeyedTable(spark, f"{folder}/hours", hourly, [*NODE, "hour"])
-        self.table = KeyedTable(spark, f"{folder}/totals", f"{node}, {self.TOTALS}", NODE)
+        self.summaries = {size: PeriodTable(spark, folder, size, summary) for size in self.SIZES}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         wanted = stream.where(of_kind("pools"))
@@ -75,7 +77,7 @@ class CounterTotals(StreamJob):
         keys = [*NODE, "hour"]
         touched = skew_join(nearby, news.select(keys).distinct(), keys, "left_semi").distinct()
         steps = (
-            Series.over_time(keys, POLL_ORDER)
+            Series(keys, POLL_ORDER)
             .with_previous(touched, "value")
             .selectExpr("*", "previous.value AS value_before")
         )
@@ -87,11 +89,18 @@ class CounterTotals(StreamJob):
             F.expr("max_by(value, struct(polled_at, poll_id)) AS latest_value"),
             F.expr("max(polled_at) AS latest_at"),
         )
-        self.hours.upsert(hours, batch)
-        self.table.upsert(_chain_hours(self.hours.read(matching=news.select(*NODE))), batch)
+        changed = hours.withColumnRenamed("hour", "slot")
+        periods = [row.hour for row in news.select("hour").distinct().collect()]
+        for size, table in self.summaries.items():
+            width = self.SIZES[size]
+            periods = sorted({slot // width for slot in periods})
+            changed = materialize(changed.withColumn("period", F.floor(F.col("slot") / width)))
+            others = table.read(periods, before=batch).join(changed, [*NODE, "slot"], "left_anti")
+            table.replace(others.unionByName(changed), periods, batch)
+            changed = _chain(table.read(periods), "period").withColumnRenamed("period", "slot")
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return _chain(self.summaries["spans"].read()).drop("first_value")
 
 
 def _added(value: str) -> str:
@@ -99,16 +108,17 @@ def _added(value: str) -> str:
     return f"coalesce(if({value} < value_before, {value}, {value} - value_before), 0)"
 
 
-def _chain_hours(hours: DataFrame) -> DataFrame:
-    value_before = F.lag("latest_value").over(Window.partitionBy(*NODE).orderBy("hour"))
+def _chain(summaries: DataFrame, *within: str) -> DataFrame:
+    value_before = F.lag("latest_value").over(Window.partitionBy(*NODE, *within).orderBy("slot"))
     return (
-        hours.withColumn("value_before", value_before)
-        .groupBy(*NODE)
+        summaries.withColumn("value_before", value_before)
+        .groupBy(*NODE, *within)
         .agg(
+            F.expr("min_by(first_value, slot) AS first_value"),
             F.expr("sum(points) AS points"),
             F.expr(f"sum(refused + {_added('first_value')}) AS refused"),
             F.expr("sum(restarts) + count_if(first_value < value_before) AS restarts"),
-            F.expr("max_by(latest_value, hour) AS latest_value"),
+            F.expr("max_by(latest_value, slot) AS latest_value"),
             F.expr("max(latest_at) AS latest_at"),
         )
     )
@@ -165,7 +175,7 @@ class UnhealthyNodes(StreamJob):
 def _timeline(polls: DataFrame) -> DataFrame:
     """Give a row per alarming health poll, and per nodes poll with its worst reading."""
     heaps = (
-        node_values(distinct_polls(polls, of_kind("nodes"), "appname"), {"heap": "heap.pct"})
+        node_values(delivered_polls(polls, of_kind("nodes"), "appname"), {"heap": "heap.pct"})
         .where("heap IS NOT NULL")
         .groupBy(*POLL_ORDER, "appname")
         .agg(F.expr("count(*) AS readings"), F.expr("min(struct(-heap AS room, ip)) AS worst"))

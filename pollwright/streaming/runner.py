@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pollwright.concurrency import side_by_side
+from pollwright.errors import ConfigurationError
 from pollwright.functions.clock import from_millis, millis
 from pollwright.streaming.deliveries import Deliveries, Identity
-from pollwright.workspace import temporary_tables
+from pollwright.workspace import matching_paths, set_mark, temporary_tables
+
+
+def stream_id(spark: SparkSession) -> str:
+    """Within a batch, name the stream. The name is kept in its checkpoint and outlasts restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def start_ticks(
@@ -109,8 +115,18 @@ class StreamJob:
 
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job; without an ``interval`` it stops once it has caught up."""
-        checkpoint = f"{self.folder}/checkpoint"
-        return start_batches(self.prepare(stream), checkpoint, self.store, interval, self.identity)
+        prepared, checkpoint = self.prepare(stream), f"{self.folder}/checkpoint"
+        return start_batches(prepared, checkpoint, self._store_as_owner, interval, self.identity)
+
+    def _store_as_owner(self, rows: DataFrame, batch: int) -> None:
+        """Refuse tables of another checkpoint, which would take these batches for replays."""
+        mark = f"_STREAM-{stream_id(self.spark)}"
+        owners = matching_paths(self.spark, f"{self.folder}/_STREAM-*")
+        if not owners:
+            set_mark(self.spark, f"{self.folder}/{mark}")
+        elif not owners[0].endswith(mark):
+            raise ConfigurationError(f"the tables in {self.folder} belong to another checkpoint")
+        self.store(rows, batch)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last stop and return the result."""

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -92,9 +92,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _tables_in_scope.reset(token)
-        for folder in created:
-            file_system, path = _locate(spark, folder)
-            file_system.delete(path, True)
+        _remove(spark, created)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -103,16 +101,44 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def set_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose existence says something."""
+    file_system, mark = _locate(spark, path)
+    file_system.create(mark, True).close()
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Mark ``folder`` as completely written, whether or not the cluster writes marks of its own."""
-    file_system, path = _locate(spark, f"{folder}/{COMPLETE_MARK}")
-    file_system.create(path, True).close()
+    set_mark(spark, f"{folder}/{COMPLETE_MARK}")
 
 
 def marked_folders(spark: SparkSession, pattern: str) -> list[str]:
     """List the folders that match a glob pattern and are marked as completely written."""
-    marks = matching_paths(spark, f"{pattern}/{COMPLETE_MARK}")
-    return [mark.removesuffix(f"/{COMPLETE_MARK}") for mark in marks]
+    marks = matching_paths(spark, f"{pattern}/{{{COMPLETE_MARK},_SUCCESS}}")
+    return sorted({mark.rpartition("/")[0] for mark in marks})
+
+
+class OwnFolders:
+    """Folders that one writer has made in this run, of which it needs only the newest ``keep``.
+
+    Nothing else is ever removed, so each restart leaves that many older ones behind.
+    """
+
+    def __init__(self, keep: int):
+        self._keep, self._folders = keep, []
+
+    def add(self, spark: SparkSession, *folders: str) -> None:
+        """Note a generation of folders just written, and remove one that is now too old."""
+        if folders not in self._folders:
+            self._folders.append(folders)
+        while len(self._folders) > self._keep:
+            _remove(spark, self._folders.pop(0))
+
+
+def _remove(spark: SparkSession, folders: Iterable[str]) -> None:
+    for folder in folders:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
 
 
 def _locate(spark: SparkSession, text: str) -> tuple[Any, Any]:

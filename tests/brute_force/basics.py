@@ -125,7 +125,7 @@ def path_kind(path):
 
 
 @cache
-def _split(column):
+def split_spec(column):
     parts = [""]
     for at, letter in enumerate(column or ""):
         next_bracket = next((later for later in column[at:] if later in "[]"), None)
@@ -138,7 +138,7 @@ def _split(column):
 
 def pieces(row):
     found = []
-    for position, piece in enumerate(_split(row.metrics) + _split(row.metrics_ext), 1):
+    for position, piece in enumerate(split_spec(row.metrics) + split_spec(row.metrics_ext), 1):
         name, colon, path = piece.partition(":")
         path, kind = (path, path_kind(path)) if colon else (None, "no_colon")
         found.append(SimpleNamespace(position=position, name=name, path=path, kind=kind))
@@ -149,10 +149,10 @@ def entries(row):
     return [piece for piece in pieces(row) if piece.path is not None]
 
 
-def _scan(value, name):
+def scan(value, name):
     if isinstance(value, dict):
-        return ([value[name]] if name in value else []) + _scan(list(value.values()), name)
-    return [hit for inner in value for hit in _scan(inner, name)] if isinstance(value, list) else []
+        return ([value[name]] if name in value else []) + scan(list(value.values()), name)
+    return [hit for inner in value for hit in scan(inner, name)] if isinstance(value, list) else []
 
 
 def _follow(value, steps):
@@ -176,7 +176,7 @@ def read(body, path):
     if document is BROKEN:
         return BROKEN
     if kind == "scan":
-        return _scan(document, path[5:-2] if path[3] == "[" else path[3:])
+        return scan(document, path[5:-2] if path[3] == "[" else path[3:])
     hits = _follow(document, re.findall(_STEP, path))
     return hits if kind == "wildcard" else next(iter(hits), ABSENT)
 

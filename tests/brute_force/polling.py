@@ -59,16 +59,16 @@ def _millis(moment):
     return int(moment.timestamp() * 1000)
 
 
-def _template(url):
+def template(url):
     starts = re.finditer(r"\{syncValue::([A-Z]+)::([0-9_]+)::", url or "")
     closed = [start for start in starts if "}" in url[start.end() :]]
     return (*closed[-1].groups(), url[closed[-1].end() : url.rindex("}")]) if closed else None
 
 
 def _next_cursor(url, stored, now):
-    if not _template(url):
+    if not template(url):
         return "-"
-    kind, steps, arg = _template(url)
+    kind, steps, arg = template(url)
     if kind != "DATE":
         start, step = whole(arg if stored is None else stored), whole(steps)
         return None if None in (start, step) else str(start + step)
@@ -86,8 +86,8 @@ def _next_cursor(url, stored, now):
     return (start + timedelta(milliseconds=max(fitting)) if fitting else goal).strftime(layout)
 
 
-def _with_cursor(url, cursor):
-    if not _template(url):
+def with_cursor(url, cursor):
+    if not template(url):
         return url
     return cursor and url[: url.index("{")] + cursor + url[url.rindex("}") + 1 :]
 
@@ -99,12 +99,12 @@ def _is_due(row, state, now):
     return schedule == 0 or (schedule == -1 and last_run is not None)
 
 
-def _select(tables, state, now, everything=False):
+def _select(tables, state, now, everything=False, rows=None):
     selected = []
-    for row in sorted(tables.endpoints, key=lambda row: row.doc_id):
+    for row in sorted(rows or tables.endpoints, key=lambda row: row.doc_id):
         if enabled(row) and (everything or _is_due(row, state, now)):
             cursor = _next_cursor(row.url, _stored_cursor(state, row), now)
-            filled = {"url": _with_cursor(row.url, cursor), "cursor": cursor}
+            filled = {"url": with_cursor(row.url, cursor), "cursor": cursor}
             selected.append(SimpleNamespace(**{**vars(row), **filled}))
     return selected
 
@@ -124,13 +124,14 @@ def _combinations(url, metrics):
         yield url and re.sub(_PLACEHOLDER, lambda m, b=bound: b.get(m[1], m[0]), url), bound
 
 
-def _fetch(tables, rows, levels):
+def _fetch(tables, rows, levels, fields=None):
     run = SimpleNamespace(records=[], failed=[], served={})
 
     def request(row, url, level, bound):
         answer = _ask(tables, url, row.method)
         if answer.status == 200:
-            metrics = bound | metrics_of(row, answer.body)
+            body = answer.body
+            metrics = fields(row, url, bound, body) if fields else bound | metrics_of(row, body)
             run.records.append(SimpleNamespace(row=row, url=url, level=level, metrics=metrics))
         else:
             run.failed.append(SimpleNamespace(row=row, url=url, answer=answer))
@@ -152,10 +153,11 @@ def _fetch(tables, rows, levels):
     return run
 
 
-def _tick(tables, state=None, now=NOW, levels=3, everything=False):
-    selected = _select(tables, _stored_state(tables) if state is None else state, now, everything)
-    run = _fetch(tables, [row for row in selected if row.cursor], levels)
-    run.selected = selected
+def tick(tables, state=None, now=NOW, levels=3, everything=False, rows=None, fields=None):
+    state = _stored_state(tables) if state is None else state
+    selected = _select(tables, state, now, everything, rows)
+    run = _fetch(tables, [row for row in selected if row.cursor], levels, fields)
+    run.selected, run.state = selected, _advanced(state, selected, now)
     return run
 
 
@@ -185,11 +187,11 @@ def poll_log_job(tables):
 
 
 def nested_poll_job(tables):
-    return _results(_tick(tables))
+    return _results(tick(tables))
 
 
 def record_harvest_job(tables):
-    for record in _tick(tables).records:
+    for record in tick(tables).records:
         row, value = record.row, record.metrics.get("key_records")
         for position, element in enumerate(value if isinstance(value, list) else [value]):
             if isinstance(element, dict):
@@ -213,7 +215,7 @@ def rest_to_sql_job(tables):
 def scheduled_poll_stream(tables):
     state = _stored_state(tables)
     for now in (NOW + timedelta(seconds=seconds) for seconds in (0, 10, 20)):
-        run = _tick(tables, state, now)
+        run = tick(tables, state, now)
         records = Counter(record.row.doc_id for record in run.records)
         yield from ((now, r.doc_id, r.id, r.cursor, records[r.doc_id]) for r in run.selected)
         state = _advanced(state, run.selected, now)
@@ -300,7 +302,7 @@ def child_request_fanout(tables):
 
 
 def fetch_failures(tables):
-    run = _tick(tables)
+    run = tick(tables)
     for (doc_id, url), tries in grouped(run.failed, lambda f: (f.row.doc_id, f.url)).items():
         answer = tries[0].answer
         reason = "network error" if answer.status is None else answer.body or ""
@@ -310,7 +312,7 @@ def fetch_failures(tables):
 
 
 def unresolved_children(tables):
-    run, by_id = _tick(tables), grouped(tables.endpoints, lambda row: row.id)
+    run, by_id = tick(tables), grouped(tables.endpoints, lambda row: row.id)
     due, waiting = {row.id for row in run.selected}, {row.id for row in run.waiting}
     deepest = {record.row.id for record in run.records if record.level == 3}
     for child in run.waiting:
@@ -326,13 +328,13 @@ def unresolved_children(tables):
 
 
 def nested_fetch_full_depth(tables):
-    run = _tick(tables, levels=len(tables.endpoints), everything=True)
+    run = tick(tables, levels=len(tables.endpoints), everything=True)
     good, bad = (Counter(each.row.doc_id for each in part) for part in (run.records, run.failed))
     return [(doc, *served, good[doc] + bad[doc], good[doc]) for doc, served in run.served.items()]
 
 
 def host_request_load(tables):
-    run = _tick(tables)
+    run = tick(tables)
     sent = [request for request in run.records + run.failed if request.url is not None]
     for name, requests in grouped(sent, lambda request: host(request.url)).items():
         failed = sum(hasattr(request, "answer") for request in requests)
@@ -351,9 +353,9 @@ def due_endpoints(tables):
 def _synced_urls(tables, dated):
     state, now = _stored_state(tables), datetime(2024, 2, 1, 7, 45, 30, tzinfo=UTC)
     for row in tables.endpoints:
-        if _template(row.url) and (_template(row.url)[0] == "DATE") == dated:
+        if template(row.url) and (template(row.url)[0] == "DATE") == dated:
             cursor = _next_cursor(row.url, _stored_cursor(state, row), now)
-            yield row.doc_id, row.id, cursor, _with_cursor(row.url, cursor)
+            yield row.doc_id, row.id, cursor, with_cursor(row.url, cursor)
 
 
 def sync_url_date(tables):
@@ -385,11 +387,11 @@ def advance_state_on_success(tables):
 def cursor_catch_up(tables):
     state = _stored_state(tables)
     for row in tables.endpoints:
-        if enabled(row) and is_root(row) and _template(row.url):
+        if enabled(row) and is_root(row) and template(row.url):
             stored, sizes, reason = _stored_cursor(state, row), [], None
             while not reason:
                 cursor = _next_cursor(row.url, stored, NOW)
-                answer = _ask(tables, _with_cursor(row.url, cursor), row.method)
+                answer = _ask(tables, with_cursor(row.url, cursor), row.method)
                 if cursor is None or cursor == stored:
                     reason = "caught_up" if cursor else "bad_cursor"
                 elif answer.status != 200:
@@ -403,26 +405,26 @@ def cursor_catch_up(tables):
 def date_backfill_plan(tables):
     state = _stored_state(tables)
     for row in tables.endpoints:
-        if enabled(row) and _template(row.url) and _template(row.url)[0] == "DATE":
+        if enabled(row) and template(row.url) and template(row.url)[0] == "DATE":
             stored = _stored_cursor(state, row)
             for step in count(1):
                 cursor = _next_cursor(row.url, stored, NOW)
                 if cursor in (None, stored):
                     break
-                yield row.doc_id, step, cursor, _with_cursor(row.url, cursor)
+                yield row.doc_id, step, cursor, with_cursor(row.url, cursor)
                 stored = cursor
 
 
 def cursor_lag(tables):
     state, plans = _stored_state(tables), grouped(date_backfill_plan(tables), lambda step: step[0])
     for row in tables.endpoints:
-        if not (enabled(row) and _template(row.url) and _template(row.url)[0] == "DATE"):
+        if not (enabled(row) and template(row.url) and template(row.url)[0] == "DATE"):
             continue
         stored, plan = _stored_cursor(state, row), plans[row.doc_id]
         if _next_cursor(row.url, stored, NOW) is None:
             yield row.doc_id, row.id, stored, None, 0, "bad"
             continue
-        layout = _FORMATS[_template(row.url)[2]]
+        layout = _FORMATS[template(row.url)[2]]
         goal = NOW.strftime(layout)
         lag = datetime.strptime(goal, layout) - datetime.strptime(stored or goal, layout)
         if stored is None or stored >= goal:
@@ -433,10 +435,9 @@ def cursor_lag(tables):
 
 
 def poll_archive_job(tables):
-    roots = [row for row in tables.endpoints if enabled(row) and is_root(row)]
-    fixed = [row for row in roots if row.url is not None and "{syncValue::" not in row.url]
-    first_id = int(NOW.timestamp()) * 10**9
-    for poll_id, row in enumerate(sorted(fixed, key=lambda row: row.doc_id), first_id):
+    selected = _select(tables, _stored_state(tables), NOW, everything=True)
+    requested = [row for row in selected if is_root(row) and row.url is not None]
+    for poll_id, row in enumerate(requested, _millis(NOW) * 10**6):
         answer = _ask(tables, row.url, row.method)
         yield poll_id, row.id, row.appname, row.url, NOW, NOW, answer.status, None, answer.body
 
@@ -445,24 +446,28 @@ def placeholder_audit(tables):
     def names(row):
         return set() if is_root(row) else set(re.findall(_PLACEHOLDER, row.url or ""))
 
-    def source(parent, name):
+    def source(trail, name):
+        if trail[-1].metaref not in rows:
+            return "no_parent"
+        parent = rows[trail[-1].metaref]
         kinds = {entry.name: entry.kind for entry in entries(parent)}
         if name in kinds:
-            return "unsupported_path" if kinds[name] == "unsupported" else "metric"
-        return "inherited" if name in names(parent) else "not_offered"
+            found = "metric" if len(trail) == 1 else "inherited"
+            return "unsupported_path" if kinds[name] == "unsupported" else found
+        goes_on = name in names(parent) and parent not in trail
+        return source([*trail, parent], name) if goes_on else "not_offered"
 
     rows = current(tables)
     for row in rows.values():
         for name in names(row):
-            found = source(rows[row.metaref], name) if row.metaref in rows else "no_parent"
-            yield row.id, row.metaref, name, found
+            yield row.id, row.metaref, name, source([row], name)
 
 
 def mergeable_endpoints(tables):
     requests = {request[0]: repr(request[1:5]) for request in build_requests(tables)}
     firsts = {}
     for row in sorted(tables.endpoints, key=lambda row: row.doc_id):
-        if enabled(row) and is_root(row) and row.url and not _template(row.url):
+        if enabled(row) and is_root(row) and row.url and not template(row.url):
             first = firsts.setdefault(requests[row.doc_id], row)
             if first is not row:
                 own, other = ({e.name: e.path for e in entries(each)} for each in (row, first))

@@ -132,18 +132,25 @@ def _chain(row, rows):
 
 
 def edit_fallout(tables):
-    def levels(rows):
-        chains = {id_: _chain(row, rows) for id_, row in rows.items()}
-        rooted = {id_: c for id_, c in chains.items() if is_root(c[-1]) and all(map(enabled, c))}
-        return {id_: len(chain) - 1 for id_, chain in rooted.items() if len(chain) <= 4}
-
-    merged = {
-        id_: SimpleNamespace(id=id_, metaref=metaref, metastat=metastat, origin=origin)
-        for id_, metaref, metastat, *_, origin in endpoint_edit_merge(tables)
-    }
-    before, after = levels(current(tables)), levels(merged)
-    stranded = (row for row in merged.values() if row.id in before and row.id not in after)
-    return [(row.id, row.metaref, before[row.id]) for row in stranded if row.origin == "kept"]
+    def ways(rows):
+        rows = sorted(filter(enabled, rows), key=lambda row: (row.metaref is not None, row.metaref))
+        found, parents = {}, {None, "-"}
+        for level in range(4):
+            for row in rows:
+                if row.metaref in parents:
+                    found.setdefault(row.id, (row.metaref, level))
+            parents = set(found)
+        return found
+
+    merged = list(endpoint_edit_merge(tables))
+    unedited = {row[0] for row in merged if row[-1] == "kept"}
+    saved = [
+        SimpleNamespace(id=r[0], metaref=r[1], metastat=r[2]) for r in merged if r[-1] != "kept"
+    ]
+    after = ways([row for row in tables.endpoints if row.id in unedited] + saved)
+    return [
+        (id_, *way) for id_, way in ways(tables.endpoints).items() if id_ in unedited - set(after)
+    ]
 
 
 def ancestor_chains(tables):

@@ -7,6 +7,7 @@ come from a coarse grid, so that rows often tie or fall exactly on a boundary.
 import json
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from random import Random
 
 NOW = datetime(2024, 2, 1, tzinfo=UTC)
@@ -15,7 +16,8 @@ NOW_MS = int(NOW.timestamp() * 1000)
 BROKEN_TEXTS = [
     None, "", " ", "<html>down</html>", '{"a":1', '[{"ip":"1"},', '{"a":1} x', '[{"ip":"1"}]]',
     '{"a":1},{"b":2}', "{'ip':'1'}", '{"a":NaN}', '[{"ip":"1","load":01.50}]', '{"a":"\t"}',
-    '{1.50:2}', '{"a":1},"b":2',
+    '{1.50:2}', '{"a":1},"b":2', '{"a":"1"}],"x":[1', '[{"ip":"1","status":"red"}]],"x":[1',
+    '{"output":"plays","video_id":"v3","pday":"20240130","plays":1,"seconds":1}],"x":[1',
 ]
 NOT_OBJECTS = ["42", "null", '"{\\"ip\\":\\"9\\"}"', "[]", '[{"ip":"8"}]', "true", '""']
 ODD_NUMBERS = [
@@ -32,6 +34,22 @@ PATHS = [
     "$.text", "$.list[0:2]", "$.rows[?(@.plays>2)]", "$..sub.name", "$.list[-1]", "rows", "",
     "$.next ",
 ]
+FULL_PATHS = [
+    *PATHS[:25], "", "sub.name", '$["list"][2,0]', "$.list[-2:]", "$.sub.*",
+    "$['next','no','text']",
+    "$.rows[*]['plays','date']", "$.rows[*].length()", "$.list.length()", "$.rows[?(@.plays]",
+    "$.rows[?(!@.date || @.plays in [1,'2'] && !(@.plays == $.next))]", "$.list[?(@ =~ /[0-2]/)]",
+]
+LOCAL_CURSORS = {
+    "yyyy-MM-dd HH:mm:ss": ["2023-11-05 01:30:00", "2023-03-12 02:30:00", "2023-03-12 01:30:00"],
+    "yyyy-MM-dd'T'HH:mm": ["2024-01-31T21:45", "2024-01-31 21:45", "2024-01-31T24:00"],
+    "yyyyMMddHHmmssSSS": ["20240131214530400", "20240201081530999"],
+    "dd.MM.yyyy": ["05.11.2023", "12.03.2023", "30.02.2023", "1.1.2024", "01.01.0000"],
+    "'ddMM 'MM/yyyy": ["ddMM 12/2023"],
+    "yyyy": ["2023", "2025"],
+    "xxxxww": ["202301"],
+    "yyyydd": ["202301"],
+}
 METRIC_NAMES = ["key_a", "key_ab", "key_b", "key_records", "key_node", "Key_a", " key_a", "é", ""]
 PLACEHOLDERS = [
     "", "/:key_a", "/:key_a", "/:key_a/:key_ab", "/:key_b/x/:key_b", "/:key_nope", "?q=:key_a",
@@ -74,17 +92,44 @@ class _Builder(Random):
     def tables(self) -> dict[str, list[dict]]:
         endpoints = self.endpoints()
         ids = sorted({row["id"] for row in endpoints})
+        stranding = {"edit_id": 10**6, "edited_at": NOW, "op": "delete", "id": "doomed"}
+        for doc_id, id_, parent in ((-2, "doomed", "-"), (-1, "left", "doomed")):
+            endpoints.append({"doc_id": doc_id, "id": id_, "metaref": parent, "url": None})
         return {
             "endpoints": endpoints,
-            "poll_state": self.poll_state(endpoints),
-            "endpoint_edits": self.with_copies(self.edits(ids)),
+            "poll_state": self.poll_state(endpoints[:-2]),
+            "endpoint_edits": self.with_copies([*self.edits(ids), stranding]),
             "responses": self.responses(),
             "polls": self.with_copies([self.poll(n) for n in range(1500)]),
             "feed_lines": self.with_copies([self.feed_line(n) for n in range(900)]),
             "videos": [self.video(video_id) for video_id in [*VIDEO_IDS[2:], "idle1", "idle2"]],
             "albums": [self.album(album_id) for album_id in range(9)],
+            "endpoint_docs": self.open_documents(endpoints),
         }
 
+    def open_documents(self, endpoints: list[dict]) -> list[dict]:
+        def stored(row: dict) -> str | None:
+            specs = [f"{self.choice(METRIC_NAMES)}:{self.choice(FULL_PATHS)}" for _ in range(5)]
+            document = row | {
+                "metrics": ",".join(["key_a:$.next", *specs[:2]]),
+                "metrics_ext": self.mostly(specs[2], [7, None, ["x:$"]]),
+                self.pick("metrics2", "Metrics", "url2"): f"{specs[3]},no colon,url:$.text",
+                "key_nope": self.pick(3, [1, None, "2"], None, {"a": 1.5}),
+                "schedule": self.mostly(row.get("schedule"), ["0", "-1", 2**31, 1.5]),
+                "executeTime": self.pick(None, NOW_MS - 20_000, str(NOW_MS), "soon"),
+                "syncValue": self.pick(None, "-", 3, "20240130"),
+            }
+            return self.mostly(json.dumps(document), [*BROKEN_TEXTS, *NOT_OBJECTS], 0.04)
+
+        docs = [(row["id"], stored(row)) for row in endpoints]
+        for pattern, cursors in LOCAL_CURSORS.items():
+            for steps, cursor in product(
+                ("250_3600000", "86400000", "3600000_"), [*cursors, "-", "x"]
+            ):
+                url = f"http://h/{{syncValue::DATE::{steps}::{pattern}}}/"
+                docs.append((f"{url}{cursor}", json.dumps({"url": url, "syncValue": cursor})))
+        return [{"doc_id": n, "id": id_, "doc": doc} for n, (id_, doc) in enumerate(docs)]
+
     def pick(self, *options):
         return self.choice(options)
 
@@ -124,6 +169,7 @@ class _Builder(Random):
 
     def form(self) -> dict:
         fields = [None, "", "-", '{"z":"é ~*&","a":1.50,"n":null,"o":[true]}', "{}", '["x"]', "a=b"]
+        fields += ['{"a":[1.0,2.5],"b":{"p":9.90}}', '{"a":"1"}],"x":[1']
         return {
             "metastat": self.mostly("valid", ["invalid", "invalid", "Invalid", None]),
             "logtype": self.mostly("REST", ["FLUME", "rest", "", None]),

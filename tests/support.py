@@ -3,7 +3,7 @@
 import inspect
 import json
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -13,7 +13,7 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,6 +77,29 @@ def crash_after_writes(count: int):
         yield
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of every table written in the block, intermediate ones included."""
+    plans = []
+
+    def noting(write: Callable) -> Callable:
+        def note_and_write(writer: DataFrameWriter, *arguments, **options):
+            plans.append(plan_of(writer._df))
+            return write(writer, *arguments, **options)
+
+        return note_and_write
+
+    writes = {name: noting(getattr(DataFrameWriter, name)) for name in ("save", "parquet")}
+    with patch.multiple(DataFrameWriter, **writes):
+        yield plans
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return [_plain(row) for row in result.collect()]
 

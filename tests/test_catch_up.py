@@ -13,9 +13,9 @@ from tests.support import assert_same_rows, crash_after_writes, frame
 
 
 def pages_up_to(spark, last: int) -> RecordedTransport:
-    pages = spark.range(1, last + 1)
+    pages = spark.range(1, last + 1).selectExpr("id AS response_id", "0 AS recorded_at")
     return RecordedTransport(
-        pages.selectExpr("'GET' method", "'p' || id url", "200 status", "'é' body")
+        pages.selectExpr("*", "'GET' method", "'p' || response_id url", "200 status", "'é' body")
     )
 
 

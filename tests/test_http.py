@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 
 from pollwright.operators.catch_up import CatchUp
 from pollwright.operators.nesting import fetch_nested
-from pollwright.queries.fetching import live_http_fetch
+from pollwright.queries.fetching import live_endpoint_test, live_http_fetch, validate_paths
 from pollwright.registry.dry_run import try_spec
 from pollwright.sources import http
 from pollwright.sources.transports import HttpTransport
@@ -127,10 +127,10 @@ def test_waiting_children_are_never_sent(spark, tmp_path):
     assert network.calls() == ["http://h/GET", "http://h/a"]
 
 
-def test_a_cautious_catch_up_asks_nothing_past_a_failed_page(spark, tmp_path):
+def test_a_catch_up_asks_nothing_past_a_failed_page(spark, tmp_path):
     paged = {"doc_id": 1, "id": "e", "url": "http://h/{syncValue::PAGE::1::1}"}
     network = EchoNetwork(tmp_path)
-    progress = CatchUp(spark, f"{tmp_path}/out", lookahead=1, growth=1).run(
+    progress = CatchUp(spark, f"{tmp_path}/out").run(
         frame(spark, "endpoints", [paged]),
         frame(spark, "poll_state", []),
         HttpTransport(tasks=1, opener=network),
@@ -138,3 +138,18 @@ def test_a_cautious_catch_up_asks_nothing_past_a_failed_page(spark, tmp_path):
     )
     assert_same_rows(progress.select("pages", "last_cursor", "stop_reason"), [(2, "3", "failed")])
     assert network.calls() == ["http://h/2", "http://h/3", "http://h/4"]
+
+
+def test_a_stored_endpoint_can_be_tested_live_with_only_its_ancestors(spark, tmp_path):
+    rows = [
+        {"doc_id": 1, "id": "root", "url": "http://h/a", "metrics": "key_verb:$[0]"},
+        {"doc_id": 2, "id": "child", "metaref": "root", "url": "http://h/:key_verb"},
+        {"doc_id": 3, "id": "sibling", "metaref": "root", "url": "http://h/other"},
+    ]
+    add_file(tmp_path, "endpoints", rows)
+    network = EchoNetwork(tmp_path)
+    tested = live_endpoint_test(spark, str(tmp_path), "child", opener=network)
+    assert_same_rows(tested.select("id", "level"), [("root", 0), ("child", 1)])
+    assert network.calls() == ["http://h/GET", "http://h/a"]
+    verdicts = validate_paths(spark, str(tmp_path), http={"opener": network})
+    assert_same_rows(verdicts.select("verdict", "value"), [("ok", "GET")])

@@ -222,9 +222,9 @@ def test_a_restart_publishes_no_tick_twice(spark, paged_dir):
 
 def test_the_archive_that_ticks_write_feeds_a_monitoring_stream(spark, paged_dir):
     run = JobRun(spark, SNAPSHOT_JOBS, "poll_archive_job", str(paged_dir), f"{paged_dir}/out")
-    for ticks in (1, 2):
+    for polls_and_failed in ((2, 1), (4, 3)):
         windows = stream_failure_windows(spark, run.tick(NOW).folder, f"{paged_dir}/windows")
-        assert_same_rows(windows.select("polls", "failed"), [(ticks, ticks)] * 2)
+        assert_same_rows(windows.select("polls", "failed"), [polls_and_failed] * 2)
 
 
 def test_command_line(spark, videos_dir, capsys):
@@ -238,7 +238,7 @@ def test_command_line(spark, videos_dir, capsys):
         assert cli.main(["launch", f"{videos_dir}/jobs.json", "other", *options]) == 1
         assert cli.main(["query", "rows_to_json", str(videos_dir)]) == 0
         assert cli.main(["list"]) == 0
-    ticks = sorted(folder.name for folder in (videos_dir / "copy").iterdir())
+    ticks = sorted(folder.name.split("-")[0] for folder in (videos_dir / "copy").iterdir())
     assert ticks == [f"batch_id={NOW_MS}", f"batch_id={NOW_MS + 60_000}"]
     printed = capsys.readouterr().out
     assert "other\trefused" in printed

@@ -11,12 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pollwright.functions.json_text import is_json, is_plain_json, parse_json
+from pollwright.functions.json_text import is_json, is_plain_json
+from pollwright.functions.json_typed import parse_json
 from pollwright.operators.extraction import flat_metrics, typed_scalars, wide_metrics, with_spec
 from pollwright.operators.records import data_records, record_candidates
-from pollwright.operators.shapes import infer_schema
+from pollwright.operators.shapes import infer_paths, infer_schema, schema_drift
 from pollwright.queries.extraction import extract_full_path_language
-from tests.brute_force import basics
+from pollwright.queries.reports import sql_inferred_feed_volume
+from tests.brute_force import basics, full_paths
 from tests.odd_tables import BROKEN_TEXTS
 from tests.support import add_file, assert_same_rows, frame
 
@@ -59,7 +61,16 @@ EXTENDED_PATHS = {
     "$.flows[-1].flow": "d",
     "$.flows[-9].flow": None,
     "$.flows[2, 0, 9].flow": '["c","a"]',
-    "$['code','note','absent']": '[0,"ok"]',
+    "$['code','note','absent']": '{"code":0,"note":"ok"}',
+    '$["flows"][1]["flow"]': "b)]",
+    "flows[0].tags": '["x"]',
+    '$.flows[?(@.flow=="c")].workers': "[5.5]",
+    "$.flows[?(@.flow =~ /[AC]|b/i)].flow": '["a","c"]',
+    "$.flows[?(@.flow =~ /*/)]": "[]",
+    "$.flows[?(@.workers in [9, 55e-1])].flow": '["c","d"]',
+    "$.flows[?(!(@.paused || @.tags))].flow": '["d"]',
+    "$.flows[?(@.workers > $.flows.length())].flow": '["c"]',
+    "$.flows[*].length()": "[3,3,3,2]",
     "$.flows[0].*": '["a",1,["x"]]',
     "$..tags[0]": '["x"]',
     "$.flows..paused": "[true,null]",
@@ -84,7 +95,7 @@ EXTENDED_PATHS = {
 }
 NOT_UNDERSTOOD = [
     "",
-    "flows",
+    "$[?((@.a)]",
     "$.",
     "$...a",
     "$.a b",
@@ -179,7 +190,7 @@ def test_a_backslash_path_may_hold_any_name(spark):
 
 
 def test_extended_paths_over_the_archive(spark, tmp_path):
-    spec = "code:$.code,busy:$.flows[?(@.workers>4)].flow,pair:$['code','note'],typo:flows"
+    spec = "code:$.code,busy:$.flows[?(@.workers>4)].flow,pair:$['code','note'],typo:$["
     add_file(tmp_path, "endpoints", [{"doc_id": 1, "id": "e", "metrics": spec}])
     poll = {"poll_id": 1, "endpoint_id": "e", "status": 200, "body": FLOWS}
     add_file(tmp_path, "polls", [poll, poll, poll | {"poll_id": 2, "body": FLOWS[:-1]}])
@@ -188,7 +199,7 @@ def test_extended_paths_over_the_archive(spark, tmp_path):
         result.select("poll_id", "name", "json_type", "value"),
         [
             (1, "busy", "array", '["c"]'),
-            (1, "pair", "array", '[0,"ok"]'),
+            (1, "pair", "object", '{"code":0,"note":"ok"}'),
             (1, "typo", "unsupported", None),
             (2, "busy", "broken", None),
             (2, "pair", "broken", None),
@@ -225,7 +236,7 @@ def test_jvm_reading_agrees_with_a_strict_parser_on_mutated_text(spark):
     result = texts(spark, documents).select(
         F.expr("'<' || text || '>'"),
         is_json(F.col("text")).alias("whole"),
-        parse_json(F.col("text"), "array<struct<a: string, b: string, c: string>>").alias("read"),
+        parse_json("text", "array<struct<a: string, b: string, c: string>>").alias("read"),
     )
     assert_same_rows(result, map(expected, documents))
 
@@ -257,7 +268,7 @@ def test_numbers_keep_their_spelling(spark):
     numbers = {spelling() for _ in range(5000)}
     # The second element has the wrong shape in half of the documents, which takes another route.
     documents = [f'[{{"n": {number}}},{other}]' for number in numbers for other in ("{}", "1")]
-    read_back = parse_json(F.col("text"), "array<struct<n: string>>")[0]["n"].alias("n")
+    read_back = parse_json("text", "array<struct<n: string>>")[0]["n"].alias("n")
     assert_same_rows(texts(spark, documents).select(read_back), [(n,) for n in numbers] * 2)
 
 
@@ -273,7 +284,7 @@ def test_a_repeated_member_name_gives_one_field(spark):
 
 def test_very_long_documents_are_read_whole(spark):
     document = json.dumps([{"text": 'a"\\' * 100_000}, *[{"n": 1}] * 100_000, {"n": 1.0}])
-    last = F.element_at(parse_json(F.col("text"), "array<struct<n: string>>"), -1)["n"]
+    last = F.element_at(parse_json("text", "array<struct<n: string>>"), -1)["n"]
     assert texts(spark, [document]).select(last).first()[0] == "1.0"
 
 
@@ -286,6 +297,79 @@ def test_inferred_schema_holds_all_lines(spark):
         "struct<`e`: array<string>, `l`: array<struct<`x`: boolean>>, `m`: string, `n`: double, "
         "`o``k`: string>"
     )
-    parsed = texts(spark, lines).select(parse_json(F.col("text"), schema).alias("line"))
+    parsed = texts(spark, lines).select(parse_json("text", schema).alias("line"))
     expected = [('{"a":1}', 1.0), ("x", 2.5), (None, None), (None, None)]
     assert_same_rows(parsed.select("line.m", "line.n"), expected)
+
+
+def test_no_tail_makes_broken_text_readable(spark):
+    random = Random(3)
+    tokens = [*"]}[{,:1", '"x":', '"item":', '"misfit":', '{"a":2}', '],"x":[', ',"b":', " "]
+    tails = {"".join(random.choices(tokens, k=random.randrange(7))) for _ in range(8000)}
+    documents = ['{"a":1}' + tail for tail in tails]
+    read_back = texts(spark, documents).select("text", parse_json("text", "struct<a: string>")["a"])
+    assert dict(read_back.collect()) == {d: basics.member(basics.parse(d), "a") for d in documents}
+
+
+def test_containers_read_as_text_keep_their_numbers(spark):
+    rows = texts(spark, ['{"a":[1.0,2.5],"b":{"p":9.90},"c":1.50}'])
+    read_back = rows.select(parse_json("text", "map<string, string>")).first()[0]
+    assert read_back == {"a": "[1.0,2.5]", "b": '{"p":9.90}', "c": "1.50"}
+
+
+def test_a_deep_or_repeated_member_elsewhere_loses_no_reading(spark):
+    others = [f'"z":{"[" * depth}{"]" * depth}' for depth in (900, 1100, 12_000)] + ['"z":1,"z":2']
+    documents = [f'[{{"ip":"a",{other}}}{odd}]' for other in others for odd in ("", ",7")]
+    first = parse_json("text", "array<struct<ip: string, z: string>>")[0]["ip"]
+    assert_same_rows(texts(spark, documents).select(first), [("a",)] * len(documents))
+
+
+def test_shapes_are_found_at_any_depth(spark):
+    deep = f'{{"a":{"[" * 12_000}1{"]" * 12_000},"b":true}}'
+    paths = infer_paths(texts(spark, [deep, '{"a":"text"}']), "text")
+    assert_same_rows(paths.select("path", "filled_lines"), [("a", 2), ("b", 1)])
+    polls = [
+        {"poll_id": n, "endpoint_id": "e", "status": 200, "body": b}
+        for n, b in enumerate([deep, "{}"])
+    ]
+    assert_same_rows(
+        schema_drift(frame(spark, "polls", polls)).select("path"),
+        [("$.b",), ("$.a" + "[]" * 12_000,)],
+    )
+
+
+def test_wide_and_deep_lines_neither_vanish_nor_stop_the_sql_step(spark, tmp_path):
+    wide = json.dumps({"output": "w", "all": {f"k{n}": n for n in range(10_001)}})
+    deep = f'{{"output":"d","video_id":{"[" * 1100}{"]" * 1100}}}'
+    flat = json.dumps({"output": "f"} | json.loads(wide)["all"])
+    add_file(
+        tmp_path,
+        "feed_lines",
+        [{"line_id": n, "line": t} for n, t in enumerate([wide, deep, flat])],
+    )
+    volumes = sql_inferred_feed_volume(spark, str(tmp_path)).select("output", "lines", "videos")
+    assert_same_rows(volumes, [("w", 1, 0), ("d", 1, 1), ("f", 1, 0)])
+    assert infer_schema(texts(spark, [wide]), "text") == "struct<`all`: string, `output`: string>"
+
+
+def test_random_filters_agree_with_a_recursive_evaluation(spark):
+    random = Random(4)
+    literals = ["100", "1e2", "-0.0", "0", "-1.25", "-1.2", "9007199254740993", "9007199254740992"]
+    literals += ["0.05", '"100"', '"a|b"', '"é"', "true", "null"]
+    rows = ",".join(f'{{"a":{literal},"n":{n}}}' for n, literal in enumerate(literals))
+    body = f'{{"top":1e2,"rows":[{rows},{{}},7]}}'
+
+    def test(depth: int) -> str:
+        if depth:
+            shape = random.choice(["{} && {}", "{}||{}", "!({})", "({})", "{} || {} && {}"])
+            return shape.format(*(test(random.randrange(depth)) for _ in range(3)))
+        left, right = random.choices([*literals, *["@.a"] * 12, "@.no", "$.top", "@.length()"], k=2)
+        listed = f"[{','.join(random.sample(literals, 2))}]"
+        compared = [f"{left} {sign} {right}" for sign in ("==", "!=", "<", "<=", ">", ">=")]
+        return random.choice(
+            [*compared, f"@.a in {listed}", f"@.a nin {listed}", "!@.a", "@.a=~/.{3}/"]
+        )
+
+    paths = sorted({f"$.rows[?({test(random.randrange(4))})]" for _ in range(400)})
+    found = {path: match.value for (_, path), match in read(spark, [body], paths, True).items()}
+    assert found == {path: basics.text(full_paths.read(body, path)) for path in paths}

@@ -5,13 +5,15 @@ import re
 import pytest
 
 from pollwright.queries.index import all_queries
-from tests.brute_force import catalogue, extraction, monitoring, polling, registry
+from tests.brute_force import catalogue, documents, extraction, monitoring, polling, registry
 from tests.brute_force.basics import Tables
-from tests.support import assert_same_rows, public_functions
+from tests.support import assert_same_rows, plan_of, public_functions, settings, written_plans
 
 QUERIES = all_queries()
-BRUTE_FORCE = public_functions(catalogue, extraction, monitoring, polling, registry)
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+BRUTE_FORCE = public_functions(catalogue, documents, extraction, monitoring, polling, registry)
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "Pandas")
+# Only these run Python in tasks, on the distinct skeletons of documents.
+WALK_SKELETONS = {"infer_json_schema", "response_schema_drift", "sql_inferred_feed_volume"}
 
 # These have no single right answer and are tested for what they promise in other modules.
 TESTED_ELSEWHERE = {
@@ -21,6 +23,7 @@ TESTED_ELSEWHERE = {
     "external_store_connectors",
     "extract_full_path_language",
     "health_risk_model",
+    "live_endpoint_test",
     "live_http_fetch",
     "node_profiles",
 }
@@ -32,15 +35,32 @@ def tables(odd_dir):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in TESTED_ELSEWHERE])
-def test_query_equals_its_brute_force_version(spark, odd_dir, tables, capsys, name):
+def test_query_equals_its_brute_force_version(spark, odd_dir, tables, name):
     expected = list(BRUTE_FORCE[name](tables))
     assert expected, "the odd tables give this query nothing to do"
-    result = QUERIES[name](spark, odd_dir)
+    with written_plans() as plans:
+        result = QUERIES[name](spark, odd_dir)
     assert_same_rows(result, expected)
 
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    all_plans = "".join([*plans, plan_of(result)])
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in all_plans]
+    assert ("InArrow" in all_plans) == (name in WALK_SKELETONS)
+
+
+@pytest.mark.parametrize(
+    ("name", "moves"),
+    [
+        *((name, 1) for name in ("extract_deep_scan", "extract_metrics_only")),
+        *((name, 1) for name in ("per_node_rows", "metric_path_yield")),
+        *((name, 0) for name in ("counter_delta", "ingest_rate", "response_schema_drift")),
+    ],
+)
+def test_bodies_are_never_a_shuffle_key_and_move_at_most_once(spark, odd_dir, name, moves):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), written_plans() as plans:
+        plans.append(plan_of(QUERIES[name](spark, odd_dir)))
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", "".join(plans))
+    assert shuffles and not [keys for _, keys in shuffles if "body#" in keys]
+    assert sum("body#" in columns for columns, _ in shuffles) == moves
 
 
 @pytest.mark.parametrize(

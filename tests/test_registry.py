@@ -5,14 +5,14 @@ import pytest
 from pollwright.operators.nesting import fetch_nested
 from pollwright.queries.fetching import endpoint_dry_run, nested_fetch_full_depth
 from pollwright.queries.registry import endpoint_edit_merge, endpoint_pages
+from pollwright.registry.cross_checks import placeholder_sources
 from pollwright.registry.descendants import descendant_counts
-from pollwright.registry.edits import rejected_edits
+from pollwright.registry.edits import rejected_edits, stranded_by_edits
 from pollwright.registry.hierarchy import audit_tree
-from pollwright.sources import transports
 from pollwright.sources.transports import RecordedTransport
 from tests.brute_force import polling
 from tests.brute_force.basics import NOW, Tables
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, settings
 
 SIZE = 1000
 
@@ -37,12 +37,17 @@ def test_descendants_have_no_depth_limit(chain_and_ring):
     assert_same_rows(descendant_counts(chain_and_ring), expected)
 
 
+def answering(spark, body: str) -> RecordedTransport:
+    response = {"method": "GET", "url": "u", "status": 200, "body": body}
+    return RecordedTransport(frame(spark, "responses", [response]))
+
+
 def test_repeated_records_are_counted_without_being_made(spark):
     rows = [
         {"doc_id": n, "id": f"e{n % 5}", "metaref": f"e{n % 5 - 1}" if n % 5 else "-", "url": "u"}
         for n in range(5 * SIZE)
     ]
-    answers = RecordedTransport(spark.sql("SELECT 'GET' method, 'u' url, 200 status, '{}' body"))
+    answers = answering(spark, "{}")
     fan_out = fetch_nested(frame(spark, "endpoints", rows), answers, levels=None).fan_out()
     assert_same_rows(
         fan_out.select("level", "records").distinct(), [(n, SIZE**n) for n in range(5)]
@@ -54,16 +59,16 @@ def test_extended_paths_feed_the_children_of_a_nested_fetch(spark):
         {"doc_id": 1, "id": "root", "url": "u", "metrics": "key_n:$[?(@ > 1)],all:$[*],one:$[0]"},
         {"doc_id": 2, "id": "child", "metaref": "root", "url": "u/:key_n"},
     ]
-    answer = spark.sql("SELECT 'GET' method, 'u' url, 200 status, '[1,2,3]' body")
-    fetch = fetch_nested(frame(spark, "endpoints", rows), RecordedTransport(answer), extended=True)
+    answers = answering(spark, "[1,2,3]")
+    fetch = fetch_nested(frame(spark, "endpoints", rows), answers, extended=True)
     assert_same_rows(fetch.records().select("metrics.value"), [(["[1,2,3]", "[2,3]", "1"],)])
     assert_same_rows(fetch.failures().select("url"), [("u/2",), ("u/3",)])
 
 
-def test_a_deep_fetch_from_partitioned_answers_gives_the_same(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(transports, "PARTITION_FROM_BYTES", 0)
+def test_a_deep_fetch_without_broadcasts_gives_the_same(spark, odd_dir):
     expected = polling.nested_fetch_full_depth(Tables(odd_dir))
-    assert_same_rows(nested_fetch_full_depth(spark, odd_dir), expected)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_rows(nested_fetch_full_depth(spark, odd_dir), expected)
 
 
 @pytest.mark.parametrize(("target", "size"), [("hop2", 3), ("ring3_0", 3), ("watch0", 0)])
@@ -112,5 +117,30 @@ def test_rejected_edits_carry_their_problem(spark):
 def test_merging_edits_again_leaves_the_same_store(spark, odd_dir, tmp_path):
     first = rows_of(endpoint_edit_merge(spark, odd_dir, output=str(tmp_path)))
     assert_same_rows(endpoint_edit_merge(spark, odd_dir, output=str(tmp_path)), first)
-    rejected = spark.read.parquet(f"{tmp_path}/rejected_edits")
+    _, newest = sorted(tmp_path.glob("rejected_edits/*"))
+    rejected = spark.read.parquet(str(newest))
     assert 0 < rejected.count() == rejected.select("edit_id").distinct().count()
+
+
+def test_a_placeholder_is_inherited_only_from_a_real_metric(spark):
+    parents = {"top": "-", "a": "top", "b": "a", "c": "b", "x": "y", "y": "x"}
+    rows = [
+        {"doc_id": n, "id": id_, "metaref": parent, "url": "h/:key_real/:key_none"}
+        for n, (id_, parent) in enumerate(parents.items())
+    ]
+    rows[0]["metrics"] = "key_real:$.x"
+    audit = placeholder_sources(frame(spark, "endpoints", rows)).where("source <> 'not_offered'")
+    expected = [("a", "key_real", "metric"), *((id_, "key_real", "inherited") for id_ in "bc")]
+    assert_same_rows(audit.drop("metaref"), expected)
+
+
+def test_deleting_a_parent_that_only_an_older_row_enables_strands_its_child(spark):
+    rows = [
+        {"doc_id": 1, "id": "parent"},
+        {"doc_id": 2, "id": "parent", "metastat": "invalid"},
+        {"doc_id": 3, "id": "child", "metaref": "parent"},
+    ]
+    delete = {"edit_id": 1, "edited_at": NOW, "op": "delete", "id": "parent"}
+    for edits, expected in (([delete], [("child", "parent", 1)]), ([], [])):
+        tables = frame(spark, "endpoints", rows), frame(spark, "endpoint_edits", edits)
+        assert_same_rows(stranded_by_edits(*tables), expected)

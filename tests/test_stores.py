@@ -1,63 +1,24 @@
 """Stores, versioned tables and the shared workspace."""
 
-import json
-import sys
 import uuid
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceReader,
-    DataSourceWriter,
-    WriterCommitMessage,
-)
 
 from pollwright.errors import ConfigurationError
 from pollwright.plans.configuration import Configuration
 from pollwright.queries.connectors import external_store_connectors, sink_save_modes
 from pollwright.sources.state import open_state
 from pollwright.sources.stores import FolderStore, open_store
+from pollwright.sources.transports import RecordedTransport
 from pollwright.sources.verification import copy_and_verify
 from pollwright.sources.versioned import KeyedTable, RunningTotals, Snapshots
 from pollwright.workspace import matching_paths, materialize, shared_folder, temporary_tables
 from tests.brute_force import catalogue
 from tests.brute_force.basics import NOW, Tables
-from tests.support import assert_same_rows
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-class DocumentFolder(DataSource, DataSourceReader, DataSourceWriter):
-    """Stands in for the document store's connector: one file per document, updated by its id."""
-
-    @classmethod
-    def name(cls):
-        return "es"
-
-    def schema(self):
-        return "id string, execute_time bigint"
-
-    def reader(self, schema):
-        return self
-
-    def writer(self, schema, overwrite):
-        return self
-
-    def read(self, partition):
-        for file in Path(self.options["es.resource"]).iterdir():
-            yield file.name, json.loads(file.read_text())["execute_time"]
-
-    def write(self, iterator):
-        assert self.options["es.nodes"] == "h:9200"
-        assert self.options["es.write.operation"] == "upsert"
-        for row in iterator:
-            file = Path(self.options["es.resource"], row[self.options["es.mapping.id"]])
-            file.write_text(json.dumps(row.asDict()))
-        return WriterCommitMessage()
+from tests.stand_ins import stand_in
+from tests.support import assert_same_rows, frame
 
 
 @pytest.fixture
@@ -136,13 +97,51 @@ def test_a_topic_is_addressed_through_the_kafka_connector():
     }
 
 
-def test_state_in_a_document_store_updates_only_advanced_ids(spark, tmp_path):
-    spark.dataSource.register(DocumentFolder)
+def test_published_rows_are_read_from_the_topics_backlog(spark, tmp_path, monkeypatch):
+    stand_in(spark, monkeypatch)
+    (tmp_path / "answers").mkdir()
+    pairs(spark, ("a", 1), ("b", 2)).write.parquet(f"{tmp_path}/rows")
+    topic, folder = {
+        "address": f"kafka://{tmp_path}", "table": "answers"
+    }, {"address": str(tmp_path)}
+    send = [("read_table", folder | {"table": "rows"}), ("publish", topic)]
+    receive = [
+        ("read_stream", topic | {"schema": "key string"}),
+        ("append_table", folder | {"table": "out"}),
+    ]
+    for name, steps in {"send": send, "receive": receive}.items():
+        definition = {"steps": [{"name": step, "params": params} for step, params in steps]}
+        Configuration({name: definition}).job(name).run(spark, f"{tmp_path}/{name}", first_tick=NOW)
+    expected = [("a", '{"key":"a","value":1}'), ("b", '{"key":"b","value":2}')]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select("key", "value"), expected)
+
+
+def test_a_tick_copies_only_the_responses_that_its_urls_can_lead_to(spark):
+    reachable = ["h/a", "h/b/1", "h/b/2/x", "h/c/page?at=7", "p7"]
+    log = [{"method": "GET", "url": url} for url in [*reachable[:4], "h/ab", "h/d/1", "g/a"]]
+    log += [{"method": "POST", "url": reachable[4]}]
+    urls = ["h/a", "h/b/:key_n", "h/c/page?at={syncValue::N::1::0}", None]
+    rows = [{"method": "GET", "url": url} for url in urls] + [{"method": "POST", "url": "p{x}"}]
+    transport = RecordedTransport(frame(spark, "responses", log))
+    stored = transport.narrowed(frame(spark, "endpoints", rows), unfilled=True).reusable()
+    assert_same_rows(stored.responses.select("url"), [(url,) for url in reachable])
+
+
+def test_a_keyed_table_keeps_a_level_number_of_versions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], merge_every=2)
+    for batch in range(10):
+        table.upsert(pairs(spark, (batch, batch)), batch)
+        assert len(list(tmp_path.glob("*/batch_id=*"))) <= 4
+    assert table.read().count() == 10
+
+
+def test_state_in_a_document_store_updates_only_advanced_ids(spark, tmp_path, monkeypatch):
+    stand_in(spark, monkeypatch)
     state = open_state(address="es://h:9200", table=str(tmp_path))
     for time, advanced in ((1, "true"), (2, "id = 'a'")):
         ids = spark.sql(f"SELECT explode(array('a', 'b')) id, {time}L execute_time, '-' sync_value")
         state.save(ids.selectExpr("*", f"{advanced} AS advanced"), NOW)
-    assert_same_rows(state.before(spark, NOW), [("a", 2, None), ("b", 1, None)])
+    assert_same_rows(state.before(spark, NOW), [("a", 2, "-"), ("b", 1, "-")])
 
 
 def test_a_half_written_version_is_not_read(spark, tmp_path):

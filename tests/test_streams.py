@@ -1,12 +1,17 @@
 """Streams give the same tables however they are cut into batches, stopped or crashed."""
 
 from datetime import timedelta
+from itertools import batched
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pollwright.queries import jobs, streams
+from pollwright.sources.versioned import PeriodTable
 from pollwright.streaming.deliveries import Deliveries, Identity
+from pollwright.streaming.failures import OutageSessions
+from pollwright.streaming.nodes import CounterTotals
 from tests.brute_force import catalogue, extraction, monitoring
 from tests.brute_force.basics import BROKEN, NOW, Tables, member, parse
 from tests.support import add_file, assert_same_rows, crash_after_writes, frame, public_functions
@@ -102,3 +107,30 @@ def test_a_late_nodes_poll_reaches_a_health_poll_across_midnight(spark, tmp_path
         add_file(tmp_path, "polls", arrivals)
         matches = streams.stream_unhealthy_nodes(spark, str(tmp_path), output)
     assert_same_rows(matches, [(1, "app", "red", 2, 90.0, "3")])
+
+
+@pytest.mark.parametrize("kind", [CounterTotals, OutageSessions])
+def test_a_batch_reads_and_keeps_no_more_as_history_grows(spark, tmp_path, monkeypatch, kind):
+    read, rows_read = PeriodTable.read, []
+
+    def counting(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        files = (file.removeprefix("file:") for file in rows.inputFiles())
+        rows_read[-1] += sum(pq.read_metadata(file).num_rows for file in files)
+        return rows
+
+    monkeypatch.setattr(PeriodTable, "read", counting)
+    job, hours = kind(spark, str(tmp_path)), range(0, 4 * 24, 2)
+    for batch, some_hours in enumerate(batched(hours, 3)):
+        rows_read.append(0)
+        good = {"url": "http://h/stats/pools", "status": 200}
+        polls = [_poll(3 * hour + n, 3600 * hour + n) for hour in some_hours for n in range(3)]
+        for hour in some_hours:
+            polls.append(
+                _poll(-1 - hour, 3600 * hour, body=f'[{{"ip":"a","bulk.refused":{hour}}}]', **good)
+            )
+        job.store(job.prepare(frame(spark, "polls", polls)), batch)
+    # Each further day adds one summary, which a batch reads twice.
+    assert max(rows_read[-4:]) <= max(rows_read[4:8]) + 2 * 2
+    assert max(len(list(period.iterdir())) for period in tmp_path.glob("*/period=*")) <= 3
+    assert job.result().count() == (1 if kind is CounterTotals else len(hours))
