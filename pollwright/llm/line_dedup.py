@@ -64,8 +64,11 @@ def remove_repeated_lines(
     gap_end = "coalesce(get(runs, gap).first_line, size(lines))"
     kept = f"""flatten(transform(sequence(0, size(runs)),
         gap -> slice(lines, {gap_start} + 1, greatest({gap_end} - {gap_start}, 0))))"""
-    fields = r"""struct(array_join(kept, '\n') AS text, bigint(nvl(array_size(lines), 0)) AS n_lines,
-        bigint(nvl(array_size(lines) - array_size(kept), 0)) AS n_removed, runs AS runs)"""
+    fields = r"""struct(
+        array_join(kept, '\n') AS text,
+        bigint(nvl(array_size(lines), 0)) AS n_lines,
+        bigint(nvl(array_size(lines) - array_size(kept), 0)) AS n_removed,
+        runs AS runs)"""
     cut = rf"""transform(array(split(text, '\n')), lines -> transform(array({long_runs}),
         runs -> transform(array({kept}), kept -> {fields})[0])[0])[0]"""
     joined = documents.withColumn(key, document_key()).join(runs, key, "left").drop(key)

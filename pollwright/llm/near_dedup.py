@@ -91,7 +91,9 @@ def find_near_duplicates(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int = 5) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, similarity: float = 0.8, width: int = 5
+) -> DataFrame:
     """Keep the rows whose ``doc_id`` names a group of ``find_near_duplicates``."""
     groups = find_near_duplicates(documents, similarity, width)
     losers = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept")
@@ -123,7 +125,9 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _leader_tiles(members: DataFrame, texts: DataFrame, sketcher: Sketcher, piece: str) -> DataFrame:
+def _leader_tiles(
+    members: DataFrame, texts: DataFrame, sketcher: Sketcher, piece: str
+) -> DataFrame:
     """Seat each leader opposite pieces of the bucket mates whose sketches are close to its own."""
     pairs = (
         members.where("node <> leader")
@@ -174,7 +178,9 @@ def _block_tiles(members: DataFrame, components: DataFrame, piece: str) -> DataF
         .where("block <= other AND coalesce(only <> other_only, true)")
         .select("block", "other")
         .distinct()
-        .selectExpr("block AS first", "other", "explode(array_distinct(array(block, other))) AS block")
+        .selectExpr(
+            "block AS first", "other", "explode(array_distinct(array(block, other))) AS block"
+        )
         .selectExpr(
             "block",
             "xxhash64(first, other) AS tile",

@@ -87,10 +87,10 @@ def pack_documents(
     sources that have tokens left. A source whose share of a sequence is under ``min_turn`` tokens
     skips rounds until it can send that many. Within a source, ``seed`` alone orders the documents.
 
-    Returns per piece ``doc_id``, ``source``, ``start``, ``length``, ``doc_tokens``, ``sequence_id``,
-    ``offset`` and ``ids`` (little-endian 32-bit). Every token is in exactly one piece, and every
-    sequence but the last is full. A null text is just ``end_id``, null is a source like any other,
-    and every row is packed, also if its id is null or repeats.
+    Returns per piece ``doc_id``, ``source``, ``start``, ``length``, ``doc_tokens``,
+    ``sequence_id``, ``offset`` and ``ids`` (little-endian 32-bit). Every token is in exactly one
+    piece, and every sequence but the last is full. A null text is just ``end_id``, null is a source
+    like any other, and every row is packed, also if its id is null or repeats.
     """
     weights = weights or {}
     if min(length, min_turn) < 1 or not all(0 < factor < np.inf for factor in weights.values()):
@@ -160,7 +160,8 @@ def _cut_batches(
     schedule: RoundRobin, length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in arrays.slices(arrays.bounds_of(batch["doc_tokens"].to_numpy()), _TOKENS_AT_ONCE):
+        bounds = arrays.bounds_of(batch["doc_tokens"].to_numpy())
+        for part in arrays.slices(bounds, _TOKENS_AT_ONCE):
             yield _cut(schedule, length, batch[part])
 
 

@@ -56,7 +56,9 @@ def suffix_array(symbols: DataFrame) -> tuple[DataFrame, int]:
         ranked, tied = _refine(_pair(ranked, depth), 2 * tied, depth)
         passes.append(ranked.where("alone AND NOT placed"))
         depth *= 2
-    suffixes = reduce(DataFrame.union, passes).selectExpr("doc", "position", "rank AS slot", "floor")
+    suffixes = reduce(DataFrame.union, passes).selectExpr(
+        "doc", "position", "rank AS slot", "floor"
+    )
     return _with_common_prefixes(suffixes, repeated), measured["slots"]
 
 

@@ -54,7 +54,9 @@ def plan_cascade(
     """
     fraction = min(1.0, sample_rows / max(1, documents.count()))
     sample = documents.select("text").sample(fraction, seed=0)
-    trials = map_texts(sample, partial(_try_all, rules), "verdicts array<boolean>, cost array<double>")
+    trials = map_texts(
+        sample, partial(_try_all, rules), "verdicts array<boolean>, cost array<double>"
+    )
     costs = F.array(*(F.sum(F.col("cost")[number]) for number in range(len(rules))))
     outcomes = trials.groupBy("verdicts").agg(F.count("*"), costs).collect()
 

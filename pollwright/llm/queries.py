@@ -26,8 +26,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that quote ten words of a benchmark item, and the items."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(documents, benchmark).selectExpr(
+    documents = read_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_table(spark, data_dir, "benchmark")).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
@@ -84,7 +84,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens that each mix the sources as the corpus does."""
+    """Pack all documents into sequences of 2048 tokens, each with the corpus's mix of sources."""
     return pack_documents(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "start",
@@ -98,7 +98,7 @@ def packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
-    """Find the secrets in every document. Given an earlier ``ledger``, only new texts are scanned."""
+    """Find the secrets in every document, scanning only the texts that ``ledger`` lacks."""
     documents = read_table(spark, data_dir, "documents")
     base_kinds = [rule.kind for rule in BASE_RULES]
 

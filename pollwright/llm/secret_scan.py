@@ -100,7 +100,9 @@ def scan_for_secrets(
 
     def described(finding: Column) -> Column:
         order = F.array_position(wanted, finding.rule).cast("int")
-        return F.struct(finding.start.alias("start"), order.alias("order"), finding.end.alias("end"))
+        return F.struct(
+            finding.start.alias("start"), order.alias("order"), finding.end.alias("end")
+        )
 
     def named(finding: Column) -> Column:
         kind = F.get(F.lit([rule.kind for rule in rules]).cast("array<string>"), finding.order - 1)
@@ -115,9 +117,9 @@ def scan_for_secrets(
 
 
 def read_ledger(spark: SparkSession, ledger: str, where: str = "true") -> DataFrame:
-    """Return one row per ``blob`` with the versions of the ``rules`` it has seen and ``findings``."""
+    """Return one row per ``blob`` with the ``rules`` that it has seen and their ``findings``."""
     runs = marked_folders(spark, f"{ledger}/run-*")
-    entries = spark.read.schema(_LEDGER).parquet(*runs) if runs else spark.createDataFrame([], _LEDGER)
+    entries = spark.read.schema(_LEDGER).parquet(*runs)
     merged = (
         F.array_distinct(F.flatten(F.collect_list(name))).alias(name)
         for name in ("rules", "findings")

@@ -75,7 +75,7 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 50_000) -> None:
-    """Write the rows of ``assign_shards`` to a new ``folder``, as ``shard=S/block=B`` in slot order.
+    """Write the rows of ``assign_shards`` to a new ``folder``, laid out as ``shard=S/block=B``.
 
     A slot is row ``slot % rows_per_file`` of the file in block ``slot // rows_per_file``, so a
     loader can resume anywhere. Tasks write single blocks, however few shards there are.

@@ -142,7 +142,9 @@ def _send_pieces(length: int, shards: int, group: pa.Table, answers: pa.Table) -
     number = group["group"][0].as_py()
     outgoing = (message(shard, sent[run]) for shard, run in _runs(addresses[sent] >> 32))
     note = number, np.diff(starts, prepend=0), windows, answer
-    return pa.concat_tables([_messages(number, _PIECES, outgoing), _messages(_SELF, _LAYOUT, [note])])
+    return pa.concat_tables(
+        [_messages(number, _PIECES, outgoing), _messages(_SELF, _LAYOUT, [note])]
+    )
 
 
 def _find_copies(length: int, messages: pa.Table) -> pa.Table:
@@ -306,7 +308,7 @@ def _messages(sender: int, types: tuple, contents: Iterable[tuple]) -> pa.Table:
 
 
 def _receive(messages: pa.Table, types: tuple) -> tuple[list[np.ndarray], list[tuple[int, slice]]]:
-    """Join the messages' columns in order of sender, and tell each one's part of the last column."""
+    """Join the messages' columns in order of sender; also give each sender's part of the last."""
     columns, senders, codec = [[np.empty(0, kind)] for kind in types], [], pa.Codec("zstd")
     rows = 0
     for message in messages.sort_by("sender").to_pylist():

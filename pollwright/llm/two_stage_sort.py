@@ -66,7 +66,7 @@ class SuffixSorter:
         return order
 
     def _induce(self, smaller: np.ndarray, larger: np.ndarray) -> np.ndarray:
-        """Scan the buckets upwards; each suffix met appends its larger predecessor to its bucket."""
+        """Scan the buckets upwards; each suffix appends a larger predecessor to its bucket."""
         symbols = self._symbols
         buckets = bounds_of(np.bincount(symbols, minlength=256))
         in_bucket = np.bincount(symbols[smaller], minlength=256)

@@ -34,6 +34,7 @@ RECORDS = """path string, offset long, record_type string, url string, payload_b
     payload_digest string, headers map<string, string>, payload binary"""
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
@@ -132,8 +133,7 @@ def _record(
     stamp: str, page_id: int | None, url: str | None, payload: bytes, original: dict | None
 ) -> bytes:
     digest = _digest(payload)
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
-    block = http.encode() + _BLANK_LINE + (b"" if original else payload)
+    block = _HTTP_HEAD % len(payload) + _BLANK_LINE + (b"" if original else payload)
     headers = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(stamp, digest, page_id, url),
@@ -254,10 +254,11 @@ def _describe(member: _Member) -> dict:
         "headers": headers,
     }
     if row["record_type"] == "revisit":
-        declared = (_header(headers, "WARC-Payload-Digest") or "").removeprefix("sha1:") or None
-        size = _number(_header(http, "Content-Length"))
-        return row | {"payload_bytes": size, "payload_digest": declared}
-    return row | {"payload_bytes": len(payload), "payload_digest": _digest(payload), "payload": payload}
+        digest = (_header(headers, "WARC-Payload-Digest") or "").removeprefix("sha1:") or None
+        size, payload = _number(_header(http, "Content-Length")), None
+    else:
+        size, digest = len(payload), _digest(payload)
+    return row | {"payload_bytes": size, "payload_digest": digest, "payload": payload}
 
 
 def _split_message(message: bytes) -> tuple[dict[str, str], bytes]:

@@ -56,7 +56,9 @@ def quality_rules(tables: dict) -> list[tuple]:
         repeats = len({start + step for start in starts for step in range(5)})
         chars, duplicates = sum(map(len, words)), len(lines) - len(set(lines))
         symbols, letters, capitals = (
-            len(re.findall(kind, text)) for kind in ("[#*$%&|<>]", r"[A-Za-z]|[^\x00-\x7f]", "[A-Z]")
+            len(re.findall(kind, text)) for kind in (
+                "[#*$%&|<>]", r"[A-Za-z]|[^\x00-\x7f]", "[A-Z]"
+            )
         )
         failed = len(words) < 10 or 100 * repeats > 20 * len(words)
         kept = (
@@ -77,7 +79,9 @@ def line_dedup(tables: dict, min_lines: int = 1, min_chars: int = 50) -> list[tu
         lines = [] if row["text"] is None else row["text"].split("\n")
         removed, runs, reach = set(), 0, 0
         for start, line in enumerate(lines):
-            longest = max((common(lines[start:], other) for other in earlier.get(line, [])), default=0)
+            longest = max(
+                (common(lines[start:], other) for other in earlier.get(line, [])), default=0
+            )
             earlier.setdefault(line, []).append(lines[start:])
             run = lines[start : start + longest]
             if start + longest > reach and longest >= min_lines and len("".join(run)) >= min_chars:
@@ -128,8 +132,11 @@ def substring_dedup(tables: dict, length: int = 50) -> list[tuple]:
 
 
 def secret_scan(tables: dict) -> list[tuple]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = {"assign": (assign, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = {
+        "assign": (assign, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)
+    }
     rows = []
     for row in tables["documents"]:
         found = [

@@ -80,7 +80,13 @@ def build_tables(seed: int = 5) -> dict[str, list[dict]]:
     sources = rng.choices(["hot", "warm", "cool", None], [10, 4, 2, 1], k=len(ids))
     return {
         "documents": [
-            {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": len(text or "")}
+            {
+                "doc_id": doc_id,
+                "text": text,
+                "lang": lang,
+                "source": source,
+                "n_chars": len(text or ""),
+            }
             for doc_id, (text, lang), source in zip(ids, labelled, sources)
         ],
         "benchmark": [{"item_id": 8 + number, "text": text} for number, text in enumerate(items)],

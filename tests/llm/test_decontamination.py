@@ -41,7 +41,9 @@ def test_every_occurrence_is_located(symbols, phrase):
 def test_spans_merge_are_cut_out_and_never_cross_documents(spark):
     items = [{"item_id": 10, "text": "one two three four"}, {"item_id": 9, "text": "Fünf"}]
     texts = ["É ONE, two three-four; Fünf! Six fünf.", "so one two", "three four", None]
-    found = find_contamination(documents(spark, numbered(texts), 1), frame(spark, BENCHMARK, items), 3)
+    found = find_contamination(
+        documents(spark, numbered(texts), 1), frame(spark, BENCHMARK, items), 3
+    )
     assert_same_rows(
         found.select("doc_id", "n_hit", "item_ids", "spans", "clean_text"),
         [
@@ -66,6 +68,8 @@ def test_an_empty_benchmark_marks_nothing(spark):
 
 
 def test_shards_and_blocks_do_not_change_the_result(spark, corpus):
-    rows, items = documents(spark, corpus["documents"]), frame(spark, BENCHMARK, corpus["benchmark"])
+    rows, items = documents(spark, corpus["documents"]), frame(
+        spark, BENCHMARK, corpus["benchmark"]
+    )
     in_pieces = find_contamination(rows, items, shard_bytes=3000, block_bytes=100)
     assert_same_rows(in_pieces, rows_of(find_contamination(rows, items)))

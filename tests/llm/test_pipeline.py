@@ -25,7 +25,9 @@ def with_clashing_columns(rows):
 @pytest.fixture(scope="module")
 def awkward(spark, corpus):
     rows = [row for row in corpus["documents"] if row["n_chars"] < 900]
-    return with_clashing_columns(documents(spark, [*rows, *rows[-5:], {}, {"text": rows[-1]["text"]}]))
+    return with_clashing_columns(
+        documents(spark, [*rows, *rows[-5:], {}, {"text": rows[-1]["text"]}])
+    )
 
 
 def test_each_stage_decides_on_what_the_one_before_kept(spark, corpus, corpus_dir):
@@ -38,7 +40,9 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, corpus, corpus_di
     def texts(name: str) -> dict:
         return {row["doc_id"]: row["text"] for row in after[name]["documents"]}
 
-    assert {row["doc_id"] for row in corpus["documents"] if row["lang"] == "aa"} <= set(texts("language_id"))
+    assert {
+        row["doc_id"] for row in corpus["documents"] if row["lang"] == "aa"
+    } <= set(texts("language_id"))
     assert all(any(map(str.isalpha, text)) for text in texts("language_id").values())
     cut = brute_force.line_dedup(after["language_id"])
     assert texts("line_dedup") == {row[0]: row[-1] for row in cut if row[-1].strip()}
@@ -46,7 +50,9 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, corpus, corpus_di
     groups = brute_force.near_dedup(after["line_dedup"], percent=80)
     assert set(texts("near_dedup")) == {row[2] for row in groups}
     quoting = brute_force.decontamination(after["near_dedup"])
-    assert set(texts("decontamination")) == {row[0] for row in quoting if not row[2]} < set(texts("near_dedup"))
+    assert set(texts("decontamination")) == {
+        row[0] for row in quoting if not row[2]
+    } < set(texts("near_dedup"))
 
     packed = run(spark, corpus_dir).selectExpr("explode(pieces.doc_id)").distinct().collect()
     assert {row[0] for row in packed} == set(texts("decontamination"))

@@ -21,7 +21,10 @@ def test_payloads_read_back_from_ranges_that_cut_through_records(spark, corpus,
     records = read_warc(spark, folder, split_bytes=9000).collect()
     by_id = {record.headers["WARC-Record-ID"]: record for record in records}
     found = [
-        (int(record.headers[PAGE_ID]), by_id.get(record.headers.get("WARC-Refers-To"), record).payload)
+        (
+            int(record.headers[PAGE_ID]),
+            by_id.get(record.headers.get("WARC-Refers-To"), record).payload,
+        )
         for record in records
     ]
     expected = [(page["page_id"], (page["html"] or "").encode()) for page in corpus["pages"]]
@@ -31,7 +34,9 @@ def test_payloads_read_back_from_ranges_that_cut_through_records(spark, corpus,
 @pytest.mark.parametrize("shift", [-1, 0, 1, 2])
 def test_each_record_has_one_owner_despite_false_magic(spark, tmp_path, shift):
     noise = random.Random(0).randbytes(40)
-    blocks = [b"\x1f\x8b\x08" * 9 + gzip.compress(b"no record") + noise + bytes([n]) for n in range(6)]
+    blocks = [
+        b"\x1f\x8b\x08" * 9 + gzip.compress(b"no record") + noise + bytes([n]) for n in range(6)
+    ]
     members = [member(block, level=0) for block in blocks]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
     records = read_warc(spark, str(tmp_path), split_bytes=len(members[0]) + shift)
@@ -41,7 +46,9 @@ def test_each_record_has_one_owner_despite_false_magic(spark, tmp_path, shift):
 
 @pytest.mark.parametrize("split_bytes", [45, 10_000])
 def test_damage_is_reported_once_and_reading_resumes(spark, tmp_path, split_bytes):
-    parts = [b"junk", member(b"one"), member(b"two")[:-8] + bytes(8), member(b"3"), member(b"4")[:30]]
+    parts = [
+        b"junk", member(b"one"), member(b"two")[:-8] + bytes(8), member(b"3"), member(b"4")[:30]
+    ]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(parts))
     records = read_warc(spark, str(tmp_path), split_bytes).orderBy("offset").collect()
     found = [record.payload or record.record_type for record in records]
