@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -95,6 +95,13 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         _remove(spark, created)
 
 
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it made on the way."""
+    folder = _new_table(spark)
+    with temporary_tables(spark):
+        return _store(compute(), folder, {})[0]
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern, on any file system that Spark can reach."""
     file_system, path = _locate(spark, pattern)
