@@ -16,8 +16,8 @@ from pollwright.llm.groups import look_up
 from pollwright.workspace import mark_complete, marked_folders, materialize
 
 _LEDGER = """blob binary, rules array<long>,
-    findings array<struct<rule: long, start: long, end: long>>"""
-_MATCHES = "array<struct<rule: long, step: int, size: int, passes: boolean>>"
+    findings array<struct<rule: long, start: long, secret_start: long, end: long>>"""
+_MATCHES = "array<struct<rule: long, step: int, whole: int, secret: int, passes: boolean>>"
 
 
 @dataclass(frozen=True)
@@ -69,9 +69,10 @@ def scan_for_secrets(
     """Scan the pairs of blob and rule version that the folder ``ledger`` lacks, and report on all.
 
     ``versions`` has a ``text`` and the columns ``keys``, such as a path and a commit. Returns for
-    each row its keys and ``findings`` (kind, start, end), in code points with the end excluded, by
-    start and then in the order of ``rules``. Findings of rules that are not given stay in the
-    ledger but are not reported. A null text is empty; null and repeated keys are reported as given.
+    each row its keys and ``findings``, by start and then in the order of ``rules``. A finding has
+    its ``kind``, the ``start`` and ``end`` of the match, and the ``secret_start`` within it, all in
+    code points from the text's beginning. Findings of rules that are not given stay in the ledger
+    but are not reported. A null text is empty; null and repeated keys are reported as given.
 
     A run adds one folder to the ledger, which counts only once it is complete. Runs that fail or
     overlap therefore cost some work but change no result.
@@ -98,17 +99,17 @@ def scan_for_secrets(
         _scan(addressed.join(unseen, ["blob", "place"]), rules).write.parquet(run)
         mark_complete(spark, run)
 
-    def described(finding: Column) -> Column:
+    def ranked(finding: Column) -> Column:
         order = F.array_position(wanted, finding.rule).cast("int")
         return F.struct(
-            finding.start.alias("start"), order.alias("order"), finding.end.alias("end")
+            finding.start, order.alias("order"), finding.dropFields("rule").alias("span")
         )
 
     def named(finding: Column) -> Column:
-        kind = F.get(F.lit([rule.kind for rule in rules]).cast("array<string>"), finding.order - 1)
-        return F.struct(kind.alias("kind"), finding.start.alias("start"), finding.end.alias("end"))
+        kinds = F.lit([rule.kind for rule in rules]).cast("array<string>")
+        return finding.span.withField("kind", F.get(kinds, finding.order - 1))
 
-    current = F.filter(F.transform("findings", described), lambda finding: finding.order > 0)
+    current = F.filter(F.transform("findings", ranked), lambda finding: finding.order > 0)
     found = read_ledger(spark, ledger, where="size(findings) > 0").select(
         "blob", F.transform(F.sort_array(current), named).alias("findings")
     )
@@ -135,7 +136,7 @@ def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """
     matches = F.concat(*(_matches(rule) for rule in dict.fromkeys(rules)))
     so_far = Window.partitionBy("blob", "match.rule").orderBy("number")
-    finding = "struct(match.rule, end - match.size AS start, end)"
+    finding = "struct(match.rule, end - match.whole start, end - match.secret secret_start, end)"
     return (
         blobs.select("blob", "rules", matches.alias("matches"))
         .repartition("blob")
@@ -157,9 +158,8 @@ def _matches(rule: SecretRule) -> Column:
     )
 
     def measured(part: Column) -> Column:
-        size = F.length(part.secret)
-        step = F.length(part.gap) + F.length(part.whole)
-        return F.struct(F.lit(rule.version), step, size, size >= rule.min_length)
+        gap, whole, secret = (F.length(part[name]) for name in ("gap", "whole", "secret"))
+        return F.struct(F.lit(rule.version), gap + whole, whole, secret, secret >= rule.min_length)
 
     matches = F.transform(F.filter(parts, lambda part: part.whole.isNotNull()), measured)
     applies = F.when(F.array_contains("rules", rule.version), F.regexp_like("text", pattern))

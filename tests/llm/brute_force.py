@@ -140,7 +140,7 @@ def secret_scan(tables: dict) -> list[tuple]:
     rows = []
     for row in tables["documents"]:
         found = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, least) in kinds.items()
             for match in re.finditer(pattern, row["text"] or "")
             if len(match[group]) >= least
