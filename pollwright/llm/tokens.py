@@ -4,7 +4,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +18,10 @@ from pollwright.llm import arrays
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 2**24
-_CHUNKS_PER_CALL = 1000
+_SLICE_BYTES = 2**23
+_BYTES_PER_CALL = 2**14
+_WORDS_PER_RUN = 200
+_KNOWN_WORDS = 2**19
 # For each byte, the kinds of cut that may follow it and those that may precede it. Byte-level BPE
 # never merges a visible character with a space after it, or a letter with punctuation after it.
 _CUT_AFTER = bytes((32 < code < 127) + 2 * bytes([code]).isalpha() for code in range(256))
@@ -58,7 +60,7 @@ def _is_plain_byte_level(definition: str) -> bool:
 
 
 def _encode_batches(
-    definition: Broadcast, by_chunks: bool, end_id: int, batches: Iterator[pa.RecordBatch]
+    definition: Broadcast, by_words: bool, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     # Spark has given this task one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -66,39 +68,59 @@ def _encode_batches(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     dtype = np.dtype("<u2" if max(tokenizer.get_vocab_size() - 1, end_id) < 2**16 else "<u4")
-    encode = partial(_encode_chunks, _token_bytes(tokenizer)) if by_chunks else _encode_texts
+    encode = _WordEncoder(tokenizer, dtype) if by_words else partial(
+        _encode_texts, tokenizer, dtype
+    )
     for batch in batches:
         for part in arrays.slices(arrays.bytes_of(batch["text"])[1], _SLICE_BYTES):
-            ids, bounds = encode(tokenizer, batch["text"][part], dtype)
+            ids, bounds = encode(batch["text"][part])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             rows = batch[part].drop_columns("text").append_column("doc_tokens", np.diff(bounds))
             yield rows.append_column("ids", arrays.binaries(ids, bounds).cast(pa.binary()))
 
 
 def _encode_texts(
-    tokenizer: Tokenizer, texts: pa.Array, dtype: np.dtype
-) -> tuple[np.ndarray, np.ndarray]:
-    encodings = (tokenizer.encode(text.as_py() or "", add_special_tokens=False) for text in texts)
-    ids = [np.array(encoding.ids, dtype) for encoding in encodings]
-    return np.concatenate(ids), arrays.bounds_of([len(each) for each in ids])
-
-
-def _encode_chunks(
-    token_bytes: np.ndarray, tokenizer: Tokenizer, texts: pa.Array, dtype: np.dtype
+    tokenizer: Tokenizer, dtype: np.dtype, texts: pa.Array
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Give the same ids as ``_encode_texts``, but encode each distinct word only once."""
-    data, bounds = arrays.bytes_of(texts)
-    cuts = _cuts(data.tobytes())
-    cuts[bounds] = True
-    cuts = np.flatnonzero(cuts)
-    chunks = arrays.binaries(data, cuts).dictionary_encode()
-    calls = batched(chunks.dictionary.cast(pa.large_string()).to_pylist(), _CHUNKS_PER_CALL)
-    encode = partial(tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
-    ids = np.fromiter(chain.from_iterable(encode([call])[0].ids for call in calls), dtype)
-    spelled = arrays.bounds_of(token_bytes[ids])
-    by_chunk = arrays.binaries(ids, np.searchsorted(spelled, arrays.bytes_of(chunks.dictionary)[1]))
-    encoded, chunk_bounds = arrays.bytes_of(by_chunk.take(chunks.indices))
-    return encoded.view(dtype), chunk_bounds[np.searchsorted(cuts, bounds)] // dtype.itemsize
+    ids, lengths = [np.empty(0, dtype)], []
+    for part in arrays.slices(arrays.bytes_of(texts)[1], _BYTES_PER_CALL):
+        strings = texts[part].fill_null("").to_pylist()
+        encoded = [
+            each.ids for each in tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ]
+        ids.append(np.fromiter(chain.from_iterable(encoded), dtype))
+        lengths += map(len, encoded)
+    return np.concatenate(ids), arrays.bounds_of(np.array(lengths, np.int64))
+
+
+class _WordEncoder:
+    """Gives the same ids as ``_encode_texts``, but encodes a word that it has met only once."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+        self._tokenizer, self._dtype, self._token_bytes = tokenizer, dtype, _token_bytes(tokenizer)
+        self._words = self._ids = pa.array([], pa.large_binary())
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = arrays.bytes_of(texts)
+        cuts = _cuts(data.tobytes())
+        cuts[bounds] = True
+        cuts, known = np.flatnonzero(cuts), len(self._words)
+        words = pa.concat_arrays([self._words, arrays.binaries(data, cuts)]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, self._encode_new(words.dictionary[known:])])
+        self._words, self._ids = words.dictionary[:_KNOWN_WORDS], ids[:_KNOWN_WORDS]
+        encoded, word_bounds = arrays.bytes_of(ids.take(words.indices[known:]))
+        text_bounds = word_bounds[np.searchsorted(cuts, bounds)]
+        return encoded.view(self._dtype), text_bounds // self._dtype.itemsize
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Encode words run together wherever a cut lies between them, and part the ids again."""
+        data, bounds = arrays.bytes_of(words)
+        breaks = ~_cuts(data.tobytes())[bounds]
+        breaks[::_WORDS_PER_RUN] = True
+        runs = arrays.binaries(data, bounds[breaks]).cast(pa.large_string())
+        ids, _ = _encode_texts(self._tokenizer, self._dtype, runs)
+        spelled = arrays.bounds_of(self._token_bytes[ids])
+        return arrays.binaries(ids, np.searchsorted(spelled, bounds))
 
 
 def _cuts(text: bytes) -> np.ndarray:
