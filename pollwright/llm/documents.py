@@ -24,7 +24,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def document_key() -> Column:
     """Identify a document by its id and, should an id be null or repeat, by its text's hash."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("variant"))
+    # The type is that of a stored key, so a join with one needs no cast and keeps its partitioning.
+    return F.struct("doc_id", F.hash("text")).cast("struct<id: bigint, variant: int>")
 
 
 def with_fields(rows: DataFrame, struct: str) -> DataFrame:
