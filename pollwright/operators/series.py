@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pollwright.functions.clock import micros
+from pollwright.operators.keyed import skew_join
 
 Aggregate = Callable[[Column], Column]
 
@@ -188,20 +189,28 @@ def around(
 
     Time is cut into blocks as long as a probe's whole range, so that the range is the end of one
     block and the start of the next. Two running aggregates per block then answer all probes,
-    where a range join would pair each probe with each row near it. Probes must be distinct rows
-    with nulls in the columns of ``totals``.
+    where a range join would pair each probe with each row near it. The rows of one instant enter a
+    block as one, so the ``totals`` must be applicable to their own results. Probes have nulls in
+    these columns.
     """
     half, width = micros(reach), 2 * micros(reach)
-    halves = timeline.withColumn("_side", F.expr("explode(array(-1, 1))")).withColumn(
-        "_edge", F.unix_micros(time) + is_probe.cast("bigint") * F.col("_side") * half
+    aggregates = {name: aggregate(F.col(name)) for name, aggregate in totals.items()}
+    named = [each.alias(name) for name, each in aggregates.items()]
+    instant = F.struct(*keys, time)
+    halves = (
+        timeline.groupBy(*keys, time, is_probe.alias("_is_probe"))
+        .agg(*named)
+        .withColumn("_side", F.expr("explode(array(-1, 1))"))
+        .withColumn("_edge", F.unix_micros(time) + F.expr(f"bigint(_is_probe) * _side * {half}"))
     )
     towards_edge = Window.partitionBy(
         *keys, "_side", F.expr(f"_edge - pmod(_edge, {width})")
     ).orderBy(F.expr("_edge * _side"))
-    aggregates = {name: aggregate(F.col(name)) for name, aggregate in totals.items()}
-    return (
+    answers = (
         halves.withColumns({name: each.over(towards_edge) for name, each in aggregates.items()})
-        .where(is_probe)
-        .groupBy(*(name for name in timeline.columns if name not in totals))
-        .agg(*(each.alias(name) for name, each in aggregates.items()))
+        .where("_is_probe")
+        .groupBy(instant.alias("_instant"))
+        .agg(*named)
     )
+    probes = timeline.where(is_probe).drop(*totals).withColumn("_instant", instant)
+    return skew_join(probes, answers, ["_instant"], "inner").drop("_instant")

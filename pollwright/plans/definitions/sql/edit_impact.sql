@@ -1,50 +1,29 @@
 -- Polls and failures in the hours before and after each valid edit.
 --
--- A range join would pair every edit of a busy endpoint with all its polls. Instead each edit sets
--- three marks (start, edit, end), each mark learns how many polls lie before it, and the counts
--- are differences. Counting runs within minutes and then over minutes, so no task gets a whole
--- endpoint.
-WITH valid_edits AS (
-    SELECT DISTINCT edit_id, id, edited_at
-    FROM posted_edits
-    WHERE id <> ''
-      AND (op = 'delete' OR op = 'save' AND form IS NOT NULL AND (
-               form.schedule IS NULL
-               OR try_cast(regexp_substr(form.schedule, r'^-?[0-9]{1,15}\z') AS INT) IS NOT NULL))
-),
-events AS (
-    SELECT id, unix_micros(edited_at) + side * 3600000000 * :impact_hours AS at, edit_id, side,
-           0 AS polls, 0 AS failed
-    FROM valid_edits LATERAL VIEW explode(array(-1, 0, 1)) AS side
-    UNION ALL
-    SELECT endpoint_id, unix_micros(polled_at), NULL, NULL, 1, int(status IS DISTINCT FROM 200)
-    FROM (SELECT DISTINCT poll_id, endpoint_id, polled_at, status FROM polls)
-),
-timeline AS (
-    SELECT *, at div 60000000 AS minute FROM events
-),
-earlier_minutes AS (
-    SELECT id, minute,
+-- A range join would pair every edit of a busy endpoint with all its polls. Instead each mark of an
+-- edit learns how many polls lie before it, and the counts are differences. Counting runs within
+-- slices and then over slices, so no task gets a whole endpoint.
+WITH earlier_slices AS (
+    SELECT id, slice,
            sum(sum(polls)) OVER earlier AS polls, sum(sum(failed)) OVER earlier AS failed
-    FROM timeline
-    GROUP BY id, minute
+    FROM edit_timeline
+    GROUP BY id, slice
     WINDOW earlier AS (
-        PARTITION BY id ORDER BY minute ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        PARTITION BY id ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
-same_minute AS (
-    SELECT id, minute, edit_id, side,
+same_slice AS (
+    SELECT id, slice, arrival, side,
            sum(polls) OVER earlier AS polls, sum(failed) OVER earlier AS failed
-    FROM timeline
-    WINDOW earlier AS (
-        PARTITION BY id, minute ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    FROM edit_timeline
+    WINDOW earlier AS (PARTITION BY id, slice ORDER BY at, polls)
 ),
 marks AS (
-    SELECT edit_id, id, side,
-           coalesce(e.polls, 0) + coalesce(s.polls, 0) AS polls,
-           coalesce(e.failed, 0) + coalesce(s.failed, 0) AS failed
-    FROM same_minute s
-    JOIN earlier_minutes e USING (id, minute)
-    WHERE edit_id IS NOT NULL
+    SELECT arrival AS edit_id, id, side,
+           coalesce(e.polls, 0) + s.polls AS polls,
+           coalesce(e.failed, 0) + s.failed AS failed
+    FROM same_slice s
+    JOIN earlier_slices e USING (id, slice)
+    WHERE side IS NOT NULL
 )
 SELECT edit_id, id,
        edit_polls - start_polls AS polls_before,

@@ -47,7 +47,6 @@ def dry_run(
         targets = chains.selectExpr("id AS target_id", "ancestor_id AS id")
         results = skew_join(targets, with_plain_metrics(fetch.results()), ["id"], "inner")
     else:
-        members = endpoints.where(F.col("id").isin(chain_of(endpoints, target_id))).where(ENABLED)
-        fetch = fetch_nested(members, transport, levels)
+        fetch = fetch_nested(chain_of(endpoints, target_id).where(ENABLED), transport, levels)
         results = with_plain_metrics(fetch.results()).withColumn("target_id", F.lit(target_id))
     return results.select("target_id", "id", "url", "level", "request_done", "metrics")

@@ -16,6 +16,8 @@ from pollwright.operators.keyed import skew_join
 from pollwright.operators.nesting import DEFAULT_LEVELS
 from pollwright.workspace import materialize_measured
 
+_LINKS_BY_SCAN = 6
+
 
 def unambiguous(endpoints: DataFrame) -> DataFrame:
     """Keep the rows whose id no other row has."""
@@ -35,18 +37,23 @@ def fetchable_ids(endpoints: DataFrame, levels: int = DEFAULT_LEVELS) -> DataFra
     return shortest.select("id", "way.metaref", "way.level")
 
 
-def chain_of(endpoints: DataFrame, start: str) -> list[str]:
-    """List one id and its ancestors, as in ``ancestor_chains``, by one filtered scan per link."""
+def chain_of(endpoints: DataFrame, start: str) -> DataFrame:
+    """Keep the rows of one id and its ancestors, as in ``ancestor_chains``.
+
+    The first few links are followed by a filtered scan each. Only a longer chain is worth walking
+    the whole store for.
+    """
     chain: list[str] = []
     wanted = start
-    while wanted is not None and wanted not in chain:
+    while len(chain) < _LINKS_BY_SCAN:
         found = endpoints.where(F.col("id") == wanted).selectExpr("count(*)", f"max({PARENT})")
         rows, parent = found.first()
-        if rows != 1:
-            break
-        chain.append(wanted)
+        chain += [wanted] if rows == 1 else []
+        if rows != 1 or parent is None or parent in chain:
+            return endpoints.where(F.col("id").isin(chain))
         wanted = parent
-    return chain
+    ancestors = ancestor_chains(endpoints).where(F.col("id") == start)
+    return endpoints.join(ancestors.selectExpr("ancestor_id AS id"), "id", "left_semi")
 
 
 def ancestor_chains(endpoints: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,18 +21,23 @@ _tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which is
+    removed when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise ConfigurationError("set spark.checkpoint.dir to a folder on shared storage")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="pollwright-"))
-        folder = context.getCheckpointDir()
+        folder = f"file:{_local_folder().name}"
     return folder.rstrip("/")
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="pollwright-", ignore_cleanup_errors=True)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """Name an unused folder on shared storage for the outputs of one run."""
     return f"{shared_folder(spark)}/pollwright/{label}-{uuid.uuid4().hex}"

@@ -71,7 +71,9 @@ def test_a_deep_fetch_without_broadcasts_gives_the_same(spark, odd_dir):
         assert_same_rows(nested_fetch_full_depth(spark, odd_dir), expected)
 
 
-@pytest.mark.parametrize(("target", "size"), [("hop2", 3), ("ring3_0", 3), ("watch0", 0)])
+@pytest.mark.parametrize(
+    ("target", "size"), [("hop2", 3), ("hop7", 8), ("ring3_0", 3), ("watch0", 0)]
+)
 def test_dry_run_of_one_id(spark, odd_dir, target, size):
     expected = [row for row in polling.endpoint_dry_run(Tables(odd_dir)) if row[0] == target]
     assert len(expected) == size
