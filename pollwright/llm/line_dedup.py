@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pollwright.functions.evaluation import once
 from pollwright.llm.documents import document_key, unused_name, with_fields
 from pollwright.llm.prefix_doubling import SLOTS_PER_BLOCK, suffix_array
-from pollwright.workspace import materialize
+from pollwright.workspace import materialize, materialize_alone
 
 BLOCKS_PER_MERGE = 2**14
 
@@ -54,7 +54,7 @@ def remove_repeated_lines(
     """
     key, result = unused_name(), unused_name()
     runs = (
-        repeated_line_runs(documents)
+        materialize_alone(documents.sparkSession, lambda: repeated_line_runs(documents))
         .groupBy(F.col("doc").alias(key))
         .agg(F.expr(f"sort_array(collect_list(struct(first_line, n_lines))) AS {result}"))
     )

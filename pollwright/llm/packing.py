@@ -78,6 +78,7 @@ def pack_documents(
     min_turn: int = 32,
     end_id: int = 1,
     seed: int = 0,
+    narrow_ids: bool = False,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
     """Cut all documents into pieces and lay these into sequences of ``length`` tokens.
@@ -88,9 +89,10 @@ def pack_documents(
     skips rounds until it can send that many. Within a source, ``seed`` alone orders the documents.
 
     Returns per piece ``doc_id``, ``source``, ``start``, ``length``, ``doc_tokens``,
-    ``sequence_id``, ``offset`` and ``ids`` (little-endian 32-bit). Every token is in exactly one
-    piece, and every sequence but the last is full. A null text is just ``end_id``, null is a source
-    like any other, and every row is packed, also if its id is null or repeats.
+    ``sequence_id``, ``offset`` and ``ids``. These are little-endian in four bytes each, or with
+    ``narrow_ids`` in two if the vocabulary allows it. Every token is in exactly one piece, and
+    every sequence but the last is full. A null text is just ``end_id``, null is a source like any
+    other, and every row is packed, also if its id is null or repeats.
     """
     weights = weights or {}
     if min(length, min_turn) < 1 or not all(0 < factor < np.inf for factor in weights.values()):
@@ -116,7 +118,7 @@ def pack_documents(
     order = ["priority", "doc_id", "source", "ids"]
     placed = with_offsets(queued, "bucket", order, "doc_tokens", "before")
     return placed.select(*tokens.columns, "queue", "before").mapInArrow(
-        partial(_cut_batches, schedule, length), _PIECES
+        partial(_cut_batches, schedule, length, narrow_ids), _PIECES
     )
 
 
@@ -127,7 +129,8 @@ def assemble_sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -
     ``ids``. These are padded to ``length``, unless their number is a power of two.
     """
     in_order = "sort_array(collect_list(struct(offset, doc_id, source, start, length, ids)))"
-    pad = f"X'{pad_id.to_bytes(4, 'little').hex()}'"
+    id_bytes = "int(length(parts[0].ids) DIV parts[0].length)"
+    pad = f"substr(X'{pad_id.to_bytes(4, 'little').hex()}', 1, {id_bytes})"
     # Strings hold any bytes, and unlike binaries they can be joined and repeated in one step.
     padding = f"repeat(string({pad}), if(bit_count(n_tokens) = 1, 0, {length} - n_tokens))"
     place = "struct(piece.offset, piece.doc_id, piece.source, piece.start, piece.length)"
@@ -157,15 +160,17 @@ def _queues(tokens: DataFrame, weights: Mapping) -> tuple[list[str | None], np.n
 
 
 def _cut_batches(
-    schedule: RoundRobin, length: int, batches: Iterator[pa.RecordBatch]
+    schedule: RoundRobin, length: int, narrow_ids: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bounds = arrays.bounds_of(batch["doc_tokens"].to_numpy())
         for part in arrays.slices(bounds, _TOKENS_AT_ONCE):
-            yield _cut(schedule, length, batch[part])
+            yield _cut(schedule, length, narrow_ids, batch[part])
 
 
-def _cut(schedule: RoundRobin, length: int, documents: pa.RecordBatch) -> pa.RecordBatch:
+def _cut(
+    schedule: RoundRobin, length: int, narrow_ids: bool, documents: pa.RecordBatch
+) -> pa.RecordBatch:
     """Cut documents where their queue's turns end, and then where sequences end."""
     queue, sizes = documents["queue"].to_numpy(), documents["doc_tokens"].to_numpy()
     begin = documents["before"].to_numpy() - arrays.bounds_of(schedule.totals)[queue]
@@ -183,7 +188,8 @@ def _cut(schedule: RoundRobin, length: int, documents: pa.RecordBatch) -> pa.Rec
     start = np.maximum(start[turn], sequence * length)
     lengths = np.minimum(end[turn], (sequence + 1) * length) - start
     encoded = arrays.bytes_of(documents["ids"])[0]
-    ids = encoded.view(f"<u{len(encoded) // sizes.sum()}").astype("<u4")
+    ids = encoded.view(f"<u{len(encoded) // sizes.sum()}")
+    ids = ids if narrow_ids else ids.astype("<u4")
     return pa.record_batch(
         {
             "doc_id": documents["doc_id"].take(document[turn]),
