@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before
 data folder. All but the last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from pollwright.llm.line_dedup import remove_repeated_lines
 from pollwright.llm.near_dedup import drop_near_duplicates
 from pollwright.llm.packing import assemble_sequences, pack_documents
 from pollwright.llm.queries import read_table
-from pollwright.workspace import materialize
+from pollwright.workspace import materialize_alone
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -56,9 +58,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2048 tokens that each mix the sources as the corpus does.
 
-    Returns one row per sequence, as ``assemble_sequences``. A null text is packed as an empty one.
+    Returns one row per sequence, as ``assemble_sequences``, with two bytes per id. A null text is
+    packed as an empty one.
     """
-    return assemble_sequences(pack_documents(docs))
+    return assemble_sequences(pack_documents(docs, narrow_ids=True))
 
 
 STAGES = [
@@ -74,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the table ``documents``, storing each result on shared storage."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
