@@ -12,31 +12,29 @@ depends on its content alone. A *piece* is the text of consecutive windows with
    length, all but the earliest document's windows are copies.
 5. The groups cut those out of their texts.
 
-Only messages between groups and shards are shuffled after the first step. A passage that is in
-every document reaches its shard once per group.
+The texts are shuffled only in the first step. A passage that is in every document reaches its shard
+once per group.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pollwright.errors import ConfigurationError
-from pollwright.llm import arrays
+from pollwright.llm import arrays, bundles
 from pollwright.llm.documents import shuffle_partitions
 from pollwright.llm.two_stage_sort import SuffixSorter
 
-_MESSAGES = "receiver long, sender long, size long, payload binary"
+FAN_OUT = 512
+
 _RESULT = """doc_id long, n_bytes long, n_removed long,
     spans array<struct<start: long, end: long>>, kept binary"""
-# The sender of a note that a group leaves for its own last step.
-_SELF = -1
 _UNIQUE, _SHARED, _FREQUENT = range(3)
 # A piece has at most as many windows as the answer about it has bits.
 _PIECE_WINDOWS = 32
@@ -44,13 +42,6 @@ _HASH_BYTES_AT_ONCE = 2**15
 _SORT_BYTES_AT_ONCE = 2**18
 _NO_ID = 2**63 - 1
 
-# The columns of each kind of message.
-_SIGNATURES = np.uint32, np.uint32
-_FREQUENCIES = (np.uint8,)
-_PIECES = np.uint8, np.uint32, np.uint8, np.int64
-_LAYOUT = np.int64, np.uint8, np.int32
-_COPIES = (np.uint32,)
-
 
 def remove_repeated_substrings(
     documents: DataFrame, length: int = 50, group_bytes: int = 2**23
@@ -70,53 +61,48 @@ def remove_repeated_substrings(
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text")
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(shuffle_partitions(documents.sparkSession), total_bytes // group_bytes + 1)
-    dealt = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
-    result = StructType.fromDDL(_RESULT)
-
-    def in_groups(messages: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
-        # Fresh column names let Spark tell these groups from those that the messages came from.
-        groups = dealt.toDF(*dealt.columns).groupBy("group")
-        return groups.cogroup(messages.groupBy("receiver")).applyInArrow(step, schema)
-
-    signatures = _per("group", dealt, partial(_report, length, shards))
-    frequencies = _per("receiver", signatures, partial(_count, group_bytes // (16 * length) + 1))
-    pieces = in_groups(frequencies, partial(_send_pieces, length, shards), _MESSAGES)
-    copies = _per("receiver", pieces, partial(_find_copies, length))
-    return in_groups(copies, partial(_cut, length, to_arrow_schema(result)), result)
+    dealt = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
+    router, result = bundles.Router(shards, FAN_OUT), StructType.fromDDL(_RESULT)
 
+    def in_shards(sent: DataFrame, step: Callable) -> DataFrame:
+        return bundles.per_part(router.deliver(sent), step)
 
-def _per(key: str, rows: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    def send(part: pa.Table) -> pa.Table:
-        return step(part)
+    def in_groups(sent: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
+        # Fresh column names let Spark tell these groups from those that the bundles came from.
+        groups = dealt.toDF(*dealt.columns).groupBy("part")
+        return groups.cogroup(router.deliver(sent).groupBy("part")).applyInArrow(step, schema)
 
-    return rows.groupBy(key).applyInArrow(send, _MESSAGES)
+    signatures = bundles.per_part(dealt, partial(_report, router, length))
+    frequencies = in_shards(signatures, partial(_count, router, group_bytes // (16 * length) + 1))
+    pieces = in_groups(frequencies, partial(_send_pieces, router, length), bundles.BUNDLES)
+    copies = in_shards(pieces, partial(_find_copies, router, length))
+    return in_groups(copies, partial(_cut, length, to_arrow_schema(result)), result)
 
 
-def _report(length: int, shards: int, group: pa.Table) -> pa.Table:
+def _report(router: bundles.Router, length: int, number: int, group: pa.Table) -> pa.Table:
     _, _, signatures = _pieces(*arrays.bytes_of(group["text"]), length)
-    addresses, counts = np.unique(_addresses(signatures, shards), return_counts=True)
-    return _messages(
-        group["group"][0].as_py(),
-        _SIGNATURES,
-        ((shard, addresses[run], counts[run]) for shard, run in _runs(addresses >> 32)),
-    )
+    addresses, counts = np.unique(_addresses(signatures, router.parts), return_counts=True)
+    keys, counts = addresses.astype(np.uint32), counts.astype(np.uint32)
+    return router.send(number, addresses >> 32, key=keys, count=counts)
 
 
-def _count(frequent: int, messages: pa.Table) -> pa.Table:
-    (keys, counts), senders = _receive(messages, _SIGNATURES)
-    signature = pa.array(keys).dictionary_encode().indices.to_numpy()
+def _count(router: bundles.Router, frequent: int, shard: int, reports: pa.Table) -> pa.Table:
+    groups, keys, counts = bundles.received(reports, "sender", "key", "count")
+    signature = keys.dictionary_encode().indices.to_numpy()
     total = np.bincount(signature, counts)[signature]
     kinds = np.select([total > frequent, total > 1], [_FREQUENT, _SHARED], _UNIQUE)
-    answers = ((group, kinds[run]) for group, run in senders)
-    return _messages(messages["receiver"][0].as_py(), _FREQUENCIES, answers)
+    return router.send(shard, groups.to_numpy(), kind=kinds.astype(np.uint8))
 
 
-def _send_pieces(length: int, shards: int, group: pa.Table, answers: pa.Table) -> pa.Table:
+def _send_pieces(
+    router: bundles.Router, length: int, group: pa.Table, answers: pa.Table
+) -> pa.Table:
     group = _in_order(group)
     data, bounds = arrays.bytes_of(group["text"])
     starts, windows, signatures = _pieces(data, bounds, length)
-    (kinds,), _ = _receive(answers, _FREQUENCIES)
-    kinds = kinds[np.unique(_addresses(signatures, shards), return_inverse=True)[1]]
+    (kinds,) = bundles.received(answers, "kind")
+    _, reported_as = np.unique(_addresses(signatures, router.parts), return_inverse=True)
+    kinds = kinds.to_numpy()[reported_as]
     shared, frequent = kinds == _SHARED, kinds == _FREQUENT
     singles = arrays.ranges(starts[frequent], windows[frequent])
     order = np.argsort(starts := np.append(starts[shared], singles), kind="stable")
@@ -128,33 +114,36 @@ def _send_pieces(length: int, shards: int, group: pa.Table, answers: pa.Table) -
     first = _first_equal(data, starts, windows + length - 1, signatures)
     ids = group["doc_id"].fill_null(_NO_ID).to_numpy()[np.searchsorted(bounds, starts, "right") - 1]
     sent = np.flatnonzero(first == np.arange(len(first)))
-    addresses = _addresses(signatures, shards)
+    addresses = _addresses(signatures, router.parts)
     sent = sent[np.argsort(addresses[sent] >> 32, kind="stable")]
     answer = np.empty(len(first), np.int64)
     answer[sent] = np.arange(len(sent))
     answer = np.where(ids > ids[first], -1, answer[first])
 
-    def message(shard: int, pieces: np.ndarray) -> tuple:
-        sizes = windows[pieces] + length - 1
-        text = data[arrays.ranges(starts[pieces], sizes)]
-        return shard, text, sizes, addresses[pieces], ids[pieces]
-
-    number = group["group"][0].as_py()
-    outgoing = (message(shard, sent[run]) for shard, run in _runs(addresses[sent] >> 32))
-    note = number, np.diff(starts, prepend=0), windows, answer
-    return pa.concat_tables(
-        [_messages(number, _PIECES, outgoing), _messages(_SELF, _LAYOUT, [note])]
+    sizes, number = windows[sent] + length - 1, group["part"][0].as_py()
+    bounds = arrays.bounds_of(sizes)
+    parts = arrays.slices(bounds, _SORT_BYTES_AT_ONCE)
+    text = [data[:0], *(data[arrays.ranges(starts[sent[part]], sizes[part])] for part in parts)]
+    outgoing = router.send(
+        number,
+        addresses[sent] >> 32,
+        piece=arrays.binaries(np.concatenate(text), bounds),
+        lane=addresses[sent].astype(np.uint8),
+        doc_id=ids[sent],
     )
+    layout = {"step": np.diff(starts, prepend=0), "windows": windows, "answer": answer}
+    return pa.concat_tables([outgoing, bundles.note(number, **layout)])
 
 
-def _find_copies(length: int, messages: pa.Table) -> pa.Table:
-    is_note = pc.field("sender") == _SELF
-    (data, sizes, lanes, ids), senders = _receive(messages.filter(~is_note), _PIECES)
-    pieces = arrays.binaries(data, arrays.bounds_of(sizes))
+def _find_copies(router: bundles.Router, length: int, shard: int, sent: pa.Table) -> pa.Table:
+    pieces, *numbers = bundles.received(sent, "piece", "sender", "lane", "doc_id")
+    if not len(pieces):
+        return bundles.notes_in(sent)
+    groups, lanes, ids = (column.to_numpy() for column in numbers)
     copies = np.empty(len(ids), np.uint32)
     # Equal windows share a lane, so a few lanes at a time make suffix arrays that fit the cache.
     by_lane, lane_bounds = np.argsort(lanes, kind="stable"), arrays.bounds_of(np.bincount(lanes))
-    lane_bytes = np.bincount(lanes, sizes).astype(np.int64)
+    lane_bytes = np.bincount(lanes, np.diff(arrays.bytes_of(pieces)[1])).astype(np.int64)
     for part in arrays.slices(arrays.bounds_of(lane_bytes), _SORT_BYTES_AT_ONCE):
         chosen = by_lane[lane_bounds[part.start] : lane_bounds[part.stop]]
         if not len(chosen):
@@ -164,9 +153,7 @@ def _find_copies(length: int, messages: pa.Table) -> pa.Table:
         np.minimum.at(owner, piece, ids[chosen])
         masks = _copied_windows(distinct.dictionary, owner, length)
         copies[chosen] = np.where(ids[chosen] > owner[piece], 2**_PIECE_WINDOWS - 1, masks[piece])
-    answers = ((group, copies[run]) for group, run in senders)
-    answers = _messages(messages["receiver"][0].as_py(), _COPIES, answers)
-    return pa.concat_tables([answers, messages.filter(is_note).cast(answers.schema)])
+    return pa.concat_tables([router.send(shard, groups, copied=copies), bundles.notes_in(sent)])
 
 
 def _copied_windows(pieces: pa.Array, owners: np.ndarray, length: int) -> np.ndarray:
@@ -188,10 +175,9 @@ def _copied_windows(pieces: pa.Array, owners: np.ndarray, length: int) -> np.nda
 def _cut(length: int, schema: pa.Schema, group: pa.Table, answers: pa.Table) -> pa.Table:
     group = _in_order(group)
     data, bounds = arrays.bytes_of(group["text"])
-    is_note = pc.field("sender") == _SELF
-    (steps, windows, answer), _ = _receive(answers.filter(is_note), _LAYOUT)
-    (masks,), _ = _receive(answers.filter(~is_note), _COPIES)
-    masks = np.append(masks, 2**_PIECE_WINDOWS - 1)[answer] & (2 ** windows.astype(np.int64) - 1)
+    steps, windows, answer = bundles.read_note(answers)
+    (masks,) = bundles.received(answers, "copied")
+    masks = np.append(masks, 2**_PIECE_WINDOWS - 1)[answer] & (2**windows - 1)
 
     def places(bits: np.ndarray) -> np.ndarray:
         found = np.flatnonzero(np.unpackbits(bits.astype("<u4").view(np.uint8), bitorder="little"))
@@ -286,36 +272,3 @@ def _addresses(signatures: np.ndarray, shards: int) -> np.ndarray:
     """Shorten signatures to a shard and 32 bits. A collision only sends a piece needlessly."""
     mixed = arrays.mix(signatures)
     return ((mixed >> 32) * shards >> 32 << 32 | mixed & 0xFFFFFFFF).view(np.int64)
-
-
-def _runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
-    edges = [*np.flatnonzero(arrays.changes(values)).tolist(), len(values)]
-    return ((int(values[start]), slice(start, end)) for start, end in zip(edges, edges[1:]))
-
-
-def _messages(sender: int, types: tuple, contents: Iterable[tuple]) -> pa.Table:
-    """Pack each (receiver, *columns) of ``contents`` into a row, its columns cast to ``types``."""
-    receivers, sizes, payloads, codec = [], [], [], pa.Codec("zstd")
-    for receiver, *columns in contents:
-        parts = [column.astype(kind).tobytes() for column, kind in zip(columns, types)]
-        packed = b"".join([np.array([len(part) for part in parts]).tobytes(), *parts])
-        receivers.append(receiver)
-        sizes.append(len(packed))
-        payloads.append(codec.compress(packed, asbytes=True))
-    numbers = {"receiver": receivers, "sender": [sender] * len(sizes), "size": sizes}
-    numbers = {name: pa.array(values, pa.int64()) for name, values in numbers.items()}
-    return pa.table({**numbers, "payload": pa.array(payloads, pa.binary())})
-
-
-def _receive(messages: pa.Table, types: tuple) -> tuple[list[np.ndarray], list[tuple[int, slice]]]:
-    """Join the messages' columns in order of sender; also give each sender's part of the last."""
-    columns, senders, codec = [[np.empty(0, kind)] for kind in types], [], pa.Codec("zstd")
-    rows = 0
-    for message in messages.sort_by("sender").to_pylist():
-        packed = codec.decompress(message["payload"], message["size"])
-        offset = 8 * len(types)
-        for column, size in zip(columns, np.frombuffer(packed, np.int64, len(types)).tolist()):
-            column.append(np.frombuffer(packed.slice(offset, size), column[0].dtype))
-            offset += size
-        senders.append((message["sender"], slice(rows, rows := rows + len(columns[-1][-1]))))
-    return [np.concatenate(column) for column in columns], senders

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pollwright.llm import substring_dedup
 from pollwright.llm.substring_dedup import remove_repeated_substrings
 from pollwright.llm.two_stage_sort import SuffixSorter
 from tests.llm import brute_force
@@ -28,7 +29,9 @@ def test_suffix_array_and_common_prefixes(strings, repeats):
     assert sorter.common_prefixes(order).tolist() == [0, *shared]
 
 
-def test_many_groups_and_frequent_signatures(spark, corpus):
+@pytest.mark.parametrize("fan_out", [512, 5])
+def test_many_groups_and_frequent_signatures(spark, corpus, monkeypatch, fan_out):
+    monkeypatch.setattr(substring_dedup, "FAN_OUT", fan_out)
     result = remove_repeated_substrings(documents(spark, corpus["documents"]), group_bytes=4000)
     assert_same_rows(result.selectExpr(*DIGESTS), brute_force.substring_dedup(corpus))
 
