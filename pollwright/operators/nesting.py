@@ -21,6 +21,7 @@ from pollwright.operators.keyed import skew_join
 from pollwright.operators.numbering import CHUNK, count_up
 from pollwright.operators.placeholders import MOST_COMBINATIONS, OFFERS, fill_placeholders
 from pollwright.operators.requests import FAILED, FAILURE_REASON, SUCCEEDED, with_method
+from pollwright.operators.salting import look_up
 from pollwright.sources.transports import Transport
 from pollwright.workspace import PassTables, materialize
 
@@ -189,7 +190,7 @@ def first_level_requests(endpoints: DataFrame, transport: Transport) -> DataFram
     records = wide_metrics(answers, ("value", "items"))
     parents = records.selectExpr("doc_id AS parent_doc_id", "id", f"{OFFERS} AS offers")
     return (
-        fill_placeholders(skew_join(children, parents, ["id"], "inner"))
+        fill_placeholders(look_up(children, parents, "id", "child_doc_id"))
         .where("combination <= combinations")
         .select("parent_doc_id", "child_doc_id", "url", "bindings")
     )

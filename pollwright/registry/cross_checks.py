@@ -9,6 +9,7 @@ from pollwright.operators.cursors import CURSOR_TYPE
 from pollwright.operators.keyed import current_rows, skew_join
 from pollwright.operators.placeholders import PLACEHOLDER_NAMES
 from pollwright.operators.requests import with_method, with_request_parts
+from pollwright.operators.salting import with_summary
 from pollwright.registry.hierarchy import with_row_ahead
 from pollwright.workspace import materialize, materialize_measured
 
@@ -76,9 +77,9 @@ def mergeable_roots(endpoints: DataFrame) -> DataFrame:
             F.transform(metrics, lambda entry: entry.dropFields("position")).alias("spec"),
         )
     )
-    firsts = requests.groupBy("request").agg(F.expr("min(struct(doc_id, id, spec)) AS earliest"))
+    summary = F.expr("min(struct(doc_id, id, spec)) AS earliest"), F.expr("count(*) AS roots")
     return (
-        skew_join(requests, firsts, ["request"], "inner")
+        with_summary(requests, "request", "doc_id", *summary, having="roots > 1")
         .where("doc_id <> earliest.doc_id")
         .selectExpr("doc_id", "id", "earliest.id AS same_as", "spec = earliest.spec AS same_spec")
     )
