@@ -71,10 +71,10 @@ def delivered_answers(polls: DataFrame, specs: DataFrame, *columns: str) -> Data
 
 
 def metrics_per_poll(
-    polls: DataFrame, specs: DataFrame, fields: Sequence[str] = ("value",)
+    polls: DataFrame, specs: DataFrame, fields: Sequence[str] = ("value",), extended: bool = False
 ) -> DataFrame:
     """Give each good poll, once, the ``wide_metrics`` of its endpoint's row of ``specs``."""
-    found = wide_metrics(delivered_answers(polls, specs), fields)
+    found = wide_metrics(delivered_answers(polls, specs), fields, extended)
     return found.select("poll_id", "metrics").dropDuplicates(["poll_id"])
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pollwright.operators.reach import DAILY_SKETCHES, daily_sketches, weekly_reach
 from pollwright.plans.configuration import Configuration
-from pollwright.queries.common import AS_OF, FEED_JOBS
+from pollwright.plans.saved_jobs import SAVED_RUN, run_saved_jobs
+from pollwright.queries.common import AS_OF, FEED_JOBS, small_table
 from pollwright.sources.stores import FolderStore
-from pollwright.workspace import new_folder
+from pollwright.sources.tables import load
+from pollwright.workspace import materialize, new_folder
 
 PLAYS_BY_AREA = """
     SELECT area, platform, sum(plays) AS plays, count(*) AS videos
@@ -39,6 +41,16 @@ def sql_user_statement(
     return configuration.job("catalogue", step).evaluate(spark, now)
 
 
+def sql_saved_jobs(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Run the users' saved jobs over the views batch, videos and albums, and report on each."""
+    views = {name: load(spark, data_dir, name) for name in ("videos", "albums")}
+    views["batch"] = materialize(_report(spark, data_dir, "play_records"))
+    saves, folder = load(spark, data_dir, "sql_jobs"), output or new_folder(spark, "saved-jobs")
+    return small_table(spark, list(run_saved_jobs(saves, views, folder, now)), SAVED_RUN)
+
+
 def sql_inferred_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feed's lines and videos per data set, through a schema inferred from the lines."""
     return _report(spark, data_dir, "feed_volume")

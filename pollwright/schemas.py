@@ -43,6 +43,10 @@ ALBUMS = (
     "album_id bigint, title string, category string, area string, price decimal(8,2), "
     "updated_at timestamp"
 )
+SQL_JOBS = (
+    "save_id bigint, job string, steps array<struct<sql: array<string>, result_name: string>>, "
+    "params array<struct<name: string, value: string>>"
+)
 
 TABLES = {
     "endpoints": ENDPOINTS,
@@ -51,7 +55,9 @@ TABLES = {
     "endpoint_edits": ENDPOINT_EDITS,
     "responses": RESPONSES,
     "polls": POLLS,
+    "service_polls": POLLS,
     "feed_lines": FEED_LINES,
     "videos": VIDEOS,
     "albums": ALBUMS,
+    "sql_jobs": SQL_JOBS,
 }

@@ -26,12 +26,23 @@ def _documents(tables):
             )
 
 
-def _fields(row, url, bound, body):
+def _metrics(row, body):
     specs = (spec for name, spec in sorted(row.stored.items()) if name.startswith("metrics"))
     pieces = (piece for spec in specs if isinstance(spec, str) for piece in split_spec(spec))
     entries = (piece.split(":", 1) for piece in pieces if ":" in piece)
-    values = {name: full_paths.read(body, path) for name, path in entries}
-    return row.stored | {"url": url, "syncValue": row.cursor} | bound | values
+    return {name: full_paths.read(body, path) for name, path in entries}
+
+
+def _fields(row, url, bound, body):
+    return row.stored | {"url": url, "syncValue": row.cursor} | bound | _metrics(row, body)
+
+
+def service_report_metrics(tables):
+    by_id = {row.id: row for row in _documents(tables)}
+    for poll in tables.service_polls:
+        if poll.status == 200 and poll.endpoint_id in by_id:
+            for name, value in listed(_metrics(by_id[poll.endpoint_id], poll.body)):
+                yield poll.poll_id, name, value
 
 
 def open_document_poll_job(tables):

@@ -105,6 +105,12 @@ class _Builder(Random):
             "videos": [self.video(video_id) for video_id in [*VIDEO_IDS[2:], "idle1", "idle2"]],
             "albums": [self.album(album_id) for album_id in range(9)],
             "endpoint_docs": self.open_documents(endpoints),
+            "service_polls": self.with_copies(
+                [
+                    self.poll(n) | {"endpoint_id": id_, "body": self.page()}
+                    for n, id_ in enumerate(ids)
+                ]
+            ),
         }
 
     def open_documents(self, endpoints: list[dict]) -> list[dict]:

@@ -11,7 +11,7 @@ from pollwright import cli
 from pollwright.plans.configuration import Configuration, JobRefused
 from pollwright.plans.launcher import launch
 from pollwright.queries.common import SCHEDULED_JOBS, SNAPSHOT_JOBS, JobRun
-from pollwright.queries.reports import sql_changed_videos, sql_user_statement
+from pollwright.queries.reports import sql_changed_videos, sql_saved_jobs, sql_user_statement
 from pollwright.queries.streams import stream_failure_windows
 from tests.odd_tables import NOW, NOW_MS
 from tests.support import add_file, assert_same_rows, crash_after_writes, settings
@@ -244,3 +244,25 @@ def test_command_line(spark, videos_dir, capsys):
     assert "other\trefused" in printed
     assert '{"video_id":"v1","episode":1}' in printed
     assert "heap_alerts" in printed
+
+
+def test_saved_jobs_run_apart_and_a_faulty_one_stops_no_other(spark, tmp_path):
+    shadowing = {"sql": ["SELECT :word AS word", None, "FROM videos"], "result_name": "videos"}
+    saved = [
+        ("a/b", [{"sql": ["SELECT 'an older save'"]}]),
+        ("a/b", [shadowing, {"sql": ["SELECT word, ':word' AS literal FROM videos"]}]),
+        ("apart", [{"sql": ["SELECT word FROM videos"]}]),
+        ("blank", [None]),
+        ("dividing", [{"sql": ["SELECT 1 / episode AS share FROM videos"]}]),
+    ]
+    params = [{"name": "word", "value": value} for value in ("first", "it's")] + [{"value": "x"}]
+    saves = [{"job": job, "steps": steps, "params": params} for job, steps in saved]
+    add_file(tmp_path, "sql_jobs", [save | {"save_id": n} for n, save in enumerate(saves)])
+    add_file(tmp_path, "videos", [{"video_id": "v", "episode": 0}])
+    for table in ("albums", "feed_lines"):
+        add_file(tmp_path, table, [])
+    report = sql_saved_jobs(spark, str(tmp_path), output=f"{tmp_path}/out")
+    failed = [(job, n, "failed", None) for n, (job, _) in enumerate(saved) if n > 1]
+    assert_same_rows(report.drop("problem"), [("a/b", 1, "done", 1), *failed])
+    written = spark.read.parquet(f"{tmp_path}/out/job-a%2Fb")
+    assert_same_rows(written.select("word", "literal"), [("it's", ":word")])

@@ -26,6 +26,7 @@ TESTED_ELSEWHERE = {
     "live_endpoint_test",
     "live_http_fetch",
     "node_profiles",
+    "sql_saved_jobs",
 }
 
 
