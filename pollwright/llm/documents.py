@@ -11,6 +11,18 @@ from pyspark.sql.types import StructType
 
 from pollwright.llm.arrays import bytes_of, slices
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session sets a size of its own.
+
+    A batch is held several times over, outside the heap, and Spark's default suits short rows.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def unused_name() -> str:
     """Name a working column that cannot clash with a column of the caller."""
@@ -46,6 +58,7 @@ def map_texts(
     It gets whole texts, about ``slice_bytes`` at a time and with null as empty, followed by the
     columns in ``also``. No other column leaves the JVM, and nothing is shuffled.
     """
+    use_small_batches(documents.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 

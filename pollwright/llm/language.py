@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pollwright.errors import ConfigurationError
 from pollwright.llm import arrays
-from pollwright.llm.documents import map_texts
+from pollwright.llm.documents import map_texts, use_small_batches
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -54,6 +54,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     if len(found) > MAX_LANGUAGES:
         raise ConfigurationError(f"a language model holds at most {MAX_LANGUAGES} languages")
     languages = sorted(row.lang for row in found)
+    use_small_batches(labelled.sparkSession)
     totals = (
         labelled.mapInArrow(partial(_count_ngrams, languages), "cell int, count long")
         .groupBy("cell")
@@ -86,7 +87,7 @@ def identify_languages(
         documents,
         partial(_identify, shared, penalty),
         f"lang_pred string, score double, languages {_MIXTURE}",
-        slice_bytes=2**23 // (len(model.languages) + 1),
+        slice_bytes=2**22 // (len(model.languages) + 1),
     )
 
 
@@ -119,7 +120,7 @@ def _count_ngrams(
         for language in pc.unique(batch["lang"]):
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             row = counts[languages.index(language.as_py())]
-            for part in arrays.slices(arrays.bytes_of(texts)[1], 2**21):
+            for part in arrays.slices(arrays.bytes_of(texts)[1], 2**20):
                 ids, _, buckets, bounds = _spell(texts[part])
                 uses = np.bincount(ids, minlength=len(bounds) - 1).astype(float)
                 weights = np.repeat(uses, np.diff(bounds))

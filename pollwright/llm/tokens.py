@@ -9,16 +9,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from pollwright.llm import arrays
+from pollwright.llm.documents import use_small_batches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 2**21
 _BYTES_PER_CALL = 2**14
 _WORDS_PER_RUN = 200
 _KNOWN_WORDS = 2**19
@@ -39,6 +41,7 @@ def tokenize(documents: DataFrame, end_id: int, tokenizer_path: str | None = Non
     definition = path.read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast(definition)
     encode = partial(_encode_batches, shared, _is_plain_byte_level(definition), end_id)
+    use_small_batches(documents.sparkSession)
     texts = documents.drop("doc_tokens", "ids")
     schema = StructType([*texts.drop("text").schema]).add("doc_tokens", "long").add("ids", "binary")
     return texts.mapInArrow(encode, schema)
@@ -77,6 +80,7 @@ def _encode_batches(
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             rows = batch[part].drop_columns("text").append_column("doc_tokens", np.diff(bounds))
             yield rows.append_column("ids", arrays.binaries(ids, bounds).cast(pa.binary()))
+        pa.default_memory_pool().release_unused()
 
 
 def _encode_texts(
@@ -104,14 +108,24 @@ class _WordEncoder:
         data, bounds = arrays.bytes_of(texts)
         cuts = _cuts(data.tobytes())
         cuts[bounds] = True
-        cuts, known = np.flatnonzero(cuts), len(self._words)
-        words = pa.concat_arrays([self._words, arrays.binaries(data, cuts)]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_new(words.dictionary[known:])])
-        self._words, self._ids = words.dictionary[:_KNOWN_WORDS], ids[:_KNOWN_WORDS]
-        encoded, word_bounds = arrays.bytes_of(ids.take(words.indices[known:]))
+        cuts = np.flatnonzero(cuts)
+        words = arrays.binaries(data, cuts).dictionary_encode()
+        encoded, word_bounds = arrays.bytes_of(self._ids_of(words.dictionary).take(words.indices))
         text_bounds = word_bounds[np.searchsorted(cuts, bounds)]
         return encoded.view(self._dtype), text_bounds // self._dtype.itemsize
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        # The few words of a slice make a smaller hash table than the many known ones.
+        places = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
+        entries = np.full(len(words) + 1, -1)
+        entries[places] = np.arange(len(places))
+        new = np.flatnonzero(entries[:-1] < 0)
+        entries[new] = len(places) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_new(words.take(new))])
+        if len(ids) <= _KNOWN_WORDS:
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
+        return ids.take(entries[:-1])
+
     def _encode_new(self, words: pa.Array) -> pa.Array:
         """Encode words run together wherever a cut lies between them, and part the ids again."""
         data, bounds = arrays.bytes_of(words)

@@ -1,9 +1,11 @@
 """The ready-made queries against plain Python, on odd rows, on the samples and on no rows."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from pollwright.llm import queries
+from pollwright.llm.documents import use_small_batches
 from tests.llm import brute_force
 from tests.llm.corpus import write_tables
 from tests.support import assert_same_rows
@@ -38,3 +40,12 @@ def test_sample_tables(spark, corpus, sample_dir, name):
 @pytest.mark.parametrize("name", [*EXACT, "language_id", "packing", "sharding"])
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert getattr(queries, name)(spark, write_tables(tmp_path, {})).collect() == []
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    texts = spark.range(0, 200, 1, 1).selectExpr("repeat('a ', 100000) AS text")
+    use_small_batches(spark)
+    sizes = texts.mapInArrow(
+        lambda each: (pa.record_batch({"n": [b.nbytes]}) for b in each), "n long"
+    )
+    assert max(size for (size,) in sizes.collect()) < 5_000_000
