@@ -1,10 +1,11 @@
 """The ready-made queries against plain Python, on odd rows, on the samples and on no rows."""
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pollwright.llm import queries
+from pollwright.llm import queries, queries_sql
 from pollwright.llm.documents import use_small_batches
 from tests.llm import brute_force
 from tests.llm.corpus import write_tables
@@ -49,3 +50,14 @@ def test_texts_reach_python_in_small_batches(spark):
         lambda each: (pa.record_batch({"n": [b.nbytes]}) for b in each), "n long"
     )
     assert max(size for (size,) in sizes.collect()) < 5_000_000
+
+
+@pytest.mark.parametrize("name", ["decontamination", "near_dedup"])
+def test_sql_gives_the_same_rows(spark, data_root, name):
+    folder, database = data_root / "sf0.01", duckdb.connect()
+    for table in ("documents", "benchmark"):
+        database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+    expected = database.sql(getattr(queries_sql, name.upper()))
+    result = getattr(queries, name)(spark, str(folder))
+    assert result.columns == expected.columns
+    assert_same_rows(result, expected.fetchall())
