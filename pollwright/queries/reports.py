@@ -20,6 +20,9 @@ PLAYS_BY_AREA = """
     JOIN videos USING (video_id)
     JOIN albums USING (album_id)
     GROUP BY area, platform"""
+_PLAY_BATCH = """
+    SELECT DISTINCT line_id, received_at, video_id, pday, platform, plays, seconds, ads_shown
+    FROM typed_lines WHERE is_play"""
 
 
 def _report(
@@ -46,7 +49,7 @@ def sql_saved_jobs(
 ) -> DataFrame:
     """Run the users' saved jobs over the views batch, videos and albums, and report on each."""
     views = {name: load(spark, data_dir, name) for name in ("videos", "albums")}
-    views["batch"] = materialize(_report(spark, data_dir, "play_records"))
+    views["batch"] = materialize(sql_user_statement(spark, data_dir, _PLAY_BATCH, now))
     saves, folder = load(spark, data_dir, "sql_jobs"), output or new_folder(spark, "saved-jobs")
     return small_table(spark, list(run_saved_jobs(saves, views, folder, now)), SAVED_RUN)
 

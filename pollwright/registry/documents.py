@@ -29,7 +29,7 @@ def read_endpoints(
 
     Documents that carry no ``doc_id``, as in a store keyed by id, get one from their id.
     """
-    specs = sorted(name for name in store.field_names(spark) if name.startswith(SPEC_PREFIX))
+    specs = sorted(store.fields_like(spark, SPEC_PREFIX))
     further = [f for f in dict.fromkeys([*specs, *extra_fields]) if f not in ENDPOINT_FIELDS]
     documents = store.read(spark, ENDPOINTS + "".join(f", `{f}` string" for f in further))
     kept = documents.where(where) if where else documents

@@ -69,9 +69,9 @@ class Store:
         ]
         return rows.select(columns)
 
-    def field_names(self, spark: SparkSession) -> list[str]:
-        """List the fields that the stored rows have."""
-        return self._load(spark).columns
+    def fields_like(self, spark: SparkSession, prefix: str) -> list[str]:
+        """List the fields of the stored rows whose names start with ``prefix``."""
+        return [name for name in self._load(spark).columns if name.startswith(prefix)]
 
     def read_stream(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """Read what arrives in the store as a stream."""
@@ -128,10 +128,16 @@ class FolderStore(Store):
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return spark.read.load(self.path, self.source, fields, **self.options).select(fields.names)
 
-    def field_names(self, spark: SparkSession) -> list[str]:
-        options = {"mergeSchema": True, **self.options}
+    def fields_like(self, spark: SparkSession, prefix: str) -> list[str]:
+        # Inferring the schema of open JSON lines would fail on names that differ only in case.
+        if self.source == "json" and not self.options:
+            keys = spark.read.text(self.path).selectExpr("explode(json_object_keys(value)) AS name")
+            return [
+                row.name for row in keys.where(keys.name.startswith(prefix)).distinct().collect()
+            ]
         try:
-            return spark.read.load(self.path, self.source, **options).columns
+            rows = spark.read.load(self.path, self.source, **{"mergeSchema": True, **self.options})
+            return [name for name in rows.columns if name.startswith(prefix)]
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise

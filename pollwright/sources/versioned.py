@@ -172,6 +172,7 @@ class FolderDocuments:
 
     def __init__(self, folder: str, schema: str, key: str):
         self._folder, self._schema, self._key = folder, schema, key
+        self._opened: KeyedTable | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """Read the fields in ``schema`` of all documents."""
@@ -196,7 +197,8 @@ class FolderDocuments:
         table.upsert(whole, (table.last_batch() or 0) + 1, deleted_keys)
 
     def _table(self, spark: SparkSession) -> KeyedTable:
-        return KeyedTable(spark, self._folder, self._schema, [self._key])
+        self._opened = self._opened or KeyedTable(spark, self._folder, self._schema, [self._key])
+        return self._opened
 
 
 class PeriodTable:

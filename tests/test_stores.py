@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pollwright.errors import ConfigurationError
 from pollwright.plans.configuration import Configuration
 from pollwright.queries.connectors import external_store_connectors, sink_save_modes
+from pollwright.registry.documents import read_endpoints
 from pollwright.sources.state import open_state
 from pollwright.sources.stores import FolderStore, open_store
 from pollwright.sources.transports import RecordedTransport
@@ -116,6 +117,12 @@ def test_published_rows_are_read_from_the_topics_backlog(spark, tmp_path, monkey
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select("key", "value"), expected)
 
 
+def test_further_metrics_fields_of_json_documents_are_read(spark, tmp_path):
+    (tmp_path / "docs").write_text('{"id":"e","metrics2":"a:$","note":1,"Note":2}')
+    endpoints = read_endpoints(spark, FolderStore(tmp_path, "docs", "json"))
+    assert_same_rows(endpoints.select("id", "metrics2"), [("e", "a:$")])
+
+
 def test_a_tick_copies_only_the_responses_that_its_urls_can_lead_to(spark):
     reachable = ["h/a", "h/b/1", "h/b/2/x", "h/c/page?at=7", "p7"]
     log = [{"method": "GET", "url": url} for url in [*reachable[:4], "h/ab", "h/d/1", "g/a"]]
