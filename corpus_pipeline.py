@@ -23,11 +23,13 @@ MIN_LANGUAGE_SHARE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of which half or more is in one language learned from the given labels.
 
-    Texts that are null, have no letter or are in an unknown script go, and so do all if no row has
-    a label. A null ``lang`` is filled with the prediction.
+    Texts that are null, have no letter or are in an unknown script go. A null ``lang`` is filled
+    with the prediction. If no row has a label to learn from, all texts with a letter stay.
     """
-    judged = identify_languages(_sealed(docs), train_language_model(docs))
-    kept = judged.where(F.col("score") >= MIN_LANGUAGE_SHARE)
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    kept = identify_languages(_sealed(docs), model).where(F.col("score") >= MIN_LANGUAGE_SHARE)
     return _unsealed(kept, lang="coalesce(given.lang, lang_pred)")
 
 
