@@ -12,7 +12,7 @@ from pollwright.llm.substring_dedup import remove_repeated_substrings
 from pollwright.llm.warc import write_warc
 from pollwright.workspace import materialize
 from tests.llm import brute_force
-from tests.llm.corpus import documents, write_tables
+from tests.llm.corpus import documents, numbered, write_tables
 
 CLASHING = """given doc key node group bucket queue ids doc_tokens spans item_ids kept score runs
     lines n_hit n_words n_removed content blob place shard slot _salt payload original""".split()
@@ -65,6 +65,12 @@ def test_one_document_of_each_group_of_near_copies_stays(spark, corpus, corpus_d
     assert len(expected) < len(corpus["documents"]) - 10
 
 
+def test_without_labels_only_texts_without_letters_go(spark, corpus_dir):
+    unlabelled = documents(spark, numbered(["some words", "42", None]))
+    kept = dict(STAGES)["language_id"](spark, unlabelled, corpus_dir)
+    assert [row.text for row in kept.collect()] == ["some words"]
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert run(spark, write_tables(tmp_path, {})).collect() == []
 
