@@ -20,7 +20,7 @@ from pollwright.llm.components import connected_components
 from pollwright.llm.documents import map_texts
 from pollwright.llm.groups import look_up, with_summary
 from pollwright.llm.sketches import SKETCH_SCHEMA, Sketcher
-from pollwright.workspace import materialize
+from pollwright.workspace import materialize, materialize_alone
 
 # What a block's member weighs besides its shingles, so that short texts fill a block too.
 _MEMBER_WEIGHT = 256
@@ -68,12 +68,12 @@ def find_near_duplicates(
         return _link_tile(sketcher, tile)
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        seated = tiles.join(texts, "node").groupBy("tile")
-        return seated.applyInArrow(link, "node long, component long")
+        seated = look_up(materialize(tiles), texts, "node", "tile").repartitionByRange("tile")
+        return seated.groupBy("tile").applyInArrow(link, "node long, component long")
 
-    piece = f"pmod(xxhash64(node), ceil(bucket_weight / {block_weight}))"
-    stars = connected_components(links_in(_leader_tiles(members, texts, sketcher, piece)))
-    components = connected_components(stars.union(links_in(_block_tiles(members, stars, piece))))
+    stars = connected_components(links_in(_leader_tiles(members, texts, sketcher, block_weight)))
+    further_links = links_in(_block_tiles(members, stars, block_weight))
+    components = connected_components(stars.union(further_links))
 
     grouped = _with_component(sets, components)
     named = with_summary(grouped, "component", "node", F.min("first_id").alias("smallest_id"))
@@ -95,9 +95,12 @@ def drop_near_duplicates(
     documents: DataFrame, similarity: float = 0.8, width: int = 5
 ) -> DataFrame:
     """Keep the rows whose ``doc_id`` names a group of ``find_near_duplicates``."""
-    groups = find_near_duplicates(documents, similarity, width)
-    losers = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept")
-    losers = materialize(losers.select("doc_id"))
+
+    def find_losers() -> DataFrame:
+        groups = find_near_duplicates(documents, similarity, width).groupBy("doc_id")
+        return groups.agg(F.bool_or("kept").alias("kept")).where("NOT kept").select("doc_id")
+
+    losers = materialize_alone(documents.sparkSession, find_losers)
     return documents.join(losers, documents["doc_id"].eqNullSafe(losers["doc_id"]), "left_anti")
 
 
@@ -113,7 +116,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     sizes = F.count("*").alias("size"), F.sum("weight").alias("bucket_weight")
     shared = materialize(
         with_summary(banded, "bucket", "node", *sizes, having="size > 1").selectExpr(
-            "bucket", "node", "bucket_weight", "sum(size) OVER (PARTITION BY node) AS mates"
+            "* EXCEPT (size)", "sum(size) OVER (PARTITION BY node) AS mates"
         )
     )
     leader = F.expr("max(struct(mates, node)).node AS leader")
@@ -125,8 +128,13 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
+def _piece(weight: str, block_weight: int) -> str:
+    """Deal the nodes of a group whose total is the column ``weight`` into pieces of one block."""
+    return f"pmod(xxhash64(node), ceil({weight} / {block_weight}))"
+
+
 def _leader_tiles(
-    members: DataFrame, texts: DataFrame, sketcher: Sketcher, piece: str
+    members: DataFrame, texts: DataFrame, sketcher: Sketcher, block_weight: int
 ) -> DataFrame:
     """Seat each leader opposite pieces of the bucket mates whose sketches are close to its own."""
     pairs = (
@@ -141,7 +149,7 @@ def _leader_tiles(
         .join(texts.select("node", "sketch"), "node")
         .where(f"aggregate({ones}, 0, (total, n) -> total + n) <= {sketcher.max_distance}")
         .selectExpr(
-            f"xxhash64(leader, {piece}) AS tile",
+            f"xxhash64(leader, {_piece('bucket_weight', block_weight)}) AS tile",
             "stack(2, leader, true, false, node, false, true) AS (node, on_left, on_right)",
         )
         .distinct()
@@ -149,11 +157,12 @@ def _leader_tiles(
     )
 
 
-def _block_tiles(members: DataFrame, components: DataFrame, piece: str) -> DataFrame:
+def _block_tiles(members: DataFrame, components: DataFrame, block_weight: int) -> DataFrame:
     """Seat every two blocks opposite each other that share a bucket and differ in component.
 
-    A node joins a block of its heaviest open bucket, so that nodes that meet in many bands meet in
-    one tile. Those in the bucket's leading component get blocks apart, which need not meet at all.
+    A bucket's *outsiders* are those not in its leader's component, and every open pair has one. A
+    node joins a block of its heaviest open bucket, so that nodes that meet in many bands meet in
+    one tile. Outsiders get blocks of their own, so a few of them cost a large group only one pass.
     """
     undecided = materialize(
         with_summary(
@@ -166,29 +175,35 @@ def _block_tiles(members: DataFrame, components: DataFrame, piece: str) -> DataF
             having="lowest < highest",
         )
         .where("node <> leader")
-        .withColumn("block", F.expr(f"xxhash64(leading, component = leading, {piece})"))
-        .withColumn("home", F.expr("max(struct(bucket_weight, block)) OVER (PARTITION BY node)"))
-        .select("bucket", "node", "component", "home.block")
+        .selectExpr("* EXCEPT (leader, lowest, highest)", "component <> leading AS outsider")
     )
-    blocks = undecided.groupBy("bucket", "block").agg(
-        F.expr("if(min(component) = max(component), min(component), NULL) AS only")
+    homes = undecided.groupBy("node", "component", "weight").agg(
+        F.expr("max(struct(bucket_weight, xxhash64(leading, outsider) AS home)).home AS home")
     )
+    blocks = materialize(
+        with_summary(homes, "home", "node", F.sum("weight").alias("total")).selectExpr(
+            "node", "component", f"xxhash64(home, {_piece('total', block_weight)}) AS block"
+        )
+    )
+    present = materialize(
+        undecided.join(blocks, "node")
+        .groupBy("bucket", "block")
+        .agg(F.bool_or("outsider").alias("outsider"))
+    )
+    with_outsiders = present.where("outsider").selectExpr("bucket", "block AS other")
     tiles = (
-        blocks.join(blocks.toDF("bucket", "other", "other_only"), "bucket")
-        .where("block <= other AND coalesce(only <> other_only, true)")
-        .select("block", "other")
+        look_up(present, with_outsiders, "bucket", "block")
+        .selectExpr("least(block, other) AS first", "greatest(block, other) AS second")
         .distinct()
-        .selectExpr(
-            "block AS first", "other", "explode(array_distinct(array(block, other))) AS block"
-        )
+        .selectExpr("*", "explode(array_distinct(array(first, second))) AS block")
         .selectExpr(
             "block",
-            "xxhash64(first, other) AS tile",
+            "xxhash64(first, second) AS tile",
             "block = first AS on_left",
-            "block = other AS on_right",
+            "block = second AS on_right",
         )
     )
-    return undecided.drop("bucket").distinct().join(tiles, "block").drop("block")
+    return look_up(tiles, blocks, "block", "tile").drop("block")
 
 
 def _link_tile(sketcher: Sketcher, tile: pa.Table) -> pa.Table:
