@@ -78,9 +78,9 @@ def received(bundles: pa.Table, *names: str) -> list[pa.Array]:
     return [ordered[name].combine_chunks() for name in names]
 
 
-def note(part: int, **columns) -> pa.Table:
-    """Make the bundle in which a part keeps ``columns`` for itself."""
-    return _packed([part], [pa.table(columns)], True)
+def note(part: int, **arrays: np.ndarray) -> pa.Table:
+    """Make the bundle in which a part keeps ``arrays`` for itself."""
+    return _packed([part], [pa.table({name: [values] for name, values in arrays.items()})], True)
 
 
 def notes_in(bundles: pa.Table) -> pa.Table:
@@ -89,9 +89,9 @@ def notes_in(bundles: pa.Table) -> pa.Table:
 
 
 def read_note(bundles: pa.Table) -> list[np.ndarray]:
-    """Return the columns of a part's one note."""
+    """Return the arrays of a part's one note."""
     (content,) = _unpacked(notes_in(bundles))
-    return [column.to_numpy() for column in content.columns]
+    return [column[0].values.to_numpy() for column in content.columns]
 
 
 def _packed(parts: list[int], contents: list[pa.Table], is_note: bool) -> pa.Table:

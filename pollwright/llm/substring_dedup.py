@@ -38,6 +38,7 @@ _RESULT = """doc_id long, n_bytes long, n_removed long,
 _UNIQUE, _SHARED, _FREQUENT = range(3)
 # A piece has at most as many windows as the answer about it has bits.
 _PIECE_WINDOWS = 32
+_ALL_WINDOWS = 2**_PIECE_WINDOWS - 1
 _HASH_BYTES_AT_ONCE = 2**15
 _SORT_BYTES_AT_ONCE = 2**18
 _NO_ID = 2**63 - 1
@@ -103,38 +104,41 @@ def _send_pieces(
     (kinds,) = bundles.received(answers, "kind")
     _, reported_as = np.unique(_addresses(signatures, router.parts), return_inverse=True)
     kinds = kinds.to_numpy()[reported_as]
-    shared, frequent = kinds == _SHARED, kinds == _FREQUENT
-    singles = arrays.ranges(starts[frequent], windows[frequent])
-    order = np.argsort(starts := np.append(starts[shared], singles), kind="stable")
-    starts = starts[order]
-    windows = np.append(windows[shared], np.ones_like(singles))[order]
-    signatures = np.append(signatures[shared], _hashes(_words(data), singles, length))[order]
-
-    # Of equal pieces only the first is sent. Those in later documents are copies already.
-    first = _first_equal(data, starts, windows + length - 1, signatures)
+    starts, windows, signatures, kinds = (
+        column[kinds != _UNIQUE] for column in (starts, windows, signatures, kinds)
+    )
     ids = group["doc_id"].fill_null(_NO_ID).to_numpy()[np.searchsorted(bounds, starts, "right") - 1]
-    sent = np.flatnonzero(first == np.arange(len(first)))
-    addresses = _addresses(signatures, router.parts)
-    sent = sent[np.argsort(addresses[sent] >> 32, kind="stable")]
-    answer = np.empty(len(first), np.int64)
-    answer[sent] = np.arange(len(sent))
-    answer = np.where(ids > ids[first], -1, answer[first])
-
-    sizes, number = windows[sent] + length - 1, group["part"][0].as_py()
-    bounds = arrays.bounds_of(sizes)
-    parts = arrays.slices(bounds, _SORT_BYTES_AT_ONCE)
-    text = [data[:0], *(data[arrays.ranges(starts[sent[part]], sizes[part])] for part in parts)]
+    distinct, twin = _without_twins(data, starts, windows + length - 1, signatures, ids)
+    layout = {"steps": np.diff(starts, prepend=0), "windows": windows, "twin": twin}
+
+    # A piece with a frequent signature falls apart into one piece per window.
+    parts = np.where(kinds == _FREQUENT, windows, 1)[distinct]
+    whole, starts = np.repeat(distinct, parts), arrays.ranges(starts[distinct], parts)
+    is_single, signatures, ids = kinds[whole] == _FREQUENT, signatures[whole], ids[whole]
+    signatures[is_single] = _hashes(_words(data), starts[is_single], length)
+    sizes = np.where(is_single, 1, windows[whole]) + length - 1
+    sent, sent_as = _without_twins(data, starts, sizes, signatures, ids)
+
+    number, addresses = group["part"][0].as_py(), _addresses(signatures[sent], router.parts)
     outgoing = router.send(
         number,
-        addresses[sent] >> 32,
-        piece=arrays.binaries(np.concatenate(text), bounds),
-        lane=addresses[sent].astype(np.uint8),
+        addresses >> 32,
+        piece=_excerpts(data, starts[sent], sizes[sent]),
+        lane=addresses.astype(np.uint8),
         doc_id=ids[sent],
     )
-    layout = {"step": np.diff(starts, prepend=0), "windows": windows, "answer": answer}
+    answered_as = np.argsort(np.argsort(addresses >> 32, kind="stable"))
+    layout |= {"parts": parts, "answer": np.append(answered_as, -1)[sent_as]}
     return pa.concat_tables([outgoing, bundles.note(number, **layout)])
 
 
+def _excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    bounds = arrays.bounds_of(sizes)
+    parts = arrays.slices(bounds, _SORT_BYTES_AT_ONCE)
+    text = [data[arrays.ranges(starts[part], sizes[part])] for part in parts]
+    return arrays.binaries(np.concatenate([data[:0], *text]), bounds)
+
+
 def _find_copies(router: bundles.Router, length: int, shard: int, sent: pa.Table) -> pa.Table:
     pieces, *numbers = bundles.received(sent, "piece", "sender", "lane", "doc_id")
     if not len(pieces):
@@ -152,7 +156,7 @@ def _find_copies(router: bundles.Router, length: int, shard: int, sent: pa.Table
         piece, owner = distinct.indices.to_numpy(), np.full(len(distinct.dictionary), _NO_ID)
         np.minimum.at(owner, piece, ids[chosen])
         masks = _copied_windows(distinct.dictionary, owner, length)
-        copies[chosen] = np.where(ids[chosen] > owner[piece], 2**_PIECE_WINDOWS - 1, masks[piece])
+        copies[chosen] = np.where(ids[chosen] > owner[piece], _ALL_WINDOWS, masks[piece])
     return pa.concat_tables([router.send(shard, groups, copied=copies), bundles.notes_in(sent)])
 
 
@@ -175,9 +179,11 @@ def _copied_windows(pieces: pa.Array, owners: np.ndarray, length: int) -> np.nda
 def _cut(length: int, schema: pa.Schema, group: pa.Table, answers: pa.Table) -> pa.Table:
     group = _in_order(group)
     data, bounds = arrays.bytes_of(group["text"])
-    steps, windows, answer = bundles.read_note(answers)
+    steps, windows, twin, parts, answer = bundles.read_note(answers)
     (masks,) = bundles.received(answers, "copied")
-    masks = np.append(masks, 2**_PIECE_WINDOWS - 1)[answer] & (2**windows - 1)
+    masks = np.append(masks, _ALL_WINDOWS)[answer] & np.where(parts > 1, 1, -1).repeat(parts)
+    masks = arrays.sums(masks << arrays.ranges(0 * parts, parts), arrays.bounds_of(parts))
+    masks = np.append(masks, _ALL_WINDOWS)[twin] & (2**windows - 1)
 
     def places(bits: np.ndarray) -> np.ndarray:
         found = np.flatnonzero(np.unpackbits(bits.astype("<u4").view(np.uint8), bitorder="little"))
@@ -251,10 +257,14 @@ def _pieces(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     return np.repeat(starts, parts) + skipped, windows, np.repeat(signatures, parts)
 
 
-def _first_equal(
-    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, signatures: np.ndarray
-) -> np.ndarray:
-    """Point each piece to the first of its signature and size if they are equal, else to itself."""
+def _without_twins(
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Leave out the pieces that equal the first of their signature and size.
+
+    Returns those that remain, and for each piece the one among them whose answer holds for it. That
+    is -1 for a twin in a later document, which is a copy for sure.
+    """
     keys = signatures + sizes.astype(np.uint64)
     _, first, kind = np.unique(keys, return_index=True, return_inverse=True)
     first, words = first[kind], _words(data)
@@ -265,7 +275,8 @@ def _first_equal(
         difference = words[starts[pending] + done] ^ words[starts[first[pending]] + done]
         unequal = pending[difference << spare != 0]
         first[unequal] = unequal
-    return first
+    remains = first == np.arange(len(first))
+    return np.flatnonzero(remains), np.where(ids > ids[first], -1, np.cumsum(remains)[first] - 1)
 
 
 def _addresses(signatures: np.ndarray, shards: int) -> np.ndarray:
