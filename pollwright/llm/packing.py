@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pollwright.errors import ConfigurationError
 from pollwright.llm import arrays
 from pollwright.llm.documents import shuffle_partitions
-from pollwright.llm.groups import with_offsets
+from pollwright.llm.offsets import with_offsets
 from pollwright.llm.tokens import tokenize
 from pollwright.workspace import materialize
 
