@@ -53,10 +53,14 @@ def find_near_duplicates(
     )
     sets = materialize(
         rows.where("fingerprint IS NOT NULL")
-        .groupBy("fingerprint")
-        .agg(F.min("node").alias("node"), F.min("content.doc_id").alias("first_id"))
+        .groupBy("fingerprint", "n_shingles")
+        .agg(
+            F.min("node").alias("node"),
+            F.min("content.doc_id").alias("first_id"),
+            F.any_value("bands").alias("bands"),
+        )
     )
-    members = _bucket_members(rows.join(sets, "node", "left_semi"))
+    members = _bucket_members(sets)
     texts = materialize(
         rows.join(members.select("node").distinct(), "node")
         .join(contents, "content")
