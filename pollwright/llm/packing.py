@@ -99,7 +99,8 @@ def pack_documents(
         raise ConfigurationError("length, min_turn and all weights must be positive")
     spark = documents.sparkSession
     sourced = documents.selectExpr("bigint(doc_id) AS doc_id", "string(source) AS source", "text")
-    tokens = materialize(tokenize(sourced, end_id, tokenizer_path))
+    priority = F.expr(f"shiftrightunsigned(xxhash64({seed}L, doc_id, ids), 33) AS priority")
+    tokens = materialize(tokenize(sourced, end_id, tokenizer_path).select("*", priority))
     sources, totals = _queues(tokens, weights)
     targets = totals * [*(weights.get(source, 1.0) for source in sources), 1.0]
     schedule = RoundRobin.plan(totals, targets if totals.any() else targets + 1, length, min_turn)
@@ -112,7 +113,6 @@ def pack_documents(
     queued = (
         tokens.join(F.broadcast(spark.createDataFrame(names)), F.expr("source <=> name"), "left")
         .withColumn("queue", F.coalesce("queue", F.lit(len(sources))))
-        .withColumn("priority", F.expr(f"shiftrightunsigned(xxhash64({seed}L, doc_id, ids), 33)"))
         .withColumn("bucket", first + F.shiftright(F.col("priority") * (end - first), 31))
     )
     order = ["priority", "doc_id", "source", "ids"]
