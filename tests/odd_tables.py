@@ -93,7 +93,7 @@ class _Builder(Random):
         endpoints = self.endpoints()
         ids = sorted({row["id"] for row in endpoints})
         stranding = {"edit_id": 10**6, "edited_at": NOW, "op": "delete", "id": "doomed"}
-        for doc_id, id_, parent in ((-2, "doomed", "-"), (-1, "left", "doomed")):
+        for doc_id, id_, parent in ((10**6, "doomed", "-"), (10**6 + 1, "left", "doomed")):
             endpoints.append({"doc_id": doc_id, "id": id_, "metaref": parent, "url": None})
         return {
             "endpoints": endpoints,
