@@ -5,10 +5,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollwright.functions.evaluation import once
+from pollwright.functions.evaluation import bind, once
 from pollwright.llm.documents import document_key, unused_name, with_fields
 from pollwright.llm.prefix_doubling import SLOTS_PER_BLOCK, suffix_array
 from pollwright.workspace import materialize, materialize_alone
@@ -58,21 +58,47 @@ def remove_repeated_lines(
         .groupBy(F.col("doc").alias(key))
         .agg(F.expr(f"sort_array(collect_list(struct(first_line, n_lines))) AS {result}"))
     )
-    long_runs = f"""filter(coalesce({result}, array()), run -> run.n_lines >= {min_lines} AND
-        length(array_join(slice(lines, run.first_line + 1, run.n_lines), '')) >= {min_chars})"""
-    gap_start = "coalesce(get(runs, gap - 1).first_line + get(runs, gap - 1).n_lines, 0)"
-    gap_end = "coalesce(get(runs, gap).first_line, size(lines))"
-    kept = f"""flatten(transform(sequence(0, size(runs)),
-        gap -> slice(lines, {gap_start} + 1, greatest({gap_end} - {gap_start}, 0))))"""
-    fields = r"""struct(
-        array_join(kept, '\n') AS text,
-        bigint(nvl(array_size(lines), 0)) AS n_lines,
-        bigint(nvl(array_size(lines) - array_size(kept), 0)) AS n_removed,
-        runs AS runs)"""
-    cut = rf"""transform(array(split(text, '\n')), lines -> transform(array({long_runs}),
-        runs -> transform(array({kept}), kept -> {fields})[0])[0])[0]"""
     joined = documents.withColumn(key, document_key()).join(runs, key, "left").drop(key)
-    return with_fields(joined.withColumn(result, once(F.expr(cut))), result)
+    own_runs = F.coalesce(result, F.array())
+    cut = bind(F.split("text", "\n"), lambda lines: _cut(lines, own_runs, min_lines, min_chars))
+    return with_fields(joined.withColumn(result, once(cut)), result)
+
+
+def _cut(lines: Column, runs: Column, min_lines: int, min_chars: int) -> Column:
+    """Delete the long ones among ``runs``, whose starts and ends both ascend, from ``lines``."""
+
+    # Spark's own slice copies the whole array each time.
+    def between(start: Column, end: Column) -> Column:
+        numbers = F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
+        return F.transform(numbers, lambda number: lines[number])
+
+    def end_of(run: Column) -> Column:
+        return run.first_line + run.n_lines
+
+    def is_long(run: Column) -> Column:
+        chars = F.length(F.array_join(between(run.first_line, end_of(run)), ""))
+        return (run.n_lines >= min_lines) & (chars >= min_chars)
+
+    def count(values: Column) -> Column:
+        return F.coalesce(F.array_size(values), F.lit(0))
+
+    def without(long_runs: Column) -> Column:
+        def gap_before(number: Column) -> Column:
+            start = F.coalesce(end_of(F.get(long_runs, number - 1)), F.lit(0))
+            return between(start, F.coalesce(F.get(long_runs, number).first_line, count(lines)))
+
+        def outcome(kept: Column) -> Column:
+            return F.struct(
+                F.when(lines.isNotNull(), F.array_join(kept, "\n")).alias("text"),
+                count(lines).cast("long").alias("n_lines"),
+                (count(lines) - count(kept)).cast("long").alias("n_removed"),
+                long_runs.alias("runs"),
+            )
+
+        gaps = F.transform(F.sequence(F.lit(0), count(long_runs)), gap_before)
+        return bind(F.flatten(gaps), outcome)
+
+    return bind(F.filter(runs, is_long), without)
 
 
 def _later_copies(suffixes: DataFrame, slots: int) -> DataFrame:
