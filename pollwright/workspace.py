@@ -114,6 +114,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell out the file system and folder that Spark takes a path to mean."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def set_mark(spark: SparkSession, path: str) -> None:
     """Create an empty file, whose existence says something."""
     file_system, mark = _locate(spark, path)
