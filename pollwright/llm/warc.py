@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pollwright.operators.salting import with_summary
+from pollwright.workspace import qualified
 
 PAGE_ID = "WARC-Page-ID"
 REFERS_TO_PAGE_ID = "WARC-Refers-To-Page-ID"
@@ -56,6 +57,8 @@ def write_warc(
     Each task writes one file under a hidden name and then renames it, so a task that is run again
     replaces its own file.
     """
+    # Without its scheme, a folder on the cluster's file system would be taken for a local one.
+    folder = qualified(pages.sparkSession, folder)
     file_system, path = _locate(folder)
     if file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
         raise FileExistsError(f"{folder} is not empty")
@@ -101,11 +104,8 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 2**25) -> Dat
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    """Open a Hadoop-style path, in which special characters stand unescaped."""
-    has_scheme = re.match(r"\w+:/", location)
-    return fs.FileSystem.from_uri(
-        quote(re.sub("^s3a:", "s3:", location), safe=":/@") if has_scheme else location
-    )
+    """Open a qualified Hadoop path, in which special characters stand unescaped."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe=":/@"))
 
 
 def _digest(payload: bytes) -> str:
