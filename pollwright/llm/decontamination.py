@@ -85,7 +85,7 @@ def find_contamination(
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list]:
-    """Stream the items to the driver in at least one block, holding one block at a time."""
+    """Collect the items block by block; even an empty benchmark gives one."""
     items = benchmark.where("text IS NOT NULL").selectExpr("string(item_id)", "text")
     block, size = [], 0
     for item in items.toLocalIterator():

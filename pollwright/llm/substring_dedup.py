@@ -81,6 +81,7 @@ def remove_repeated_substrings(
 
 
 def _report(router: bundles.Router, length: int, number: int, group: pa.Table) -> pa.Table:
+    """Step 1: send each distinct signature of a group, with its count, to its shard."""
     _, _, signatures = _pieces(*arrays.bytes_of(group["text"]), length)
     addresses, counts = np.unique(_addresses(signatures, router.parts), return_counts=True)
     keys, counts = addresses.astype(np.uint32), counts.astype(np.uint32)
@@ -88,6 +89,7 @@ def _report(router: bundles.Router, length: int, number: int, group: pa.Table) -
 
 
 def _count(router: bundles.Router, frequent: int, shard: int, reports: pa.Table) -> pa.Table:
+    """Step 2: answer each report, in the order in which it came, with how common it is."""
     groups, keys, counts = bundles.received(reports, "sender", "key", "count")
     signature = keys.dictionary_encode().indices.to_numpy()
     total = np.bincount(signature, counts)[signature]
@@ -98,6 +100,7 @@ def _count(router: bundles.Router, frequent: int, shard: int, reports: pa.Table)
 def _send_pieces(
     router: bundles.Router, length: int, group: pa.Table, answers: pa.Table
 ) -> pa.Table:
+    """Step 3: send the pieces that may hold copies, and note which answer belongs where."""
     group = _in_order(group)
     data, bounds = arrays.bytes_of(group["text"])
     starts, windows, signatures = _pieces(data, bounds, length)
@@ -140,6 +143,7 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Arr
 
 
 def _find_copies(router: bundles.Router, length: int, shard: int, sent: pa.Table) -> pa.Table:
+    """Step 4: answer each piece with a bit for each of its windows that is a later copy."""
     pieces, *numbers = bundles.received(sent, "piece", "sender", "lane", "doc_id")
     if not len(pieces):
         return bundles.notes_in(sent)
@@ -177,6 +181,7 @@ def _copied_windows(pieces: pa.Array, owners: np.ndarray, length: int) -> np.nda
 
 
 def _cut(length: int, schema: pa.Schema, group: pa.Table, answers: pa.Table) -> pa.Table:
+    """Step 5: spread the answers over the pieces they stand for, and remove the marked windows."""
     group = _in_order(group)
     data, bounds = arrays.bytes_of(group["text"])
     steps, windows, twin, parts, answer = bundles.read_note(answers)
