@@ -40,12 +40,13 @@ def repeated_line_runs(documents: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = 1, min_chars: int = 50
+    documents: DataFrame, min_lines: int = 1, min_chars: int = 1
 ) -> DataFrame:
-    """Delete from ``text`` every ``repeated_line_runs`` of ``min_lines`` and ``min_chars`` or more.
+    """Delete from ``text`` all ``repeated_line_runs`` that hold more than white space.
 
-    The first copy of a run stays. So does a short or blank line that repeats by chance, unless it
-    is part of a longer run; line feeds are not counted as characters.
+    By default only the first copy of each non-blank line stays, however short it is. Blank lines
+    are layout, and go only as part of such a run. A caller can spare the runs of fewer than
+    ``min_lines`` or ``min_chars``; line feeds are not counted as characters.
 
     Adds ``n_lines``, ``n_removed`` (lines) and ``runs`` (first_line, n_lines). A null text stays
     null and has no lines; an empty one has one line. A null id is the earliest. Rows that repeat
@@ -65,7 +66,7 @@ def remove_repeated_lines(
 
 
 def _cut(lines: Column, runs: Column, min_lines: int, min_chars: int) -> Column:
-    """Delete the long ones among ``runs``, whose starts and ends both ascend, from ``lines``."""
+    """Delete from ``lines`` the non-blank ``runs`` that are long enough. Starts and ends ascend."""
 
     # Spark's own slice copies the whole array each time.
     def between(start: Column, end: Column) -> Column:
@@ -76,8 +77,9 @@ def _cut(lines: Column, runs: Column, min_lines: int, min_chars: int) -> Column:
         return run.first_line + run.n_lines
 
     def is_long(run: Column) -> Column:
-        chars = F.length(F.array_join(between(run.first_line, end_of(run)), ""))
-        return (run.n_lines >= min_lines) & (chars >= min_chars)
+        text = F.array_join(between(run.first_line, end_of(run)), "")
+        has_content = bind(text, lambda chars: (F.length(chars) >= min_chars) & chars.rlike(r"\S"))
+        return (run.n_lines >= min_lines) & has_content
 
     def count(values: Column) -> Column:
         return F.coalesce(F.array_size(values), F.lit(0))

@@ -73,7 +73,7 @@ def quality_rules(tables: dict) -> list[tuple]:
     return rows
 
 
-def line_dedup(tables: dict, min_lines: int = 1, min_chars: int = 50) -> list[tuple]:
+def line_dedup(tables: dict, min_lines: int = 1, min_chars: int = 1) -> list[tuple]:
     rows, earlier = [], {}
     for row in sorted(tables["documents"], key=lambda row: row["doc_id"]):
         lines = [] if row["text"] is None else row["text"].split("\n")
@@ -83,8 +83,9 @@ def line_dedup(tables: dict, min_lines: int = 1, min_chars: int = 50) -> list[tu
                 (common(lines[start:], other) for other in earlier.get(line, [])), default=0
             )
             earlier.setdefault(line, []).append(lines[start:])
-            run = lines[start : start + longest]
-            if start + longest > reach and longest >= min_lines and len("".join(run)) >= min_chars:
+            run = "".join(lines[start : start + longest])
+            is_long = longest >= min_lines and len(run) >= min_chars
+            if start + longest > reach and is_long and _words(run):
                 removed.update(range(start, start + longest))
                 runs += 1
             reach = max(reach, start + longest)
