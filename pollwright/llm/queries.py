@@ -13,7 +13,7 @@ from pollwright.llm.near_dedup import find_near_duplicates
 from pollwright.llm.packing import pack_documents
 from pollwright.llm.quality import judge_quality
 from pollwright.llm.secret_scan import BASE_RULES, scan_for_secrets
-from pollwright.llm.sharding import assign_shards
+from pollwright.llm.sharding import assign_shards, read_shards, write_shards
 from pollwright.llm.substring_dedup import remove_repeated_substrings
 from pollwright.llm.warc import PAGE_ID, REFERS_TO_PAGE_ID, read_warc, write_warc
 from pollwright.workspace import new_folder
@@ -131,9 +131,15 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
-def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shuffle all documents into eight shards whose row counts differ by one at most."""
-    return assign_shards(read_table(spark, data_dir, "documents"), shards=8).selectExpr(
+def sharding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Shuffle all documents into the files of eight shards, and list the rows that read back.
+
+    The shards' row counts differ by one at most.
+    """
+    folder = output or new_folder(spark, "shards")
+    sharded = assign_shards(read_table(spark, data_dir, "documents"), shards=8)
+    write_shards(sharded, folder)
+    return read_shards(spark, folder, sharded.schema).selectExpr(
         "doc_id",
         "octet_length(coalesce(text, '')) + 1L AS size",
         "crc32(coalesce(text, '')) AS text_crc32",

@@ -2,8 +2,9 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pollwright.errors import ConfigurationError
 from pollwright.functions.evaluation import bind
@@ -11,6 +12,7 @@ from pollwright.llm.documents import document_key, unused_name
 from pollwright.operators.numbering import number_rows
 
 FEISTEL_ROUNDS = 6
+ROWS_PER_FILE = 50_000
 
 
 def permute(number: Column, count: int, seed: int, inverse: bool = False) -> Column:
@@ -74,7 +76,7 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame
     )
 
 
-def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 50_000) -> None:
+def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write the rows of ``assign_shards`` to a new ``folder``, laid out as ``shard=S/block=B``.
 
     A slot is row ``slot % rows_per_file`` of the file in block ``slot // rows_per_file``, so a
@@ -89,5 +91,19 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 50_000) -
     )
 
 
+def read_shards(
+    spark: SparkSession, folder: str, schema: StructType, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Read back the rows of ``schema`` that ``write_shards`` wrote with that ``rows_per_file``.
+
+    ``shard`` and ``slot`` are taken from where a row lies, as a loader would find it: its folder
+    and its place in the file. The schema is needed because no rows leave no file to take it from.
+    """
+    stored = spark.read.schema(schema).parquet(folder)
+    block = F.regexp_extract("_metadata.file_path", r"/block=(\d+)/[^/]+$", 1).cast("long")
+    slot = block * rows_per_file + F.col("_metadata.row_index")
+    return stored.withColumn("slot", slot).drop("block")
+
+
 def _divide(value: Column, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor))

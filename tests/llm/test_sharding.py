@@ -1,6 +1,8 @@
 """The Feistel permutation, and the shards and files that follow from it."""
 
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pollwright.llm import queries
-from pollwright.llm.sharding import assign_shards, permute, write_shards
+from pollwright.llm.sharding import assign_shards, permute, read_shards, write_shards
+from pollwright.workspace import shared_folder
 from tests.llm.corpus import documents
 from tests.support import assert_same_rows, rows_of
 
@@ -36,6 +39,18 @@ def test_shards_are_even_and_slots_gapless(spark, corpus, corpus_dir):
     )
 
 
+def test_the_query_reports_the_shard_files_that_it_wrote(spark, corpus, corpus_dir):
+    result, stored = queries.sharding(spark, corpus_dir), []
+    for file in (Path(urlparse(name).path) for name in result.inputFiles()):
+        assert file.is_relative_to(shared_folder(spark))
+        shard = int(file.parts[-3].removeprefix("shard="))
+        rows = pq.ParquetFile(file).read().to_pylist()
+        stored += [(row["doc_id"], shard, slot, row["text"]) for slot, row in enumerate(rows)]
+    assert_same_rows(result.select("doc_id", "shard", "slot"), [row[:3] for row in stored])
+    texts = {row["doc_id"]: row["text"] for row in corpus["documents"]}
+    assert {row[0]: row[3] for row in stored} == texts
+
+
 def test_places_do_not_depend_on_partitioning_even_with_odd_ids(spark, corpus):
     rows = corpus["documents"] + corpus["documents"][:30] + [{"text": "a"}, {"text": "b"}, {}]
     one, other = (assign_shards(documents(spark, rows[::way], 4 + way), 5) for way in (1, -1))
@@ -50,3 +65,10 @@ def test_a_slot_names_its_file_and_row(spark, corpus, tmp_path):
         (file,) = (tmp_path / f"out/shard={row.shard}/block={row.slot // 20}").glob("*.parquet")
         stored = pq.ParquetFile(file).read().slice(row.slot % 20, 1).to_pylist()[0]
         assert (stored["doc_id"], stored["text"]) == (row.doc_id, row.text)
+
+
+def test_shards_of_several_files_read_back_as_assigned(spark, corpus, tmp_path):
+    sharded, folder = assign_shards(documents(spark, corpus["documents"]), 3), str(tmp_path / "out")
+    write_shards(sharded, folder, rows_per_file=20)
+    stored = read_shards(spark, folder, sharded.schema, rows_per_file=20)
+    assert_same_rows(stored.select(sharded.columns), rows_of(sharded))
