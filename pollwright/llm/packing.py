@@ -75,7 +75,7 @@ def pack_documents(
     documents: DataFrame,
     length: int = 2048,
     weights: Mapping[str | None, float] | None = None,
-    min_turn: int = 32,
+    min_turn: int = 1,
     end_id: int = 1,
     seed: int = 0,
     narrow_ids: bool = False,
@@ -86,7 +86,9 @@ def pack_documents(
     A source's target is its share of all tokens, times its factor in ``weights`` if it has one.
     Without factors all sources last to the end. Otherwise the sequences keep to the targets of the
     sources that have tokens left. A source whose share of a sequence is under ``min_turn`` tokens
-    skips rounds until it can send that many. Within a source, ``seed`` alone orders the documents.
+    skips rounds until it can send that many. So a ``min_turn`` above 1 gives longer pieces, but a
+    mixture that holds only over several sequences. Within a source, ``seed`` alone orders the
+    documents.
 
     Returns per piece ``doc_id``, ``source``, ``start``, ``length``, ``doc_tokens``,
     ``sequence_id``, ``offset`` and ``ids``. These are little-endian in four bytes each, or with
