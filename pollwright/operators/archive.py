@@ -1,7 +1,7 @@
 """The archive of answers: adding to it, and reading it again with today's specs.
 
-A poll may have been delivered several times. Jobs first pick from each delivery what they need
-and then drop the copies of that, so a body is shuffled at most once, to meet its spec.
+A poll may have been delivered several times. A body is shuffled once, to meet both its copies and
+its spec, so what is read from it needs no further shuffle or sort.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollwright.concurrency import spread
+from pollwright.concurrency import parsing_tasks, spread
 from pollwright.functions.clock import millis
 from pollwright.functions.evaluation import once
 from pollwright.functions.metrics import read_metrics
@@ -25,6 +25,9 @@ from pollwright.workspace import materialize
 HAS_PIECES = "size(spec) > 0"
 
 _POLL_IDS_PER_MILLISECOND = 10**6
+_SLICES_PER_TASK = 8
+# What a shuffled answer weighs besides its body.
+_ROW_BYTES = 100
 
 
 def as_polls(answered: DataFrame, now: datetime) -> DataFrame:
@@ -66,8 +69,24 @@ def current_specs(
 
 
 def delivered_answers(polls: DataFrame, specs: DataFrame, *columns: str) -> DataFrame:
-    """Pair each delivery of a good poll with its endpoint's row of ``specs``."""
-    return _with_specs(_good(polls, *columns), specs)
+    """Pair each good poll, once, with its endpoint's row of ``specs``.
+
+    The number of tasks follows the archive's size, and the answers of a busy endpoint are cut into
+    slices by ``poll_id``. So a task's share stays small, and copies of a poll still meet.
+    """
+    tasks, keys = parsing_tasks(polls), ["endpoint_id", "_slice"]
+    good = _good(polls, *columns)
+    busy = F.broadcast(_busy_endpoints(good, tasks * _SLICES_PER_TASK))
+
+    def dealt(rows: DataFrame, to_slice: str) -> DataFrame:
+        counted = rows.join(busy, "endpoint_id", "left").fillna({"_slices": 1})
+        sliced = counted.selectExpr("* EXCEPT (_slices)", f"{to_slice} AS _slice")
+        return sliced.repartition(tasks, *keys)
+
+    answers = dealt(good, "pmod(xxhash64(poll_id), _slices)").dropDuplicates([*keys, "poll_id"])
+    repeated = dealt(specs, "explode(sequence(0L, _slices - 1))")
+    paired = answers.join(repeated.hint("merge"), keys)
+    return paired.select(*good.columns, *specs.drop("endpoint_id").columns)
 
 
 def metrics_per_poll(
@@ -75,16 +94,20 @@ def metrics_per_poll(
 ) -> DataFrame:
     """Give each good poll, once, the ``wide_metrics`` of its endpoint's row of ``specs``."""
     found = wide_metrics(delivered_answers(polls, specs), fields, extended)
-    return found.select("poll_id", "metrics").dropDuplicates(["poll_id"])
+    return found.select("poll_id", "metrics")
 
 
 def _good(polls: DataFrame, *columns: str) -> DataFrame:
-    good = spread(polls, "poll_id").where(SUCCEEDED)
-    return good.select("poll_id", "endpoint_id", "body", *columns)
+    return polls.where(SUCCEEDED).select("poll_id", "endpoint_id", "body", *columns)
 
 
-def _with_specs(answers: DataFrame, specs: DataFrame) -> DataFrame:
-    return skew_join(answers, specs, ["endpoint_id"], "inner")
+def _busy_endpoints(answers: DataFrame, slices: int) -> DataFrame:
+    """Share out ``slices`` by bytes, and list the endpoints that get several: fewer than that."""
+    weight = F.expr(f"sum(coalesce(octet_length(body), 0) + {_ROW_BYTES}L) AS weight")
+    weights = answers.groupBy("endpoint_id").agg(weight)
+    share = F.col("weight") / weights.agg(F.sum("weight")).scalar()
+    counted = weights.select("endpoint_id", F.ceil(share * slices).alias("_slices"))
+    return counted.where("_slices > 1")
 
 
 def path_yields(polls: DataFrame, specs: DataFrame) -> DataFrame:
@@ -117,10 +140,10 @@ def latest_values(polls: DataFrame, endpoints: DataFrame) -> DataFrame:
     An endpoint's newest answer settles nearly all of its metrics. The older answers are read
     only for those that it leaves open.
     """
-    newest = latest(_good(polls, "polled_at"), ["endpoint_id"], POLL_ORDER)
+    newest = latest(_good(spread(polls, "poll_id"), "polled_at"), ["endpoint_id"], POLL_ORDER)
     still_open = f"(piece, i) -> metrics[i].value IS NULL AND piece.kind IN {STANDARD_KINDS}"
     first_look = materialize(
-        _with_specs(newest, current_specs(endpoints, polls))
+        skew_join(newest, current_specs(endpoints, polls), ["endpoint_id"], "inner")
         .withColumn("metrics", once(read_metrics("body", "spec", ("name", "value"))))
         .selectExpr("endpoint_id", *POLL_ORDER, "metrics", f"filter(spec, {still_open}) AS spec")
     )
