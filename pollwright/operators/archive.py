@@ -122,9 +122,7 @@ def path_yields(polls: DataFrame, specs: DataFrame) -> DataFrame:
     answers = delivered_answers(polls, specs, "polled_at")
     return (
         wide_metrics(answers, ("position", "path", "kind", "json_type", "value"))
-        .selectExpr("poll_id", "endpoint_id", "polled_at", f"{outcomes} AS outcomes")
-        .dropDuplicates(["poll_id"])
-        .selectExpr("endpoint_id", "polled_at", "inline(outcomes)")
+        .selectExpr("endpoint_id", "polled_at", f"inline({outcomes})")
         .groupBy("endpoint_id", "position", "name", "path")
         .agg(
             F.expr("count(*) AS answers"),
