@@ -1,5 +1,7 @@
 """Paths beyond the standard kinds: slices, unions, filters, inner scans and closing functions."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,36 +27,60 @@ _CLOSING_NAMES = rf"\.?\[\s*+{_NAMES}\s*+\]\z"
 _AGGREGATE = r"\.(min|max|sum|avg|stddev)\(\)\z"
 
 
-def is_understood(path: Column) -> Column:
-    """Tell whether ``follow_extended`` can evaluate a path."""
-    is_grammatical = _rooted(path).rlike(rf"^\$(?:{_SEGMENT})*+(?:{_AGGREGATE})?\z")
-    return is_grammatical & F.forall(F.filter(_segments(path), _is_filter), is_sound)
+@cache
+def with_routes(pieces: str) -> Column:
+    """Add to each piece in the column ``pieces`` the ``route`` that ``follow_extended`` takes.
 
+    A route holds all that can be told from a path alone, so its text is not read again for each
+    document. It is null for a path of a standard kind, and for one that is not understood.
+    """
 
-def gives_one_value(path: Column) -> Column:
-    """Tell whether a path stands for a single value rather than a list."""
-    definite = rf"^\${DEFINITE_STEPS}(?:{_CLOSING_NAMES}|\.length\(\))?\z"
-    return _rooted(path).rlike(f"{definite}|{_AGGREGATE}")
-
+    def routed(piece: Column) -> Column:
+        is_extended = (piece["kind"] == "unsupported") & _is_understood(piece["path"])
+        return piece.withField("route", F.when(is_extended, _route(piece["path"])))
 
-def follow_extended(document: Column, path: Column) -> Column:
-    """List what a path that is understood reaches; a closing aggregate reaches its result."""
+    return F.transform(pieces, routed)
 
-    def follow_all(segments: Column) -> Column:
-        def advance(values: Column, number: Column) -> Column:
-            segment, is_last = segments[number], number == F.size(segments) - 1
-            return F.flatten(F.transform(values, lambda v: _advance(v, document, segment, is_last)))
 
-        return F.aggregate(F.transform(segments, lambda _, n: n), F.array(document), advance)
+def follow_extended(index: Column, route: Column) -> Column:
+    """List what a route reaches in an indexed document; a closing aggregate reaches its result."""
+    function = route["function"]
 
-    function = F.regexp_extract(path, _AGGREGATE, 1)
-    closes_one_value = _rooted(path).rlike(rf"^\${DEFINITE_STEPS}{_AGGREGATE}")
+    def advance(values: Column, segment: Column) -> Column:
+        return F.flatten(F.transform(values, lambda value: _advance(value, index, segment)))
 
     def closed(values: Column) -> Column:
-        inputs = F.when(closes_one_value, elements(F.get(values, 0))).otherwise(values)
+        inputs = F.when(route["closes_one_value"], elements(F.get(values, 0))).otherwise(values)
         return F.when(function == "", values).otherwise(F.array(_aggregate(function, inputs)))
 
-    return bind(bind(_segments(path), follow_all), closed)
+    return F.aggregate(route["segments"], F.array(index["values"][0]), advance, closed)
+
+
+def _is_understood(path: Column) -> Column:
+    is_grammatical = _rooted(path).rlike(rf"^\$(?:{_SEGMENT})*+(?:{_AGGREGATE})?\z")
+    return is_grammatical & F.forall(F.filter(_segments(path), _is_filter), is_sound)
+
+
+def _route(path: Column) -> Column:
+    def read_all(texts: Column) -> Column:
+        return F.transform(texts, lambda text, n: _segment(text, n == F.size(texts) - 1))
+
+    definite = rf"^\${DEFINITE_STEPS}(?:{_CLOSING_NAMES}|\.length\(\))?\z"
+    return F.struct(
+        bind(_segments(path), read_all).alias("segments"),
+        F.regexp_extract(path, _AGGREGATE, 1).alias("function"),
+        _rooted(path).rlike(rf"^\${DEFINITE_STEPS}{_AGGREGATE}").alias("closes_one_value"),
+        _rooted(path).rlike(f"{definite}|{_AGGREGATE}").alias("gives_one_value"),
+    )
+
+
+def _segment(text: Column, is_last: Column) -> Column:
+    return F.struct(
+        text.alias("text"),
+        F.when(_is_filter(text), parts_of(text)).alias("test"),
+        F.when(~_is_filter(text), steps(text)).alias("steps"),
+        (is_last & text.rlike(f"^{_CLOSING_NAMES}")).alias("is_closing_union"),
+    )
 
 
 def _rooted(path: Column) -> Column:
@@ -69,28 +95,30 @@ def _is_filter(segment: Column) -> Column:
     return segment.rlike(r"^\.?\[\s*+\?")
 
 
-def _advance(value: Column, top: Column, segment: Column, is_last: Column) -> Column:
+def _advance(value: Column, index: Column, segment: Column) -> Column:
+    text, inside = segment["text"], child_values(value, index)
+
     def passing(parts: Column) -> Column:
-        candidates = F.when(value.startswith("{"), F.array(value)).otherwise(child_values(value))
-        return F.filter(candidates, lambda each: passes(each, top, parts))
+        candidates = F.when(value.startswith("{"), F.array(value)).otherwise(inside)
+        return F.filter(candidates, lambda each: passes(each, index, parts))
 
     # A closing union of names gives one object of those members, not each of their values.
-    makes_object = is_last & segment.rlike(f"^{_CLOSING_NAMES}") & value.startswith("{")
+    makes_object = segment["is_closing_union"] & value.startswith("{")
 
     def picked(step: Column) -> Column:
         key = F.when(makes_object, step["key"]).otherwise("")
-        return F.transform(take_step(value, step), lambda found: F.concat(key, found))
+        return F.transform(take_step(value, step, index), lambda found: F.concat(key, found))
 
     def gathered(found: Column) -> Column:
         as_object = F.concat(F.lit("{"), F.array_join(F.array_distinct(found), ","), F.lit("}"))
         return F.when(makes_object, F.array(as_object)).otherwise(found)
 
     return (
-        F.when(segment == ".", containers(value))
-        .when(segment == ".*", child_values(value))
-        .when(segment == ".length()", F.array_compact(F.array(length_of(value))))
-        .when(_is_filter(segment), bind(parts_of(segment), passing))
-        .otherwise(bind(F.flatten(F.transform(steps(segment), picked)), gathered))
+        F.when(text == ".", containers(value))
+        .when(text == ".*", inside)
+        .when(text == ".length()", F.array_compact(F.array(length_of(value))))
+        .when(segment["test"].isNotNull(), bind(segment["test"], passing))
+        .otherwise(bind(F.flatten(F.transform(segment["steps"], picked)), gathered))
     )
 
 

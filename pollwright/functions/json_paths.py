@@ -59,8 +59,8 @@ def _step(name: Column, start: Column, stop: Column) -> Column:
     return F.struct(member_key(name).alias("key"), start.alias("start"), stop.alias("stop"))
 
 
-def take_step(value: Column, step: Column) -> Column:
-    """List what one step reaches from a value."""
+def take_step(value: Column, step: Column, index: Column | None = None) -> Column:
+    """List what one step reaches from a value; ``index`` is that of ``children``."""
 
     def pick(inside: Column) -> Column:
         def is_past(at: Column, bound: Column) -> Column:
@@ -73,13 +73,13 @@ def take_step(value: Column, step: Column) -> Column:
         by_name = values_at(inside, step["key"])
         return F.when(step["key"].isNotNull(), by_name).otherwise(F.filter(inside, is_wanted))
 
-    return bind(children(value), pick)
+    return bind(children(value, index), pick)
 
 
-def follow(value: Column, path_steps: Column) -> Column:
+def follow(value: Column, path_steps: Column, index: Column | None = None) -> Column:
     """List, in document order, what taking all steps in turn reaches from a value."""
-    return F.aggregate(
-        path_steps,
-        F.array(value),
-        lambda reached, step: F.flatten(F.transform(reached, lambda each: take_step(each, step))),
-    )
+
+    def advance(reached: Column, step: Column) -> Column:
+        return F.flatten(F.transform(reached, lambda each: take_step(each, step, index)))
+
+    return F.aggregate(path_steps, F.array(value), advance)

@@ -47,6 +47,8 @@ _NEXT_CONTAINER = rf'\G(?:{STRING_TOKEN}|[^"\[{{]+)*+(?=({_LABELLED}|{_SHALLOW})
 _NEXT_MEMBER = rf'\G(?:[^"]+|{STRING_TOKEN}(?!:))*+({STRING_TOKEN}:{_VALUE})'
 _MEMBER_KEY = rf"^{STRING_TOKEN}:"
 _TO_THE_END = 2**31 - 1
+# An index is searched entry by entry, so it stays short; other containers are split on demand.
+_INDEXED_PER_LEVEL = 64
 
 
 @cache
@@ -140,9 +142,42 @@ def length_of(value: Column) -> Column:
     return F.when(value.substr(1, 1).isin("[", "{"), F.size(children(value)).cast("string"))
 
 
-def children(value: Column) -> Column:
-    """List an array's elements, or an object's members as ``"name":value``; a scalar has none."""
-    return _find_all(value, _NEXT_CHILD)
+def children(value: Column, index: Column | None = None) -> Column:
+    """List an array's elements, or an object's members as ``"name":value``; a scalar has none.
+
+    With the ``index_of`` the value's document, a container that is in it is not split again.
+    """
+    split = _find_all(value, _NEXT_CHILD)
+    if index is None:
+        return split
+    place = F.array_position(index["values"], value).cast("int") - 1
+    return F.coalesce(F.get(index["children"], place), split)
+
+
+def index_of(top: Column, levels: int) -> Column:
+    """Split the upper ``levels`` of a document, which most paths pass through, once for all.
+
+    Gives the ``values`` that were split, the first being ``top``, and the ``children`` of each.
+    """
+
+    def entries(values: Column, inside: Column) -> Column:
+        return F.struct(values.alias("values"), inside.alias("children"))
+
+    def from_level(values: Column, left: int) -> Column:
+        def with_lower(inside: Column) -> Column:
+            nested = F.filter(F.flatten(inside), lambda it: it.endswith("]") | it.endswith("}"))
+            chosen = F.transform(F.slice(nested, 1, _INDEXED_PER_LEVEL), member_value)
+            return bind(
+                bind(chosen, lambda below: from_level(below, left - 1)),
+                lambda lower: entries(
+                    F.concat(values, lower["values"]), F.concat(inside, lower["children"])
+                ),
+            )
+
+        split = F.transform(values, lambda value: children(value))
+        return bind(split, with_lower) if left > 1 else entries(values, split)
+
+    return from_level(F.array(top), levels)
 
 
 def elements(value: Column) -> Column:
@@ -150,9 +185,9 @@ def elements(value: Column) -> Column:
     return F.when(value.startswith("["), children(value))
 
 
-def child_values(value: Column) -> Column:
+def child_values(value: Column, index: Column | None = None) -> Column:
     """List an array's elements or the values of an object's members."""
-    return F.transform(children(value), member_value)
+    return F.transform(children(value, index), member_value)
 
 
 def member_name(member: Column) -> Column:
@@ -187,5 +222,5 @@ def all_members(value: Column) -> Column:
     """List the members at any depth, each object's own before any that are nested in it."""
     # Where no member holds a container, that is the order of the text, and one pass finds them.
     is_nested = value.contains(":[") | value.contains(":{")
-    by_container = F.flatten(F.transform(containers(value), children))
+    by_container = F.flatten(F.transform(containers(value), lambda each: children(each)))
     return F.when(is_nested, by_container).otherwise(_find_all(value, _NEXT_MEMBER))

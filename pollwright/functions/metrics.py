@@ -6,18 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pollwright.functions.evaluation import bind
-from pollwright.functions.extended_paths import follow_extended, gives_one_value, is_understood
+from pollwright.functions.extended_paths import follow_extended
 from pollwright.functions.json_paths import follow
 from pollwright.functions.json_values import (
     all_members,
     array_text,
     document,
     elements,
+    index_of,
     text_of,
     type_of,
     values_at,
 )
 
+# A filter typically tests the objects in an array in the document's top object.
+_INDEXED_LEVELS = 3
+
 
 @cache
 def read_metrics(body: str, spec: str, fields: tuple[str, ...], extended: bool = False) -> Column:
@@ -26,32 +30,38 @@ def read_metrics(body: str, spec: str, fields: tuple[str, ...], extended: bool =
     A field is one of the piece's own or describes its match. ``json_type`` is the match's type (a
     list of matches is an array), or "broken", "missing" or "unsupported". ``value`` is its text.
     ``items`` holds the texts of its elements if it is an array. Paths beyond the standard kinds
-    are only tried with ``extended``.
+    are only tried with ``extended``, for which the pieces need their routes.
 
     The expression is large and every tick needs it again, so it is built only once.
     """
     pieces = F.expr(spec)
 
     def read_all(top: Column) -> Column:
+        if extended:
+            return bind(index_of(top, _INDEXED_LEVELS), lambda index: read_with(top, index))
+        return read_with(top, None)
+
+    def read_with(top: Column, index: Column | None) -> Column:
         return bind(
             F.when(F.exists(pieces, lambda piece: piece["kind"] == "scan"), all_members(top)),
-            lambda members: F.transform(pieces, lambda piece: read_one(top, members, piece)),
+            lambda members: F.transform(pieces, lambda piece: read_one(top, index, members, piece)),
         )
 
-    def read_one(top: Column, members: Column, piece: Column) -> Column:
-        kind, path, steps = piece["kind"], piece["path"], piece["steps"]
+    def read_one(top: Column, index: Column | None, members: Column, piece: Column) -> Column:
+        kind, steps = piece["kind"], piece["steps"]
         is_single = kind == "definite"
         has_steps = is_single | (kind == "wildcard")
         is_supported = has_steps | (kind == "scan")
         reached = (
             F.when(top.isNull(), None)
             .when(kind == "scan", bind(steps[0]["key"], lambda key: values_at(members, key)))
-            .when(has_steps, follow(top, steps))
+            .when(has_steps, follow(top, steps, index))
         )
         if extended:
-            is_single |= ~is_supported & gives_one_value(path)
-            is_supported |= is_understood(path)
-            reached = reached.when(is_supported, follow_extended(top, path))
+            route = piece["route"]
+            is_single |= route["gives_one_value"].eqNullSafe(True)
+            is_supported |= route.isNotNull()
+            reached = reached.when(is_supported, follow_extended(index, route))
         return bind(reached, lambda values: describe(piece, values, is_single, is_supported))
 
     def describe(piece: Column, values: Column, is_single: Column, is_supported: Column) -> Column:

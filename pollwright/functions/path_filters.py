@@ -29,51 +29,80 @@ _REDUCTIONS = (
 
 
 def parts_of(test: Column) -> Column:
-    """Split a filter into its conditions and the single characters that join them."""
-    return F.regexp_extract_all(test, F.lit(rf"({_CONDITION}|[!()]|&(?=&)|\|(?=\|))"))
+    """Read a filter into its conditions and, as ``joint``, the single characters that join them."""
+
+    def read(part: Column) -> Column:
+        joint, condition = F.when(_joins(part), part), F.when(~_joins(part), _condition(part))
+        return F.struct(joint.alias("joint"), condition.alias("condition"))
+
+    return F.transform(_split(test), read)
 
 
 def is_sound(test: Column) -> Column:
     """Tell whether the parentheses of a text that matches ``FILTER`` pair up."""
-    marks = F.transform(parts_of(test), lambda part: F.when(_joins(part), part).otherwise("T"))
+    marks = F.transform(_split(test), lambda part: F.when(_joins(part), part).otherwise("T"))
     return F.length(_reduced(marks)) == 1
 
 
-def passes(value: Column, top: Column, parts: Column) -> Column:
-    """Test a value of the document ``top`` by the ``parts_of`` a filter."""
+def passes(value: Column, index: Column, parts: Column) -> Column:
+    """Test a value of the document with this ``index`` by the ``parts_of`` a filter."""
 
     def mark(part: Column) -> Column:
-        return F.when(_joins(part), part).when(_holds(value, top, part), "T").otherwise("F")
+        holds = _holds(value, index, part["condition"])
+        return F.coalesce(part["joint"], F.when(holds, "T").otherwise("F"))
 
     return _reduced(F.transform(parts, mark)) == "T"
 
 
+def _split(test: Column) -> Column:
+    return F.regexp_extract_all(test, F.lit(rf"({_CONDITION}|[!()]|&(?=&)|\|(?=\|))"))
+
+
 def _joins(part: Column) -> Column:
     return part.isin(*"!()&|")
 
 
 def _reduced(marks: Column) -> Column:
     def shrink(formula: Column, _mark: Column) -> Column:
+        shorter = formula
         for pattern, outcome in _REDUCTIONS:
-            formula = F.regexp_replace(formula, pattern, outcome)
-        return formula
+            shorter = F.regexp_replace(shorter, pattern, outcome)
+        return F.when(F.length(formula) > 1, shorter).otherwise(formula)
 
     return bind(marks, lambda each: F.aggregate(each, F.array_join(each, ""), shrink))
 
 
-def _holds(value: Column, top: Column, condition: Column) -> Column:
+def _condition(text: Column) -> Column:
     layout = rf"(?s)^({_OPERAND})\s*+([=!<>~]*+(?:n?in)?)(.*)"
-    first, operator, rest = (F.regexp_extract(condition, layout, group) for group in (1, 2, 3))
+    first, operator, rest = (F.regexp_extract(text, layout, group) for group in (1, 2, 3))
+    others = F.regexp_extract_all(F.when(operator == "=~", "").otherwise(rest), F.lit(_OPERAND), 0)
+    return F.struct(
+        operator.alias("operator"),
+        F.transform(F.array_prepend(others, first), _operand).alias("operands"),
+        F.when(operator == "=~", _pattern(rest)).alias("pattern"),
+    )
 
-    def operand(text: Column) -> Column:
-        start = F.when(text.startswith("@"), value).otherwise(top)
-        reached = F.get(follow(start, steps(F.regexp_replace(text, r"\.length\(\)\z", ""))), 0)
-        measured = bind(reached, lambda v: F.when(text.endswith(")"), length_of(v)).otherwise(v))
-        return (
-            F.when(text.rlike("^[@$]"), measured)
-            .when(text.rlike("^['\"]"), string_value(unquoted(text)))
-            .otherwise(text)
-        )
+
+def _operand(text: Column) -> Column:
+    """Read an operand as a ``literal`` value, or else as the steps of a path."""
+    is_path = text.rlike("^[@$]")
+    literal = F.when(text.rlike("^['\"]"), string_value(unquoted(text))).when(~is_path, text)
+    return F.struct(
+        literal.alias("literal"),
+        text.startswith("@").alias("is_relative"),
+        F.when(is_path, steps(F.regexp_replace(text, r"\.length\(\)\z", ""))).alias("steps"),
+        text.endswith(")").alias("is_length"),
+    )
+
+
+def _holds(value: Column, index: Column, condition: Column) -> Column:
+    operator = condition["operator"]
+
+    def evaluate(operand: Column) -> Column:
+        start = F.when(operand["is_relative"], value).otherwise(index["values"][0])
+        reached = F.get(follow(start, operand["steps"], index), 0)
+        measured = bind(reached, lambda v: F.when(operand["is_length"], length_of(v)).otherwise(v))
+        return F.coalesce(operand["literal"], measured)
 
     def judge(values: Column) -> Column:
         left, others = values[0], F.slice(values, 2, F.size(values))
@@ -86,25 +115,23 @@ def _holds(value: Column, top: Column, condition: Column) -> Column:
                 .otherwise(F.contains(operator, F.get(relations, 0)))
             )
 
+        matches = F.regexp_like(text_of(left), condition["pattern"])
         return (
             F.when(operator == "", left.isNotNull())
-            .when(operator == "=~", left.startswith('"') & _matches(text_of(left), rest))
+            .when(operator == "=~", left.startswith('"') & matches)
             .otherwise(
                 bind(F.transform(others, lambda other: _relation(left, other)), by_relations)
             )
         )
 
-    others = F.regexp_extract_all(F.when(operator == "=~", "").otherwise(rest), F.lit(_OPERAND), 0)
-    return bind(F.transform(F.array_prepend(others, first), operand), judge)
+    return bind(F.transform(condition["operands"], evaluate), judge)
 
 
-def _matches(text: Column, regex: Column) -> Column:
-    """Match a whole text; an expression that does not compile matches nothing."""
+def _pattern(regex: Column) -> Column:
+    """Give the pattern for a whole text; one that does not compile is null and matches nothing."""
     source, flags = (F.regexp_extract(regex, _REGEX, group) for group in (1, 2))
     whole = F.concat(F.lit(r"\A(?"), flags, F.lit(":"), source, F.lit(r")\z"))
-    return F.regexp_like(
-        text, F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), whole)
-    )
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), whole)
 
 
 def _relation(value: Column, other: Column) -> Column:
@@ -115,7 +142,7 @@ def _relation(value: Column, other: Column) -> Column:
             types.contains("string"), types.contains("number") & (texts[0] == texts[1])
         )
         return (
-            F.when(types == "number number", _compare(F.transform(pair, _exact_order)))
+            F.when(types == "number number", _compare_numbers(pair))
             .when(types == "string string", _compare(texts))
             .when(is_same.otherwise(value == other), "same")
             .otherwise("unlike")
@@ -130,6 +157,13 @@ def _compare(pair: Column) -> Column:
     return bind(pair, lambda p: F.when(p[0] < p[1], "<").when(p[0] > p[1], ">").otherwise("="))
 
 
+def _compare_numbers(pair: Column) -> Column:
+    """Rounding never swaps two numbers, so only those that round alike need all their digits."""
+    exact = F.when(pair[0] == pair[1], "=").otherwise(_compare(F.transform(pair, _exact_order)))
+    rounded = _compare(pair.try_cast("array<double>"))
+    return bind(rounded, lambda relation: F.when(relation != "=", relation).otherwise(exact))
+
+
 def _exact_order(number: Column) -> Column:
     """Give a struct that sorts as a JSON number does, however many digits it has."""
     whole, fraction, exponent = (

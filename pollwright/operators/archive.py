@@ -15,7 +15,7 @@ from pollwright.functions.clock import millis
 from pollwright.functions.evaluation import once
 from pollwright.functions.metrics import read_metrics
 from pollwright.functions.specs import SPEC_PREFIX, STANDARD_KINDS
-from pollwright.operators.extraction import flat_metrics, wide_metrics, with_spec
+from pollwright.operators.extraction import flat_metrics, routed, wide_metrics, with_spec
 from pollwright.operators.keyed import current_rows, latest, skew_join
 from pollwright.operators.numbering import number_rows
 from pollwright.operators.requests import SUCCEEDED
@@ -93,7 +93,7 @@ def metrics_per_poll(
     polls: DataFrame, specs: DataFrame, fields: Sequence[str] = ("value",), extended: bool = False
 ) -> DataFrame:
     """Give each good poll, once, the ``wide_metrics`` of its endpoint's row of ``specs``."""
-    found = wide_metrics(delivered_answers(polls, specs), fields, extended)
+    found = wide_metrics(delivered_answers(polls, routed(specs, extended)), fields, extended)
     return found.select("poll_id", "metrics")
 
 

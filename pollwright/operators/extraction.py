@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollwright.functions.evaluation import once
+from pollwright.functions.extended_paths import with_routes
 from pollwright.functions.json_paths import follow, member_steps, with_steps
 from pollwright.functions.json_values import document, text_of, type_of
 from pollwright.functions.metrics import read_metrics
@@ -30,10 +31,20 @@ def with_spec(endpoints: DataFrame, pieces: Column | None = None) -> DataFrame:
     return endpoints.withColumn("spec", pieces).withColumn("spec", once(with_steps("spec")))
 
 
+def routed(rows: DataFrame, extended: bool) -> DataFrame:
+    """With ``extended``, read the spec's further paths into routes, unless that has been done.
+
+    It pays to do so before a spec is paired with many bodies.
+    """
+    if not extended or "route" in rows.schema["spec"].dataType.elementType.names:
+        return rows
+    return rows.withColumn("spec", once(with_routes("spec")))
+
+
 def flat_metrics(rows: DataFrame, fields: Sequence[str], extended: bool = False) -> DataFrame:
     """Replace body and spec by one row per piece with ``fields`` that ``read_metrics`` offers."""
     found = read_metrics("body", "spec", tuple(fields), extended)
-    return rows.select("*", F.inline(found)).drop("spec", "body")
+    return routed(rows, extended).select("*", F.inline(found)).drop("spec", "body")
 
 
 def wide_metrics(
@@ -41,7 +52,7 @@ def wide_metrics(
 ) -> DataFrame:
     """Replace body and spec by ``metrics``: per piece its name and ``fields`` of its match."""
     found = read_metrics("body", "spec", ("name", *fields), extended)
-    return rows.withColumn("metrics", once(found)).drop("spec", "body")
+    return routed(rows, extended).withColumn("metrics", once(found)).drop("spec", "body")
 
 
 def path_verdicts(answered: DataFrame, extended: bool = False) -> DataFrame:

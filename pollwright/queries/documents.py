@@ -13,6 +13,7 @@ from pollwright.operators.archive import HAS_PIECES, metrics_per_poll
 from pollwright.operators.calendars import Calendar
 from pollwright.operators.cursors import CURSOR_TYPE, with_next_cursor
 from pollwright.operators.extraction import with_spec
+from pollwright.operators.keyed import possibly_among
 from pollwright.operators.nesting import with_plain_metrics
 from pollwright.operators.tick import Poller
 from pollwright.queries.common import AS_OF, recorded
@@ -90,9 +91,10 @@ def edited_store_poll_job(
 
 def service_report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each document's metrics, by full paths, from the archived reports of its service."""
-    documents = open_endpoints(load(spark, data_dir, "endpoint_docs"))
-    specs = with_spec(documents).selectExpr("id AS endpoint_id", "spec").where(HAS_PIECES)
     reports = load(spark, data_dir, "service_polls")
+    services = reports.selectExpr("endpoint_id AS id")
+    documents = open_endpoints(possibly_among(load(spark, data_dir, "endpoint_docs"), services))
+    specs = with_spec(documents).selectExpr("id AS endpoint_id", "spec").where(HAS_PIECES)
     found = metrics_per_poll(reports, specs, extended=True)
     return found.selectExpr("poll_id", "inline(metrics)")
 
