@@ -31,22 +31,25 @@ def delivered_polls(polls: DataFrame, condition: str, *columns: str) -> DataFram
     return spread(polls, "poll_id").where(condition).select(*POLL_ORDER, *columns, "body")
 
 
-def with_objects(polls: DataFrame, members: Iterable[str] | None) -> DataFrame:
+def with_objects(
+    polls: DataFrame, members: Iterable[str] | None, has_copies: bool = True
+) -> DataFrame:
     """Replace the body by ``objects``, its elements as structs of the texts of ``members``.
 
     Without ``members`` they are maps of all texts. The array is null if the body is no JSON array.
-    Copies of a poll are dropped only then, so that no body is shuffled.
+    With ``has_copies``, those of a poll are dropped, but only then, so that no body is shuffled.
     """
     element = "map<string, string>" if members is None else text_struct(members)
     objects = once(parse_json("body", f"array<{element}>"))
-    return polls.withColumn("objects", objects).drop("body").dropDuplicates(["poll_id"])
+    parsed = polls.withColumn("objects", objects).drop("body")
+    return parsed.dropDuplicates(["poll_id"]) if has_copies else parsed
 
 
-def readings(polls: DataFrame, members: Iterable[str] | None) -> DataFrame:
+def readings(polls: DataFrame, members: Iterable[str] | None, has_copies: bool = True) -> DataFrame:
     """Replace the body by one row per ``reading``, an object as ``with_objects`` gives it."""
     # The search for an ip's first object is only needed in the rare body that repeats an ip.
     return (
-        with_objects(polls, None if members is None else ["ip", *members])
+        with_objects(polls, None if members is None else ["ip", *members], has_copies)
         .withColumn("_ips", F.expr("objects.ip" if members else "transform(objects, o -> o.ip)"))
         .selectExpr("*", "size(array_distinct(_ips)) = size(_ips) AS _unique")
         .selectExpr("*", "posexplode(objects) AS (_at, reading)")

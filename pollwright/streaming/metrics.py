@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollwright.concurrency import parsing_tasks
 from pollwright.functions.clock import utc_day
 from pollwright.functions.evaluation import once
 from pollwright.functions.json_text import NUMBER, is_json
@@ -45,8 +46,10 @@ class NodeReadings(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         poll = ["poll_id", "endpoint_id", "polled_at"]
+        # A task sorts all its values by day, so it gets few polls, and those of few days.
+        whole = rows.where("is_whole").repartitionByRange(parsing_tasks(rows), *POLL_ORDER)
         values = (
-            readings(rows.where("is_whole"), None)
+            readings(whole, None, has_copies=False)
             .select(*poll, "reading.ip", "reading")
             .selectExpr(*poll, "ip", "explode(reading) AS (metric, value)")
             .where((F.col("metric") != "ip") & F.col("value").rlike(NUMBER))
