@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pollwright.concurrency import is_small
 from pollwright.functions.clock import millis
-from pollwright.operators.keyed import latest, skew_join
+from pollwright.operators.keyed import latest, possibly_among, skew_join, surely_not_among
 from pollwright.sources.stores import BATCH_COLUMN, FolderStore
 from pollwright.workspace import OwnFolders, marked_folders, matching_paths
 
@@ -114,7 +115,12 @@ class KeyedTable:
         if whole:
             stored = self._whole.read(whole).union(self._changes.read(changes))
             news = self._one_per_key(stored.union(news))
-        self._whole.write(news.where("NOT _deleted"), batch)
+        self.rewrite(news.where("NOT _deleted"), batch)
+
+    def rewrite(self, rows: DataFrame, batch: int) -> None:
+        """Make ``rows``, one per key, the whole table as of a new batch."""
+        marks = F.lit(batch).alias("_batch"), F.lit(False).alias("_deleted")
+        self._whole.write(rows.select(*self._columns, *marks).to(self._whole.schema), batch)
         self._superseded.add(rows.sparkSession, *self._generation)
         self._generation = [self._whole.folder(batch)]
 
@@ -122,9 +128,12 @@ class KeyedTable:
         """Read the table as it is, or as it was before the batch ``before``.
 
         ``matching`` has values of some key columns. Only the rows with those are then merged.
+        Without it, the rows of a large table that no later batch has touched are not shuffled.
         """
         whole, changes = self._parts(before)
         rows = self._whole.read(whole)
+        if changes and matching is None and not is_small(rows):
+            return self._patched(rows, self._changes.read(changes))
         if changes:
             rows = rows.union(self._changes.read(changes))
         if matching is not None:
@@ -140,6 +149,12 @@ class KeyedTable:
         whole = self._whole.newest(before)
         return whole, list(self._changes.versions(whole[0], before)) if whole else []
 
+    def _patched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        keys = changes.select(*self._keys)
+        merged = self._one_per_key(possibly_among(rows, keys).union(changes))
+        untouched = surely_not_among(rows, keys)
+        return merged.select(self._columns).union(untouched.select(self._columns))
+
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self._keys, self._order).where("NOT _deleted")
 
@@ -183,9 +198,17 @@ class FolderDocuments:
         self._change(documents)
 
     def update(self, fields: DataFrame) -> None:
-        """Set some fields of the documents with the given keys."""
-        stored = self._table(fields.sparkSession).read()
-        self._change(stored.drop(*fields.drop(self._key).columns).join(fields, self._key))
+        """Set some fields of the documents with the given keys.
+
+        All documents are read for that in any case. They are written back as a whole copy, so
+        that the readers who follow have nothing to merge.
+        """
+        table, names = self._table(fields.sparkSession), fields.drop(self._key).columns
+        news = fields.select(self._key, F.struct(*names).alias("_new"))
+        new = F.col("_new")
+        values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in names}
+        updated = table.read().join(news.hint("merge"), self._key, "left").withColumns(values)
+        table.rewrite(updated.dropDuplicates([self._key]), (table.last_batch() or 0) + 1)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the documents with the given keys."""
