@@ -3,7 +3,8 @@
 The children wait in one table. A level is one join of that with the records of the level before,
 one pass through the transport and one stored table of just the requests made. Records that offer
 a child the same values are paired with it once and carry their number as a weight, so repeats
-never multiply the work.
+never multiply the work. Of many children, a level moves only those that its records may serve, and
+only the answers that they ask for.
 """
 
 from collections.abc import Sequence
@@ -13,11 +14,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollwright.concurrency import side_by_side
+from pollwright.concurrency import is_small, side_by_side
 from pollwright.functions.endpoint_fields import HOST, IS_CHILD, IS_ROOT
 from pollwright.functions.metrics import read_metrics
 from pollwright.operators.extraction import NAMES_AND_VALUES, wide_metrics, with_spec
-from pollwright.operators.keyed import skew_join
+from pollwright.operators.keyed import possibly_among, skew_join
 from pollwright.operators.numbering import CHUNK, count_up
 from pollwright.operators.placeholders import MOST_COMBINATIONS, OFFERS, fill_placeholders
 from pollwright.operators.requests import FAILED, FAILURE_REASON, SUCCEEDED, with_method
@@ -125,29 +126,52 @@ def fetch_nested(
         "0L AS parents",
         "1L AS copies",
     )
-    addresses = with_method(endpoints)
-    (rows, found), children, for_children = side_by_side(
+    root_addresses = with_method(endpoints).where(IS_ROOT)
+    (rows, found), (children, for_children) = side_by_side(
         endpoints.sparkSession,
-        lambda: store_level(roots, transport.narrowed(addresses.where(IS_ROOT))),
-        lambda: materialize(specified.where(IS_CHILD)),
-        lambda: transport.narrowed(addresses.where(IS_CHILD), unfilled=True).reusable(),
+        lambda: store_level(roots, transport.narrowed(root_addresses)),
+        lambda: _stored_with_answers(specified.where(IS_CHILD), transport),
     )
-    tidied_at = 0
+
+    def served(since: int, before: int) -> DataFrame:
+        earlier = stored.read_all().where(f"level >= {since} AND level < {before}")
+        return earlier.where(SUCCEEDED).selectExpr("id AS metaref")
+
+    candidates, tidied_at = children, 0
     for level in count():
-        waiting = children
-        if level > tidied_at:
-            earlier = stored.read_all().where(f"level >= {tidied_at} AND level < {level}")
-            served = earlier.where(SUCCEEDED).selectExpr("id AS metaref").distinct()
-            waiting = skew_join(children, served, ["metaref"], "left_anti")
         if level == levels or not found["records"]:
-            return NestedFetch(stored.read_all(), waiting, labels)
+            return NestedFetch(stored.read_all(), _unserved(children, served(0, level)), labels)
+        records = rows.where(SUCCEEDED)
+        parents = records.selectExpr("id AS metaref")
         # Deep chains are few, so each time the depth doubles, what they can't need is left behind.
         if level >= max(DEFAULT_LEVELS + 1, 2 * tidied_at):
-            children = waiting = materialize(waiting)
-            for_children = for_children.narrowed(waiting, unfilled=True).reusable()
+            waiting = _unserved(candidates, served(tidied_at, level))
+            reachable = possibly_among(waiting, parents.union(waiting.select("id")))
+            candidates, for_children = _stored_with_answers(reachable, for_children)
             tidied_at = level
-        pending = _child_requests(waiting, rows.where(SUCCEEDED), spread=found["prolific"])
-        rows, found = store_level(pending, for_children)
+        waiting, done, are_many = candidates, served(tidied_at, level), not is_small(candidates)
+        if are_many:
+            waiting, done = possibly_among(waiting, parents), possibly_among(done, parents)
+        if level > tidied_at:
+            waiting = _unserved(waiting, done)
+        pending = _child_requests(waiting, records, spread=found["prolific"])
+        if are_many:
+            pending = materialize(pending)
+        rows, found = store_level(
+            pending, for_children.narrowed(pending) if are_many else for_children
+        )
+
+
+def _stored_with_answers(children: DataFrame, transport: Transport) -> tuple[DataFrame, Transport]:
+    """Store the children and, if they are few, all the answers that they could come to ask for."""
+    stored = materialize(children)
+    if is_small(stored):
+        transport = transport.narrowed(stored, unfilled=True).reusable()
+    return stored, transport
+
+
+def _unserved(children: DataFrame, served: DataFrame) -> DataFrame:
+    return skew_join(children, served.distinct(), ["metaref"], "left_anti")
 
 
 def overlaid(below: str, above: str) -> str:
