@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pollwright.concurrency import is_small, side_by_side
 from pollwright.functions.endpoint_fields import HOST, IS_CHILD, IS_ROOT
 from pollwright.functions.metrics import read_metrics
-from pollwright.operators.extraction import NAMES_AND_VALUES, wide_metrics, with_spec
+from pollwright.functions.specs import SPEC_PREFIX
+from pollwright.operators.extraction import NAMES_AND_VALUES, routed, wide_metrics, with_spec
 from pollwright.operators.keyed import possibly_among, skew_join
 from pollwright.operators.numbering import CHUNK, count_up
 from pollwright.operators.placeholders import MOST_COMBINATIONS, OFFERS, fill_placeholders
@@ -109,13 +110,15 @@ def fetch_nested(
     requested url for typed metrics that a record has unless its request gives one of that name.
     """
     labels = ["doc_id", "id", *keep]
-    carried = sorted({*labels, "metaref", *transport.columns, "spec"})
-    specified = with_spec(with_method(endpoints)).select(*carried)
+    carried = sorted({*labels, "metaref", *transport.columns, "spec_text"})
+    texts = [f"`{name}`" for name in endpoints.columns if name.startswith(SPEC_PREFIX)]
+    specified = with_method(endpoints).withColumn("spec_text", F.struct(*texts)).select(*carried)
+    specs = _parsed_specs(specified, extended)
     stored = PassTables(endpoints.sparkSession, "level")
 
     def store_level(pending: DataFrame, answering: Transport) -> tuple[DataFrame, dict]:
         return stored.add(
-            _request(pending, answering, extended, own_fields),
+            _request(pending, answering, specs, extended, own_fields),
             records=f"count_if({SUCCEEDED})",
             prolific=f"bool_or({MOST_COMBINATIONS} > {CHUNK})",
         )
@@ -126,10 +129,9 @@ def fetch_nested(
         "0L AS parents",
         "1L AS copies",
     )
-    root_addresses = with_method(endpoints).where(IS_ROOT)
     (rows, found), (children, for_children) = side_by_side(
         endpoints.sparkSession,
-        lambda: store_level(roots, transport.narrowed(root_addresses)),
+        lambda: store_level(roots, transport.narrowed(roots)),
         lambda: _stored_with_answers(specified.where(IS_CHILD), transport),
     )
 
@@ -179,14 +181,24 @@ def overlaid(below: str, above: str) -> str:
     return f"concat({above}, filter({below}, each -> NOT array_contains({above}.name, each.name)))"
 
 
+def _parsed_specs(endpoints: DataFrame, extended: bool) -> DataFrame:
+    """Parse each distinct ``spec_text`` once. Requests carry just the far smaller text."""
+    texts = endpoints.select("spec_text").distinct().select("spec_text", "spec_text.*")
+    return materialize(routed(with_spec(texts), extended).select("spec_text", "spec"))
+
+
 def _request(
-    pending: DataFrame, transport: Transport, extended: bool, own_fields: str | None
+    pending: DataFrame,
+    transport: Transport,
+    specs: DataFrame,
+    extended: bool,
+    own_fields: str | None,
 ) -> DataFrame:
     metrics = read_metrics("body", f"if({SUCCEEDED}, spec, NULL)", _METRIC_FIELDS, extended)
-    answered = transport.answer(pending).withColumn("metrics", metrics)
+    answered = skew_join(transport.answer(pending), specs, ["spec_text"], "left")
     given = overlaid(own_fields, _BINDINGS_AS_METRICS) if own_fields else _BINDINGS_AS_METRICS
-    return answered.selectExpr(
-        "* EXCEPT (body, metrics, bindings, spec)",
+    return answered.withColumn("metrics", metrics).selectExpr(
+        "* EXCEPT (body, metrics, bindings, spec, spec_text)",
         f"{FAILURE_REASON} AS reason",
         f"sort_array({overlaid(given, 'metrics')}) AS metrics",
     )

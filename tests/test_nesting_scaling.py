@@ -1,10 +1,12 @@
 """The work of a nested fetch follows what each level needs, not all that is waiting."""
 
+import re
+
 import pytest
 
 from pollwright.operators import nesting
 from pollwright.sources import transports
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, written_plans
 
 DEPTH = 6
 
@@ -46,3 +48,11 @@ def test_a_level_of_a_large_fetch_joins_only_its_own_children_and_answers(chain,
     assert_same_rows(fetch.records().select("doc_id", "level"), [(n, n) for n in range(DEPTH + 1)])
     assert fetch.waiting.count() == 200
     assert max(joined) == 1
+
+
+def test_a_spec_that_endpoints_share_is_parsed_in_one_place_for_all(chain):
+    with written_plans() as plans:
+        fetch = nesting.fetch_nested(*chain, levels=1)
+    assert_same_rows(fetch.records().select("metrics.value"), [(["1"],)] * 2)
+    (parsing,) = (plan for plan in plans if "no_colon" in plan)
+    assert re.search(r"Keys \[1\]: \[spec_text#", parsing)
