@@ -4,7 +4,8 @@ Distinct shingle sets are the nodes of a graph, and those that share a band form
 is never expanded into its pairs. Its members are first compared with its most central one, which
 settles a group of near copies of any size in linear time. Only buckets that still span several
 components are then cut into blocks, and their remaining pairs are decided inside tasks that hold
-two blocks each. No candidate is dropped.
+two blocks each. Where a block would have to meet many others, as in a large group of texts that are
+alike but not alike enough, its texts meet by their rarest shingles instead. No link is dropped.
 """
 
 from fractions import Fraction
@@ -20,10 +21,12 @@ from pollwright.llm.components import connected_components
 from pollwright.llm.documents import map_texts
 from pollwright.llm.sketches import SKETCH_SCHEMA, Sketcher
 from pollwright.operators.salting import look_up, with_summary
-from pollwright.workspace import materialize, materialize_alone
+from pollwright.workspace import materialize, materialize_alone, materialize_measured
 
 # What a block's member weighs besides its shingles, so that short texts fill a block too.
 _MEMBER_WEIGHT = 256
+# Up to this many tiles, copying a block's texts is cheaper than counting their shingles.
+_TILES_PER_BLOCK = 4
 _CONTENT = "struct(doc_id, xxhash64(text) AS hash) AS content"
 
 
@@ -76,7 +79,7 @@ def find_near_duplicates(
         return seated.groupBy("tile").applyInArrow(link, "node long, component long")
 
     stars = connected_components(links_in(_leader_tiles(members, texts, sketcher, block_weight)))
-    further_links = links_in(_block_tiles(members, stars, block_weight))
+    further_links = links_in(_further_tiles(members, stars, texts, sketcher, block_weight))
     components = connected_components(stars.union(further_links))
 
     grouped = _with_component(sets, components)
@@ -161,8 +164,32 @@ def _leader_tiles(
     )
 
 
-def _block_tiles(members: DataFrame, components: DataFrame, block_weight: int) -> DataFrame:
-    """Seat every two blocks opposite each other that share a bucket and differ in component.
+def _further_tiles(
+    members: DataFrame,
+    components: DataFrame,
+    texts: DataFrame,
+    sketcher: Sketcher,
+    block_weight: int,
+) -> DataFrame:
+    """Seat the open pairs: by blocks where these meet few others, and else by rare shingles."""
+    blocks, meetings = _block_meetings(members, components, block_weight)
+    counted = with_summary(meetings, "block", "tile", F.count("*").alias("tiles"))
+    is_crowded = f"max(tiles) OVER (PARTITION BY tile) > {_TILES_PER_BLOCK} AS crowded"
+    tiles, found = materialize_measured(
+        counted.selectExpr("* EXCEPT (tiles)", is_crowded), crowded="bool_or(crowded)"
+    )
+    seats = look_up(tiles.where("NOT crowded"), blocks, "block", "tile").drop("block", "crowded")
+    if not found["crowded"]:
+        return seats
+    crowd = blocks.join(tiles.where("crowded").select("block").distinct(), "block").drop("block")
+    buckets = _rare_shingle_buckets(crowd, texts, sketcher)
+    return seats.unionByName(_bucket_tiles(buckets, block_weight))
+
+
+def _block_meetings(
+    members: DataFrame, components: DataFrame, block_weight: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give each open node's block, and a tile for every two blocks that hold an open pair.
 
     A bucket's *outsiders* are those not in its leader's component, and every open pair has one. A
     node joins a block of its heaviest open bucket, so that nodes that meet in many bands meet in
@@ -207,7 +234,107 @@ def _block_tiles(members: DataFrame, components: DataFrame, block_weight: int) -
             "block = second AS on_right",
         )
     )
-    return look_up(tiles, blocks, "block", "tile").drop("block")
+    return blocks, tiles
+
+
+def _rare_shingle_buckets(nodes: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """Put nodes into buckets such that any two similar ones of different components share one.
+
+    These are the exact prefix and position filters of Xiao et al. (2008). Two sets meet at the
+    rarest shingle that they share, in the size class of the smaller one. They can share no more
+    shingles than each has left from there on, which limits the size of its partner, its ``reach``.
+    So a text with enough shingles of its own never enters the buckets of the common ones.
+    """
+    above, below = _threshold(sketcher)
+
+    def list_shingles(some: pa.Array) -> dict:
+        sets = [shingles.view(np.int64) for shingles in sketcher.shingle_sets(some)]
+        return {"shingles": pa.array(sets, pa.list_(pa.int64()))}
+
+    def class_of(size: str) -> str:
+        return f"floor(log({max(below / above, 1.1)}D, {size}))"
+
+    ranked = with_summary(nodes, "component", "node", F.count("*").alias("component_size"))
+    written = ranked.join(texts.select("node", "text"), "node")
+    sets = materialize(
+        map_texts(written, list_shingles, "shingles array<long>").selectExpr(
+            "* EXCEPT (text)", "bigint(size(shingles)) AS size"
+        )
+    )
+    shared = with_summary(
+        sets.selectExpr("node", "component", "explode(shingles) AS shingle"),
+        "shingle",
+        "node",
+        F.expr("count(*) AS holders"),
+        F.expr("min(component) < max(component) AS mixed"),
+        having="mixed",
+    )
+    left = "row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle) AS n_left"
+    classes = f"sequence({class_of('least_size')}, {class_of('least(size, reach)')})"
+    prefixes = materialize(
+        shared.selectExpr("node", "shingle", left)
+        .join(sets.drop("shingles"), "node")
+        .withColumn("reach", F.expr(f"n_left * {above + below}L div {above} - size"))
+        .withColumn("least_size", F.expr(f"(size * {above} + {below - 1}) div {below}"))
+        .where("reach >= least_size")
+        .selectExpr("*", f"explode({classes}) AS size_class")
+        .selectExpr(
+            "* EXCEPT (shingle, n_left, least_size, size_class)",
+            "xxhash64(shingle, size_class) AS bucket",
+            f"reach >= size AND size_class = {class_of('size')} AS may_be_smaller",
+        )
+    )
+    return with_summary(
+        prefixes,
+        "bucket",
+        "node",
+        F.expr("min(size) FILTER (WHERE may_be_smaller) AS smallest"),
+        F.expr("max(reach) FILTER (WHERE may_be_smaller) AS furthest"),
+    ).where("reach >= smallest AND size <= furthest")
+
+
+def _bucket_tiles(members: DataFrame, block_weight: int) -> DataFrame:
+    """Cut each bucket into blocks and seat those of its outsiders opposite all of them.
+
+    Buckets with the same members count as one. Outsiders are those not in the bucket's largest
+    component, or all members if they fit one block.
+    """
+    weight = f"size + {_MEMBER_WEIGHT} AS weight"
+    mixed = with_summary(
+        materialize(members.selectExpr("bucket", "node", "component", "component_size", weight)),
+        "bucket",
+        "node",
+        F.expr("min(component) < max(component) AS mixed"),
+        F.expr("max(struct(component_size, component)).component AS leading"),
+        F.expr(f"sum(weight) <= {block_weight} AS fits"),
+        F.expr("bit_xor(xxhash64(node)) AS company"),
+        having="mixed",
+    )
+    merged = mixed.selectExpr(
+        "company", "node", "component", "weight", "fits OR component <> leading AS outsider"
+    ).distinct()
+    counted = with_summary(
+        materialize(merged),
+        "company",
+        "node",
+        F.expr(f"ceil(sum(if(outsider, weight, 0)) / {block_weight}) AS n_outer"),
+        F.expr(f"ceil(sum(if(outsider, 0, weight)) / {block_weight}) AS n_inner"),
+    )
+    return counted.selectExpr(
+        "*",
+        "if(outsider, pmod(hash(node), n_outer), n_outer + pmod(hash(node), n_inner)) AS block",
+        "explode(sequence(0, n_outer + if(outsider, n_inner, 0) - 1)) AS other",
+    ).selectExpr(
+        "node",
+        "component",
+        "xxhash64(company, least(block, other), greatest(block, other)) AS tile",
+        "block <= other AS on_left",
+        "block >= other AS on_right",
+    )
+
+
+def _threshold(sketcher: Sketcher) -> tuple[int, int]:
+    return Fraction(sketcher.similarity).limit_denominator(10**6).as_integer_ratio()
 
 
 def _link_tile(sketcher: Sketcher, tile: pa.Table) -> pa.Table:
@@ -221,7 +348,7 @@ def _link_tile(sketcher: Sketcher, tile: pa.Table) -> pa.Table:
     bounds = arrays.bounds_of(sizes)
     shingles = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
     holder = np.full(len(shingles), -1)
-    above, below = Fraction(sketcher.similarity).limit_denominator(10**6).as_integer_ratio()
+    above, below = _threshold(sketcher)
 
     before = tile["component"].to_numpy()
     component, max_distance = before.copy(), sketcher.max_distance

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pollwright.llm import near_dedup
 from pollwright.llm.components import connected_components
 from pollwright.llm.near_dedup import find_near_duplicates
 from pollwright.llm.sketches import Sketcher, estimate_similarity
@@ -60,3 +61,21 @@ def test_the_threshold_is_inclusive_and_odd_ids_are_grouped_by_text(spark):
     found = find_near_duplicates(documents(spark, rows), similarity=0.85)
     expected = [(0, 0), (1, 0), (2, 2), (3, 3), (None, 2), (None, None), (3, 0), (3, 0)]
     assert_same_rows(found.drop("n_shingles"), [(one, name, one == name) for one, name in expected])
+
+
+def test_a_crowd_of_texts_that_are_not_alike_enough_is_not_paired_off(spark, monkeypatch):
+    rng, look_up, seats = random.Random(8), near_dedup.look_up, []
+
+    def counting(rows, table, key, *arguments):
+        if key == "node":
+            seats.append(rows.count())
+        return look_up(rows, table, key, *arguments)
+
+    base = " ".join(words(rng, 150))
+    texts = [edited(rng, base, rng.randint(4, 6)) for _ in range(500)]
+    texts += [edited(rng, text, 1) for text in texts[:30]]
+    texts += [" ".join(text.split()[: rng.randint(115, 130)]) for text in texts[30:60]]
+    monkeypatch.setattr(near_dedup, "look_up", counting)
+    found = find_near_duplicates(documents(spark, numbered(texts)), block_weight=8000)
+    assert_same_rows(found, brute_force.near_dedup({"documents": numbered(texts)}, percent=80))
+    assert seats[-1] < 5 * len(texts)
