@@ -80,14 +80,15 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = ROWS_PER_
     """Write the rows of ``assign_shards`` to a new ``folder``, laid out as ``shard=S/block=B``.
 
     A slot is row ``slot % rows_per_file`` of the file in block ``slot // rows_per_file``, so a
-    loader can resume anywhere. Tasks write single blocks, however few shards there are.
+    loader can resume anywhere. Tasks write single blocks, however few shards there are. The files
+    are compressed with Zstandard, which stores prose in far less space than Spark's default.
     """
     (
         sharded.withColumn("block", _divide(F.col("slot"), rows_per_file))
         .repartition("shard", "block")
         .sortWithinPartitions("shard", "block", "slot")
         .write.partitionBy("shard", "block")
-        .parquet(folder)
+        .parquet(folder, compression="zstd")
     )
 
 

@@ -72,3 +72,14 @@ def test_shards_of_several_files_read_back_as_assigned(spark, corpus, tmp_path):
     write_shards(sharded, folder, rows_per_file=20)
     stored = read_shards(spark, folder, sharded.schema, rows_per_file=20)
     assert_same_rows(stored.select(sharded.columns), rows_of(sharded))
+
+
+def test_shard_files_take_less_space_than_with_the_default_compression(spark, sample_dir, tmp_path):
+    sharded = assign_shards(queries.read_table(spark, sample_dir, "documents"), 1)
+    write_shards(sharded, str(tmp_path / "shards"))
+    sharded.repartition(1).write.parquet(str(tmp_path / "plain"))
+    shards, plain = (
+        sum(file.stat().st_size for file in (tmp_path / name).rglob("*.parquet"))
+        for name in ("shards", "plain")
+    )
+    assert shards < 0.8 * plain
