@@ -16,7 +16,7 @@ from pollwright.functions.evaluation import once
 from pollwright.functions.metrics import read_metrics
 from pollwright.functions.specs import SPEC_PREFIX, STANDARD_KINDS
 from pollwright.operators.extraction import flat_metrics, routed, wide_metrics, with_spec
-from pollwright.operators.keyed import current_rows, latest, skew_join
+from pollwright.operators.keyed import latest, latest_in_tasks, possibly_among, skew_join
 from pollwright.operators.numbering import number_rows
 from pollwright.operators.requests import SUCCEEDED
 from pollwright.schemas import POLL_ORDER
@@ -59,12 +59,13 @@ def current_specs(
 ) -> DataFrame:
     """Give the spec and the columns in ``keep`` of each polled id's current row.
 
-    Most endpoints are not archived. Leaving them out often makes the rest small enough for Spark
-    to broadcast.
+    Most endpoints are not archived. Nearly all of those are left out before the shuffle, and the
+    rest match no poll later. The number of tasks follows the store's size.
     """
-    polled = polls.selectExpr("endpoint_id AS id").distinct()
     spec_columns = [name for name in endpoints.columns if name.startswith(SPEC_PREFIX)]
-    current = current_rows(endpoints, *spec_columns, *keep).join(polled, "id", "left_semi")
+    saved = endpoints.select("id", "doc_id", *spec_columns, *keep)
+    polled = possibly_among(saved, polls.selectExpr("endpoint_id AS id"))
+    current = latest_in_tasks(polled, ["id"], ["doc_id"], parsing_tasks(endpoints))
     return with_spec(current, pieces).selectExpr("id AS endpoint_id", "spec", *keep)
 
 
