@@ -20,7 +20,7 @@ from pollwright.operators.keyed import latest, latest_in_tasks, possibly_among,
 from pollwright.operators.numbering import number_rows
 from pollwright.operators.requests import SUCCEEDED
 from pollwright.schemas import POLL_ORDER
-from pollwright.workspace import materialize
+from pollwright.workspace import materialize, materialize_measured
 
 HAS_PIECES = "size(spec) > 0"
 
@@ -28,6 +28,8 @@ _POLL_IDS_PER_MILLISECOND = 10**6
 _SLICES_PER_TASK = 8
 # What a shuffled answer weighs besides its body.
 _ROW_BYTES = 100
+# A task sorts its answers uncompressed, and files shrink a thousandfold where answers repeat.
+_MAX_TASK_BYTES = 32 * 2**20
 
 
 def as_polls(answered: DataFrame, now: datetime) -> DataFrame:
@@ -72,12 +74,14 @@ def current_specs(
 def delivered_answers(polls: DataFrame, specs: DataFrame, *columns: str) -> DataFrame:
     """Pair each good poll, once, with its endpoint's row of ``specs``.
 
-    The number of tasks follows the archive's size, and the answers of a busy endpoint are cut into
-    slices by ``poll_id``. So a task's share stays small, and copies of a poll still meet.
+    The call itself weighs the answers, in one scan. The number of tasks follows their weight, and
+    those of a busy endpoint are cut into slices by ``poll_id``. So a task's share stays small, and
+    copies of a poll still meet.
     """
-    tasks, keys = parsing_tasks(polls), ["endpoint_id", "_slice"]
-    good = _good(polls, *columns)
-    busy = F.broadcast(_busy_endpoints(good, tasks * _SLICES_PER_TASK))
+    good, keys = _good(polls, *columns), ["endpoint_id", "_slice"]
+    weights, total = _endpoint_weights(good)
+    tasks = max(parsing_tasks(polls), total // _MAX_TASK_BYTES + 1)
+    busy = F.broadcast(_busy_endpoints(weights, total // (tasks * _SLICES_PER_TASK) + 1))
 
     def dealt(rows: DataFrame, to_slice: str) -> DataFrame:
         counted = rows.join(busy, "endpoint_id", "left").fillna({"_slices": 1})
@@ -102,12 +106,18 @@ def _good(polls: DataFrame, *columns: str) -> DataFrame:
     return polls.where(SUCCEEDED).select("poll_id", "endpoint_id", "body", *columns)
 
 
-def _busy_endpoints(answers: DataFrame, slices: int) -> DataFrame:
-    """Share out ``slices`` by bytes, and list the endpoints that get several: fewer than that."""
+def _endpoint_weights(answers: DataFrame) -> tuple[DataFrame, int]:
+    """Give the uncompressed bytes of each endpoint's answers, and those of all."""
     weight = F.expr(f"sum(coalesce(octet_length(body), 0) + {_ROW_BYTES}L) AS weight")
-    weights = answers.groupBy("endpoint_id").agg(weight)
-    share = F.col("weight") / weights.agg(F.sum("weight")).scalar()
-    counted = weights.select("endpoint_id", F.ceil(share * slices).alias("_slices"))
+    weights, found = materialize_measured(
+        answers.groupBy("endpoint_id").agg(weight), total="coalesce(sum(weight), 0)"
+    )
+    return weights, found["total"]
+
+
+def _busy_endpoints(weights: DataFrame, slice_bytes: int) -> DataFrame:
+    """List the endpoints whose answers fill several slices. They are fewer than all slices."""
+    counted = weights.select("endpoint_id", F.ceil(F.col("weight") / slice_bytes).alias("_slices"))
     return counted.where("_slices > 1")
 
 
